@@ -136,24 +136,47 @@ def _depth(roots: np.ndarray, feat: np.ndarray, left: np.ndarray, right: np.ndar
             raise ModelError("tree structure has a cycle")
 
 
+def model_arrays(model: TreeModel) -> dict:
+    """The model as plain NumPy arrays, the only state shipped to tasks."""
+    return {"roots": model.roots, "feat": model.feat, "thr": model.thr, "left": model.left,
+            "right": model.right, "miss_left": model.miss_left, "leaf": model.leaf,
+            "depth": model.depth, "strict": model.comparison == "<"}
+
+
+def make_walker(arrays: dict):
+    """A self-contained tree walker over ``arrays``.
+
+    It is built as a closure of plain NumPy data so Spark pickles it by value:
+    executors need NumPy, not this package.
+    """
+    roots, feat, thr = arrays["roots"], arrays["feat"], arrays["thr"]
+    left, right, miss_left, leaf = arrays["left"], arrays["right"], arrays["miss_left"], arrays["leaf"]
+    depth, strict = arrays["depth"], arrays["strict"]
+
+    def walk(scaled):
+        import numpy as np
+        n = scaled.shape[0]
+        idx = np.broadcast_to(roots, (n, roots.shape[0])).copy()
+        for _ in range(depth):
+            f = feat[idx]
+            split = f >= 0
+            if not split.any():
+                break
+            x = np.take_along_axis(scaled, np.where(split, f, 0), axis=1)
+            missing = np.isnan(x)
+            with np.errstate(invalid="ignore"):
+                cmp = x < thr[idx] if strict else x <= thr[idx]
+            go_left = np.where(missing, miss_left[idx], cmp)
+            nxt = np.where(go_left, left[idx], right[idx])
+            idx = np.where(split, nxt, idx)
+        return leaf[idx].sum(axis=1)
+
+    return walk
+
+
 def walk_trees(model: TreeModel, scaled: np.ndarray) -> np.ndarray:
     """Sum of reached leaves per row for an ``(n, inputs)`` array (NaN = missing)."""
-    n = scaled.shape[0]
-    idx = np.broadcast_to(model.roots, (n, model.roots.shape[0])).copy()
-    strict = model.comparison == "<"
-    for _ in range(model.depth):
-        f = model.feat[idx]
-        split = f >= 0
-        if not split.any():
-            break
-        x = np.take_along_axis(scaled, np.where(split, f, 0), axis=1)
-        missing = np.isnan(x)
-        with np.errstate(invalid="ignore"):
-            cmp = x < model.thr[idx] if strict else x <= model.thr[idx]
-        go_left = np.where(missing, model.miss_left[idx], cmp)
-        nxt = np.where(go_left, model.left[idx], model.right[idx])
-        idx = np.where(split, nxt, idx)
-    return model.leaf[idx].sum(axis=1)
+    return make_walker(model_arrays(model))(scaled)
 
 
 def _scaled_columns(model: TreeModel, value_of: Callable[[str], Column]) -> list[Column]:
@@ -175,13 +198,15 @@ def _tree_expression(model: TreeModel, scaled: list[Column], node: int) -> Colum
 def margin_udf(model: TreeModel):
     """Arrow-batched margin function over a struct of scaled inputs."""
     base = model.base_margin
+    walk = make_walker(model_arrays(model))
 
-    @F.pandas_udf(T.DoubleType())
     def margin(scaled: pd.DataFrame) -> pd.Series:
+        import numpy as np
+        import pandas as pd
         arr = scaled.to_numpy(dtype=np.float64, na_value=np.nan)
-        return pd.Series(base + walk_trees(model, arr))
+        return pd.Series(base + walk(arr))
 
-    return margin
+    return F.pandas_udf(margin, T.DoubleType())
 
 
 def margin_column(model: TreeModel, value_of: Callable[[str], Column],
