@@ -14,6 +14,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -37,16 +38,19 @@ def build_session(master: str = "local[*]", app: str = "shelfwise",
     return spark
 
 
-def shared_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for job outputs under the cluster's shared checkpoint dir.
+def checkpoint_root(spark: SparkSession) -> str | None:
+    """The shared folder the cluster names for checkpoints, if any.
 
-    The location comes from ``spark.checkpoint.dir`` (read from the session).
-    Jobs that need one where it is unset, as in local tests, must set it first
-    with :func:`ensure_checkpoint_dir`.
+    ``spark.checkpoint.dir`` is read from the session; a directory set later
+    with ``SparkContext.setCheckpointDir`` counts as well.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    return base or spark.sparkContext.getCheckpointDir()
+
+
+def shared_dir(spark: SparkSession, name: str) -> str:
+    """A fresh, uniquely named folder for job outputs under the checkpoint root."""
+    base = checkpoint_root(spark)
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
@@ -55,12 +59,10 @@ def shared_dir(spark: SparkSession, name: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession, local_default: str) -> str:
-    """Use the session's ``spark.checkpoint.dir``; set ``local_default`` only if unset."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    """Use the session's checkpoint root; set ``local_default`` only where none is set."""
+    base = checkpoint_root(spark)
     if not base:
         os.makedirs(local_default, exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", local_default)
-        base = local_default
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
+        spark.sparkContext.setCheckpointDir(local_default)
+        base = spark.sparkContext.getCheckpointDir() or local_default
     return base
