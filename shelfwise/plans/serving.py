@@ -274,3 +274,45 @@ def approx_distinct_users_per_topic(spark: SparkSession, base: str,
     flags = A.decoded_flags(spark, base).where("valid")
     return flags.groupBy("topic", F.to_date("broker_ts").alias("day")).agg(
         F.approx_count_distinct("uuid", rsd).alias("users"))
+
+
+# ---------------------------------------------------------------- jobs that write
+
+
+def write_backfill(spark: SparkSession, base: str, out_dir: str, model_id: int = 1,
+                   token: str | None = None) -> dict[str, str]:
+    """Recompute the live job over the archives and write its three tables.
+
+    The model is validated first (the job fails, writing nothing, on any
+    problem).  The walk is checkpointed to the shared checkpoint folder so
+    decisions and pending records are cut from one computation.
+    """
+    model = load_stored_model(spark, base, model_id)
+    walked = walked_log(spark, base).checkpoint()
+    spec = log_spec()
+    decisions = decide(with_features(pairs_from_walk(walked, spec)), model, token) \
+        .select(*DECISION_COLUMNS)
+    paths = {name: f"{out_dir}/{name}" for name in ("decisions", "pending", "quarantine")}
+    decisions.write.mode("overwrite").parquet(paths["decisions"])
+    walked.where("pending").select("uuid", "side", *A.COORDS, "broker_ts") \
+        .write.mode("overwrite").parquet(paths["pending"])
+    quarantine_bad_messages(spark, base).write.mode("overwrite").parquet(paths["quarantine"])
+    return paths
+
+
+def write_ingest(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
+    """Land both archives as typed tables plus a quarantine; returns the record summary.
+
+    Records are read with the fixed envelope schema, replays removed, and each
+    topic decoded once; the decoded rows are checkpointed so the three writes
+    and the summary share one pass over the archives.
+    """
+    profiles = decoded_profiles(spark, base).checkpoint()
+    histories = decoded_histories(spark, base).checkpoint()
+    profiles.where("valid").drop("valid").write.mode("overwrite").parquet(f"{out_dir}/profiles")
+    histories.where("valid").drop("valid").write.mode("overwrite").parquet(f"{out_dir}/histories")
+    quarantine_bad_messages(spark, base).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    summary = profiles.select(F.lit("profile").alias("topic"), *A.COORDS, "broker_ts", "uuid",
+                              "valid").unionByName(
+        histories.select(F.lit("history").alias("topic"), *A.COORDS, "broker_ts", "uuid", "valid"))
+    return summary
