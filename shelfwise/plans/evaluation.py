@@ -13,6 +13,7 @@ from shelfwise.operators import model_check as MC
 from shelfwise.operators import scaler as SC
 from shelfwise.operators import scoring as S
 from shelfwise.plans import serving as SV
+from shelfwise.session import shared_dir
 from shelfwise.sources import training as TR
 from shelfwise.sources.tables import read_table
 
@@ -94,16 +95,16 @@ def evaluation_report(spark: SparkSession, base: str, model_id: int = 1) -> Data
 
 def evaluate_and_report(spark: SparkSession, base: str, model_id: int = 1,
                         out_path: str | None = None) -> DataFrame:
-    """Validate the model, score held-out rows and (optionally) write the report.
+    """Validate the model, score held-out rows and write the report.
 
     The model check raises before any row is scored; the report is written
-    with ``mode("overwrite")`` when ``out_path`` is given.
+    with ``mode("overwrite")`` to ``out_path`` (a fresh folder under the
+    checkpoint root when omitted).
     """
     report = evaluation_report(spark, base, model_id)
-    if out_path is not None:
-        report.write.mode("overwrite").parquet(out_path)
-        return spark.read.parquet(out_path)
-    return report
+    out_path = out_path or shared_dir(spark, "evaluation-report")
+    report.write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
 
 
 def compare_models(spark: SparkSession, base: str) -> DataFrame:

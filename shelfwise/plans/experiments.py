@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import experiment as X
+from shelfwise.session import shared_dir
 from shelfwise.sources.tables import read_table
 
 
@@ -71,10 +72,9 @@ def experiment_readout(spark: SparkSession, base: str, out_path: str | None = No
         "token", F.col("n_control").cast("long"), F.col("n_treatment").cast("long"),
         "mean_control", "mean_treatment", "uplift", "z",
         F.lit(required).cast("long").alias("required_n"), "success")
-    if out_path is not None:
-        out.write.mode("overwrite").parquet(out_path)
-        return spark.read.parquet(out_path)
-    return out
+    out_path = out_path or shared_dir(spark, "experiment-readout")
+    out.write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
 
 
 def spend_quantiles_by_arm(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:

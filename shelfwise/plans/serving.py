@@ -16,6 +16,7 @@ from shelfwise.functions import features as FT
 from shelfwise.functions import messages as M
 from shelfwise.operators import pairing as P
 from shelfwise.operators import scoring as S
+from shelfwise.session import shared_dir
 from shelfwise.sources import archives as A
 from shelfwise.sources.tables import read_table
 
@@ -316,3 +317,9 @@ def write_ingest(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
                               "valid").unionByName(
         histories.select(F.lit("history").alias("topic"), *A.COORDS, "broker_ts", "uuid", "valid"))
     return summary
+
+
+def ingest_message_archives(spark: SparkSession, base: str, out_dir: str | None = None
+                            ) -> DataFrame:
+    """Land both archives (typed tables plus quarantine) and return the record summary."""
+    return write_ingest(spark, base, out_dir or shared_dir(spark, "ingest"))

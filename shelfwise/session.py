@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid as _uuid
 
 from pyspark.sql import SparkSession
@@ -49,12 +50,17 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def shared_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder for job outputs under the checkpoint root."""
+    """A fresh, uniquely named folder for job outputs under the checkpoint root.
+
+    A cluster must name a shared folder in ``spark.checkpoint.dir``.  Only a
+    local-mode session (one machine) without one gets a scratch folder.
+    """
     base = checkpoint_root(spark)
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(or call ensure_checkpoint_dir in local runs)")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder all executors share")
+        base = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="shelfwise-"))
     return f"{base.rstrip('/')}/{name}-{_uuid.uuid4().hex[:12]}"
 
 
