@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import pytest
 
+from shelfwise.operators.scoring import ModelError
 from shelfwise.plans import evaluation, experiments, oracles, serving
 from tests.compare import assert_same, duckdb_frame
 
+# Queries that score with stored model 1; they must refuse a model that fails its checks.
+SCORING = {"score_feature_table", "confusion_matrix", "class_report", "overall_report",
+           "log_loss", "kfold_accuracy_fixed_model"}
+
 QUERIES = {
     "decode_profiles": serving.decode_profiles,
     "quarantine_bad_messages": serving.quarantine_bad_messages,
@@ -46,5 +51,11 @@ QUERIES = {
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_query_matches_reference_sql(spark, request, folder, name):
     table_dir = request.getfixturevalue(folder)
+    if name in SCORING:
+        problems = duckdb_frame(table_dir, oracles.CHECK_MODEL_TABLES)
+        if any(row[0] == 1 for row in problems.rows):
+            with pytest.raises(ModelError):
+                QUERIES[name](spark, table_dir).collect()
+            return
     expected = duckdb_frame(table_dir, oracles.ORACLES[name])
     assert_same(QUERIES[name](spark, table_dir), expected)
