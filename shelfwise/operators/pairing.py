@@ -69,28 +69,39 @@ def walk(log: DataFrame, spec: LogSpec = LogSpec()) -> DataFrame:
     """
     key, side = spec.key, spec.side
     carry = [side, *[c for c in spec.carry if c != side]]
-    rows = log.withColumn("_chunk", _chunk(F.col(spec.order[0]), spec.chunk_seconds))
-
-    local = Window.partitionBy(key, "_chunk").orderBy(*spec.order)
+    order = list(dict.fromkeys([*spec.order, side]))
+    payload = [c for c in log.columns if c != key]
+    # Both the row-level pass and the per-chunk summary read exactly these
+    # columns, so Spark computes the shuffle below them once and reuses it.
+    rows = log.select(
+        key, *order,
+        F.struct(*[F.col(c).alias(c) for c in payload]).alias("_rec"),
+        _chunk(F.col(spec.order[0]), spec.chunk_seconds).alias("_chunk"))
+    # Keys and chunks are never null here; saying so keeps the join's inferred
+    # null filters identical on both sides, so the shuffle is shared.
+    rows = rows.where(F.col(key).isNotNull() & F.col("_chunk").isNotNull())
+
+    local = Window.partitionBy(key, "_chunk").orderBy(*order)
     running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    side_col = F.col(side)
     rows = rows.select(
         "*",
         F.row_number().over(local).alias("_lrn"),
-        *[F.lag(c).over(local).alias(f"_lprev_{c}") for c in carry],
-        F.lead(side).over(local).alias("_lnext_side"),
+        F.lag("_rec").over(local).alias("_lprev"),
+        F.lead(side_col).over(local).alias("_lnext_side"),
+        F.count(F.lit(1)).over(whole).alias("_n"),
+        F.first(side_col).over(whole).alias("_first_side"),
+        F.last("_rec").over(whole).alias("_last"),
     )
     # A run starts where a record repeats its predecessor's side (inside the chunk).
     rows = rows.withColumn(
         "_lstart",
-        F.max(F.when(F.col(f"_lprev_{side}") == F.col(side), F.col("_lrn"))).over(running))
-
-    last = F.struct(*[F.col(c).alias(c) for c in carry])
-    summary = rows.groupBy(key, "_chunk").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min_by(F.col(side), F.col("_lrn")).alias("_first_side"),
-        F.max_by(last, F.col("_lrn")).alias("_last"),
-        F.max(F.when(F.col(f"_lprev_{side}") == F.col(side), F.col("_lrn"))).alias("_lmax_start"),
-    )
+        F.max(F.when(F.col("_lprev")[side] == side_col, F.col("_lrn"))).over(running))
+    rows = rows.withColumn("_lmax_start", F.max("_lstart").over(whole))
+
+    summary = rows.where(F.col("_lrn") == 1).select(
+        key, "_chunk", "_n", "_first_side", "_last", "_lmax_start")
     per_key = Window.partitionBy(key).orderBy("_chunk")
     before = per_key.rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
@@ -110,23 +121,21 @@ def walk(log: DataFrame, spec: LogSpec = LogSpec()) -> DataFrame:
     summary = summary.withColumn("_first_start", first_start).withColumn(
         "_carry_start", F.max("_chunk_start").over(before))
 
-    joined = rows.join(summary, [key, "_chunk"])
+    joined = rows.drop("_n", "_first_side", "_last", "_lmax_start").join(summary, [key, "_chunk"])
     rn = (F.col("_lrn") + F.col("_offset")).alias("rn")
     start = F.greatest(F.col("_carry_start"), F.col("_first_start"),
                        F.col("_lstart") + F.col("_offset"))
-    is_first_local = F.col("_lrn") == 1
     paired = ((F.col("_lrn") + F.col("_offset") - start) % 2 == 1)
     next_side = F.when(F.col("_lrn") == F.col("_n"), F.col("_next_first_side")) \
         .otherwise(F.col("_lnext_side"))
     is_last = F.col("_last_chunk") & (F.col("_lrn") == F.col("_n"))
-    prev_cols = [
-        F.when(is_first_local, F.col("_prev_last")[c]).otherwise(F.col(f"_lprev_{c}"))
-        .alias(f"prev_{c}")
-        for c in carry]
-    out = joined.select(*log.columns, rn, paired.alias("paired"), *prev_cols,
-                        next_side.alias("next_side"), is_last.alias("is_last"))
+    previous = F.when(F.col("_lrn") == 1, F.col("_prev_last")).otherwise(F.col("_lprev"))
+    out = joined.select(
+        key, *[F.col("_rec")[c].alias(c) for c in payload], rn, paired.alias("paired"),
+        *[previous[c].alias(f"prev_{c}") for c in carry],
+        next_side.alias("next_side"), is_last.alias("is_last"))
     return out.select(
-        "*",
+        *log.columns, *[c for c in out.columns if c not in log.columns],
         ((~F.col("paired")) & F.coalesce(F.col("next_side") == F.col(side), F.lit(False)))
         .alias("overwritten"),
         ((~F.col("paired")) & F.col("is_last")).alias("pending"),

@@ -113,7 +113,8 @@ def compare_models(spark: SparkSession, base: str) -> DataFrame:
     sound = MC.sound_models(models, MC.check_model_tables(models, inputs, nodes))
     ids = [r.model_id for r in sound.select("model_id").orderBy("model_id").collect()]
     test = TR.labelled_split(spark, base, "test").rows
-    parts = []
+    parts = [test.where(F.lit(False)).select(
+        F.lit(None).cast("int").alias("model_id"), "label", F.lit(None).cast("int").alias("prediction"))]
     for model_id in ids:
         model = S.load_model(models, inputs, nodes, model_id)
         parts.append(scored_rows(test, model).select(

@@ -93,3 +93,20 @@ def approx_distinct_exposed(spark: SparkSession, base: str, rsd: float = 0.005)
     return exposures.groupBy("token", "arm").agg(
         F.countDistinct("exposure_id").alias("exposures"),
         F.approx_count_distinct("uuid", rsd).alias("shoppers"))
+
+
+def decisions_by_experiment_arm(spark: SparkSession, base: str, model_id: int = 1) -> DataFrame:
+    """Share of kept shoppers per experiment arm whose current decision shows the category.
+
+    Each shopper's current decision is the one of their latest pair; shoppers
+    with no pair yet count in ``shoppers`` but not in ``decided``.
+    """
+    from shelfwise.plans.serving import latest_decision_per_user
+    kept = X.kept_shoppers(read_table(spark, base, "exposures"))
+    latest = latest_decision_per_user(spark, base, model_id).select("uuid", "value")
+    joined = kept.join(latest, "uuid", "left")
+    return joined.groupBy("token", "arm").agg(
+        F.count(F.lit(1)).alias("shoppers"),
+        F.count("value").alias("decided"),
+        F.count_if(F.col("value") == 1).alias("shown")
+    ).withColumn("rate", F.when(F.col("decided") > 0, F.col("shown") / F.col("decided")))

@@ -323,3 +323,45 @@ def ingest_message_archives(spark: SparkSession, base: str, out_dir: str | None
                             ) -> DataFrame:
     """Land both archives (typed tables plus quarantine) and return the record summary."""
     return write_ingest(spark, base, out_dir or shared_dir(spark, "ingest"))
+
+
+# ---------------------------------------------------------------- operational reports
+
+
+def retry_duplicate_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Share of topic records that repeat an earlier record's payload (producer retries).
+
+    Per topic and day of ``broker_ts``: distinct records, retries (records
+    whose non-empty value already occurred at an earlier coordinate of the
+    same topic) and their share.  Payloads are grouped by a 64-bit hash plus
+    the text itself; the per-payload aggregate is partial, and the join back
+    has one row per payload on its small side.
+    """
+    records = A.tagged_records(spark, base).where(
+        F.col("value").isNotNull() & (F.length("value") > 0))
+    keyed = records.withColumn("_h", F.xxhash64("value"))
+    first = keyed.groupBy("topic", "_h", "value").agg(
+        F.min(F.struct("kafka_partition", "kafka_offset")).alias("_first"))
+    marked = keyed.join(first, ["topic", "_h", "value"]).withColumn(
+        "_retry", F.struct("kafka_partition", "kafka_offset") != F.col("_first"))
+    return marked.groupBy("topic", F.to_date("broker_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if("_retry").alias("retries")
+    ).withColumn("rate", F.col("retries") / F.col("records"))
+
+
+def pending_age_profile(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
+    """How long records still waiting for a partner have waited, per side.
+
+    Age is measured in hours up to the newest record of either archive.
+    """
+    pending = pending_unmatched(spark, base)
+    newest = A.tagged_records(spark, base).agg(F.max("broker_ts").alias("_now")) \
+        .withColumn("_k", F.lit(0))
+    aged = pending.withColumn("_k", F.lit(0)).join(newest, "_k").select(
+        "side", ((F.unix_micros("_now") - F.unix_micros("broker_ts")) / F.lit(3.6e9)).alias("hours"))
+    q = F.percentile_approx("hours", [0.5, 0.9], accuracy)
+    return aged.groupBy("side").agg(F.count(F.lit(1)).alias("pending"), q.alias("q"),
+                                    F.max("hours").alias("max_hours")) \
+        .select("side", "pending", F.col("q")[0].alias("p50_hours"),
+                F.col("q")[1].alias("p90_hours"), "max_hours")

@@ -101,14 +101,36 @@ def test_rows(spark: SparkSession, base: str) -> DataFrame:
     return TR.labelled_split(spark, base, "test").rows
 
 
+ROWS_PER_PARTITION = 200_000
+
+
+def sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Cache ``df`` in about one partition per ``rows_per_partition`` rows.
+
+    Tree learners run several small Spark jobs per tree level; on a small
+    table, fewer partitions mean fewer tasks per job, while a large table
+    keeps enough partitions to use the cluster.
+    """
+    n = df.count()
+    parts = max(1, -(-n // rows_per_partition))
+    return (df.coalesce(parts) if parts < df.rdd.getNumPartitions() else df.repartition(parts)) \
+        .cache()
+
+
 def cross_validate(rows: DataFrame, candidates: list[Candidate], k: int = 3,
-                   parallelism: int = 8) -> DataFrame:
-    """Mean held-fold accuracy per candidate over ``k`` folds (k x candidates fits)."""
+                   parallelism: int | None = None) -> DataFrame:
+    """Mean held-fold accuracy per candidate over ``k`` folds (k x candidates fits).
+
+    All fits are submitted at once (longest first) from a thread pool; each
+    fit is an ordinary distributed MLlib fit, so the cluster interleaves them.
+    """
     spark = rows.sparkSession
     features = feature_names(rows)
     order = [TR.KEY] + features
-    folded = assign_folds(rows, TR.LABEL, order, k).drop("rank", "n").cache()
-    tasks = [(c, f) for c in candidates for f in range(k)]
+    folded = sized(assign_folds(rows, TR.LABEL, order, k).drop("rank", "n"))
+    tasks = sorted(((c, f) for c in candidates for f in range(k)),
+                   key=lambda t: (-t[0].trees * t[0].depth, t[0].number, t[1]))
+    parallelism = parallelism or len(tasks)
 
     def fit_one(task):
         cand, fold = task
@@ -229,7 +251,7 @@ def verify_export(tables: dict[str, DataFrame], model_id: int, fitted: PipelineM
 
 def fit_boosted_trees(spark: SparkSession, base: str) -> DataFrame:
     """Scaler plus boosted trees with the published best settings; held-out predictions."""
-    train = training_rows(spark, base)
+    train = sized(training_rows(spark, base))
     model = boosted_pipeline(feature_names(train), BEST["trees"], BEST["depth"],
                              BEST["rate"]).fit(train)
     return predict(model, test_rows(spark, base))
@@ -237,7 +259,7 @@ def fit_boosted_trees(spark: SparkSession, base: str) -> DataFrame:
 
 def fit_random_forest(spark: SparkSession, base: str) -> DataFrame:
     """Random-forest baseline on the scaled features; held-out predictions."""
-    train = training_rows(spark, base)
+    train = sized(training_rows(spark, base))
     model = forest_pipeline(feature_names(train)).fit(train)
     return predict(model, test_rows(spark, base))
 
@@ -261,7 +283,7 @@ def train_and_export_boosted(spark: SparkSession, base: str, out_dir: str | None
     root when omitted) and returns the report.
     """
     out_dir = out_dir or shared_dir(spark, "boosted")
-    train = training_rows(spark, base).cache()
+    train = sized(training_rows(spark, base))
     features = feature_names(train)
     scores = mark_best(cross_validate(train, expand_grid()))
     scores.write.mode("overwrite").parquet(f"{out_dir}/search")
@@ -285,7 +307,7 @@ def train_random_forest_baseline(spark: SparkSession, base: str, out_dir: str |
                                  model_id: int = 102) -> DataFrame:
     """Forest baseline: held-out report plus exported forest tables (base margin -0.5)."""
     out_dir = out_dir or shared_dir(spark, "forest")
-    train = training_rows(spark, base).cache()
+    train = sized(training_rows(spark, base))
     fitted = forest_pipeline(feature_names(train)).fit(train)
     test = test_rows(spark, base)
     report = E.full_report(predict(fitted, test))
@@ -299,7 +321,7 @@ def train_random_forest_baseline(spark: SparkSession, base: str, out_dir: str |
 
 def export_model_tables(spark: SparkSession, base: str, model_id: int = 101) -> DataFrame:
     """Fit the best boosted setting and return its exported, verified node table."""
-    train = training_rows(spark, base)
+    train = sized(training_rows(spark, base))
     fitted = boosted_pipeline(feature_names(train), BEST["trees"], BEST["depth"],
                               BEST["rate"]).fit(train)
     params = {k: str(v) for k, v in BEST.items()}
