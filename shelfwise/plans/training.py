@@ -40,6 +40,10 @@ SEED = 42
 GRID = {"trees": [100, 200], "depth": [4, 6], "rate": [0.05, 0.1]}
 SAMPLING = 0.8
 BEST = {"trees": 200, "depth": 6, "rate": 0.1}
+# Smallest leaf, in rows.  MLlib's boosted trees have no L2 leaf penalty or
+# hessian-weighted minimum child size; a floor on leaf size plays that role
+# (chosen by three-fold accuracy on the training rows).
+MIN_LEAF_ROWS = 10
 
 
 @dataclass(frozen=True)
@@ -69,7 +73,8 @@ def boosted_pipeline(features: list[str], trees: int, depth: int, rate: float,
                      sampling: float = SAMPLING, seed: int = SEED) -> Pipeline:
     gbt = GBTClassifier(labelCol=TR.LABEL, featuresCol="features", lossType="logistic",
                         maxIter=trees, maxDepth=depth, stepSize=rate,
-                        subsamplingRate=sampling, featureSubsetStrategy=str(sampling), seed=seed)
+                        subsamplingRate=sampling, featureSubsetStrategy=str(sampling), seed=seed,
+                        minInstancesPerNode=MIN_LEAF_ROWS)
     return Pipeline(stages=[Standardiser(inputCols=features, outputCol="features"), gbt])
 
 

@@ -34,9 +34,9 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, bool):
         return int(v)
     if hasattr(v, "item"):
@@ -47,9 +47,23 @@ def _norm(v):
     return v
 
 
+def _sort_key(x):
+    if isinstance(x, float):
+        return (x is None, f"{x:.4f}")
+    return (x is None, str(x))
+
+
 def normalised_rows(records) -> list[tuple]:
     rows = [tuple(_norm(v) for v in rec) for rec in records]
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(rows, key=lambda r: tuple(_sort_key(x) for x in r))
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def assert_same(spark_df, duck: Result) -> None:
@@ -59,4 +73,4 @@ def assert_same(spark_df, duck: Result) -> None:
     right = normalised_rows(duck.rows)
     assert len(left) == len(right), (len(left), len(right))
     for a, b in zip(left, right):
-        assert a == b, (a, b)
+        assert len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b)), (a, b)
