@@ -77,14 +77,14 @@ def load_model(models: DataFrame, inputs: DataFrame, nodes: DataFrame, model_id:
     if len(meta) != 1:
         raise ModelError(f"model {model_id} is not in the models table exactly once")
     meta = meta[0]
-    model_nodes = nodes.where(F.col("model_id") == model_id)
-    count = model_nodes.count()
-    if count > max_nodes:
-        raise ModelError(f"model {model_id} has {count} nodes, above the {max_nodes} limit")
+    # The node table is a fixed artifact; read at most one row past the limit.
+    node_rows = nodes.where(F.col("model_id") == model_id).select(
+        "tree", "node", "feature", "threshold", "left_child", "right_child", "missing_left",
+        "leaf").limit(max_nodes + 1).collect()
+    if len(node_rows) > max_nodes:
+        raise ModelError(f"model {model_id} has more than {max_nodes} nodes")
     in_rows = inputs.where(F.col("model_id") == model_id).select(
         "position", "feature", "mean", "scale").distinct().orderBy("position").collect()
-    node_rows = model_nodes.select("tree", "node", "feature", "threshold", "left_child",
-                                   "right_child", "missing_left", "leaf").collect()
     return build_model(model_id, meta.kind, meta.comparison, meta.base_margin,
                        [(r.feature, r.mean, r.scale) for r in in_rows],
                        [tuple(r) for r in node_rows])

@@ -21,10 +21,13 @@ TOPICS = {"profile": "profile_messages", "history": "history_messages"}
 def distinct_records(archive: DataFrame) -> DataFrame:
     """One row per ``(kafka_partition, kafka_offset)``.
 
-    Replayed rows are identical, so keeping any copy is exact.  The shuffle is
-    on record coordinates, which are near-unique, so it cannot skew.
+    Rows sharing coordinates are identical replays, so a plain ``distinct``
+    is exact; it plans as a hash aggregate with map-side partial dedup (a
+    keep-one-per-coordinates aggregate would need a sort-based plan because
+    it buffers the text payload).  Rows with equal coordinates hash together,
+    and coordinates are near-unique, so the shuffle cannot skew.
     """
-    return archive.dropDuplicates(COORDS)
+    return archive.select("kafka_partition", "kafka_offset", "broker_ts", "value").distinct()
 
 
 def read_archive(spark: SparkSession, base: str, topic: str) -> DataFrame:
