@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 ARMS = ("control", "treatment")
 
-# Design constants of the published experiment: effect size 0.7 and spend
+# Design constants of the experiment plan: effect size 0.7 and spend
 # deviation 15, at one-sided alpha 0.05 and power 0.8.
 DESIGN_TAU = 0.7
 DESIGN_SIGMA = 15.0

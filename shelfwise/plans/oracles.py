@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queries whose result is exact.
+"""Expected-result SQL (DuckDB dialect) for the queries whose result is exact.
 
 Each constant is an independent statement of what a Spark job returns, written
 the simplest way a single machine allows: one window per shopper for the

@@ -35,7 +35,7 @@ from shelfwise.sources import training as TR
 
 SEED = 42
 
-# The tuning grid of the published model: trees, depth and learning rate,
+# The tuning grid: trees, depth and learning rate,
 # with row and column sampling fixed at 0.8.
 GRID = {"trees": [100, 200], "depth": [4, 6], "rate": [0.05, 0.1]}
 SAMPLING = 0.8
@@ -255,7 +255,7 @@ def verify_export(tables: dict[str, DataFrame], model_id: int, fitted: PipelineM
 
 
 def fit_boosted_trees(spark: SparkSession, base: str) -> DataFrame:
-    """Scaler plus boosted trees with the published best settings; held-out predictions."""
+    """Scaler plus boosted trees with the chosen best settings; held-out predictions."""
     train = sized(training_rows(spark, base))
     model = boosted_pipeline(feature_names(train), BEST["trees"], BEST["depth"],
                              BEST["rate"]).fit(train)

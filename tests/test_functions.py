@@ -20,6 +20,7 @@ def envelope(spark, values):
 
 
 def test_profile_validity(spark):
+    # Payloads made up for the test, including deliberately broken ones.
     cases = {
         '{"uuid": 501, "age": 34, "man": 0, "woman": 1}': True,
         ' { "woman":1,"man":0,"age":34,"uuid":501 } ': True,
@@ -50,6 +51,7 @@ def test_profile_validity(spark):
 
 
 def test_history_validity_and_keys(spark):
+    # Payloads made up for the test, including deliberately broken ones.
     cases = [
         ('{"uuid": 7, "products": {"cat17": 3, " CAT17 ": -1, "age": 9, "ünï": 2}}',
          {"cat17": 3, " CAT17 ": -1, "age": 9, "ünï": 2}),

@@ -1,4 +1,4 @@
-"""Every exact query against its reference SQL, on the small scale and the odd tables."""
+"""Every exact query against its expected-result SQL, on the small scale and the odd tables."""
 
 from __future__ import annotations
 
@@ -49,7 +49,7 @@ QUERIES = {
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_query_matches_reference_sql(spark, request, folder, name):
+def test_query_matches_expected_sql(spark, request, folder, name):
     table_dir = request.getfixturevalue(folder)
     if name in SCORING:
         problems = duckdb_frame(table_dir, oracles.CHECK_MODEL_TABLES)

@@ -56,7 +56,7 @@ def test_labels_must_be_binary(spark):
         TR.line_up(x, y)
 
 
-def test_sample_size_published_design():
+def test_sample_size_of_the_design():
     assert X.required_per_arm(15.0) == pytest.approx(5677.859, abs=1e-3)
     assert X.DESIGN_SAMPLE_SIZE == 5678
 
