@@ -44,15 +44,20 @@ DESIGN_SAMPLE_SIZE = math.ceil(required_per_arm(DESIGN_SIGMA))
 
 
 def clean_exposures(exposures: DataFrame) -> DataFrame:
-    """Distinct exposures with a normalised, known arm."""
+    """Distinct exposures with a normalised, known arm.
+
+    Rows sharing an ``exposure_id`` are identical redeliveries, so a hash
+    ``distinct`` (with map-side partial dedup) is exact.
+    """
     arm = F.lower(F.trim(F.col("arm")))
-    return exposures.dropDuplicates(["exposure_id"]) \
+    return exposures.select("exposure_id", "token", "uuid", "arm", "exposed_ts").distinct() \
         .withColumn("arm", arm).where(F.col("arm").isin(*ARMS))
 
 
 def dedupe_purchases(purchases: DataFrame) -> DataFrame:
-    """One row per purchase_id (redeliveries are identical copies)."""
-    return purchases.dropDuplicates(["purchase_id"])
+    """One row per purchase_id: redeliveries are identical copies, so ``distinct`` is exact."""
+    return purchases.select("purchase_id", "uuid", "ts", "amount", "category",
+                            "ingested_ts").distinct()
 
 
 def split_purchases(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
