@@ -68,11 +68,15 @@ def split_purchases(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def arm_membership(exposures: DataFrame) -> DataFrame:
     """Per token and shopper: arms seen, exposure counts per arm and first exposure."""
-    return clean_exposures(exposures).groupBy("token", "uuid").agg(
+    counts = clean_exposures(exposures).groupBy("token", "uuid").agg(
         F.count_if(F.col("arm") == "control").alias("control_exposures"),
         F.count_if(F.col("arm") == "treatment").alias("treatment_exposures"),
-        F.min("arm").alias("arm"),
         F.min("exposed_ts").alias("first_exposed_ts"))
+    # The arm is derived from the counts so the aggregate keeps fixed-width
+    # buffers and plans as a hash aggregate.
+    arm = F.when(F.col("treatment_exposures") == 0, F.lit("control")) \
+        .when(F.col("control_exposures") == 0, F.lit("treatment"))
+    return counts.withColumn("arm", arm)
 
 
 def contaminated(exposures: DataFrame) -> DataFrame:

@@ -40,6 +40,24 @@ def load_labelled_training_set(spark: SparkSession, base: str) -> DataFrame:
     return TR.labelled_split(spark, base, "train").rows
 
 
+def write_labelled_training_set(spark: SparkSession, base: str, out_dir: str,
+                                split: str = "train") -> dict[str, str]:
+    """Write the cleaned rows and the three quarantines of one split.
+
+    ``unlabelled`` holds feature rows whose id has no unambiguous label,
+    ``orphan_labels`` labels without any feature row and ``conflicting`` the
+    ids that carry both labels.
+    """
+    cleaned = TR.labelled_split(spark, base, split)
+    outputs = {"rows": cleaned.rows, "unlabelled": cleaned.unlabelled_features,
+               "orphan_labels": cleaned.orphan_labels, "conflicting": cleaned.conflicting_ids}
+    paths = {}
+    for name, df in outputs.items():
+        paths[name] = f"{out_dir}/{name}"
+        df.write.mode("overwrite").parquet(paths[name])
+    return paths
+
+
 def check_model_tables(spark: SparkSession, base: str) -> DataFrame:
     """Every structural problem of the stored model tables, one row each."""
     return MC.check_model_tables(*_model_tables(spark, base))

@@ -15,7 +15,11 @@ def _logs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
 
 
 def clean_purchases(spark: SparkSession, base: str) -> DataFrame:
-    """One row per purchase with an amount; refunds and late rows kept."""
+    """One row per purchase with an amount; refunds and late rows kept.
+
+    :func:`write_clean_purchases` also writes the quarantine of lines without
+    an amount.
+    """
     return X.split_purchases(read_table(spark, base, "purchases"))[0]
 
 

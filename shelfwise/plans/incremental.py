@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from shelfwise.operators import pairing as P
 from shelfwise.operators import scoring as S
 from shelfwise.plans import serving as SV
+from shelfwise.session import require_checkpoint_dir
 from shelfwise.sources import archives as A
 
 PENDING_SCHEMA = T.StructType([
@@ -69,6 +70,7 @@ def run_increment(spark: SparkSession, profiles: DataFrame, histories: DataFrame
     carried = previous.join(touched, "uuid", "left_semi").select(*new.columns)
     log = carried.unionByName(new)
     spec = SV.log_spec()
+    require_checkpoint_dir(spark)
     walked = P.walk(log, spec).checkpoint()
     decisions = SV.decide(SV.with_features(SV.pairs_from_walk(walked, spec)), model, token) \
         .select(*SV.DECISION_COLUMNS)

@@ -16,7 +16,7 @@ from shelfwise.functions import features as FT
 from shelfwise.functions import messages as M
 from shelfwise.operators import pairing as P
 from shelfwise.operators import scoring as S
-from shelfwise.session import shared_dir
+from shelfwise.session import require_checkpoint_dir, shared_dir
 from shelfwise.sources import archives as A
 from shelfwise.sources.tables import read_table
 
@@ -288,6 +288,7 @@ def write_backfill(spark: SparkSession, base: str, out_dir: str, model_id: int =
     problem).  The walk is checkpointed to the shared checkpoint folder so
     decisions and pending records are cut from one computation.
     """
+    require_checkpoint_dir(spark)
     model = load_stored_model(spark, base, model_id)
     walked = walked_log(spark, base).checkpoint()
     spec = log_spec()
@@ -308,10 +309,11 @@ def write_ingest(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     topic decoded once; the decoded rows are checkpointed so the three writes
     and the summary share one pass over the archives.
     """
+    require_checkpoint_dir(spark)
     profiles = decoded_profiles(spark, base).checkpoint()
     histories = decoded_histories(spark, base).checkpoint()
-    profiles.where("valid").drop("valid").write.mode("overwrite").parquet(f"{out_dir}/profiles")
-    histories.where("valid").drop("valid").write.mode("overwrite").parquet(f"{out_dir}/histories")
+    profiles.where("valid").write.mode("overwrite").parquet(f"{out_dir}/profiles")
+    histories.where("valid").write.mode("overwrite").parquet(f"{out_dir}/histories")
     quarantine_bad_messages(spark, base).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     summary = profiles.select(F.lit("profile").alias("topic"), *A.COORDS, "broker_ts", "uuid",
                               "valid").unionByName(

@@ -273,10 +273,9 @@ def cross_validated_search(spark: SparkSession, base: str, out_path: str | None
                            ) -> DataFrame:
     """Mean 3-fold accuracy of each of the eight boosted-tree settings and the best one."""
     scores = mark_best(cross_validate(training_rows(spark, base), expand_grid()))
-    if out_path is not None:
-        scores.write.mode("overwrite").parquet(out_path)
-        return spark.read.parquet(out_path)
-    return scores.cache()
+    out_path = out_path or shared_dir(spark, "search")
+    scores.write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
 
 
 def train_and_export_boosted(spark: SparkSession, base: str, out_dir: str | None = None,

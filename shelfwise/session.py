@@ -72,3 +72,22 @@ def ensure_checkpoint_dir(spark: SparkSession, local_default: str) -> str:
         spark.sparkContext.setCheckpointDir(local_default)
         base = spark.sparkContext.getCheckpointDir() or local_default
     return base
+
+
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` usable: point it at the checkpoint root.
+
+    Uses the session's setting; only a local-mode session without one gets a
+    scratch folder, a cluster without one is an error.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    base = checkpoint_root(spark)
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder all executors share")
+        base = tempfile.mkdtemp(prefix="shelfwise-")
+    spark.sparkContext.setCheckpointDir(base)
+    return spark.sparkContext.getCheckpointDir() or base

@@ -71,3 +71,14 @@ def test_report_zero_division_and_averages(spark):
     assert report["weighted avg"].f1 == pytest.approx(0.8 * 2 / 3)
     cells = {(r.label, r.prediction): r.rows for r in E.confusion_matrix(scored).collect()}
     assert cells == {(0, 0): 2, (0, 1): 0, (1, 0): 1, (1, 1): 0}
+
+
+def test_written_training_set_and_quarantines(spark, tiny_dir, tmp_path):
+    from shelfwise.plans import evaluation
+    paths = evaluation.write_labelled_training_set(spark, tiny_dir, str(tmp_path / "train"))
+    rows = spark.read.parquet(paths["rows"])
+    unlabelled = spark.read.parquet(paths["unlabelled"])
+    raw = spark.read.parquet(f"{tiny_dir}/x_train.parquet").distinct()
+    assert rows.count() + unlabelled.count() == raw.count()
+    conflicting = spark.read.parquet(paths["conflicting"])
+    assert rows.join(conflicting, "idx").count() == 0
