@@ -367,3 +367,24 @@ def pending_age_profile(spark: SparkSession, base: str, accuracy: int = 10_000)
                                     F.max("hours").alias("max_hours")) \
         .select("side", "pending", F.col("q")[0].alias("p50_hours"),
                 F.col("q")[1].alias("p90_hours"), "max_hours")
+
+
+def decisions_per_day(spark: SparkSession, base: str, model_id: int = 1) -> DataFrame:
+    """Decisions published per day (of the pairing record) and the share that shows."""
+    model = load_stored_model(spark, base, model_id)
+    decided = decide(with_features(paired_records(spark, base)), model, None)
+    return decided.groupBy(F.to_date("paired_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("decisions"), F.sum("value").cast("long").alias("shown")
+    ).withColumn("rate", F.col("shown") / F.col("decisions"))
+
+
+def feature_map_width(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
+    """Keys per assembled feature map, per day: mean, median, 90th percentile and max."""
+    width = F.size("features")
+    maps = with_features(paired_records(spark, base))
+    q = F.percentile_approx(width, [0.5, 0.9], accuracy)
+    return maps.groupBy(F.to_date("paired_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("pairs"), F.avg(width).alias("mean_keys"), q.alias("q"),
+        F.max(width).alias("max_keys")
+    ).select("day", "pairs", "mean_keys", F.col("q")[0].alias("p50_keys"),
+             F.col("q")[1].alias("p90_keys"), "max_keys")
