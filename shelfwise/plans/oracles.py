@@ -512,6 +512,67 @@ SELECT token, n_control, n_treatment, mean_control, mean_treatment, uplift, z,
 FROM tested
 """
 
+# Decisions of the serving job: the pairs' feature maps walked through model 1.
+SCORED_PAIRS = "WITH RECURSIVE " + FEATURE_MAPS + "," + _tree_walk(
+    "scored_rows AS (SELECT row_number() OVER () AS rid, * FROM pairs)",
+    """row_values AS (
+  SELECT r.rid, f.feature, f.value AS v
+  FROM scored_rows r JOIN pair_features f ON f.p_partition = r.p_partition AND f.p_offset = r.p_offset
+)""", 1)
+
+SERVE_DECISIONS_BACKFILL = SCORED_PAIRS + """
+SELECT uuid, p_partition, p_offset, prediction AS value, CAST(NULL AS VARCHAR) AS token,
+  '{"uuid":' || uuid || ',"value":' || prediction || ',"token":null}' AS message
+FROM scores
+"""
+
+ENCODE_DECISIONS = SCORED_PAIRS + """
+SELECT p_partition, p_offset,
+  '{"uuid":' || uuid || ',"value":' || prediction || ',"token":null}' AS message
+FROM scores
+"""
+
+LATEST_DECISION_PER_USER = SCORED_PAIRS + """
+SELECT uuid, arg_max(prediction, rn) AS value, arg_max(paired_ts, rn) AS paired_ts, count(*) AS pairs
+FROM scores GROUP BY uuid
+"""
+
+DECISION_RATE_BY_SEGMENT = SCORED_PAIRS + """,
+segments AS (
+  SELECT CAST(floor(p.age / 10) * 10 AS INTEGER) AS age_band,
+    CASE WHEN p.man = 1 AND p.woman = 0 THEN 'man' WHEN p.man = 0 AND p.woman = 1 THEN 'woman'
+         WHEN p.man = 1 AND p.woman = 1 THEN 'both' ELSE 'none' END AS gender,
+    s.prediction
+  FROM scores s JOIN profiles p ON p.kafka_partition = s.p_partition AND p.kafka_offset = s.p_offset
+)
+SELECT age_band, gender, count(*) AS decisions, CAST(sum(prediction) AS BIGINT) AS shown,
+  sum(prediction) / count(*) AS rate
+FROM segments GROUP BY age_band, gender
+"""
+
+DECISIONS_PER_DAY = SCORED_PAIRS + """
+SELECT CAST(paired_ts AS DATE) AS day, count(*) AS decisions, CAST(sum(prediction) AS BIGINT) AS shown,
+  sum(prediction) / count(*) AS rate
+FROM scores GROUP BY CAST(paired_ts AS DATE)
+"""
+
+RETRY_DUPLICATE_RATE = """
+WITH records AS (
+  SELECT DISTINCT 'profile' AS topic, kafka_partition, kafka_offset, broker_ts, value FROM profile_messages
+  UNION ALL
+  SELECT DISTINCT 'history', kafka_partition, kafka_offset, broker_ts, value FROM history_messages
+),
+texts AS (SELECT * FROM records WHERE value IS NOT NULL AND length(value) > 0),
+firsts AS (
+  SELECT topic, value, min((kafka_partition, kafka_offset)) AS first_at FROM texts GROUP BY topic, value
+)
+SELECT t.topic, CAST(t.broker_ts AS DATE) AS day, count(*) AS records,
+  count(*) FILTER (WHERE (t.kafka_partition, t.kafka_offset) <> f.first_at) AS retries,
+  count(*) FILTER (WHERE (t.kafka_partition, t.kafka_offset) <> f.first_at) / count(*) AS rate
+FROM texts t JOIN firsts f USING (topic, value)
+GROUP BY t.topic, CAST(t.broker_ts AS DATE)
+"""
+
 ORACLES = {
     "decode_profiles": DECODE_PROFILES,
     "quarantine_bad_messages": QUARANTINE_BAD_MESSAGES,
@@ -544,6 +605,12 @@ ORACLES = {
     "sample_size_per_arm": SAMPLE_SIZE_PER_ARM,
     "experiment_verdict": EXPERIMENT_VERDICT,
     "experiment_readout": EXPERIMENT_READOUT,
+    "serve_decisions_backfill": SERVE_DECISIONS_BACKFILL,
+    "encode_decisions": ENCODE_DECISIONS,
+    "latest_decision_per_user": LATEST_DECISION_PER_USER,
+    "decision_rate_by_segment": DECISION_RATE_BY_SEGMENT,
+    "decisions_per_day": DECISIONS_PER_DAY,
+    "retry_duplicate_rate": RETRY_DUPLICATE_RATE,
 }
 
 

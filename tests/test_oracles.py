@@ -10,7 +10,9 @@ from tests.compare import assert_same, duckdb_frame
 
 # Queries that score with stored model 1; they must refuse a model that fails its checks.
 SCORING = {"score_feature_table", "confusion_matrix", "class_report", "overall_report",
-           "log_loss", "kfold_accuracy_fixed_model"}
+           "log_loss", "kfold_accuracy_fixed_model", "serve_decisions_backfill",
+           "encode_decisions", "latest_decision_per_user", "decision_rate_by_segment",
+           "decisions_per_day"}
 
 QUERIES = {
     "decode_profiles": serving.decode_profiles,
@@ -44,6 +46,12 @@ QUERIES = {
     "sample_size_per_arm": experiments.sample_size_per_arm,
     "experiment_verdict": experiments.experiment_verdict,
     "experiment_readout": experiments.experiment_readout,
+    "serve_decisions_backfill": serving.serve_decisions_backfill,
+    "encode_decisions": serving.encode_decisions,
+    "latest_decision_per_user": serving.latest_decision_per_user,
+    "decision_rate_by_segment": serving.decision_rate_by_segment,
+    "decisions_per_day": serving.decisions_per_day,
+    "retry_duplicate_rate": serving.retry_duplicate_rate,
 }
 
 
