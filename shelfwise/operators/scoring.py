@@ -84,7 +84,10 @@ def load_model(models: DataFrame, inputs: DataFrame, nodes: DataFrame, model_id:
     if len(node_rows) > max_nodes:
         raise ModelError(f"model {model_id} has more than {max_nodes} nodes")
     in_rows = inputs.where(F.col("model_id") == model_id).select(
-        "position", "feature", "mean", "scale").distinct().orderBy("position").collect()
+        "position", "feature", "mean", "scale").distinct().orderBy("position") \
+        .limit(max_nodes + 1).collect()
+    if len(in_rows) > max_nodes:
+        raise ModelError(f"model {model_id} declares more than {max_nodes} inputs")
     return build_model(model_id, meta.kind, meta.comparison, meta.base_margin,
                        [(r.feature, r.mean, r.scale) for r in in_rows],
                        [tuple(r) for r in node_rows])
