@@ -43,7 +43,7 @@ BEST = {"trees": 200, "depth": 6, "rate": 0.1}
 # Smallest leaf, in rows.  MLlib's boosted trees have no L2 leaf penalty or
 # hessian-weighted minimum child size; a floor on leaf size plays that role
 # (chosen by three-fold accuracy on the training rows).
-MIN_LEAF_ROWS = 10
+MIN_LEAF_ROWS = 50
 
 
 @dataclass(frozen=True)
