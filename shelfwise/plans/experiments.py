@@ -90,13 +90,17 @@ def spend_quantiles_by_arm(spark: SparkSession, base: str, accuracy: int = 10_00
                 F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def approx_distinct_exposed(spark: SparkSession, base: str, rsd: float = 0.005) -> DataFrame:
-    """Exposures (exact) and estimated distinct shoppers per experiment and arm."""
+def approx_distinct_exposed(spark: SparkSession, base: str, lg_config_k: int = 16) -> DataFrame:
+    """Exposures (exact) and estimated distinct shoppers per experiment and arm.
+
+    Shoppers are counted with a DataSketches HLL sketch (exact for small
+    groups, about 0.4% relative standard error at ``lg_config_k=16``).
+    """
     exposures = read_table(spark, base, "exposures").withColumn(
         "arm", F.lower(F.trim(F.col("arm")))).where(F.col("arm").isin(*X.ARMS))
     return exposures.groupBy("token", "arm").agg(
         F.countDistinct("exposure_id").alias("exposures"),
-        F.approx_count_distinct("uuid", rsd).alias("shoppers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("uuid", lg_config_k)).alias("shoppers"))
 
 
 def decisions_by_experiment_arm(spark: SparkSession, base: str, model_id: int = 1) -> DataFrame:

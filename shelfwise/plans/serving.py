@@ -270,11 +270,16 @@ def unknown_categories(spark: SparkSession, base: str, model_id: int = 1) -> Dat
 
 
 def approx_distinct_users_per_topic(spark: SparkSession, base: str,
-                                    rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct shoppers with valid messages per topic and day (HyperLogLog++)."""
+                                    lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct shoppers with valid messages per topic and day.
+
+    A DataSketches HLL sketch per group: exact while a group is small (the
+    sketch keeps a list of hashes), about 0.4% relative standard error at
+    ``lg_config_k=16`` once large, and mergeable for rollups over days.
+    """
     flags = A.decoded_flags(spark, base).where("valid")
     return flags.groupBy("topic", F.to_date("broker_ts").alias("day")).agg(
-        F.approx_count_distinct("uuid", rsd).alias("users"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("uuid", lg_config_k)).alias("users"))
 
 
 # ---------------------------------------------------------------- jobs that write
