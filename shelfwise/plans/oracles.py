@@ -573,6 +573,57 @@ FROM texts t JOIN firsts f USING (topic, value)
 GROUP BY t.topic, CAST(t.broker_ts AS DATE)
 """
 
+FEATURE_DRIFT_TRAIN_VS_LIVE = "WITH " + FEATURE_MAPS + "," + LABELLED.format(
+    x="x_train", y="y_train") + f""",
+train_cells AS (
+  SELECT feature, v FROM (SELECT {FEATURE_COLUMNS} FROM labelled)
+  UNPIVOT INCLUDE NULLS (v FOR feature IN ({FEATURE_COLUMNS}))
+),
+train AS (
+  SELECT feature, avg(v) AS train_mean, stddev_pop(v) AS train_sd FROM train_cells GROUP BY feature
+),
+live AS (SELECT feature, avg(value) AS live_mean, count(*) AS live_rows FROM pair_features GROUP BY feature),
+inputs AS (SELECT DISTINCT feature FROM model_inputs WHERE model_id = 1)
+SELECT i.feature, t.train_mean, t.train_sd, l.live_mean, COALESCE(l.live_rows, 0) AS live_rows,
+  CASE WHEN t.train_sd <> 0 AND COALESCE(l.live_rows, 0) > 0
+       THEN (l.live_mean - t.train_mean) / t.train_sd END AS shift
+FROM inputs i JOIN train t USING (feature) LEFT JOIN live l USING (feature)
+"""
+
+MODEL_SUMMARY = """
+WITH RECURSIVE problems AS (SELECT * FROM (""" + CHECK_MODEL_TABLES + """) checked),
+sound AS (SELECT * FROM models WHERE model_id NOT IN (SELECT model_id FROM problems)),
+depths(model_id, tree, node, depth) AS (
+  SELECT model_id, tree, node, 0 FROM tree_nodes WHERE node = 0
+  UNION ALL
+  SELECT t.model_id, t.tree, t.node, d.depth + 1
+  FROM depths d JOIN tree_nodes p ON p.model_id = d.model_id AND p.tree = d.tree AND p.node = d.node
+  JOIN tree_nodes t ON t.model_id = p.model_id AND t.tree = p.tree
+    AND (t.node = p.left_child OR t.node = p.right_child)
+  WHERE d.depth < 64
+),
+leaf_depth AS (
+  SELECT d.model_id, max(d.depth) AS max_depth
+  FROM depths d JOIN tree_nodes t ON t.model_id = d.model_id AND t.tree = d.tree AND t.node = d.node
+  WHERE t.leaf IS NOT NULL GROUP BY d.model_id
+)
+SELECT s.model_id, s.kind, count(DISTINCT n.tree) AS trees, count(*) AS nodes, count(n.leaf) AS leaves,
+  CAST(COALESCE(any_value(ld.max_depth), 0) AS INTEGER) AS max_depth,
+  (SELECT count(*) FROM model_inputs i WHERE i.model_id = s.model_id) AS inputs,
+  count(DISTINCT n.feature) AS used_inputs
+FROM sound s JOIN tree_nodes n USING (model_id) LEFT JOIN leaf_depth ld USING (model_id)
+GROUP BY s.model_id, s.kind
+"""
+
+DECISIONS_BY_EXPERIMENT_ARM = SCORED_PAIRS + "," + EXPOSED + """,
+latest AS (SELECT uuid, arg_max(prediction, rn) AS value FROM scores GROUP BY uuid)
+SELECT k.token, k.arm, count(*) AS shoppers, count(l.value) AS decided,
+  count(*) FILTER (WHERE l.value = 1) AS shown,
+  CASE WHEN count(l.value) > 0 THEN count(*) FILTER (WHERE l.value = 1) / count(l.value) END AS rate
+FROM kept k LEFT JOIN latest l USING (uuid)
+GROUP BY k.token, k.arm
+"""
+
 ORACLES = {
     "decode_profiles": DECODE_PROFILES,
     "quarantine_bad_messages": QUARANTINE_BAD_MESSAGES,
@@ -611,6 +662,9 @@ ORACLES = {
     "decision_rate_by_segment": DECISION_RATE_BY_SEGMENT,
     "decisions_per_day": DECISIONS_PER_DAY,
     "retry_duplicate_rate": RETRY_DUPLICATE_RATE,
+    "feature_drift_train_vs_live": FEATURE_DRIFT_TRAIN_VS_LIVE,
+    "model_summary": MODEL_SUMMARY,
+    "decisions_by_experiment_arm": DECISIONS_BY_EXPERIMENT_ARM,
 }
 
 

@@ -12,7 +12,7 @@ from tests.compare import assert_same, duckdb_frame
 SCORING = {"score_feature_table", "confusion_matrix", "class_report", "overall_report",
            "log_loss", "kfold_accuracy_fixed_model", "serve_decisions_backfill",
            "encode_decisions", "latest_decision_per_user", "decision_rate_by_segment",
-           "decisions_per_day"}
+           "decisions_per_day", "decisions_by_experiment_arm"}
 
 QUERIES = {
     "decode_profiles": serving.decode_profiles,
@@ -52,6 +52,9 @@ QUERIES = {
     "decision_rate_by_segment": serving.decision_rate_by_segment,
     "decisions_per_day": serving.decisions_per_day,
     "retry_duplicate_rate": serving.retry_duplicate_rate,
+    "feature_drift_train_vs_live": evaluation.feature_drift_train_vs_live,
+    "model_summary": evaluation.model_summary,
+    "decisions_by_experiment_arm": experiments.decisions_by_experiment_arm,
 }
 
 
