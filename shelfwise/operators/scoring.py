@@ -62,13 +62,14 @@ class TreeModel:
 
 
 def load_model(models: DataFrame, inputs: DataFrame, nodes: DataFrame, model_id: int,
-               max_nodes: int = MAX_MODEL_NODES) -> TreeModel:
+               max_nodes: int = MAX_MODEL_NODES, validated: bool = False) -> TreeModel:
     """Validate model ``model_id`` and load its tables for scoring.
 
     Fails when ``check_model_tables`` reports any problem for the model or
-    when the node count exceeds ``max_nodes``.
+    when the node count exceeds ``max_nodes``.  ``validated=True`` skips the
+    check for callers that have just run it over the same tables.
     """
-    problems = check_model_tables(models, inputs, nodes) \
+    problems = [] if validated else check_model_tables(models, inputs, nodes) \
         .where(F.col("model_id") == model_id).limit(20).collect()
     if problems:
         raise ModelError(f"model {model_id} failed validation: "

@@ -134,7 +134,7 @@ def compare_models(spark: SparkSession, base: str) -> DataFrame:
     parts = [test.where(F.lit(False)).select(
         F.lit(None).cast("int").alias("model_id"), "label", F.lit(None).cast("int").alias("prediction"))]
     for model_id in ids:
-        model = S.load_model(models, inputs, nodes, model_id)
+        model = S.load_model(models, inputs, nodes, model_id, validated=True)
         parts.append(scored_rows(test, model).select(
             F.lit(model_id).cast("int").alias("model_id"), "label", "prediction"))
     scored = parts[0]
