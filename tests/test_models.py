@@ -93,3 +93,16 @@ def test_bad_comparison(spark):
     problems = MC.check_model_tables(*tables(spark, comparison=">")).collect()
     assert [(r.model_id, r.tree, r.node, r.problem) for r in problems] == [
         (1, None, None, "bad_comparison")]
+
+
+def test_compare_models_agrees_with_single_model_reports(spark, small_dir):
+    from shelfwise.plans import evaluation
+    compared = {r.model_id: r for r in evaluation.compare_models(spark, small_dir).collect()}
+    problems = {r.model_id for r in evaluation.check_model_tables(spark, small_dir).collect()}
+    assert set(compared).isdisjoint(problems) and compared
+    for model_id, row in compared.items():
+        overall = {r["class"]: r for r in evaluation.overall_report(spark, small_dir, model_id).collect()}
+        assert row.accuracy == pytest.approx(overall["accuracy"].f1)
+        assert row.macro_f1 == pytest.approx(overall["macro avg"].f1)
+        assert row.weighted_f1 == pytest.approx(overall["weighted avg"].f1)
+        assert row.rows == overall["accuracy"].support
