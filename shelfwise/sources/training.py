@@ -81,3 +81,16 @@ def line_up(features: DataFrame, labels: DataFrame, key: str = KEY, label: str =
 def labelled_split(spark: SparkSession, base: str, split: str = "train") -> LabelledSet:
     """Clean ``x_<split>`` / ``y_<split>`` from the table folder."""
     return line_up(read_table(spark, base, f"x_{split}"), read_table(spark, base, f"y_{split}"))
+
+
+def labelled_csv(spark: SparkSession, features_path: str, labels_path: str,
+                 feature_schema=None) -> LabelledSet:
+    """Clean a feature CSV and a label CSV (both with a header row).
+
+    Feature types are inferred unless a schema is given; labels are read as
+    ``idx BIGINT, label INT`` and any other label column is ignored.
+    """
+    features = read_csv_table(spark, features_path, feature_schema)
+    labels = read_csv_table(spark, labels_path).select(
+        F.col(KEY).cast("bigint").alias(KEY), F.col(LABEL).cast("int").alias(LABEL))
+    return line_up(features.withColumn(KEY, F.col(KEY).cast("bigint")), labels)

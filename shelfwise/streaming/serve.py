@@ -79,7 +79,7 @@ def record_flags(profiles: DataFrame, histories: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def _start(df: DataFrame, sink: SinkSpec, available_now: bool, name: str | None = None
+def start_query(df: DataFrame, sink: SinkSpec, available_now: bool, name: str | None = None
            ) -> StreamingQuery:
     writer = df.writeStream.format(sink.fmt).outputMode("append") \
         .option("checkpointLocation", sink.checkpoint).options(**dict(sink.options or {}))
@@ -107,9 +107,9 @@ def start_decisions(profiles: DataFrame, histories: DataFrame, model: S.TreeMode
     plan = decisions(profiles, histories, model, token)
     if out.fmt == "kafka":
         plan = kafka_message(plan)
-    queries = [_start(plan, out, available_now)]
+    queries = [start_query(plan, out, available_now)]
     if quarantine_out is not None:
-        queries.append(_start(quarantine_stream(profiles, histories), quarantine_out,
+        queries.append(start_query(quarantine_stream(profiles, histories), quarantine_out,
                               available_now))
     return queries
 
@@ -118,14 +118,14 @@ def start_pairs(profiles: DataFrame, histories: DataFrame, out: SinkSpec,
                 available_now: bool = False) -> StreamingQuery:
     plan = pairs(profiles, histories).select(
         "uuid", "p_partition", "p_offset", "h_partition", "h_offset", "paired_ts")
-    return _start(plan, out, available_now)
+    return start_query(plan, out, available_now)
 
 
 def start_ingest(profiles: DataFrame, histories: DataFrame, out: SinkSpec,
                  quarantine_out: SinkSpec, available_now: bool = False) -> list[StreamingQuery]:
     """Decode both topics as they arrive; invalid records go to the quarantine sink."""
-    return [_start(record_flags(profiles, histories), out, available_now),
-            _start(quarantine_stream(profiles, histories), quarantine_out, available_now)]
+    return [start_query(record_flags(profiles, histories), out, available_now),
+            start_query(quarantine_stream(profiles, histories), quarantine_out, available_now)]
 
 
 def score_maps(maps: DataFrame, model: S.TreeModel) -> DataFrame:

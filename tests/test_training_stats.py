@@ -82,3 +82,14 @@ def test_written_training_set_and_quarantines(spark, tiny_dir, tmp_path):
     assert rows.count() + unlabelled.count() == raw.count()
     conflicting = spark.read.parquet(paths["conflicting"])
     assert rows.join(conflicting, "idx").count() == 0
+
+
+def test_csv_inputs_clean_like_parquet(spark, tiny_dir, tmp_path):
+    x = spark.read.parquet(f"{tiny_dir}/x_train.parquet")
+    y = spark.read.parquet(f"{tiny_dir}/y_train.parquet")
+    x.coalesce(1).write.option("header", "true").csv(str(tmp_path / "x"))
+    y.coalesce(1).write.option("header", "true").csv(str(tmp_path / "y"))
+    from_csv = TR.labelled_csv(spark, str(tmp_path / "x"), str(tmp_path / "y"), x.schema).rows
+    from_parquet = TR.line_up(x, y).rows
+    assert sorted(map(tuple, from_csv.collect()), key=str) == \
+        sorted(map(tuple, from_parquet.collect()), key=str)
