@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from shelfwise.functions import features as FT
 from shelfwise.functions import messages as M
+from shelfwise.functions.time import utc_day
 from shelfwise.operators import pairing as P
 from shelfwise.operators import scoring as S
 from shelfwise.session import require_checkpoint_dir, shared_dir
@@ -278,7 +279,7 @@ def approx_distinct_users_per_topic(spark: SparkSession, base: str,
     ``lg_config_k=16`` once large, and mergeable for rollups over days.
     """
     flags = A.decoded_flags(spark, base).where("valid")
-    return flags.groupBy("topic", F.to_date("broker_ts").alias("day")).agg(
+    return flags.groupBy("topic", utc_day(F.col("broker_ts")).alias("day")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("uuid", lg_config_k)).alias("users"))
 
 
@@ -351,7 +352,7 @@ def retry_duplicate_rate(spark: SparkSession, base: str) -> DataFrame:
         F.min(F.struct("kafka_partition", "kafka_offset")).alias("_first"))
     marked = keyed.join(first, ["topic", "_h", "value"]).withColumn(
         "_retry", F.struct("kafka_partition", "kafka_offset") != F.col("_first"))
-    return marked.groupBy("topic", F.to_date("broker_ts").alias("day")).agg(
+    return marked.groupBy("topic", utc_day(F.col("broker_ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if("_retry").alias("retries")
     ).withColumn("rate", F.col("retries") / F.col("records"))
@@ -378,7 +379,7 @@ def decisions_per_day(spark: SparkSession, base: str, model_id: int = 1) -> Data
     """Decisions published per day (of the pairing record) and the share that shows."""
     model = load_stored_model(spark, base, model_id)
     decided = decide(with_features(paired_records(spark, base)), model, None)
-    return decided.groupBy(F.to_date("paired_ts").alias("day")).agg(
+    return decided.groupBy(utc_day(F.col("paired_ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("decisions"), F.sum("value").cast("long").alias("shown")
     ).withColumn("rate", F.col("shown") / F.col("decisions"))
 
@@ -388,7 +389,7 @@ def feature_map_width(spark: SparkSession, base: str, accuracy: int = 10_000) ->
     width = F.size("features")
     maps = with_features(paired_records(spark, base))
     q = F.percentile_approx(width, [0.5, 0.9], accuracy)
-    return maps.groupBy(F.to_date("paired_ts").alias("day")).agg(
+    return maps.groupBy(utc_day(F.col("paired_ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("pairs"), F.avg(width).alias("mean_keys"), q.alias("q"),
         F.max(width).alias("max_keys")
     ).select("day", "pairs", "mean_keys", F.col("q")[0].alias("p50_keys"),
