@@ -199,15 +199,16 @@ def latest_decision_per_user(spark: SparkSession, base: str, model_id: int = 1)
     """Each shopper's current decision: the one of their most recent pair.
 
     Pairs are ranked by the position of their completing record, which orders
-    them by ``paired_ts`` and breaks ties by arrival.  ``max_by`` aggregates
-    partially on the map side, so a very active shopper costs no single task.
+    them by ``paired_ts`` and breaks ties by arrival.  The latest pair is
+    picked first with ``max_by`` (a partial, map-side aggregate, so a very
+    active shopper costs no single task) and only that pair is scored.
     """
     model = load_stored_model(spark, base, model_id)
-    decided = decide(with_features(paired_records(spark, base)), model, None)
-    return decided.groupBy("uuid").agg(
-        F.max_by(F.struct("value", "paired_ts"), "rn").alias("last"),
-        F.count(F.lit(1)).alias("pairs")
-    ).select("uuid", "last.value", "last.paired_ts", "pairs")
+    latest = paired_records(spark, base).groupBy("uuid").agg(
+        F.max_by(F.struct("paired_ts", "age", "man", "woman", "products"), "rn").alias("last"),
+        F.count(F.lit(1)).alias("pairs"))
+    featured = with_features(latest.select("uuid", "pairs", "last.*"))
+    return decide(featured, model, None).select("uuid", "value", "paired_ts", "pairs")
 
 
 def decision_rate_by_segment(spark: SparkSession, base: str, model_id: int = 1) -> DataFrame:
