@@ -14,6 +14,7 @@ before its marker is simply redone.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -36,17 +37,18 @@ PENDING_SCHEMA = T.StructType([
 ])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _committed(spark: SparkSession, state_root: str, run_id: int) -> bool:
+    """Whether run ``run_id`` wrote its commit marker (a one-row table)."""
+    try:
+        return spark.read.parquet(f"{state_root}/_commits/run={run_id}").count() == 1
+    except AnalysisException:
+        return False
 
 
 def pending_table(spark: SparkSession, state_root: str, run_id: int) -> DataFrame:
     """The pending table as committed by run ``run_id`` (empty before the first run)."""
     path = f"{state_root}/pending/run={run_id}"
-    if run_id < 0 or not _exists(spark, f"{state_root}/_commits/run={run_id}"):
+    if run_id < 0 or not _committed(spark, state_root, run_id):
         return spark.createDataFrame([], PENDING_SCHEMA)
     return spark.read.schema(PENDING_SCHEMA).parquet(path)
 
@@ -60,7 +62,7 @@ def run_increment(spark: SparkSession, profiles: DataFrame, histories: DataFrame
     that arrived since the previous run.
     """
     marker = f"{state_root}/_commits/run={run_id}"
-    if _exists(spark, marker):
+    if _committed(spark, state_root, run_id):
         return False
     previous = pending_table(spark, state_root, run_id - 1)
     new = SV.arrival_log_from(A.decode_profiles(A.distinct_records(profiles)),
