@@ -103,3 +103,28 @@ def test_quarantine_stream_holds_the_bad_record(spark, tmp_path):
     assert len(flags) == 9
     assert [(r.topic, r.kafka_offset, r.value) for r in spark.read.parquet(bad.path).collect()] \
         == [("profile", 2, "{bad")]
+
+
+def test_incremental_runs_equal_one_batch(spark, tmp_path):
+    from shelfwise.plans import incremental
+    from shelfwise.operators.scoring import build_model
+
+    root = str(tmp_path / "daily")
+    write_slices(spark, root, [4, 8])
+    # A one-split model made up for the test: show when cat17 >= 2.
+    model = build_model(1, "boosted", "<", 0.0, [("cat17", 0.0, 1.0)],
+                        [(0, 0, "cat17", 1.5, 1, 2, True, None),
+                         (0, 1, None, None, None, None, None, -1.0),
+                         (0, 2, None, None, None, None, None, 1.0)])
+    state = str(tmp_path / "state")
+    for run_id in range(3):
+        profiles = spark.read.parquet(f"{root}/p/slice-{run_id:03d}")
+        histories = spark.read.parquet(f"{root}/h/slice-{run_id:03d}")
+        assert incremental.run_increment(spark, profiles, histories, state, run_id, model)
+    again = incremental.run_increment(spark, profiles, histories, state, 2, model)
+    got = sorted((r.uuid, r.p_offset, r.value) for r in
+                 incremental.decisions_so_far(spark, state).collect())
+    assert not again
+    assert got == [(1, 1, 0), (1, 4, 1), (2, 3, 1)]
+    pending = incremental.final_pending(spark, state, 2).collect()
+    assert sorted((r.uuid, r.side, r.kafka_offset) for r in pending) == [(3, "D", 5)]
