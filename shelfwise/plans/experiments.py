@@ -118,3 +118,27 @@ def decisions_by_experiment_arm(spark: SparkSession, base: str, model_id: int =
         F.count("value").alias("decided"),
         F.count_if(F.col("value") == 1).alias("shown")
     ).withColumn("rate", F.when(F.col("decided") > 0, F.col("shown") / F.col("decided")))
+
+
+def exposure_to_purchase_lag(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
+    """Hours from a kept shopper's first exposure to their first purchase after it.
+
+    Per experiment and arm: shoppers, how many bought at all, and the median
+    and 90th percentile of the lag among buyers, to judge how long an
+    experiment must run before spend is comparable.
+    """
+    exposures, purchases = _logs(spark, base)
+    shoppers = X.kept_shoppers(exposures)
+    paid, _ = X.split_purchases(purchases)
+    first_buy = paid.select("uuid", "ts").join(
+        shoppers.select("token", "uuid", "first_exposed_ts"), "uuid") \
+        .where(F.col("ts") >= F.col("first_exposed_ts")) \
+        .groupBy("token", "uuid").agg(F.min("ts").alias("first_purchase_ts"))
+    lag_hours = (F.unix_micros("first_purchase_ts") - F.unix_micros("first_exposed_ts")) / F.lit(3.6e9)
+    joined = shoppers.join(first_buy, ["token", "uuid"], "left") \
+        .withColumn("lag_hours", lag_hours)
+    q = F.percentile_approx("lag_hours", [0.5, 0.9], accuracy)
+    return joined.groupBy("token", "arm").agg(
+        F.count(F.lit(1)).alias("shoppers"), F.count("lag_hours").alias("buyers"), q.alias("q")
+    ).select("token", "arm", "shoppers", "buyers", F.col("q")[0].alias("p50_hours"),
+             F.col("q")[1].alias("p90_hours"))

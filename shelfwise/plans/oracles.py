@@ -624,6 +624,12 @@ FROM kept k LEFT JOIN latest l USING (uuid)
 GROUP BY k.token, k.arm
 """
 
+SCORE_DRIFT_BY_DAY = SCORED_PAIRS + """
+SELECT CAST(paired_ts AS DATE) AS day, count(*) AS decisions, avg(margin) AS mean_margin,
+  stddev_samp(margin) AS sd_margin, avg(prediction) AS shown_share
+FROM scores GROUP BY CAST(paired_ts AS DATE)
+"""
+
 ORACLES = {
     "decode_profiles": DECODE_PROFILES,
     "quarantine_bad_messages": QUARANTINE_BAD_MESSAGES,
@@ -665,6 +671,7 @@ ORACLES = {
     "feature_drift_train_vs_live": FEATURE_DRIFT_TRAIN_VS_LIVE,
     "model_summary": MODEL_SUMMARY,
     "decisions_by_experiment_arm": DECISIONS_BY_EXPERIMENT_ARM,
+    "score_drift_by_day": SCORE_DRIFT_BY_DAY,
 }
 
 

@@ -395,3 +395,16 @@ def feature_map_width(spark: SparkSession, base: str, accuracy: int = 10_000) ->
         F.max(width).alias("max_keys")
     ).select("day", "pairs", "mean_keys", F.col("q")[0].alias("p50_keys"),
              F.col("q")[1].alias("p90_keys"), "max_keys")
+
+
+def score_drift_by_day(spark: SparkSession, base: str, model_id: int = 1) -> DataFrame:
+    """Mean margin and shown share of the serving model per day of pairing.
+
+    The model's output can move (new categories, shifted demographics)
+    before any outcome is known; a daily series of its margin shows it.
+    """
+    model = load_stored_model(spark, base, model_id)
+    decided = decide(with_features(paired_records(spark, base)), model, None)
+    return decided.groupBy(utc_day(F.col("paired_ts")).alias("day")).agg(
+        F.count(F.lit(1)).alias("decisions"), F.avg("margin").alias("mean_margin"),
+        F.stddev_samp("margin").alias("sd_margin"), F.avg("value").alias("shown_share"))

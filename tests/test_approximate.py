@@ -59,3 +59,21 @@ def test_pair_wait_quantiles_rank_within_half_percent(spark, small_dir):
     assert got.pairs == len(waits) and min(waits) >= 0
     for p, q in ((0.5, got.p50), (0.9, got.p90), (0.99, got.p99)):
         assert _rank_ok(waits, q, p, 0.005)
+
+
+def test_exposure_to_purchase_lag(spark, small_dir):
+    outcomes = experiments.spend_per_exposed_user(spark, small_dir)
+    paid = X.split_purchases(read_table(spark, small_dir, "purchases"))[0]
+    first = outcomes.join(paid.select("uuid", "ts"), "uuid").where(
+        F.col("ts") >= F.col("first_exposed_ts")).groupBy("token", "uuid", "arm").agg(
+        ((F.unix_micros(F.min("ts")) - F.unix_micros(F.first("first_exposed_ts"))) / 3.6e9)
+        .alias("lag")).collect()
+    lags, shoppers = {}, {}
+    for r in first:
+        lags.setdefault((r.token, r.arm), []).append(r.lag)
+    for r in outcomes.groupBy("token", "arm").count().collect():
+        shoppers[(r.token, r.arm)] = r["count"]
+    for r in experiments.exposure_to_purchase_lag(spark, small_dir).collect():
+        values = lags[(r.token, r.arm)]
+        assert r.shoppers == shoppers[(r.token, r.arm)] and r.buyers == len(values)
+        assert _rank_ok(values, r.p50_hours, 0.5, 0.01) and _rank_ok(values, r.p90_hours, 0.9, 0.01)

@@ -12,7 +12,7 @@ from tests.compare import assert_same, duckdb_frame
 SCORING = {"score_feature_table", "confusion_matrix", "class_report", "overall_report",
            "log_loss", "kfold_accuracy_fixed_model", "serve_decisions_backfill",
            "encode_decisions", "latest_decision_per_user", "decision_rate_by_segment",
-           "decisions_per_day", "decisions_by_experiment_arm"}
+           "decisions_per_day", "decisions_by_experiment_arm", "score_drift_by_day"}
 
 QUERIES = {
     "decode_profiles": serving.decode_profiles,
@@ -55,6 +55,7 @@ QUERIES = {
     "feature_drift_train_vs_live": evaluation.feature_drift_train_vs_live,
     "model_summary": evaluation.model_summary,
     "decisions_by_experiment_arm": experiments.decisions_by_experiment_arm,
+    "score_drift_by_day": serving.score_drift_by_day,
 }
 
 
