@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PROBLEM_COLUMNS = ["model_id", "tree", "node", "problem"]
-
+# Problem codes: per node, per tree (node null) and per model (tree and node null).
 NODE_PROBLEMS = ("duplicate_node", "dangling_child", "unknown_feature", "bad_split", "bad_leaf")
 TREE_PROBLEMS = ("no_root",)
 MODEL_PROBLEMS = ("bad_comparison", "no_inputs", "no_trees")

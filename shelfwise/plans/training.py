@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import itertools
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -48,11 +48,12 @@ MIN_LEAF_ROWS = 50
 
 @dataclass(frozen=True)
 class Candidate:
+    """One grid setting; ``number`` is its position in the grid order."""
+
     number: int
     trees: int
     depth: int
     rate: float
-    params: dict = field(default_factory=dict, compare=False, hash=False)
 
 
 def expand_grid(grid: dict | None = None) -> list[Candidate]:
