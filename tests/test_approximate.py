@@ -77,3 +77,28 @@ def test_exposure_to_purchase_lag(spark, small_dir):
         values = lags[(r.token, r.arm)]
         assert r.shoppers == shoppers[(r.token, r.arm)] and r.buyers == len(values)
         assert _rank_ok(values, r.p50_hours, 0.5, 0.01) and _rank_ok(values, r.p90_hours, 0.9, 0.01)
+
+
+def test_pending_age_profile(spark, small_dir):
+    pending = serving.pending_unmatched(spark, small_dir).collect()
+    newest = A.tagged_records(spark, small_dir).agg(F.max("broker_ts")).first()[0]
+    ages = {}
+    for r in pending:
+        ages.setdefault(r.side, []).append((newest - r.broker_ts).total_seconds() / 3600)
+    for r in serving.pending_age_profile(spark, small_dir).collect():
+        values = ages[r.side]
+        assert r.pending == len(values) and abs(r.max_hours - max(values)) < 1e-6
+        assert _rank_ok(values, r.p50_hours, 0.5, 0.01) and _rank_ok(values, r.p90_hours, 0.9, 0.01)
+
+
+def test_feature_map_width(spark, small_dir):
+    maps = serving.with_features(serving.paired_records(spark, small_dir)).select(
+        serving.utc_day(F.col("paired_ts")).alias("day"), F.size("features").alias("w")).collect()
+    widths = {}
+    for r in maps:
+        widths.setdefault(r.day, []).append(r.w)
+    for r in serving.feature_map_width(spark, small_dir).collect():
+        values = widths[r.day]
+        assert r.pairs == len(values) and r.max_keys == max(values)
+        assert abs(r.mean_keys - sum(values) / len(values)) < 1e-9
+        assert _rank_ok(values, r.p50_keys, 0.5, 0.01) and _rank_ok(values, r.p90_keys, 0.9, 0.01)
