@@ -106,3 +106,15 @@ def test_compare_models_agrees_with_single_model_reports(spark, small_dir):
         assert row.macro_f1 == pytest.approx(overall["macro avg"].f1)
         assert row.weighted_f1 == pytest.approx(overall["weighted avg"].f1)
         assert row.rows == overall["accuracy"].support
+
+
+def test_both_scorers_agree_on_a_stored_model(spark, small_dir):
+    from shelfwise.sources.tables import read_table
+    tables = [read_table(spark, small_dir, n) for n in ("models", "model_inputs", "tree_nodes")]
+    model = S.load_model(*tables, 3)
+    rows = read_table(spark, small_dir, "x_test")
+    a = S.score(rows, model, S.column_reader(rows), "expression").select("idx", "margin")
+    b = S.score(rows, model, S.column_reader(rows), "vectorized").select("idx", "margin")
+    left = sorted((r.idx, round(r.margin, 9)) for r in a.collect())
+    right = sorted((r.idx, round(r.margin, 9)) for r in b.collect())
+    assert left == right and len(left) == rows.count()

@@ -48,3 +48,20 @@ def test_grid_order_matches_the_tuning_plan():
     assert len(grid) == 8
     assert [(c.trees, c.depth, c.rate) for c in grid[:3]] == [(100, 4, 0.05), (200, 4, 0.05),
                                                                (100, 6, 0.05)]
+
+
+def test_boosted_model_beats_the_majority_class(spark, small_dir):
+    train = TRN.training_rows(spark, small_dir)
+    test = TRN.test_rows(spark, small_dir)
+    fitted = TRN.boosted_pipeline(TRN.feature_names(train), 30, 4, 0.1).fit(train)
+    accuracy = TRN.accuracy(TRN.predict(fitted, test))
+    shares = [r["count"] for r in test.groupBy("label").count().collect()]
+    assert accuracy > max(shares) / sum(shares)
+
+
+def test_scaler_statistics_come_from_training_rows_only(spark, tiny_dir):
+    train = TRN.training_rows(spark, tiny_dir)
+    fitted = TRN.boosted_pipeline(TRN.feature_names(train), 2, 2, 0.1).fit(train)
+    means = dict(zip(fitted.stages[0].getInputCols(), fitted.stages[0].means))
+    expected = train.agg(F.avg("age")).first()[0]
+    assert means["age"] == expected
