@@ -142,3 +142,17 @@ def exposure_to_purchase_lag(spark: SparkSession, base: str, accuracy: int = 10_
         F.count(F.lit(1)).alias("shoppers"), F.count("lag_hours").alias("buyers"), q.alias("q")
     ).select("token", "arm", "shoppers", "buyers", F.col("q")[0].alias("p50_hours"),
              F.col("q")[1].alias("p90_hours"))
+
+
+def late_purchase_share(spark: SparkSession, base: str, late_hours: float = 24.0) -> DataFrame:
+    """Per purchase day: distinct purchases and the share that arrived late.
+
+    A purchase is late when ``ingested_ts`` is more than ``late_hours`` after
+    ``ts``; the share tells how long a live spend readout must wait.
+    """
+    from shelfwise.functions.time import utc_day
+    unique = X.dedupe_purchases(read_table(spark, base, "purchases"))
+    delay = (F.unix_micros("ingested_ts") - F.unix_micros("ts")) / F.lit(3.6e9)
+    return unique.groupBy(utc_day(F.col("ts")).alias("day")).agg(
+        F.count(F.lit(1)).alias("purchases"), F.count_if(delay > late_hours).alias("late")
+    ).withColumn("late_share", F.col("late") / F.col("purchases"))

@@ -630,6 +630,15 @@ SELECT CAST(paired_ts AS DATE) AS day, count(*) AS decisions, avg(margin) AS mea
 FROM scores GROUP BY CAST(paired_ts AS DATE)
 """
 
+LATE_PURCHASE_SHARE = """
+WITH unique_purchases AS (SELECT DISTINCT * FROM purchases)
+SELECT CAST(ts AS DATE) AS day, count(*) AS purchases,
+  count(*) FILTER (WHERE epoch_us(ingested_ts) - epoch_us(ts) > CAST(86400000000 AS BIGINT)) AS late,
+  count(*) FILTER (WHERE epoch_us(ingested_ts) - epoch_us(ts) > CAST(86400000000 AS BIGINT)) / count(*)
+    AS late_share
+FROM unique_purchases GROUP BY CAST(ts AS DATE)
+"""
+
 ORACLES = {
     "decode_profiles": DECODE_PROFILES,
     "quarantine_bad_messages": QUARANTINE_BAD_MESSAGES,
@@ -672,6 +681,7 @@ ORACLES = {
     "model_summary": MODEL_SUMMARY,
     "decisions_by_experiment_arm": DECISIONS_BY_EXPERIMENT_ARM,
     "score_drift_by_day": SCORE_DRIFT_BY_DAY,
+    "late_purchase_share": LATE_PURCHASE_SHARE,
 }
 
 

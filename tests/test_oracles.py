@@ -56,6 +56,7 @@ QUERIES = {
     "model_summary": evaluation.model_summary,
     "decisions_by_experiment_arm": experiments.decisions_by_experiment_arm,
     "score_drift_by_day": serving.score_drift_by_day,
+    "late_purchase_share": experiments.late_purchase_share,
 }
 
 
