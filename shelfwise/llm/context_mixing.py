@@ -30,7 +30,10 @@ from shelfwise.llm.words import Windows, mixed, word_pieces
 ORDERS = (1, 2, 3, 4, 5)
 SLOT_BITS = 22
 HEAD_WORDS = 1 << 17
-ROUNDS = 3
+ROUNDS = 2
+PRIOR = 0.1
+TASK_CODES = 1 << 18
+GROUP_BYTES = 1 << 21
 _LONGEST = max(ORDERS)
 _EVIDENCE = (1, 3, 10, 40, 200)
 _GATES = (len(_EVIDENCE) + 1) ** 2
@@ -65,7 +68,7 @@ class Model:
             n = self.counts[slots(codes, order, node)].astype(np.float32)
             if own:
                 n[np.arange(len(n)), seen] = np.maximum(n[np.arange(len(n)), seen] - own, 0)
-            inputs[:, i] = np.log((n[:, 1] + 0.02) / (n[:, 0] + 0.02))
+            inputs[:, i] = np.log((n[:, 1] + PRIOR) / (n[:, 0] + PRIOR))
             if order > _LONGEST - 2:
                 gate = gate * (len(_EVIDENCE) + 1) + np.searchsorted(_EVIDENCE, n.sum(axis=1), side="right")
         return seen, node.astype(np.int64), inputs, gate
@@ -77,11 +80,10 @@ class Model:
     def _margin(self, inputs: np.ndarray, gate: np.ndarray) -> np.ndarray:
         return np.clip((inputs * self.weights[gate]).sum(axis=1), -_REACH, _REACH)
 
-    def fit_weights(self, codes: np.ndarray, times: np.ndarray, rate: float = 0.02, batch: int = 2048) -> None:
+    def fit_weights(self, codes: np.ndarray, times: np.ndarray, rate: float = 0.05, batch: int = 2048) -> None:
         """One online pass over byte codes that occur ``times`` each."""
-        weight = np.sqrt(times)
         for start in range(0, len(codes), batch):
-            part, w = codes[start:start + batch], weight[start:start + batch]
+            part, w = codes[start:start + batch], times[start:start + batch]
             for bit in range(7, -1, -1):
                 seen, _, inputs, gate = self._inputs(part, bit, 1.0)
                 miss = (seen - 1 / (1 + np.exp(-self._margin(inputs, gate)))) * w
@@ -118,22 +120,25 @@ class Model:
                 total[start:start + len(part)] += np.log10(np.where(seen == 1, p, 1 - p))
         return total
 
-    def log10(self, codes: np.ndarray) -> float:
-        """Log10 probability of the coded bytes.  Codes met before are looked up, not computed again."""
+    def log10(self, codes: np.ndarray) -> np.ndarray:
+        """Log10 probability of each coded byte.  Codes met before are looked up, not computed again."""
         if self._known is None:
-            self._known = np.zeros(1 << _KNOWN_BITS, np.uint64), np.zeros(1 << _KNOWN_BITS)
+            self._known = np.zeros(1 << _KNOWN_BITS, np.uint64), np.zeros(1 << _KNOWN_BITS, np.float32)
         keys, values = self._known
-        place = (codes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _KNOWN_BITS)).view(np.int64)
-        held = keys[place] == codes
-        if held.all():
-            return float(values[place].sum())
-        new = np.unique(codes[~held])
-        found = self._log10(new)
-        total = values[place[held]].sum() + found[np.searchsorted(new, codes[~held])].sum()
-        place = (new * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _KNOWN_BITS)).view(np.int64)
-        _, once = np.unique(place, return_index=True)
-        keys[place[once]], values[place[once]] = new[once], found[once]
-        return float(total)
+        place = _place(codes)
+        out = values[place]
+        missing = np.flatnonzero(keys[place] != codes)
+        if len(missing):
+            new = np.unique(codes[missing])
+            found = self._log10(new).astype(np.float32)
+            out[missing] = found[np.searchsorted(new, codes[missing])]
+            place, once = np.unique(_place(new), return_index=True)
+            keys[place], values[place] = new[once], found[once]
+        return out
+
+
+def _place(codes: np.ndarray) -> np.ndarray:
+    return (codes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _KNOWN_BITS)).view(np.int64)
 
 
 def slots(codes: np.ndarray, order: int, node: np.ndarray) -> np.ndarray:
@@ -154,41 +159,48 @@ def _slot_counts(codes: np.ndarray, times: np.ndarray) -> np.ndarray:
     return out
 
 
+def _coded(text: str | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Byte codes and word hashes of a text, piece by piece."""
+    before, held = b"", []
+    for words in word_pieces(text):
+        if held:
+            codes, before = byte_codes(held, before, False)
+            yield codes, Windows(held).hashes
+        held = words
+    yield byte_codes(held, before, True)[0], Windows(held).hashes if held else np.empty(0, np.uint64)
+
+
+def _groups(texts: pa.Array) -> Iterator[tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]]:
+    """Pieces of texts in groups of bounded size: the texts' places, their byte codes and word hashes."""
+    at, codes, hashes, size = [], [], [], 0
+    for i, value in enumerate(texts):
+        for found, words in _coded(value.as_py()):
+            at.append(i)
+            codes.append(found)
+            hashes.append(words)
+            size += len(found)
+            if size >= GROUP_BYTES:
+                yield np.array(at), codes, hashes
+                at, codes, hashes, size = [], [], [], 0
+    if at:
+        yield np.array(at), codes, hashes
+
+
 def _gathered(docs: DataFrame) -> DataFrame:
     """``(kind, code, n)``: every byte code (0) and word (1) of ``text`` with its number."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held: tuple[list, list] = ([], [])
-            size = 0
-            for i, value in enumerate(batch["text"]):
-                codes, hashes = _coded(value.as_py())
-                held[0].extend(codes)
-                held[1].extend(hashes)
-                size += sum(map(len, codes))
-                if size > 1 << 23 or i == batch.num_rows - 1:
-                    for kind in (0, 1):
-                        found, n = np.unique(np.concatenate([*held[kind], np.empty(0, np.uint64)]), return_counts=True)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(len(n), kind, np.int8)), pa.array(found.view(np.int64)), pa.array(n)],
-                            ["kind", "code", "n"])
-                    held, size = ([], []), 0
+            for _, *found in _groups(batch["text"]):
+                for kind, arrays in enumerate(found):
+                    code, n = np.unique(np.concatenate(arrays), return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(n), kind, np.int8)), pa.array(code.view(np.int64)), pa.array(n)],
+                        ["kind", "code", "n"])
 
     return (docs.select("text").mapInArrow(count, "kind byte, code long, n long")
             .groupBy("kind", "code").agg(F.sum("n").alias("n")))
 
 
-def _coded(text: str | None) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Byte codes and word hashes of a text, piece by piece."""
-    codes, hashes, before = [], [], b""
-    pieces = list(word_pieces(text))
-    for i, words in enumerate(pieces or [[]]):
-        found, before = byte_codes(words, before, i >= len(pieces) - 1)
-        codes.append(found)
-        if words:
-            hashes.append(Windows(words).hashes)
-    return codes, hashes
-
-
 def _summed(rows: DataFrame, work, size: int) -> np.ndarray:
     """The sum over all tasks of the arrays that ``work(codes, times)`` returns, added up by Spark."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,6 +220,7 @@ def _summed(rows: DataFrame, work, size: int) -> np.ndarray:
 def train(codes: DataFrame) -> Model:
     """Fit the model to ``(code, n)``, the byte codes of all training text."""
     send = codes.sparkSession.sparkContext.broadcast
+    codes = stored(codes.repartition(max(1, codes.count() // TASK_CODES)), "codes")
     counts = _summed(codes, _slot_counts, 2 << SLOT_BITS).reshape(-1, 2)
     shared = send(counts)
     model = Model(counts)
@@ -256,37 +269,41 @@ def score_texts(docs: DataFrame, learn_from: Column, key: str = "doc_id", text:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, times = head_words.value
+        logs = np.log10((times + 0.5) / scale)
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                out = []
-                for value in batch["text"].slice(start, 512):
-                    coded, hashes = _coded(value.as_py())
-                    found, n = np.unique(np.concatenate([*hashes, np.empty(0, np.uint64)]), return_counts=True)
-                    at = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
-                    hit = known[at] == found if len(known) else np.zeros(len(found), bool)
-                    base = (n[hit] * np.log10((times[at[hit]] + 0.5) / scale)).sum() if hit.any() else 0.0
-                    out.append((int(n.sum()), int(n[hit].sum()), float(base), sum(map(model.value.log10, coded)),
-                                sum(map(len, coded)), found[~hit].view(np.int64), n[~hit].astype(np.int32)))
-                columns = list(zip(*out, strict=True))
-                kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.list_(pa.int64()),
-                         pa.list_(pa.int32())]
+            for at, codes, hashes in _groups(batch["text"]):
+                lengths, sizes = np.array([*map(len, codes)]), np.array([*map(len, hashes)])
+                texts_of = np.repeat(np.arange(len(at)), sizes)
+                found = np.concatenate(hashes)
+                place = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
+                hit = known[place] == found if len(known) else np.zeros(len(found), bool)
+                bits = model.value.log10(np.concatenate(codes)).astype(np.float64)
+                rare, owner = found[~hit].view(np.int64), texts_of[~hit]
+                ends = np.searchsorted(owner, np.arange(len(at) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["key"].slice(start, 512), *map(pa.array, columns, kinds)],
-                    ["key", "words", "known", "base", "score", "bytes", "rare", "times"])
+                    [batch["key"].take(pa.array(at)), batch["row"].take(pa.array(at)), pa.array(sizes),
+                     pa.array(np.bincount(texts_of[hit], minlength=len(at))),
+                     pa.array(np.bincount(texts_of[hit], logs[place[hit]], len(at)).astype(float)),
+                     pa.array(np.add.reduceat(bits, np.cumsum(lengths) - lengths)), pa.array(lengths),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(rare))],
+                    ["key", "row", "words", "known", "base", "score", "bytes", "rare"])
 
     kind = rows.schema["key"].dataType.simpleString()
-    scored = stored(rows.select("key", "text").mapInArrow(
-        score, f"key {kind}, words long, known long, base double, score double, bytes long, "
-               "rare array<long>, times array<int>").withColumn("row", F.monotonically_increasing_id()), "scored")
-    rare = scored.select("row", F.inline(F.arrays_zip("rare", "times")))
+    # A long text comes back in several pieces, which its row number holds together.
+    scored = stored(rows.select("key", F.monotonically_increasing_id().alias("row"), "text").mapInArrow(
+        score, f"key {kind}, row long, words long, known long, base double, score double, bytes long, "
+               "rare array<long>"), "scored")
     counted = F.coalesce("n", F.lit(0))
-    joined = (rare.join(words.select("code", "n"), F.col("rare") == F.col("code"), "left").groupBy("row").agg(
-        F.sum(F.when(counted > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-        F.sum(F.col("times") * F.log10((counted + 0.5) / F.lit(scale))).alias("rare_base"))
-        .withColumnRenamed("row", "r"))
-    return scored.join(joined, F.col("row") == F.col("r"), "left").select(
+    rare = (scored.select("row", F.explode("rare").alias("word"))
+            .join(words.select("code", "n"), F.col("word") == F.col("code"), "left")
+            .select(F.lit(None).cast(kind).alias("key"), "row", F.lit(0).cast("long").alias("words"),
+                    (counted > 0).cast("long").alias("known"),
+                    F.log10((counted + 0.5) / F.lit(scale)).alias("base"),
+                    F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("bytes")))
+    sums = scored.drop("rare").unionByName(rare).groupBy("row").agg(
+        F.max("key").alias("key"), *[F.sum(c).alias(c) for c in ("words", "known", "base", "score", "bytes")])
+    return sums.select(
         F.col("key").alias(key), (F.col("words") + 1).alias("n_tokens"),
-        (F.col("known") + F.coalesce("rare_known", F.lit(0)) + int(texts > 0)).cast("long").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) + F.lit(end_score)).alias("base_score"),
-        F.col("score"), (-F.col("score") / float(np.log10(2)) / F.col("bytes")).alias("bits_per_byte"))
+        (F.col("known") + int(texts > 0)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") + F.lit(end_score)).alias("base_score"), "score",
+        (-F.col("score") / float(np.log10(2)) / F.col("bytes")).alias("bits_per_byte"))

@@ -77,7 +77,7 @@ def log_count_ratios(labelled: DataFrame, prior: float = PRIOR) -> np.ndarray:
         if texts.all() else np.zeros(1 << FEATURE_BITS)
 
 
-def fit(rows: list[np.ndarray], labels: np.ndarray, ratios: np.ndarray, passes: int = 12,
+def fit(rows: list[np.ndarray], labels: np.ndarray, ratios: np.ndarray, passes: int = 5,
         rate: float = 0.05, penalty: float = 1e-6) -> tuple[np.ndarray, float]:
     """Logistic regression by adaptive gradient steps; both classes weigh the same."""
     weights, bias = np.zeros(len(ratios)), 0.0
@@ -99,7 +99,7 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, ratios: np.ndarray, passes:
     return weights * ratios, bias
 
 
-def train(labelled: DataFrame, fit_rows: int = 8000) -> tuple[np.ndarray, float]:
+def train(labelled: DataFrame, fit_rows: int = 6000) -> tuple[np.ndarray, float]:
     """Feature weights and bias from ``(key, text, toxic)``.
 
     ``fit_rows`` bounds the texts of the regression, which one task fits.  Rows
