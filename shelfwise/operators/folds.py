@@ -15,8 +15,8 @@ run in two tasks, so the rank is computed as a distributed prefix count:
 
 The row's position inside its partition comes from
 ``monotonically_increasing_id``, whose low 33 bits count rows per partition.
-The sort key is total, so recomputing a lost partition reproduces the same
-positions.
+The placed rows are checkpointed, because a second range shuffle may draw its
+boundaries elsewhere.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.session import require_checkpoint_dir
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -37,6 +39,9 @@ def global_rank(df: DataFrame, group: str, order: Sequence[str],
     placed = df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys) \
         .withColumn("_pid", F.spark_partition_id()) \
         .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)))
+    # Positions and counts must come from one placement of the rows.
+    require_checkpoint_dir(df.sparkSession)
+    placed = placed.checkpoint()
     counts = placed.groupBy("_pid", group).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first"))
     in_group = Window.partitionBy(group).orderBy("_pid")

@@ -1,30 +1,33 @@
 """Model training: scaler plus tree ensembles, grid search, reports and export.
 
-The scaler (:class:`Standardiser`) and the tree learner form one
-``pyspark.ml`` Pipeline, so every cross-validation fit refits the scaler on
-its own training folds.  Missing cells become the scaled training mean (0),
-because MLlib's tree learners do not accept missing values; the exported
-model tables route a missing input the way 0 is routed, so table scoring and
-the fitted pipeline agree row for row.
-
-Folds are the stratified contiguous folds of :mod:`operators.folds`.  The
-grid search runs every (candidate, fold) fit as its own Spark job from a
-thread pool, so all fits progress at once on the cluster.
+Every fit standardises its inputs on its own training rows.  The forest is a
+``pyspark.ml`` Pipeline of :class:`Standardiser` and MLlib's learner, which
+doesn't accept missing cells: they become the scaled mean (0), and the exported
+tables route a missing input the way 0 is routed.
+
+Boosted trees are fitted by :mod:`operators.boosting` on at most ``FIT_ROWS``
+training rows, chosen by a hash of the row when there are more.  Folds are the
+stratified contiguous folds of :mod:`operators.folds`; a grid search runs every
+(candidate, fold) fit as its own task of one job.
 """
 
 from __future__ import annotations
 
 import itertools
-from concurrent.futures import ThreadPoolExecutor
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators import boosting as B
 from shelfwise.operators import evaluation as E
 from shelfwise.operators import model_check as MC
 from shelfwise.operators import scoring as S
@@ -40,10 +43,8 @@ SEED = 42
 GRID = {"trees": [100, 200], "depth": [4, 6], "rate": [0.05, 0.1]}
 SAMPLING = 0.8
 BEST = {"trees": 200, "depth": 6, "rate": 0.1}
-# Smallest leaf, in rows.  MLlib's boosted trees have no L2 leaf penalty or
-# hessian-weighted minimum child size; a floor on leaf size plays that role
-# (chosen by three-fold accuracy on the training rows).
-MIN_LEAF_ROWS = 50
+# Most rows that one boosted fit holds in memory.
+FIT_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -70,13 +71,35 @@ def feature_names(rows: DataFrame) -> list[str]:
     return [c for c in TR.feature_columns(rows) if c != TR.LABEL]
 
 
-def boosted_pipeline(features: list[str], trees: int, depth: int, rate: float,
-                     sampling: float = SAMPLING, seed: int = SEED) -> Pipeline:
-    gbt = GBTClassifier(labelCol=TR.LABEL, featuresCol="features", lossType="logistic",
-                        maxIter=trees, maxDepth=depth, stepSize=rate,
-                        subsamplingRate=sampling, featureSubsetStrategy=str(sampling), seed=seed,
-                        minInstancesPerNode=MIN_LEAF_ROWS)
-    return Pipeline(stages=[Standardiser(inputCols=features, outputCol="features"), gbt])
+def fit_matrix(rows: DataFrame, features: list[str], fit_rows: int = FIT_ROWS
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Inputs, labels and folds (0 without any) of at most about ``fit_rows`` rows, in a fixed order."""
+    fold = F.col("fold") if "fold" in rows.columns else F.lit(0)
+    names = [f"x{i}" for i in range(len(features))]
+    picked = rows.select(*[F.col(f"`{c}`").cast("double").alias(n) for c, n in zip(features, names)],
+                         F.col(TR.LABEL).cast("int").alias("label"), fold.alias("fold"),
+                         F.xxhash64(*[F.col(f"`{c}`") for c in (TR.KEY, *features, TR.LABEL)]).alias("mark"))
+    share = fit_rows / max(rows.count(), 1)
+    if share < 1:
+        picked = picked.where(F.pmod("mark", F.lit(1 << 30)) < int(share * (1 << 30)))
+    table = picked.toPandas().sort_values(["mark", "fold"], kind="stable")
+    return table[names].to_numpy(np.float64), table["label"].to_numpy(), table["fold"].to_numpy()
+
+
+def fit_boosted(rows: DataFrame, trees: int, depth: int, rate: float, fit_rows: int = FIT_ROWS
+                ) -> tuple[B.BoostedTrees, list[str]]:
+    """Scaler and boosted trees on the labelled ``rows``, fitted in one task."""
+    spark, features = rows.sparkSession, feature_names(rows)
+    values, labels, _ = fit_matrix(rows, features, fit_rows)
+    data = spark.sparkContext.broadcast((values, labels))
+    settings = B.BoostingSettings(trees, depth, rate, SAMPLING, SEED)
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _ in batches:
+            yield pd.DataFrame({"model": [pickle.dumps(B.fit(*data.value, settings))]})
+
+    fitted = spark.range(1, numPartitions=1).mapInPandas(fit, "model binary").first()["model"]
+    return pickle.loads(fitted), features
 
 
 def forest_pipeline(features: list[str], trees: int = 100, depth: int = 8,
@@ -107,52 +130,31 @@ def test_rows(spark: SparkSession, base: str) -> DataFrame:
     return TR.labelled_split(spark, base, "test").rows
 
 
-ROWS_PER_PARTITION = 200_000
-
-
-def sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Cache ``df`` in about one partition per ``rows_per_partition`` rows.
-
-    Tree learners run several small Spark jobs per tree level; on a small
-    table, fewer partitions mean fewer tasks per job, while a large table
-    keeps enough partitions to use the cluster.
-    """
-    n = df.count()
-    parts = max(1, -(-n // rows_per_partition))
-    return (df.coalesce(parts) if parts < df.rdd.getNumPartitions() else df.repartition(parts)) \
-        .cache()
-
-
 def cross_validate(rows: DataFrame, candidates: list[Candidate], k: int = 3,
-                   parallelism: int | None = None) -> DataFrame:
-    """Mean held-fold accuracy per candidate over ``k`` folds (k x candidates fits).
-
-    All fits are submitted at once (longest first) from a thread pool; each
-    fit is an ordinary distributed MLlib fit, so the cluster interleaves them.
-    """
+                   fit_rows: int = FIT_ROWS) -> DataFrame:
+    """Mean held-fold accuracy per candidate over ``k`` folds (k x candidates fits)."""
     spark = rows.sparkSession
     features = feature_names(rows)
-    order = [TR.KEY] + features
-    folded = sized(assign_folds(rows, TR.LABEL, order, k).drop("rank", "n"))
-    tasks = sorted(((c, f) for c in candidates for f in range(k)),
-                   key=lambda t: (-t[0].trees * t[0].depth, t[0].number, t[1]))
-    parallelism = parallelism or len(tasks)
-
-    def fit_one(task):
-        cand, fold = task
-        train = folded.where(F.col("fold") != fold)
-        held = folded.where(F.col("fold") == fold)
-        model = boosted_pipeline(features, cand.trees, cand.depth, cand.rate).fit(train)
-        return cand.number, fold, accuracy(predict(model, held))
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        scores = list(pool.map(fit_one, tasks))
-    folded.unpersist()
-    table = spark.createDataFrame(scores, "candidate int, fold int, accuracy double")
-    spec = spark.createDataFrame([(c.number, c.trees, c.depth, c.rate) for c in candidates],
-                                 "candidate int, trees int, depth int, rate double")
-    means = table.groupBy("candidate").agg(F.avg("accuracy").alias("accuracy"))
-    return spec.join(means, "candidate")
+    folded = assign_folds(rows, TR.LABEL, [TR.KEY] + features, k).drop("rank", "n")
+    data = spark.sparkContext.broadcast(fit_matrix(folded, features, fit_rows))
+    fits = spark.createDataFrame([(c.number, c.trees, c.depth, c.rate, fold) for c in candidates for fold in range(k)],
+                                 "candidate int, trees int, depth int, rate double, held int")
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        values, labels, folds = data.value
+        for batch in batches:
+            for task in batch.itertuples():
+                held = folds == task.held
+                settings = B.BoostingSettings(task.trees, task.depth, task.rate, SAMPLING, SEED)
+                model = B.fit(values[~held], labels[~held], settings)
+                right = (B.margins_of(model, values[held]) > 0) == (labels[held] == 1)
+                yield pd.DataFrame({"candidate": [task.candidate], "accuracy": [right.mean() if len(right) else 0.0]})
+
+    # One task per fit: the number of fits is known, and each is long.
+    scores = fits.repartitionByRange(len(candidates) * k, "candidate", "held") \
+        .mapInPandas(fit, "candidate int, accuracy double")
+    means = scores.groupBy("candidate").agg(F.avg("accuracy").alias("accuracy"))
+    return fits.select("candidate", "trees", "depth", "rate").distinct().join(means, "candidate")
 
 
 def mark_best(scores: DataFrame) -> DataFrame:
@@ -173,36 +175,58 @@ def _saved_nodes(spark: SparkSession, tree_model, name: str) -> DataFrame:
     return spark.read.parquet(f"{path}/data")
 
 
-def export_tables(spark: SparkSession, model: PipelineModel, model_id: int, kind: str,
+def export_boosted(spark: SparkSession, model: B.BoostedTrees, features: list[str], model_id: int,
+                   params: dict[str, str]) -> dict[str, DataFrame]:
+    """Model tables (models, model_inputs, tree_nodes) of a fitted scaler and boosted trees."""
+    nodes = pd.DataFrame({
+        "model_id": model_id, "tree": model.tree, "node": model.node, "feature": model.feature,
+        "threshold": model.threshold, "left_child": model.left, "right_child": model.right,
+        "missing_left": model.missing_left.astype(bool), "leaf": model.leaf})
+    is_split, names = F.col("feature") >= 0, F.array(*map(F.lit, features))
+    table = spark.createDataFrame(nodes, "model_id int, tree int, node int, feature int, threshold double, "
+                                         "left_child int, right_child int, missing_left boolean, leaf double")
+    table = table.select("model_id", "tree", "node", *[F.when(is_split, value).alias(name) for name, value in (
+        ("feature", F.get(names, F.col("feature"))), ("threshold", F.col("threshold")),
+        ("left_child", F.col("left_child")), ("right_child", F.col("right_child")),
+        ("missing_left", F.col("missing_left")))], F.when(~is_split, F.col("leaf")).alias("leaf"))
+    return {"models": _models_table(spark, model_id, "boosted", "<", 0.0, params),
+            "model_inputs": _inputs_table(spark, model_id, features, model.means, model.scales),
+            "tree_nodes": table}
+
+
+def _inputs_table(spark: SparkSession, model_id: int, features, means, scales) -> DataFrame:
+    return spark.createDataFrame(
+        [(model_id, i, f, float(m if m is not None else 0.0), float(s))
+         for i, (f, m, s) in enumerate(zip(features, means, scales))],
+        "model_id int, position int, feature string, mean double, scale double")
+
+
+def _models_table(spark: SparkSession, model_id: int, kind: str, comparison: str, base_margin: float,
+                  params: dict[str, str]) -> DataFrame:
+    return spark.createDataFrame(
+        [(model_id, kind, comparison, base_margin, params, datetime.now(timezone.utc).replace(tzinfo=None))],
+        "model_id int, kind string, comparison string, base_margin double, "
+        "params map<string,string>, trained_ts timestamp")
+
+
+def export_forest(spark: SparkSession, model: PipelineModel, model_id: int,
                   params: dict[str, str]) -> dict[str, DataFrame]:
-    """Model tables (models, model_inputs, tree_nodes) of a fitted scaler + ensemble.
+    """Model tables of a fitted scaler and random forest.
 
-    Boosted leaves are doubled tree weight times the tree output, so the
-    logistic of the margin is MLlib's probability; forest leaves are the
-    leaf's class-1 share divided by the number of trees, with base margin
-    -0.5.  Thresholds are in scaled units; comparison is ``<=`` as in MLlib;
-    a missing input goes where the scaled mean (0) goes.
+    Leaves are the leaf's class-1 share divided by the number of trees, with
+    base margin -0.5.  Thresholds are in scaled units; comparison is ``<=`` as
+    in MLlib; a missing input goes where the scaled mean (0) goes.
     """
     scaler, ensemble = model.stages[0], model.stages[1]
     features = scaler.getInputCols()
-    inputs = spark.createDataFrame(
-        [(model_id, i, f, float(m if m is not None else 0.0), float(s))
-         for i, (f, m, s) in enumerate(zip(features, scaler.means, scaler.scales))],
-        "model_id int, position int, feature string, mean double, scale double")
-    raw = _saved_nodes(spark, ensemble, f"{kind}-model")
+    raw = _saved_nodes(spark, ensemble, "forest-model")
     names = F.array(*[F.lit(f) for f in features])
     n = F.col("nodeData")
     is_split = n["leftChild"] >= 0
     threshold = n["split"]["leftCategoriesOrThreshold"][0]
-    if kind == "boosted":
-        weights = F.array(*[F.lit(float(w)) for w in ensemble.treeWeights])
-        leaf = F.lit(2.0) * F.element_at(weights, F.col("treeID") + 1) * n["prediction"]
-        base_margin = 0.0
-    else:
-        stats = n["impurityStats"]
-        share = stats[1] / F.aggregate(stats, F.lit(0.0), lambda acc, x: acc + x)
-        leaf = share / F.lit(float(len(ensemble.trees)))
-        base_margin = -0.5
+    stats = n["impurityStats"]
+    share = stats[1] / F.aggregate(stats, F.lit(0.0), lambda acc, x: acc + x)
+    leaf = share / F.lit(float(len(ensemble.trees)))
     nodes = raw.select(
         F.lit(model_id).cast("int").alias("model_id"), F.col("treeID").cast("int").alias("tree"),
         n["id"].cast("int").alias("node"),
@@ -212,11 +236,9 @@ def export_tables(spark: SparkSession, model: PipelineModel, model_id: int, kind
         F.when(is_split, n["rightChild"]).cast("int").alias("right_child"),
         F.when(is_split, threshold >= 0).alias("missing_left"),
         F.when(~is_split, leaf).cast("double").alias("leaf"))
-    models = spark.createDataFrame(
-        [(model_id, kind, "<=", base_margin, params, datetime.now(timezone.utc).replace(tzinfo=None))],
-        "model_id int, kind string, comparison string, base_margin double, "
-        "params map<string,string>, trained_ts timestamp")
-    return {"models": models, "model_inputs": inputs, "tree_nodes": nodes}
+    return {"models": _models_table(spark, model_id, "forest", "<=", -0.5, params),
+            "model_inputs": _inputs_table(spark, model_id, features, scaler.means, scaler.scales),
+            "tree_nodes": nodes}
 
 
 def write_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
@@ -231,25 +253,46 @@ def read_tables(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFra
     return {name: spark.read.parquet(p) for name, p in paths.items()}
 
 
-def verify_export(tables: dict[str, DataFrame], model_id: int, fitted: PipelineModel,
-                  rows: DataFrame, tolerance: float = 1e-9) -> S.TreeModel:
-    """Check the exported tables and that they score ``rows`` as the fitted model does."""
+def checked_model(tables: dict[str, DataFrame], model_id: int) -> S.TreeModel:
+    """The scorer's model from exported tables, once they pass the table checks."""
     problems = MC.check_model_tables(tables["models"], tables["model_inputs"],
                                      tables["tree_nodes"]).limit(5).collect()
     if problems:
         raise S.ModelError(f"exported model fails its checks: {problems}")
-    table_model = S.load_model(tables["models"], tables["model_inputs"], tables["tree_nodes"],
-                               model_id)
-    # One plan: the fitted pipeline and the table scorer see the same rows.
+    return S.load_model(tables["models"], tables["model_inputs"], tables["tree_nodes"], model_id)
+
+
+def verify_boosted(tables: dict[str, DataFrame], model_id: int, fitted: B.BoostedTrees, rows: DataFrame,
+                   features: list[str], tolerance: float = 1e-9) -> S.TreeModel:
+    """Check exported tables and that they score ``rows`` as the fitted trees do."""
+    model = checked_model(tables, model_id)
+    own = F.pandas_udf(lambda x: pd.Series(B.margins_of(fitted, x.to_numpy(np.float64, na_value=np.nan))), "double")
+    both = S.score(rows, model, S.column_reader(rows)).withColumn(
+        "_own", own(F.struct(*[F.col(f"`{c}`").cast("double").alias(f"x{i}") for i, c in enumerate(features)])))
+    if both.where(F.abs(F.col("margin") - F.col("_own")) > tolerance).limit(1).count():
+        raise S.ModelError("exported tables do not score as the fitted model")
+    return model
+
+
+def verify_forest(tables: dict[str, DataFrame], model_id: int, fitted: PipelineModel,
+                  rows: DataFrame, tolerance: float = 1e-9) -> S.TreeModel:
+    """Check exported tables and that they score ``rows`` as the fitted forest does."""
+    model = checked_model(tables, model_id)
     fitted_out = fitted.transform(rows).select(
         *rows.columns, vector_to_array(F.col("probability"))[1].alias("_p_model"))
-    both = S.score(fitted_out, table_model, S.column_reader(rows))
+    both = S.score(fitted_out, model, S.column_reader(rows))
     mismatch = both.where(
         (F.abs(F.col("probability") - F.col("_p_model")) > tolerance)
         | (F.col("prediction") != (F.col("_p_model") > 0.5).cast("int"))).limit(1).count()
     if mismatch:
         raise S.ModelError("exported tables do not score as the fitted model")
-    return table_model
+    return model
+
+
+def score_labelled(model: S.TreeModel, rows: DataFrame) -> DataFrame:
+    """idx, label, prediction and class-1 probability of labelled rows."""
+    return S.score(rows, model, S.column_reader(rows)).select(
+        "idx", F.col(TR.LABEL).cast("int").alias("label"), "prediction", "probability")
 
 
 # ---------------------------------------------------------------- queries
@@ -257,15 +300,14 @@ def verify_export(tables: dict[str, DataFrame], model_id: int, fitted: PipelineM
 
 def fit_boosted_trees(spark: SparkSession, base: str) -> DataFrame:
     """Scaler plus boosted trees with the chosen best settings; held-out predictions."""
-    train = sized(training_rows(spark, base))
-    model = boosted_pipeline(feature_names(train), BEST["trees"], BEST["depth"],
-                             BEST["rate"]).fit(train)
-    return predict(model, test_rows(spark, base))
+    fitted, features = fit_boosted(training_rows(spark, base), **BEST)
+    return score_labelled(checked_model(export_boosted(spark, fitted, features, 101, {}), 101),
+                          test_rows(spark, base))
 
 
 def fit_random_forest(spark: SparkSession, base: str) -> DataFrame:
     """Random-forest baseline on the scaled features; held-out predictions."""
-    train = sized(training_rows(spark, base))
+    train = training_rows(spark, base)
     model = forest_pipeline(feature_names(train)).fit(train)
     return predict(model, test_rows(spark, base))
 
@@ -288,8 +330,7 @@ def train_and_export_boosted(spark: SparkSession, base: str, out_dir: str | None
     root when omitted) and returns the report.
     """
     out_dir = out_dir or shared_dir(spark, "boosted")
-    train = sized(training_rows(spark, base))
-    features = feature_names(train)
+    train = training_rows(spark, base)
     scores = mark_best(cross_validate(train, expand_grid()))
     scores.write.mode("overwrite").parquet(f"{out_dir}/search")
     best = spark.read.parquet(f"{out_dir}/search").where("best").first()
@@ -298,13 +339,11 @@ def train_and_export_boosted(spark: SparkSession, base: str, out_dir: str | None
               "colsample_bytree": str(SAMPLING)}
     spark.createDataFrame([(k, v) for k, v in params.items()], "param string, value string") \
         .write.mode("overwrite").parquet(f"{out_dir}/best_params")
-    fitted = boosted_pipeline(features, best.trees, best.depth, best.rate).fit(train)
+    fitted, features = fit_boosted(train, best.trees, best.depth, best.rate)
     test = test_rows(spark, base)
-    report = E.full_report(predict(fitted, test))
-    report.write.mode("overwrite").parquet(f"{out_dir}/report")
-    paths = write_tables(export_tables(spark, fitted, model_id, "boosted", params),
-                         f"{out_dir}/model")
-    verify_export(read_tables(spark, paths), model_id, fitted, test)
+    paths = write_tables(export_boosted(spark, fitted, features, model_id, params), f"{out_dir}/model")
+    model = verify_boosted(read_tables(spark, paths), model_id, fitted, test, features)
+    E.full_report(score_labelled(model, test)).write.mode("overwrite").parquet(f"{out_dir}/report")
     return spark.read.parquet(f"{out_dir}/report")
 
 
@@ -312,27 +351,24 @@ def train_random_forest_baseline(spark: SparkSession, base: str, out_dir: str |
                                  model_id: int = 102) -> DataFrame:
     """Forest baseline: held-out report plus exported forest tables (base margin -0.5)."""
     out_dir = out_dir or shared_dir(spark, "forest")
-    train = sized(training_rows(spark, base))
+    train = training_rows(spark, base)
     fitted = forest_pipeline(feature_names(train)).fit(train)
     test = test_rows(spark, base)
     report = E.full_report(predict(fitted, test))
     report.write.mode("overwrite").parquet(f"{out_dir}/report")
     params = {"n_estimators": "100", "max_depth": "8", "max_features": "sqrt"}
-    paths = write_tables(export_tables(spark, fitted, model_id, "forest", params),
+    paths = write_tables(export_forest(spark, fitted, model_id, params),
                          f"{out_dir}/model")
-    verify_export(read_tables(spark, paths), model_id, fitted, test, tolerance=1e-9)
+    verify_forest(read_tables(spark, paths), model_id, fitted, test)
     return spark.read.parquet(f"{out_dir}/report")
 
 
 def export_model_tables(spark: SparkSession, base: str, model_id: int = 101) -> DataFrame:
     """Fit the best boosted setting and return its exported, verified node table."""
-    train = sized(training_rows(spark, base))
-    fitted = boosted_pipeline(feature_names(train), BEST["trees"], BEST["depth"],
-                              BEST["rate"]).fit(train)
+    train = training_rows(spark, base)
+    fitted, features = fit_boosted(train, **BEST)
     params = {k: str(v) for k, v in BEST.items()}
-    paths = write_tables(export_tables(spark, fitted, model_id, "boosted", params),
-                         shared_dir(spark, "export"))
+    paths = write_tables(export_boosted(spark, fitted, features, model_id, params), shared_dir(spark, "export"))
     tables = read_tables(spark, paths)
-    verify_export(tables, model_id, fitted, test_rows(spark, base))
+    verify_boosted(tables, model_id, fitted, test_rows(spark, base), features)
     return tables["tree_nodes"]
-
