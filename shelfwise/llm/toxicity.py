@@ -78,7 +78,7 @@ def log_count_ratios(labelled: DataFrame, prior: float = PRIOR) -> np.ndarray:
 
 
 def fit(rows: list[np.ndarray], labels: np.ndarray, ratios: np.ndarray, passes: int = 5,
-        rate: float = 0.05, penalty: float = 1e-6) -> tuple[np.ndarray, float]:
+        rate: float = 0.2, penalty: float = 1e-6) -> tuple[np.ndarray, float]:
     """Logistic regression by adaptive gradient steps; both classes weigh the same."""
     weights, bias = np.zeros(len(ratios)), 0.0
     squares, bias_square = np.full(len(ratios), 1e-6), 1e-6
