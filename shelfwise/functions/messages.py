@@ -12,7 +12,9 @@ outermost braces.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,36 +50,41 @@ HISTORY_SCHEMA = T.StructType([
 _OBJECT_SHAPE = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
 
 
-def _shape_ok(value: Column) -> Column:
-    return value.isNotNull() & value.rlike(_OBJECT_SHAPE)
+def _one_object(value: Column) -> Column:
+    """Whether the text is one JSON object with nothing after it.
 
+    ``from_json`` stops after the first object.  In an array of its own the text
+    must count as one element, and what follows that array must still be read.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    closed = F.get_json_object(F.concat(F.lit('{"a":['), value, F.lit('],"end":7}')), "$.end") == "7"
+    return value.rlike(_OBJECT_SHAPE) & alone & closed
 
-def parse_profile(value: Column) -> tuple[Column, Column]:
-    """Return ``(struct, valid)`` for a demographic payload.
 
-    Valid means a strict JSON object holding non-null integer ``uuid`` (BIGINT),
-    ``age``, ``man`` and ``woman`` (INT).  Unknown fields are ignored; there is
-    no range rule.
-    """
-    parsed = F.from_json(value, PROFILE_SCHEMA, JSON_OPTIONS)
-    valid = (_shape_ok(value) & parsed.isNotNull() & parsed[CORRUPT].isNull())
-    for name in PROFILE_FIELDS:
-        valid = valid & parsed[name].isNotNull()
-    return parsed, F.coalesce(valid, F.lit(False))
+def _profile_ok(parsed: Column) -> Column:
+    """Non-null integer ``uuid`` (BIGINT), ``age``, ``man`` and ``woman`` (INT); no range rule."""
+    return reduce(Column.__and__, [parsed[name].isNotNull() for name in PROFILE_FIELDS])
 
 
-def parse_history(value: Column) -> tuple[Column, Column]:
-    """Return ``(struct, valid)`` for a purchase-history payload.
+def _history_ok(parsed: Column) -> Column:
+    """``products`` may be absent or null; otherwise an object of non-null INT counts."""
+    products = parsed["products"]
+    return parsed["uuid"].isNotNull() & (
+        products.isNull() | ~F.exists(F.map_values(products), lambda v: v.isNull()))
 
-    ``products`` may be absent or null (read as an empty map); when present it
-    must be an object of non-null INT counts.  Keys are kept exactly as sent.
+
+def with_parsed(records: DataFrame, topic: str) -> DataFrame:
+    """Add ``_p``, the parsed ``value``, and ``valid`` to a topic's records.
+
+    Unknown fields are ignored and keys kept exactly as sent.  Each text is
+    parsed into its schema once: the optimizer doesn't copy what a generator
+    returns into the columns that use it.
     """
-    parsed = F.from_json(value, HISTORY_SCHEMA, JSON_OPTIONS)
-    products = parsed["products"]
-    counts_ok = products.isNull() | ~F.exists(F.map_values(products), lambda v: v.isNull())
-    valid = (_shape_ok(value) & parsed.isNotNull() & parsed[CORRUPT].isNull()
-             & parsed["uuid"].isNotNull() & counts_ok)
-    return parsed, F.coalesce(valid, F.lit(False))
+    schema, ok = (PROFILE_SCHEMA, _profile_ok) if topic == "profile" else (HISTORY_SCHEMA, _history_ok)
+    value = F.col("value")
+    return records.select("*", F.inline_outer(F.transform(
+        F.array(F.from_json(value, schema, JSON_OPTIONS)), lambda p: F.struct(p.alias("_p"), F.coalesce(
+            p[CORRUPT].isNull() & ok(p) & _one_object(value), F.lit(False)).alias("valid")))))
 
 
 def empty_counts() -> Column:

@@ -94,18 +94,24 @@ def kept_shoppers(exposures: DataFrame) -> DataFrame:
     ).select("token", "uuid", "arm", "first_exposed_ts")
 
 
-def spend_per_shopper(exposures: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Per kept shopper: spend since first exposure and purchases counted.
+def purchases_since(shoppers: DataFrame, paid: DataFrame, salts: int = 8) -> DataFrame:
+    """Purchases of each shopper of ``(token, uuid, first_exposed_ts)`` since that time.
 
-    The join on ``uuid`` pairs the purchase log (large, with very active
-    shoppers) with at most one row per experiment per shopper; AQE's skew
-    join splits oversized purchase partitions.
+    A very active account's purchases are spread over ``salts`` tasks by
+    purchase id, and every shopper row stands ready in each.  What groups by
+    shopper afterwards adds up in those tasks first.
     """
+    salted = paid.withColumn("salt", F.pmod(F.xxhash64("purchase_id"), F.lit(salts)).cast("int"))
+    ready = shoppers.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(ready, ["uuid", "salt"]).where(F.col("ts") >= F.col("first_exposed_ts"))
+
+
+def spend_per_shopper(exposures: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per kept shopper: spend since first exposure and purchases counted."""
     shoppers = kept_shoppers(exposures)
     paid, _ = split_purchases(purchases)
-    after = paid.select("uuid", "ts", "amount", "purchase_id") \
-        .join(shoppers.select("token", "uuid", "first_exposed_ts"), "uuid") \
-        .where(F.col("ts") >= F.col("first_exposed_ts"))
+    after = purchases_since(shoppers.select("token", "uuid", "first_exposed_ts"),
+                            paid.select("uuid", "ts", "amount", "purchase_id"))
     totals = after.groupBy("token", "uuid").agg(
         F.sum("amount").alias("_spend"), F.count(F.lit(1)).alias("_purchases"))
     return shoppers.join(totals, ["token", "uuid"], "left").select(

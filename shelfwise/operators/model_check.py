@@ -8,10 +8,14 @@ so a model with millions of nodes is validated by the cluster, not the driver.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.session import require_checkpoint_dir
+
 # Problem codes: per node, per tree (node null) and per model (tree and node null).
 NODE_PROBLEMS = ("duplicate_node", "dangling_child", "unknown_feature", "bad_split", "bad_leaf")
 TREE_PROBLEMS = ("no_root",)
@@ -79,12 +83,13 @@ def sound_models(models: DataFrame, problems: DataFrame) -> DataFrame:
     return models.join(problems.select("model_id").distinct(), "model_id", "left_anti")
 
 
-def node_depths(nodes: DataFrame, max_levels: int = 64) -> DataFrame:
+def node_depths(nodes: DataFrame) -> DataFrame:
     """Depth (edges from node 0) of every node reachable from its tree's root.
 
     Level-by-level expansion with joins: each level is one join of the
     frontier with the child edges, so it scales with the node table and never
-    collects a tree.  ``max_levels`` bounds the walk for malformed tables.
+    collects a tree.  A walk longer than the largest tree has nodes means that
+    a tree loops back on itself, which raises an error.
     """
     edges = nodes.select("model_id", "tree", F.col("node").alias("parent"),
                          F.explode(F.array("left_child", "right_child")).alias("node")) \
@@ -92,13 +97,17 @@ def node_depths(nodes: DataFrame, max_levels: int = 64) -> DataFrame:
     frontier = nodes.where(F.col("node") == 0).select("model_id", "tree", "node") \
         .distinct().withColumn("depth", F.lit(0))
     levels = [frontier]
-    for depth in range(1, max_levels + 1):
+    require_checkpoint_dir(nodes.sparkSession)
+    largest = nodes.groupBy("model_id", "tree").count().agg(F.max("count")).first()[0] or 0
+    for depth in count(1):
         frontier = frontier.select("model_id", "tree", F.col("node").alias("parent")) \
             .join(edges, ["model_id", "tree", "parent"]) \
             .select("model_id", "tree", "node", F.lit(depth).alias("depth"))
-        frontier = frontier.cache()
+        frontier = frontier.checkpoint()
         if frontier.isEmpty():
             break
+        if depth > largest:
+            raise ValueError("a tree's nodes form a loop")
         levels.append(frontier)
     out = levels[0]
     for level in levels[1:]:

@@ -6,10 +6,9 @@ loaded once on the driver and shipped with the task closure.  Rows are never
 collected: inputs are scaled with column arithmetic, and the trees are walked
 either
 
-* as nested ``CASE WHEN`` expressions (JVM, whole-stage codegen) when the
-  model is small, or
-* by a vectorised NumPy walk inside an Arrow-batched ``pandas_udf`` for the
-  size of real boosted ensembles, where expressions become too slow to plan.
+* by a vectorised NumPy walk inside an Arrow-batched ``pandas_udf``, the default
+  for models of every size, or
+* on request, as nested ``CASE WHEN`` expressions, which suit tiny models only.
 
 Routing at a split: go left when the scaled input is null and
 ``missing_left`` is true, or when it is non-null and compares as the model's
@@ -31,7 +30,6 @@ from pyspark.sql import types as T
 from shelfwise.operators.model_check import check_model_tables
 
 MAX_MODEL_NODES = 2_000_000
-EXPRESSION_MAX_NODES = 64
 
 
 class ModelError(ValueError):
@@ -214,11 +212,9 @@ def margin_udf(model: TreeModel):
 
 
 def margin_column(model: TreeModel, value_of: Callable[[str], Column],
-                  method: str = "auto") -> Column:
+                  method: str = "vectorized") -> Column:
     """The model's margin for each row, reading input ``f`` as ``value_of(f)``."""
     scaled = _scaled_columns(model, value_of)
-    if method == "auto":
-        method = "expression" if model.n_nodes <= EXPRESSION_MAX_NODES else "vectorized"
     if method == "expression":
         total = F.lit(model.base_margin)
         for root in model.roots:
@@ -237,7 +233,7 @@ def probability(model: TreeModel, margin: Column) -> Column:
 
 
 def score(df: DataFrame, model: TreeModel, value_of: Callable[[str], Column],
-          method: str = "auto") -> DataFrame:
+          method: str = "vectorized") -> DataFrame:
     """Append ``margin``, ``probability`` and ``prediction`` columns."""
     out = df.withColumn("margin", margin_column(model, value_of, method))
     return out.withColumn("probability", probability(model, F.col("margin"))) \

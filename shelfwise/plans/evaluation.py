@@ -35,9 +35,14 @@ def scored_test_set(spark: SparkSession, base: str, model_id: int) -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 
-def load_labelled_training_set(spark: SparkSession, base: str) -> DataFrame:
-    """Training feature rows with their unambiguous label; the rest set aside."""
-    return TR.labelled_split(spark, base, "train").rows
+def load_labelled_training_set(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Training feature rows with their unambiguous label.
+
+    Writes them and the three quarantines under ``out_dir`` (by default a fresh
+    shared folder) and returns the labelled rows.
+    """
+    paths = write_labelled_training_set(spark, base, out_dir or shared_dir(spark, "training-set"))
+    return spark.read.parquet(paths["rows"])
 
 
 def write_labelled_training_set(spark: SparkSession, base: str, out_dir: str,

@@ -14,13 +14,14 @@ def _logs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, base, "exposures"), read_table(spark, base, "purchases")
 
 
-def clean_purchases(spark: SparkSession, base: str) -> DataFrame:
+def clean_purchases(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """One row per purchase with an amount; refunds and late rows kept.
 
-    :func:`write_clean_purchases` also writes the quarantine of lines without
-    an amount.
+    Writes the clean table and the quarantine of lines without an amount under
+    ``out_dir`` (by default a fresh shared folder) and returns the clean table.
     """
-    return X.split_purchases(read_table(spark, base, "purchases"))[0]
+    paths = write_clean_purchases(spark, base, out_dir or shared_dir(spark, "purchases"))
+    return spark.read.parquet(paths["purchases"])
 
 
 def purchases_without_amount(spark: SparkSession, base: str) -> DataFrame:
@@ -130,9 +131,8 @@ def exposure_to_purchase_lag(spark: SparkSession, base: str, accuracy: int = 10_
     exposures, purchases = _logs(spark, base)
     shoppers = X.kept_shoppers(exposures)
     paid, _ = X.split_purchases(purchases)
-    first_buy = paid.select("uuid", "ts").join(
-        shoppers.select("token", "uuid", "first_exposed_ts"), "uuid") \
-        .where(F.col("ts") >= F.col("first_exposed_ts")) \
+    first_buy = X.purchases_since(shoppers.select("token", "uuid", "first_exposed_ts"),
+                                  paid.select("uuid", "ts", "purchase_id")) \
         .groupBy("token", "uuid").agg(F.min("ts").alias("first_purchase_ts"))
     lag_hours = (F.unix_micros("first_purchase_ts") - F.unix_micros("first_exposed_ts")) / F.lit(3.6e9)
     joined = shoppers.join(first_buy, ["token", "uuid"], "left") \

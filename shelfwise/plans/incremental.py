@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.operators import pairing as P
@@ -45,11 +46,19 @@ def _committed(spark: SparkSession, state_root: str, run_id: int) -> bool:
         return False
 
 
+def _of_committed(spark: SparkSession, state_root: str, name: str) -> DataFrame:
+    """The rows of a table that committed runs wrote, with their ``run``."""
+    commits = spark.read.parquet(f"{state_root}/_commits").select("run").distinct()
+    return spark.read.parquet(f"{state_root}/{name}").join(commits, "run", "left_semi")
+
+
 def pending_table(spark: SparkSession, state_root: str, run_id: int) -> DataFrame:
-    """The pending table as committed by run ``run_id`` (empty before the first run)."""
+    """The pending table as committed by run ``run_id`` (empty before the first run, 0)."""
     path = f"{state_root}/pending/run={run_id}"
-    if run_id < 0 or not _committed(spark, state_root, run_id):
+    if run_id < 0:
         return spark.createDataFrame([], PENDING_SCHEMA)
+    if not _committed(spark, state_root, run_id):
+        raise ValueError(f"run {run_id} isn't committed: its waiting records would be lost")
     return spark.read.schema(PENDING_SCHEMA).parquet(path)
 
 
@@ -65,8 +74,16 @@ def run_increment(spark: SparkSession, profiles: DataFrame, histories: DataFrame
     if _committed(spark, state_root, run_id):
         return False
     previous = pending_table(spark, state_root, run_id - 1)
-    new = SV.arrival_log_from(A.decode_profiles(A.distinct_records(profiles)),
-                              A.decode_histories(A.distinct_records(histories)))
+    arrived = []
+    for topic, archive in (("profiles", profiles), ("histories", histories)):
+        records = A.distinct_records(archive)
+        if run_id:
+            # A record that an earlier run has seen is a late replay.
+            seen = _of_committed(spark, state_root, f"seen/{topic}").where(F.col("run") < run_id)
+            records = records.join(seen, A.COORDS, "left_anti")
+        arrived.append(records)
+        records.select(*A.COORDS).write.mode("overwrite").parquet(f"{state_root}/seen/{topic}/run={run_id}")
+    new = SV.arrival_log_from(A.decode_profiles(arrived[0]), A.decode_histories(arrived[1]))
     touched = new.select("uuid").distinct()
     # Only shoppers with new records can change; the others keep their row.
     carried = previous.join(touched, "uuid", "left_semi").select(*new.columns)
@@ -86,7 +103,7 @@ def run_increment(spark: SparkSession, profiles: DataFrame, histories: DataFrame
 
 def decisions_so_far(spark: SparkSession, state_root: str) -> DataFrame:
     """All decisions appended by committed runs."""
-    return spark.read.parquet(f"{state_root}/decisions").drop("run")
+    return _of_committed(spark, state_root, "decisions").drop("run")
 
 
 def final_pending(spark: SparkSession, state_root: str, run_id: int) -> DataFrame:

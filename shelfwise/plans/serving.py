@@ -89,7 +89,7 @@ def load_stored_model(spark: SparkSession, base: str, model_id: int) -> S.TreeMo
 
 
 def decide(featured: DataFrame, model: S.TreeModel, token: str | None,
-           method: str = "auto") -> DataFrame:
+           method: str = "vectorized") -> DataFrame:
     """Score assembled feature maps and encode the outgoing decision messages."""
     scored = featured.withColumn("margin", S.margin_column(model, S.map_reader("features"), method))
     token_col = F.lit(token).cast("string")
@@ -180,9 +180,20 @@ def align_model_inputs(spark: SparkSession, base: str, model_id: int = 1) -> Dat
         .select("uuid", "p_partition", "p_offset", "e.position", "e.feature", "e.value")
 
 
-def serve_decisions_backfill(spark: SparkSession, base: str, model_id: int = 1,
-                             token: str | None = None) -> DataFrame:
-    """The live job's decisions recomputed over the stored archives."""
+def serve_decisions_backfill(spark: SparkSession, base: str, model_id: int = 1, token: str | None = None,
+                             out_dir: str | None = None) -> DataFrame:
+    """Rerun the live job over the stored archives and return its decisions.
+
+    Writes the decisions, the records still waiting and the quarantine under
+    ``out_dir`` (by default a fresh shared folder).
+    """
+    paths = write_backfill(spark, base, out_dir or shared_dir(spark, "backfill"), model_id, token)
+    return spark.read.parquet(paths["decisions"])
+
+
+def backfilled_decisions(spark: SparkSession, base: str, model_id: int = 1,
+                         token: str | None = None) -> DataFrame:
+    """The live job's decisions recomputed over the stored archives, written nowhere."""
     model = load_stored_model(spark, base, model_id)
     return decide(with_features(paired_records(spark, base)), model, token) \
         .select(*DECISION_COLUMNS)
@@ -191,7 +202,7 @@ def serve_decisions_backfill(spark: SparkSession, base: str, model_id: int = 1,
 def encode_decisions(spark: SparkSession, base: str, model_id: int = 1,
                      token: str | None = None) -> DataFrame:
     """The outgoing JSON message of every decision."""
-    return serve_decisions_backfill(spark, base, model_id, token) \
+    return backfilled_decisions(spark, base, model_id, token) \
         .select("p_partition", "p_offset", "message")
 
 

@@ -36,9 +36,7 @@ def read_archive(spark: SparkSession, base: str, topic: str) -> DataFrame:
 
 def decode_profiles(records: DataFrame) -> DataFrame:
     """Decode demographic records: coordinates, broker_ts, uuid, age, man, woman, valid."""
-    parsed, valid = M.parse_profile(F.col("value"))
-    out = records.select(*COORDS, "broker_ts", parsed.alias("_p"), valid.alias("valid"))
-    return out.select(
+    return M.with_parsed(records, "profile").select(
         *COORDS, "broker_ts",
         *[F.when(F.col("valid"), F.col("_p")[name]).alias(name) for name in M.PROFILE_FIELDS],
         "valid")
@@ -46,9 +44,7 @@ def decode_profiles(records: DataFrame) -> DataFrame:
 
 def decode_histories(records: DataFrame) -> DataFrame:
     """Decode history records: coordinates, broker_ts, uuid, products, valid."""
-    parsed, valid = M.parse_history(F.col("value"))
-    out = records.select(*COORDS, "broker_ts", parsed.alias("_p"), valid.alias("valid"))
-    return out.select(
+    return M.with_parsed(records, "history").select(
         *COORDS, "broker_ts",
         F.when(F.col("valid"), F.col("_p")["uuid"]).alias("uuid"),
         F.when(F.col("valid"), F.coalesce(F.col("_p")["products"], M.empty_counts()))
@@ -78,9 +74,7 @@ def decoded_flags(spark: SparkSession, base: str) -> DataFrame:
     parts = []
     for topic in TOPICS:
         records = distinct_records(read_archive(spark, base, topic))
-        parse = M.parse_profile if topic == "profile" else M.parse_history
-        parsed, valid = parse(F.col("value"))
-        parts.append(records.select(
+        parts.append(M.with_parsed(records, topic).select(
             F.lit(topic).alias("topic"), *COORDS, "broker_ts",
-            F.when(valid, parsed["uuid"]).alias("uuid"), valid.alias("valid"), "value"))
+            F.when(F.col("valid"), F.col("_p")["uuid"]).alias("uuid"), "valid", "value"))
     return parts[0].unionByName(parts[1])

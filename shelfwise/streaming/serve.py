@@ -60,10 +60,9 @@ def quarantine_stream(profiles: DataFrame, histories: DataFrame) -> DataFrame:
     """Streaming invalid records of both topics with their raw value."""
     parts = []
     for topic, records in (("profile", profiles), ("history", histories)):
-        parse = M.parse_profile if topic == "profile" else M.parse_history
-        _, valid = parse(F.col("value"))
-        bad = deduplicated(records).where(~valid)
-        parts.append(bad.select(F.lit(topic).alias("topic"), *A.COORDS, "broker_ts", "value"))
+        # State holds only what is bad, since that is filtered first.
+        bad = M.with_parsed(records, topic).where("not valid").drop("_p", "valid")
+        parts.append(deduplicated(bad).select(F.lit(topic).alias("topic"), *A.COORDS, "broker_ts", "value"))
     return parts[0].unionByName(parts[1])
 
 
@@ -71,11 +70,9 @@ def record_flags(profiles: DataFrame, histories: DataFrame) -> DataFrame:
     """Streaming ingest summary: topic, coordinates, broker_ts, uuid, valid."""
     parts = []
     for topic, records in (("profile", profiles), ("history", histories)):
-        parse = M.parse_profile if topic == "profile" else M.parse_history
-        parsed, valid = parse(F.col("value"))
-        parts.append(deduplicated(records).select(
+        parts.append(M.with_parsed(deduplicated(records), topic).select(
             F.lit(topic).alias("topic"), *A.COORDS, "broker_ts",
-            F.when(valid, parsed["uuid"]).alias("uuid"), valid.alias("valid")))
+            F.when(F.col("valid"), F.col("_p")["uuid"]).alias("uuid"), "valid"))
     return parts[0].unionByName(parts[1])
 
 

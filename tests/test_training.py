@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from shelfwise.operators import boosting
 from shelfwise.operators import model_check as MC
 from shelfwise.operators import scoring as S
 from shelfwise.plans import training as TRN
@@ -12,20 +14,20 @@ from shelfwise.plans import training as TRN
 def test_boosted_export_scores_like_the_fitted_model(spark, tiny_dir):
     train = TRN.training_rows(spark, tiny_dir)
     test = TRN.test_rows(spark, tiny_dir)
-    fitted = TRN.boosted_pipeline(TRN.feature_names(train), 6, 3, 0.1).fit(train)
-    tables = TRN.export_tables(spark, fitted, 7, "boosted", {"n_estimators": "6"})
+    fitted, features = TRN.fit_boosted(train, 6, 3, 0.1)
+    tables = TRN.export_boosted(spark, fitted, features, 7, {"n_estimators": "6"})
     assert MC.check_model_tables(tables["models"], tables["model_inputs"],
                                  tables["tree_nodes"]).count() == 0
-    model = TRN.verify_export(tables, 7, fitted, test)
-    assert model.kind == "boosted" and model.comparison == "<="
+    model = TRN.verify_boosted(tables, 7, fitted, test, features)
+    assert model.kind == "boosted" and model.comparison == "<"
     assert tables["tree_nodes"].select("tree").distinct().count() == 6
 
 
 def test_forest_export_has_negative_half_base(spark, tiny_dir):
     train = TRN.training_rows(spark, tiny_dir)
     fitted = TRN.forest_pipeline(TRN.feature_names(train), trees=5, depth=4).fit(train)
-    tables = TRN.export_tables(spark, fitted, 8, "forest", {})
-    model = TRN.verify_export(tables, 8, fitted, TRN.test_rows(spark, tiny_dir))
+    tables = TRN.export_forest(spark, fitted, 8, {})
+    model = TRN.verify_forest(tables, 8, fitted, TRN.test_rows(spark, tiny_dir))
     assert model.base_margin == -0.5
     scored = S.score(TRN.test_rows(spark, tiny_dir), model,
                      S.column_reader(TRN.test_rows(spark, tiny_dir)))
@@ -50,18 +52,25 @@ def test_grid_order_matches_the_tuning_plan():
                                                                (100, 6, 0.05)]
 
 
-def test_boosted_model_beats_the_majority_class(spark, small_dir):
-    train = TRN.training_rows(spark, small_dir)
-    test = TRN.test_rows(spark, small_dir)
-    fitted = TRN.boosted_pipeline(TRN.feature_names(train), 30, 4, 0.1).fit(train)
-    accuracy = TRN.accuracy(TRN.predict(fitted, test))
-    shares = [r["count"] for r in test.groupBy("label").count().collect()]
-    assert accuracy > max(shares) / sum(shares)
+def test_boosted_model_reaches_its_floor_on_held_out_rows(spark, small_dir):
+    assert TRN.accuracy(TRN.fit_boosted_trees(spark, small_dir)) >= 0.65
+
+
+def test_search_report_reaches_its_floors(spark, small_dir):
+    report = {r["class"]: r["f1"] for r in TRN.train_and_export_boosted(spark, small_dir).collect()}
+    assert report["accuracy"] >= 0.68 and min(report["0"], report["1"]) >= 0.6
+
+
+def test_missing_values_follow_the_side_that_gains():
+    values = np.array([[0.0], [1.0], [np.nan]] * 40)
+    labels = np.array([0, 1, 1] * 40)
+    model = boosting.fit(values, labels, boosting.BoostingSettings(20, 2, 0.3, 1.0))
+    assert ((boosting.margins_of(model, values) > 0) == (labels == 1)).all()
+    assert np.allclose(boosting.margins_of(model, values), model.margins)
 
 
 def test_scaler_statistics_come_from_training_rows_only(spark, tiny_dir):
     train = TRN.training_rows(spark, tiny_dir)
-    fitted = TRN.boosted_pipeline(TRN.feature_names(train), 2, 2, 0.1).fit(train)
-    means = dict(zip(fitted.stages[0].getInputCols(), fitted.stages[0].means))
+    fitted, features = TRN.fit_boosted(train, 2, 2, 0.1)
     expected = train.agg(F.avg("age")).first()[0]
-    assert means["age"] == expected
+    assert np.isclose(fitted.means[features.index("age")], expected)
