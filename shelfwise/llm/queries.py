@@ -82,7 +82,7 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents")
     held_out = id_remainder(5) == 0
     labels = read_table(spark, base, "labels").where("toxic is not null") \
-        .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+        .groupBy("doc_id").agg(F.max("toxic").alias("toxic")).hint("merge")
     labelled = docs.where(~held_out).join(labels, "doc_id").select(F.col("doc_id").alias("key"), "text", "toxic")
     scored = toxicity.score(docs.select("doc_id", held_out.alias("held_out"), "text"), *toxicity.train(labelled))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
