@@ -1,8 +1,8 @@
 """Write pages to WARC archives and read archives back.
 
 Archives are written and read by Spark's text source, so they can lie in any
-store that Spark reaches, a file may be split among tasks, and a lost task
-leaves nothing behind.  Records are divided by the WARC version line.  The HTTP
+store that Spark reaches, and a lost task leaves nothing behind.  Each task
+writes one compressed file; archives without compression are read in splits.  Records are divided by the WARC version line.  The HTTP
 body is sent in chunks, which are cut so that no payload can hold that line.
 
 A record longer than ``SEGMENT_BYTES`` goes on in continuation records.  Reading
@@ -121,7 +121,8 @@ def write_archives(planned: DataFrame, path: str, segment_bytes: int = SEGMENT_B
                     yield (record,)
         return _batches(rows(), pa.schema([("record", pa.binary())]))
 
-    planned.mapInArrow(write, "record binary").select(F.col("record").cast("string")).write.text(path)
+    planned.mapInArrow(write, "record binary").select(F.col("record").cast("string")) \
+        .write.option("compression", "gzip").text(path)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
