@@ -2,12 +2,14 @@
 
 Archives are written and read by Spark's text source, so they can lie in any
 store that Spark reaches, and a lost task leaves nothing behind.  Each task
-writes one compressed file; archives without compression are read in splits.  Records are divided by the WARC version line.  The HTTP
-body is sent in chunks, which are cut so that no payload can hold that line.
+writes one compressed file; archives without compression are read in splits.
+Records are divided by the WARC version line.  The HTTP body is sent in chunks,
+which are cut so that no payload can hold that line.
 
 A record longer than ``SEGMENT_BYTES`` goes on in continuation records.  Reading
 groups those by the record they began in, orders them by segment number,
 compares the joined length with the announced total and decodes the chunks.
+Records in one piece are decoded where they are read.
 """
 
 from __future__ import annotations
@@ -106,8 +108,10 @@ def plan_revisits(pages: DataFrame, key: str = "page_id", payload: str = "html")
         "key", "digest", "size", F.when(F.col("first") != F.col("key"), F.col("first")).alias("refers_to")),
         "revisits")
     named = planned.withColumnRenamed("key", "k")
-    return rows.withColumn("own", F.sha2("payload", 256)).join(
-        named, (F.col("key") == F.col("k")) & (F.col("own") == F.col("digest"))) \
+    # Digests are equally long, so a prefix is the whole.  An equality would join the join's key,
+    # and removing repeated keys would shuffle all payloads again.
+    same = F.sha2("payload", 256).startswith(F.col("digest"))
+    return rows.join(named.hint("merge"), (F.col("key") == F.col("k")) & same) \
         .select("key", "refers_to", "digest", "size", "payload").dropDuplicates(["key"])
 
 
@@ -148,7 +152,7 @@ def _fields(head: bytes) -> dict[str, str]:
 
 
 def read_segments(spark, path: str) -> DataFrame:
-    """Every record of the archives under ``path``: its headers, by lower-case name, and its block.
+    """Every record of the archives under ``path``, with its block; ``number`` is 0 for records in one piece.
 
     A block that isn't as long as its record says raises an error.
     """
@@ -163,7 +167,7 @@ def read_segments(spark, path: str) -> DataFrame:
                 if block[size:].strip(b"\r\n") or len(block) < size:
                     raise ValueError(f"record {fields.get('warc-record-id')} isn't {size} bytes long")
                 yield (fields.get("warc-segment-origin-id", fields.get("warc-record-id")),
-                       int(fields.get("warc-segment-number", 1)), fields["warc-type"],
+                       int(fields.get("warc-segment-number", 0)), fields["warc-type"],
                        fields.get("warc-payload-digest"), fields.get("warc-refers-to"),
                        int(fields.get("warc-segment-total-length", 0)), block[:size])
         return _batches(rows(), _SEGMENT)
@@ -188,19 +192,21 @@ def read_archives(spark, path: str) -> DataFrame:
     ``payload`` is null for revisits, whose size comes from the HTTP header.
     """
     segments = read_segments(spark, path)
-    alone = segments.where("number = 1 and kind != 'continuation'")
-    rest = (segments.where("kind = 'continuation'").groupBy("origin").agg(
-        F.sort_array(F.collect_list(F.struct("number", "block"))).alias("rest"), F.max("total").alias("length"))
-        .withColumnRenamed("origin", "o"))
-    joined = alone.join(rest, F.col("origin") == F.col("o"), "left").select(
-        "origin", "kind", "digest", "refers_to", "block", F.col("rest.number").alias("numbers"),
-        F.col("rest.block").alias("rest"), "length")
+    whole = segments.where("number = 0").select(
+        "origin", F.struct("kind", "digest", "refers_to").alias("first"),
+        F.array(F.struct(F.lit(1).alias("number"), "block")).alias("parts"),
+        F.octet_length("block").cast("long").alias("length"))
+    divided = segments.where("number > 0").groupBy("origin").agg(
+        F.min_by(F.struct("kind", "digest", "refers_to"), "number").alias("first"),
+        F.sort_array(F.collect_list(F.struct("number", "block"))).alias("parts"), F.max("total").alias("length"))
+    joined = whole.unionByName(divided).select(
+        "origin", "first.*", F.col("parts.number").alias("numbers"), F.col("parts.block").alias("blocks"), "length")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
-            for origin, kind, digest, refers_to, block, numbers, rest, length in _rows(batches):
-                whole = b"".join([block, *(rest or ())])
-                if numbers and (numbers != list(range(2, len(numbers) + 2)) or len(whole) != length):
+            for origin, kind, digest, refers_to, numbers, blocks, length in _rows(batches):
+                whole = b"".join(blocks)
+                if numbers != list(range(1, len(numbers) + 1)) or len(whole) != length:
                     raise ValueError(f"segments of {origin} are missing or too short")
                 head, _, body = whole.partition(b"\r\n\r\n")
                 fields = _fields(head)

@@ -54,6 +54,17 @@ def test_archives_read_back(spark, segment):
         assert (row.kind, row.payload) == (("revisit", None) if i == 3 else ("response", body))
 
 
+@pytest.mark.parametrize("lost", [0, 1, 2])
+def test_lost_segments_raise(spark, lost):
+    body = b"z" * 9000
+    parts = list(warc.records("7", hashlib.sha256(body).hexdigest(), len(body), None, body, 4096))
+    assert len(parts) == 3
+    path = shared_dir(spark, "archives")
+    spark.createDataFrame([(p.decode(),) for i, p in enumerate(parts) if i != lost], "record string").write.text(path)
+    with pytest.raises(Exception, match="segments of <urn:page:7> are missing"):
+        warc.read_archives(spark, path).collect()
+
+
 def test_chunks_and_broken_frames():
     for page in PAGES:
         body = (page or "").encode()
