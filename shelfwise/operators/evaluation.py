@@ -37,17 +37,17 @@ def class_report(scored: DataFrame, label: str = "label",
     cells = scored.groupBy(*group, F.col(label).cast("int").alias("_y"),
                            F.col(prediction).cast("int").alias("_p")) \
         .agg(F.count(F.lit(1)).alias("_n"))
-    as_label = cells.groupBy(*group, F.col("_y").alias("_c")).agg(
-        F.sum("_n").alias("support"),
-        F.sum(F.when(F.col("_y") == F.col("_p"), F.col("_n")).otherwise(0)).alias("_tp"))
-    as_pred = cells.groupBy(*group, F.col("_p").alias("_c")).agg(F.sum("_n").alias("_predicted"))
-    joined = as_label.join(as_pred, [*group, "_c"], "full")
-    tp = F.coalesce("_tp", F.lit(0))
-    precision = _ratio(tp, F.coalesce("_predicted", F.lit(0)))
-    recall = _ratio(tp, F.coalesce("support", F.lit(0)))
-    out = joined.select(*group, F.col("_c").cast("string").alias("class"),
-                        precision.alias("precision"), recall.alias("recall"),
-                        F.coalesce("support", F.lit(0)).cast("long").alias("support"))
+    # A cell counts for its label and for its prediction.
+    none = F.lit(0).cast("long")
+    right = F.when(F.col("_y") == F.col("_p"), F.col("_n")).otherwise(none)
+    roles = F.array(
+        F.struct(F.col("_y").alias("_c"), F.col("_n").alias("support"), right.alias("_tp"), none.alias("_predicted")),
+        F.struct(F.col("_p").alias("_c"), none.alias("support"), none.alias("_tp"), F.col("_n").alias("_predicted")))
+    sums = cells.select(*group, F.inline(roles)).groupBy(*group, "_c").agg(
+        *[F.sum(c).alias(c) for c in ("support", "_tp", "_predicted")])
+    out = sums.select(*group, F.col("_c").cast("string").alias("class"),
+                      _ratio(F.col("_tp"), F.col("_predicted")).alias("precision"),
+                      _ratio(F.col("_tp"), F.col("support")).alias("recall"), "support")
     f1 = _ratio(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall"))
     return out.withColumn("f1", f1).select(*group, *REPORT_COLUMNS)
 
@@ -57,24 +57,21 @@ def _summary_row(name: str, p: str, r: str, f: str):
                     F.col(r).alias("recall"), F.col(f).alias("f1"))
 
 
-def overall_report(per_class: DataFrame, scored: DataFrame, label: str = "label",
-                   prediction: str = "prediction", group: list[str] | None = None) -> DataFrame:
+def _right_rows():
+    """Rows whose prediction is right, from the classes' recall and support."""
+    return F.sum(F.round(F.col("recall") * F.col("support")))
+
+
+def overall_report(per_class: DataFrame, group: list[str] | None = None) -> DataFrame:
     """'accuracy', 'macro avg' and 'weighted avg' rows from a per-class report."""
     keys = group or []
-    # A constant key keeps the ungrouped case an ordinary one-row equi-join.
-    group = keys or ["_all"]
-    if not keys:
-        scored = scored.withColumn("_all", F.lit(0))
-        per_class = per_class.withColumn("_all", F.lit(0))
-    acc = scored.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.sum((F.col(label) == F.col(prediction)).cast("int")).alias("_ok"))
-    avgs = per_class.groupBy(*group).agg(
+    # With a constant key, a report without classes has no summary rows.
+    both = per_class.withColumn("_all", F.lit(0)).groupBy(*keys, "_all").agg(
+        F.sum("support").alias("_rows"), _right_rows().alias("_ok"),
         F.avg("precision").alias("mp"), F.avg("recall").alias("mr"), F.avg("f1").alias("mf"),
         _ratio(F.sum(F.col("precision") * F.col("support")), F.sum("support")).alias("wp"),
         _ratio(F.sum(F.col("recall") * F.col("support")), F.sum("support")).alias("wr"),
         _ratio(F.sum(F.col("f1") * F.col("support")), F.sum("support")).alias("wf"))
-    both = acc.join(avgs, group, "left")
     rows = F.array(
         F.struct(F.lit("accuracy").alias("class"), F.lit(None).cast("double").alias("precision"),
                  F.lit(None).cast("double").alias("recall"),
@@ -89,7 +86,7 @@ def full_report(scored: DataFrame, label: str = "label", prediction: str = "pred
                 group: list[str] | None = None) -> DataFrame:
     """Per-class rows followed by the three summary rows, as one table."""
     per_class = class_report(scored, label, prediction, group)
-    return per_class.unionByName(overall_report(per_class, scored, label, prediction, group))
+    return per_class.unionByName(overall_report(per_class, group))
 
 
 def log_loss(scored: DataFrame, label: str = "label", probability: str = "probability",
@@ -106,12 +103,8 @@ def summary_metrics(scored: DataFrame, group: list[str], label: str = "label",
                     prediction: str = "prediction") -> DataFrame:
     """rows, accuracy, macro f1 and support-weighted f1 per group."""
     per_class = class_report(scored, label, prediction, group)
-    f1s = per_class.groupBy(*group).agg(
+    return per_class.groupBy(*group).agg(
+        F.sum("support").alias("rows"), _ratio(_right_rows(), F.sum("support")).alias("accuracy"),
         F.avg("f1").alias("macro_f1"),
         _ratio(F.sum(F.col("f1") * F.col("support")), F.sum("support")).alias("weighted_f1"))
-    acc = scored.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("rows"),
-        _ratio(F.sum((F.col(label) == F.col(prediction)).cast("int")), F.count(F.lit(1)))
-        .alias("accuracy"))
-    return acc.join(f1s, group)
 

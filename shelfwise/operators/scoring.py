@@ -67,22 +67,22 @@ def load_model(models: DataFrame, inputs: DataFrame, nodes: DataFrame, model_id:
     when the node count exceeds ``max_nodes``.  ``validated=True`` skips the
     check for callers that have just run it over the same tables.
     """
-    problems = [] if validated else check_model_tables(models, inputs, nodes) \
-        .where(F.col("model_id") == model_id).limit(20).collect()
+    models, inputs, nodes = (t.where(F.col("model_id") == model_id) for t in (models, inputs, nodes))
+    problems = [] if validated else check_model_tables(models, inputs, nodes).limit(20).collect()
     if problems:
         raise ModelError(f"model {model_id} failed validation: "
                          + ", ".join(f"{r.problem}@{r.tree}/{r.node}" for r in problems))
-    meta = models.where(F.col("model_id") == model_id).collect()
+    meta = models.collect()
     if len(meta) != 1:
         raise ModelError(f"model {model_id} is not in the models table exactly once")
     meta = meta[0]
     # The node table is a fixed artifact; read at most one row past the limit.
-    node_rows = nodes.where(F.col("model_id") == model_id).select(
+    node_rows = nodes.select(
         "tree", "node", "feature", "threshold", "left_child", "right_child", "missing_left",
         "leaf").limit(max_nodes + 1).collect()
     if len(node_rows) > max_nodes:
         raise ModelError(f"model {model_id} has more than {max_nodes} nodes")
-    in_rows = inputs.where(F.col("model_id") == model_id).select(
+    in_rows = inputs.select(
         "position", "feature", "mean", "scale").distinct().orderBy("position") \
         .limit(max_nodes + 1).collect()
     if len(in_rows) > max_nodes:
@@ -240,12 +240,28 @@ def score(df: DataFrame, model: TreeModel, value_of: Callable[[str], Column],
         .withColumn("prediction", (F.col("margin") > 0).cast("int"))
 
 
-def column_reader(df: DataFrame) -> Callable[[str], Column]:
-    """Read an input from a same-named column; null when the table lacks it."""
+def read_absent(value: Column, name: str, absent: str) -> Column:
+    """What an input without a value counts as.
+
+    ``null`` leaves the way to the trees' missing branches, ``zero`` reads 0
+    and ``error`` fails the job with the input's name.
+    """
+    value = value.cast("double")
+    if absent == "null":
+        return value
+    if absent == "zero":
+        return F.coalesce(value, F.lit(0.0))
+    if absent == "error":
+        return F.coalesce(value, F.raise_error(F.lit(f"input {name} has no value")).cast("double"))
+    raise ValueError(f"absent inputs are read as null, zero or error, not {absent!r}")
+
+
+def column_reader(df: DataFrame, absent: str = "null") -> Callable[[str], Column]:
+    """Read an input from a same-named column; see ``read_absent`` for nulls and missing columns."""
     names = set(df.columns)
-    return lambda f: F.col(f) if f in names else F.lit(None).cast("double")
+    return lambda f: read_absent(F.col(f) if f in names else F.lit(None), f, absent)
 
 
-def map_reader(features: str = "features") -> Callable[[str], Column]:
-    """Read an input from a feature map by exact key; null when absent."""
-    return lambda f: F.try_element_at(F.col(features), F.lit(f))
+def map_reader(features: str = "features", absent: str = "null") -> Callable[[str], Column]:
+    """Read an input from a feature map by exact key; see ``read_absent`` for absent keys."""
+    return lambda f: read_absent(F.try_element_at(F.col(features), F.lit(f)), f, absent)

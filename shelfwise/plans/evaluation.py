@@ -73,11 +73,11 @@ def model_summary(spark: SparkSession, base: str) -> DataFrame:
     return MC.model_summary(*_model_tables(spark, base))
 
 
-def score_feature_table(spark: SparkSession, base: str, model_id: int = 1) -> DataFrame:
+def score_feature_table(spark: SparkSession, base: str, model_id: int = 1, absent: str = "null") -> DataFrame:
     """Margin, probability and 0/1 label for every held-out feature row."""
     model = SV.load_stored_model(spark, base, model_id)
     rows = read_table(spark, base, "x_test")
-    return scored_rows(rows, model).select("idx", "margin", "probability", "prediction")
+    return S.score(rows, model, S.column_reader(rows, absent)).select("idx", "margin", "probability", "prediction")
 
 
 def coerce_decision_label(spark: SparkSession, base: str, model_id: int = 1) -> DataFrame:
@@ -95,8 +95,7 @@ def class_report(spark: SparkSession, base: str, model_id: int = 1) -> DataFrame
 
 def overall_report(spark: SparkSession, base: str, model_id: int = 1) -> DataFrame:
     """Accuracy, macro and support-weighted averages on the cleaned held-out rows."""
-    scored = scored_test_set(spark, base, model_id)
-    return E.overall_report(E.class_report(scored), scored)
+    return E.overall_report(E.class_report(scored_test_set(spark, base, model_id)))
 
 
 def confusion_matrix(spark: SparkSession, base: str, model_id: int = 1) -> DataFrame:
@@ -131,20 +130,19 @@ def evaluate_and_report(spark: SparkSession, base: str, model_id: int = 1,
 
 
 def compare_models(spark: SparkSession, base: str) -> DataFrame:
-    """Held-out accuracy and f1 of every sound stored model, side by side."""
+    """Held-out accuracy and f1 of every sound stored model, side by side.
+
+    All models score a row in the same pass over the test set.
+    """
     models, inputs, nodes = _model_tables(spark, base)
     sound = MC.sound_models(models, MC.check_model_tables(models, inputs, nodes))
     ids = [r.model_id for r in sound.select("model_id").orderBy("model_id").collect()]
     test = TR.labelled_split(spark, base, "test").rows
-    parts = [test.where(F.lit(False)).select(
-        F.lit(None).cast("int").alias("model_id"), "label", F.lit(None).cast("int").alias("prediction"))]
-    for model_id in ids:
-        model = S.load_model(models, inputs, nodes, model_id, validated=True)
-        parts.append(scored_rows(test, model).select(
-            F.lit(model_id).cast("int").alias("model_id"), "label", "prediction"))
-    scored = parts[0]
-    for part in parts[1:]:
-        scored = scored.unionByName(part)
+    margins = [S.margin_column(S.load_model(models, inputs, nodes, i, validated=True), S.column_reader(test))
+               for i in ids]
+    found = F.array(*[F.struct(F.lit(i).alias("model_id"), (m > 0).cast("int").alias("prediction"))
+                      for i, m in zip(ids, margins)]).cast("array<struct<model_id:int,prediction:int>>")
+    scored = test.select("label", F.inline(found))
     metrics = E.summary_metrics(scored, ["model_id"])
     return metrics.join(models.select("model_id", "kind"), "model_id").select(
         "model_id", "kind", "rows", "accuracy", "macro_f1", "weighted_f1")

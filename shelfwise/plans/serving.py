@@ -89,9 +89,9 @@ def load_stored_model(spark: SparkSession, base: str, model_id: int) -> S.TreeMo
 
 
 def decide(featured: DataFrame, model: S.TreeModel, token: str | None,
-           method: str = "vectorized") -> DataFrame:
+           method: str = "vectorized", absent: str = "null") -> DataFrame:
     """Score assembled feature maps and encode the outgoing decision messages."""
-    scored = featured.withColumn("margin", S.margin_column(model, S.map_reader("features"), method))
+    scored = featured.withColumn("margin", S.margin_column(model, S.map_reader("features", absent), method))
     token_col = F.lit(token).cast("string")
     return scored.select(
         "*", (F.col("margin") > 0).cast("int").alias("value"), token_col.alias("token")
@@ -181,13 +181,13 @@ def align_model_inputs(spark: SparkSession, base: str, model_id: int = 1) -> Dat
 
 
 def serve_decisions_backfill(spark: SparkSession, base: str, model_id: int = 1, token: str | None = None,
-                             out_dir: str | None = None) -> DataFrame:
+                             out_dir: str | None = None, absent: str = "null") -> DataFrame:
     """Rerun the live job over the stored archives and return its decisions.
 
     Writes the decisions, the records still waiting and the quarantine under
     ``out_dir`` (by default a fresh shared folder).
     """
-    paths = write_backfill(spark, base, out_dir or shared_dir(spark, "backfill"), model_id, token)
+    paths = write_backfill(spark, base, out_dir or shared_dir(spark, "backfill"), model_id, token, absent)
     return spark.read.parquet(paths["decisions"])
 
 
@@ -299,7 +299,7 @@ def approx_distinct_users_per_topic(spark: SparkSession, base: str,
 
 
 def write_backfill(spark: SparkSession, base: str, out_dir: str, model_id: int = 1,
-                   token: str | None = None) -> dict[str, str]:
+                   token: str | None = None, absent: str = "null") -> dict[str, str]:
     """Recompute the live job over the archives and write its three tables.
 
     The model is validated first (the job fails, writing nothing, on any
@@ -310,7 +310,7 @@ def write_backfill(spark: SparkSession, base: str, out_dir: str, model_id: int =
     model = load_stored_model(spark, base, model_id)
     walked = walked_log(spark, base).checkpoint()
     spec = log_spec()
-    decisions = decide(with_features(pairs_from_walk(walked, spec)), model, token) \
+    decisions = decide(with_features(pairs_from_walk(walked, spec)), model, token, absent=absent) \
         .select(*DECISION_COLUMNS)
     paths = {name: f"{out_dir}/{name}" for name in ("decisions", "pending", "quarantine")}
     decisions.write.mode("overwrite").parquet(paths["decisions"])

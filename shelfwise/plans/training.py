@@ -9,6 +9,8 @@ Boosted trees are fitted by :mod:`operators.boosting` on at most ``FIT_ROWS``
 training rows, chosen by a hash of the row when there are more.  Folds are the
 stratified contiguous folds of :mod:`operators.folds`; a grid search runs every
 (candidate, fold) fit as its own task of one job.
+
+Every job takes ``fmt``, the format of the training tables: ``parquet`` or ``csv``.
 """
 
 from __future__ import annotations
@@ -122,12 +124,12 @@ def accuracy(predictions: DataFrame) -> float:
     return float(row[0] or 0.0)
 
 
-def training_rows(spark: SparkSession, base: str) -> DataFrame:
-    return TR.labelled_split(spark, base, "train").rows
+def training_rows(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
+    return TR.labelled_split(spark, base, "train", fmt).rows
 
 
-def test_rows(spark: SparkSession, base: str) -> DataFrame:
-    return TR.labelled_split(spark, base, "test").rows
+def test_rows(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
+    return TR.labelled_split(spark, base, "test", fmt).rows
 
 
 def cross_validate(rows: DataFrame, candidates: list[Candidate], k: int = 3,
@@ -298,31 +300,31 @@ def score_labelled(model: S.TreeModel, rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 
-def fit_boosted_trees(spark: SparkSession, base: str) -> DataFrame:
+def fit_boosted_trees(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
     """Scaler plus boosted trees with the chosen best settings; held-out predictions."""
-    fitted, features = fit_boosted(training_rows(spark, base), **BEST)
+    fitted, features = fit_boosted(training_rows(spark, base, fmt), **BEST)
     return score_labelled(checked_model(export_boosted(spark, fitted, features, 101, {}), 101),
-                          test_rows(spark, base))
+                          test_rows(spark, base, fmt))
 
 
-def fit_random_forest(spark: SparkSession, base: str) -> DataFrame:
+def fit_random_forest(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
     """Random-forest baseline on the scaled features; held-out predictions."""
-    train = training_rows(spark, base)
+    train = training_rows(spark, base, fmt)
     model = forest_pipeline(feature_names(train)).fit(train)
-    return predict(model, test_rows(spark, base))
+    return predict(model, test_rows(spark, base, fmt))
 
 
-def cross_validated_search(spark: SparkSession, base: str, out_path: str | None = None
-                           ) -> DataFrame:
+def cross_validated_search(spark: SparkSession, base: str, out_path: str | None = None,
+                           fmt: str = "parquet") -> DataFrame:
     """Mean 3-fold accuracy of each of the eight boosted-tree settings and the best one."""
-    scores = mark_best(cross_validate(training_rows(spark, base), expand_grid()))
+    scores = mark_best(cross_validate(training_rows(spark, base, fmt), expand_grid()))
     out_path = out_path or shared_dir(spark, "search")
     scores.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 
 
 def train_and_export_boosted(spark: SparkSession, base: str, out_dir: str | None = None,
-                             model_id: int = 101) -> DataFrame:
+                             model_id: int = 101, fmt: str = "parquet") -> DataFrame:
     """Grid search, refit of the best setting, held-out report and exported model tables.
 
     Writes (overwriting) the score table, the best parameters, the report and
@@ -330,7 +332,7 @@ def train_and_export_boosted(spark: SparkSession, base: str, out_dir: str | None
     root when omitted) and returns the report.
     """
     out_dir = out_dir or shared_dir(spark, "boosted")
-    train = training_rows(spark, base)
+    train = training_rows(spark, base, fmt)
     scores = mark_best(cross_validate(train, expand_grid()))
     scores.write.mode("overwrite").parquet(f"{out_dir}/search")
     best = spark.read.parquet(f"{out_dir}/search").where("best").first()
@@ -340,7 +342,7 @@ def train_and_export_boosted(spark: SparkSession, base: str, out_dir: str | None
     spark.createDataFrame([(k, v) for k, v in params.items()], "param string, value string") \
         .write.mode("overwrite").parquet(f"{out_dir}/best_params")
     fitted, features = fit_boosted(train, best.trees, best.depth, best.rate)
-    test = test_rows(spark, base)
+    test = test_rows(spark, base, fmt)
     paths = write_tables(export_boosted(spark, fitted, features, model_id, params), f"{out_dir}/model")
     model = verify_boosted(read_tables(spark, paths), model_id, fitted, test, features)
     E.full_report(score_labelled(model, test)).write.mode("overwrite").parquet(f"{out_dir}/report")
@@ -348,12 +350,12 @@ def train_and_export_boosted(spark: SparkSession, base: str, out_dir: str | None
 
 
 def train_random_forest_baseline(spark: SparkSession, base: str, out_dir: str | None = None,
-                                 model_id: int = 102) -> DataFrame:
+                                 model_id: int = 102, fmt: str = "parquet") -> DataFrame:
     """Forest baseline: held-out report plus exported forest tables (base margin -0.5)."""
     out_dir = out_dir or shared_dir(spark, "forest")
-    train = training_rows(spark, base)
+    train = training_rows(spark, base, fmt)
     fitted = forest_pipeline(feature_names(train)).fit(train)
-    test = test_rows(spark, base)
+    test = test_rows(spark, base, fmt)
     report = E.full_report(predict(fitted, test))
     report.write.mode("overwrite").parquet(f"{out_dir}/report")
     params = {"n_estimators": "100", "max_depth": "8", "max_features": "sqrt"}
@@ -363,12 +365,12 @@ def train_random_forest_baseline(spark: SparkSession, base: str, out_dir: str |
     return spark.read.parquet(f"{out_dir}/report")
 
 
-def export_model_tables(spark: SparkSession, base: str, model_id: int = 101) -> DataFrame:
+def export_model_tables(spark: SparkSession, base: str, model_id: int = 101, fmt: str = "parquet") -> DataFrame:
     """Fit the best boosted setting and return its exported, verified node table."""
-    train = training_rows(spark, base)
+    train = training_rows(spark, base, fmt)
     fitted, features = fit_boosted(train, **BEST)
     params = {k: str(v) for k, v in BEST.items()}
     paths = write_tables(export_boosted(spark, fitted, features, model_id, params), shared_dir(spark, "export"))
     tables = read_tables(spark, paths)
-    verify_boosted(tables, model_id, fitted, test_rows(spark, base), features)
+    verify_boosted(tables, model_id, fitted, test_rows(spark, base, fmt), features)
     return tables["tree_nodes"]

@@ -78,8 +78,12 @@ def line_up(features: DataFrame, labels: DataFrame, key: str = KEY, label: str =
     return LabelledSet(labelled.select(*features.columns, label), unlabelled, orphans, conflicting)
 
 
-def labelled_split(spark: SparkSession, base: str, split: str = "train") -> LabelledSet:
-    """Clean ``x_<split>`` / ``y_<split>`` from the table folder."""
+def labelled_split(spark: SparkSession, base: str, split: str = "train", fmt: str = "parquet") -> LabelledSet:
+    """Clean ``x_<split>`` / ``y_<split>`` from the table folder, stored as ``parquet`` or ``csv``."""
+    if fmt == "csv":
+        return labelled_csv(spark, *[f"{base.rstrip('/')}/{side}_{split}.csv" for side in "xy"])
+    if fmt != "parquet":
+        raise ValueError(f"training tables are parquet or csv, not {fmt!r}")
     return line_up(read_table(spark, base, f"x_{split}"), read_table(spark, base, f"y_{split}"))
 
 

@@ -9,8 +9,7 @@ shopper's records arrive in order.  There is no watermark and no timeout: a
 record may wait for the whole life of the stream, as the live job intends.
 
 State and output carry the product counts as JSON text and re-parse them in
-the JVM afterwards; the per-key Python function only moves records between the
-slot and the output.
+the JVM afterwards; the per-key function finds a batch's pairs with array operations.
 """
 
 from __future__ import annotations
@@ -57,51 +56,50 @@ def keyed_records(log: DataFrame) -> DataFrame:
 
 
 def _pair_function():
-    """The per-key state function; self-contained so executors only need pandas."""
+    """The per-key state function; self-contained so executors only need pandas.
+
+    The waiting record goes in front of the batch's records.  Within a run of
+    alternating sides every second record then pairs with the one before it.
+    """
     names = [f.name for f in RECORD_FIELDS]
     order = list(ORDER)
-    out_cols = [f.name for f in PAIR_SCHEMA.fields]
-
-    int_fields = ["kafka_partition", "kafka_offset", "age", "man", "woman"]
+    whole = {"kafka_partition": "Int32", "kafka_offset": "Int64", "age": "Int32", "man": "Int32", "woman": "Int32"}
 
     def plain(v):
         import pandas as pd
-        if v is None or (not isinstance(v, str) and pd.isna(v)):
+        if pd.isna(v):
             return None
         if hasattr(v, "to_pydatetime"):
             return v.to_pydatetime()
         return v.item() if hasattr(v, "item") else v
 
     def pair_key(key, chunks, state):
+        import numpy as np
         import pandas as pd
-        records = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="mergesort")
-        for c in int_fields:
-            # Nullable integers: a null age on a history row must not turn
-            # the profile rows' ages into floats.
-            records[c] = records[c].astype("Int64")
-        slot = dict(zip(names, state.get)) if state.exists else None
-        out = []
-        for rec in records[names].astype(object).itertuples(index=False, name=None):
-            rec = {n: plain(v) for n, v in zip(names, rec)}
-            if slot is not None and slot["side"] != rec["side"]:
-                d, h = (rec, slot) if rec["side"] == "D" else (slot, rec)
-                out.append((key[0], d["kafka_partition"], d["kafka_offset"], h["kafka_partition"],
-                            h["kafka_offset"], rec["broker_ts"], slot["broker_ts"],
-                            d["age"], d["man"], d["woman"], h["products_json"]))
-                slot = None
-            else:
-                slot = rec
-        if slot is None:
-            if state.exists:
-                state.remove()
-        else:
-            state.update(tuple(slot[n] for n in names))
-        frame = pd.DataFrame(out, columns=out_cols)
-        for c, dtype in (("uuid", "Int64"), ("p_partition", "Int32"), ("p_offset", "Int64"),
-                         ("h_partition", "Int32"), ("h_offset", "Int64"), ("age", "Int32"),
-                         ("man", "Int32"), ("woman", "Int32")):
-            frame[c] = pd.array(frame[c].tolist(), dtype=dtype)
-        yield frame
+        # Nullable integers: a null age on a history row must not turn ages into floats.
+        log = pd.concat([c[names] for c in chunks], ignore_index=True).astype(whole) \
+            .sort_values(order, kind="stable")
+        if state.exists:
+            waiting = pd.DataFrame([tuple(state.get)], columns=names).astype(whole | {"broker_ts": log["broker_ts"].dtype})
+            log = pd.concat([waiting, log])
+        log = log.reset_index(drop=True)
+        is_profile, at = (log["side"] == "D").to_numpy(bool), np.arange(len(log))
+        repeats = np.r_[False, is_profile[1:] == is_profile[:-1]]
+        paired = (at - np.maximum.accumulate(np.where(repeats, at, 0))) % 2 == 1
+        done = at[paired]
+        profiles = log.take(np.where(is_profile[done], done, done - 1)).reset_index(drop=True)
+        histories = log.take(np.where(is_profile[done], done - 1, done)).reset_index(drop=True)
+        if not paired[-1]:
+            state.update(tuple(plain(log[n].iloc[-1]) for n in names))
+        elif state.exists:
+            state.remove()
+        yield pd.DataFrame({
+            "uuid": np.full(len(done), key[0], np.int64),
+            "p_partition": profiles["kafka_partition"], "p_offset": profiles["kafka_offset"],
+            "h_partition": histories["kafka_partition"], "h_offset": histories["kafka_offset"],
+            "paired_ts": log["broker_ts"].take(done).array, "first_ts": log["broker_ts"].take(done - 1).array,
+            "age": profiles["age"], "man": profiles["man"], "woman": profiles["woman"],
+            "products_json": histories["products_json"]})
 
     return pair_key
 

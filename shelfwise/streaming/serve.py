@@ -1,7 +1,8 @@
 """The live decision service and the other streaming jobs.
 
-``decisions`` builds the streaming plan: deduplicate each topic's records
-(replays can straddle micro-batches), decode strictly, pair per shopper with
+``decisions`` builds the streaming plan: deduplicate records where the source
+can repeat them (an archive can, across micro-batches; a broker's offsets are
+unique, so pass ``replays=False`` there and no state is kept for it), decode strictly, pair per shopper with
 keyed state, assemble the feature map, score it with a validated broadcast
 model and encode the outgoing message.  ``start_*`` functions attach sinks
 and checkpoints; a restarted query resumes from its checkpoint with its
@@ -34,35 +35,32 @@ class SinkSpec:
     options: dict[str, str] | None = None
 
 
-def deduplicated(records: DataFrame) -> DataFrame:
+def deduplicated(records: DataFrame, replays: bool = True) -> DataFrame:
     """Drop archive replays across micro-batches (state keyed by coordinates)."""
-    return records.dropDuplicates(A.COORDS)
+    return records.dropDuplicates(A.COORDS) if replays else records
 
 
-def decoded_streams(profiles: DataFrame, histories: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return (A.decode_profiles(deduplicated(profiles)), A.decode_histories(deduplicated(histories)))
-
-
-def pairs(profiles: DataFrame, histories: DataFrame) -> DataFrame:
+def pairs(profiles: DataFrame, histories: DataFrame, replays: bool = True) -> DataFrame:
     """Streaming pairs of valid records (batch pair columns plus payload)."""
-    p, h = decoded_streams(profiles, histories)
+    p = A.decode_profiles(deduplicated(profiles, replays))
+    h = A.decode_histories(deduplicated(histories, replays))
     return SP.with_products(SP.pair_stream(SV.arrival_log_from(p, h)))
 
 
 def decisions(profiles: DataFrame, histories: DataFrame, model: S.TreeModel,
-              token: str | None) -> DataFrame:
+              token: str | None, replays: bool = True, absent: str = "null") -> DataFrame:
     """Streaming decisions: uuid, p_partition, p_offset, value, token, message."""
-    featured = SV.with_features(pairs(profiles, histories))
-    return SV.decide(featured, model, token).select(*SV.DECISION_COLUMNS)
+    featured = SV.with_features(pairs(profiles, histories, replays))
+    return SV.decide(featured, model, token, absent=absent).select(*SV.DECISION_COLUMNS)
 
 
-def quarantine_stream(profiles: DataFrame, histories: DataFrame) -> DataFrame:
+def quarantine_stream(profiles: DataFrame, histories: DataFrame, replays: bool = True) -> DataFrame:
     """Streaming invalid records of both topics with their raw value."""
     parts = []
     for topic, records in (("profile", profiles), ("history", histories)):
         # State holds only what is bad, since that is filtered first.
         bad = M.with_parsed(records, topic).where("not valid").drop("_p", "valid")
-        parts.append(deduplicated(bad).select(F.lit(topic).alias("topic"), *A.COORDS, "broker_ts", "value"))
+        parts.append(deduplicated(bad, replays).select(F.lit(topic).alias("topic"), *A.COORDS, "broker_ts", "value"))
     return parts[0].unionByName(parts[1])
 
 
@@ -96,18 +94,19 @@ def kafka_message(df: DataFrame) -> DataFrame:
 
 def start_decisions(profiles: DataFrame, histories: DataFrame, model: S.TreeModel,
                     token: str | None, out: SinkSpec, quarantine_out: SinkSpec | None = None,
-                    available_now: bool = False) -> list[StreamingQuery]:
+                    available_now: bool = False, replays: bool = True,
+                    absent: str = "null") -> list[StreamingQuery]:
     """Start the decision query (and the quarantine query when a sink is given).
 
     The model must already be validated (see :func:`scoring.load_model`).
     """
-    plan = decisions(profiles, histories, model, token)
+    plan = decisions(profiles, histories, model, token, replays, absent)
     if out.fmt == "kafka":
         plan = kafka_message(plan)
     queries = [start_query(plan, out, available_now)]
     if quarantine_out is not None:
-        queries.append(start_query(quarantine_stream(profiles, histories), quarantine_out,
-                              available_now))
+        queries.append(start_query(quarantine_stream(profiles, histories, replays), quarantine_out,
+                                   available_now))
     return queries
 
 

@@ -118,3 +118,16 @@ def test_both_scorers_agree_on_a_stored_model(spark, small_dir):
     left = sorted((r.idx, round(r.margin, 9)) for r in a.collect())
     right = sorted((r.idx, round(r.margin, 9)) for r in b.collect())
     assert left == right and len(left) == rows.count()
+
+
+def test_absent_inputs_are_null_zero_or_an_error(spark):
+    model = S.load_model(*tables(spark), 1)
+    rows = spark.sql("select map('age', 30, 'cat17', 0) features")
+    margin = {how: rows.select(S.margin_column(model, S.map_reader("features", how)).alias("m"))
+              for how in ("null", "zero", "error")}
+    assert margin["null"].first().m == 0.25 + 0.125
+    assert margin["zero"].first().m == 0.25 - 0.375
+    with pytest.raises(Exception, match="input cat42 has no value"):
+        margin["error"].collect()
+    with pytest.raises(ValueError):
+        S.map_reader("features", "blank")("age")

@@ -93,3 +93,12 @@ def test_csv_inputs_clean_like_parquet(spark, tiny_dir, tmp_path):
     from_parquet = TR.line_up(x, y).rows
     assert sorted(map(tuple, from_csv.collect()), key=str) == \
         sorted(map(tuple, from_parquet.collect()), key=str)
+
+
+def test_training_reads_csv_folders(spark, tiny_dir, tmp_path):
+    from shelfwise.plans import training
+    for name in ("x_train", "y_train", "x_test", "y_test"):
+        spark.read.parquet(f"{tiny_dir}/{name}.parquet").write.option("header", "true").csv(f"{tmp_path}/{name}.csv")
+    got = training.fit_boosted_trees(spark, str(tmp_path), fmt="csv")
+    want = training.fit_boosted_trees(spark, tiny_dir)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
