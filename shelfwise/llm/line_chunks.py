@@ -1,11 +1,13 @@
 """Remove passages that repeat across documents, by content-defined chunks of lines.
 
-A text's lines, wrapped after each sentence, are cut into chunks where a hash
-rolling over the last two lines' hashes is divisible by ``MEAN_LINES``.  The cuts
-depend only on nearby lines, so a passage is cut alike wherever it stands.
-Chunks of several lines whose hash occurs more than once are compared byte by
-byte with the first occurrence.  Where they are equal, the repeat goes, together
-with the lines next to it that the two places also share.
+A text's lines are wrapped after each sentence and after every word of four or
+seven characters, so that even a short passage has many of them.  They are cut
+into chunks where a hash rolling over the last two lines' hashes is divisible by
+``CUT_EVERY``.  Wraps and cuts depend only on nearby words, so a passage is cut
+alike wherever it stands.  Chunks of several lines whose hash occurs more than
+once are compared byte by byte with the first occurrence.  Where they are equal,
+the shared passage is the chunk with the lines next to it that the two places
+also share.  It goes if it is long enough not to be a common phrase.
 """
 
 from __future__ import annotations
@@ -15,10 +17,12 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.storage import column, stored, with_once
 
-MEAN_LINES = 3
-LEAST_CHARS = 60
-# After a line feed, or after the blank that follows a sentence's end.
-_LINE_END = r"(?<=\n)|(?<=[.!?] )"
+CUT_EVERY = 2
+CHUNK_CHARS = 40
+PASSAGE_CHARS = 200
+REACH = 16
+# After a line feed, and after the blank behind a sentence's end or a word of four or seven characters.
+_LINE_END = r"(?<=\n)|(?<=[.!?] )|(?<=\s\S{4} )|(?<=\s\S{7} )"
 _BLANKS = " \t\r\n"
 
 
@@ -32,7 +36,7 @@ def _with_chunks(rows: DataFrame) -> DataFrame:
     rows = with_once(rows, lines=F.split("text", _LINE_END))
     rows = with_once(rows, marks=F.transform("lines", lambda line: F.xxhash64(_bare(line))))
     rolled = F.zip_with(F.concat(F.array(F.lit(0).cast("long")), F.slice("marks", 1, F.size("marks") - 1)),
-                        F.col("marks"), lambda a, b: F.pmod(F.xxhash64(a, b), F.lit(MEAN_LINES)) == 0)
+                        F.col("marks"), lambda a, b: F.pmod(F.xxhash64(a, b), F.lit(CUT_EVERY)) == 0)
     inner = F.filter(F.transform(rolled, lambda cut, i: F.when(cut, i + 1)),
                      lambda i: i.isNotNull() & (i < F.size("marks")))
     rows = with_once(rows, cuts=F.concat(F.array(F.lit(0)), inner, F.array(F.size("marks"))))
@@ -49,8 +53,13 @@ def _same_lines(a: Column, b: Column) -> Column:
     return F.when(first == 0, F.size(equal)).otherwise(first - 1).cast("int")
 
 
+def _chars(lines: str, n: str) -> Column:
+    """Length of the first ``n`` lines."""
+    return F.aggregate(F.slice(lines, F.lit(1), F.col(n)), F.lit(0), lambda total, line: total + line["chars"])
+
+
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(key, gone)``: the line numbers to remove, for every document that has any.
+    """``(key, gone)``: numbers of the wrapped lines to remove, for every document that has any.
 
     The first occurrence, by key and place, always stays.  Rows with a null key
     or text have no part in it.
@@ -60,7 +69,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     hashed = _with_chunks(source).select("key", F.inline(F.filter(
         F.transform("pieces", lambda p, k: F.struct(
             k.alias("place"), F.xxhash64(_bare(p["body"])).alias("mark"),
-            ((p["stop"] - p["start"] > 1) & (F.length(p["body"]) >= LEAST_CHARS)).alias("fits"))),
+            ((p["stop"] - p["start"] > 1) & (F.length(p["body"]) >= CHUNK_CHARS)).alias("fits"))),
         lambda c: c["fits"])))
     hashed = stored(hashed.select("key", "place", "mark"), "chunks")
     firsts = stored(hashed.groupBy("mark").agg(
@@ -70,23 +79,29 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         "place", "mark", (F.struct("key", "place") == F.col("first")).alias("is_first"))).alias("found")),
         "suspects")
 
+    def near(first: Column, n: Column | int) -> Column:
+        return F.zip_with(F.slice("marks", first, n), F.slice("lines", first, n),
+                          lambda mark, line: F.struct(mark.alias("mark"), F.length(line).alias("chars")))
+
     def around(c: Column) -> Column:
         piece = F.col("pieces")[c["place"]]
-        before = F.slice("marks", F.greatest(piece["start"] - 15, F.lit(1)), F.least(piece["start"], F.lit(16)))
+        before = near(F.greatest(piece["start"] - REACH + 1, F.lit(1)), F.least(piece["start"], F.lit(REACH)))
         return F.struct(c["mark"].alias("mark"), c["is_first"].alias("is_first"), piece["start"].alias("start"),
                         piece["stop"].alias("stop"), piece["body"].alias("body"), F.reverse(before).alias("before"),
-                        F.slice("marks", piece["stop"] + 1, 16).alias("after"))
+                        near(piece["stop"] + 1, F.lit(REACH)).alias("after"))
 
     named = suspects.withColumnRenamed("key", "k")
     bodies = stored(_with_chunks(source.join(named, F.col("key") == F.col("k")).drop("k"))
                     .select("key", F.inline(F.transform("found", around))), "bodies")
     original = bodies.where("is_first").select(
-        "mark", F.col("body").alias("first_body"), F.col("before").alias("first_before"),
-        F.col("after").alias("first_after"))
-    spans = (bodies.where("not is_first").join(original, "mark")
-             .where(_bare(F.col("body")) == _bare(F.col("first_body")))
-             .select("key", (F.col("start") - _same_lines(F.col("before"), F.col("first_before"))).alias("start"),
-                     (F.col("stop") + _same_lines(F.col("after"), F.col("first_after"))).alias("stop")))
+        "mark", F.col("body").alias("first_body"), F.col("before.mark").alias("first_before"),
+        F.col("after.mark").alias("first_after"))
+    pairs = with_once(
+        bodies.where("not is_first").join(original, "mark").where(_bare(F.col("body")) == _bare(F.col("first_body"))),
+        up=_same_lines(F.col("before.mark"), F.col("first_before")),
+        down=_same_lines(F.col("after.mark"), F.col("first_after")))
+    spans = pairs.where(F.length("body") + _chars("before", "up") + _chars("after", "down") >= PASSAGE_CHARS).select(
+        "key", (F.col("start") - F.col("up")).alias("start"), (F.col("stop") + F.col("down")).alias("stop"))
     return spans.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_list(
         F.sequence(F.col("start"), F.col("stop") - 1)))).alias("gone"))
 

@@ -136,9 +136,22 @@ def test_repeated_passages_go_and_the_first_stays(spark):
     got = {r.doc_id: r for r in line_chunks.remove_repeats(docs).collect()}
     assert all(got[i].text == texts[i] and got[i].removed_lines == 0 for i in (0, 3, 5, 6))
     for i, own in ((1, 3), (2, 4)):
-        assert got[i].text.split("\n")[:6] == lines(own, 6) and got[i].text.split("\n")[-6:] == lines(own + 50, 6)
-        assert got[i].removed_lines == 10
-    assert got[4].removed_lines >= 9
+        assert got[i].text.split("\n") == [*lines(own, 6), *lines(own + 50, 6)]
+        assert got[i].removed_lines >= 10
+    assert got[4].removed_lines >= 9 and sum(line in got[4].text for line in shared) <= 1
+
+
+def test_short_passages_inside_other_text_are_found_and_clean_texts_stay(spark):
+    def text(seed: int, words: int) -> str:
+        return ". ".join(prose(seed * 1000 + i, 9).capitalize() for i in range(words // 9))
+    rows = []
+    for i in range(60):
+        passage = text(i, 54)
+        rows += [(3 * i, f"{text(i + 100, 90)} {passage}. {text(i + 200, 60)}"),
+                 (3 * i + 1, f"{text(i + 300, 40)}\n{passage}. {text(i + 400, 90)}"), (3 * i + 2, text(i + 500, 120))]
+    got = {r.doc_id: r for r in line_chunks.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(got[3 * i + 1].removed_lines > 0 for i in range(60)) >= 57
+    assert all(got[k].text == t for k, t in rows if k % 3 != 1)
 
 
 def test_languages_and_toxicity_on_held_out_rows(spark, small_dir):
