@@ -1,18 +1,40 @@
-"""Second-order boosted trees, many fits side by side.
+"""Second-order boosted trees on rows that stay in Spark, many fits side by side.
 
-One fit works on a bounded matrix inside a single task; Spark runs the fits of a
-grid search in parallel.  Values are binned once per fit, each tree level adds
-up gradients per (node, input, bin), and a missing value goes to whichever side
-gains more.  Inputs are standardised on the fit's own rows.
+Rows are kept as blocks of binned values with every fit's margins.  Each tree
+level of all fits is one aggregation of gradients per (fit, node, input, bin);
+only the best split of each node and input reaches the driver.  A missing value
+goes to whichever side gains more.  Inputs are standardised on the fit's own
+rows.
+
+Gradients are rounded to multiples of ``1 / UNIT``, so that their sums are exact,
+and a row's hash decides which trees sample it.  A fit therefore doesn't depend
+on how its rows are partitioned, and rows that make up a single block can give
+each fit a task of its own with the same result.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import pickle
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 import numpy as np
+import pandas as pd
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfwise.session import require_checkpoint_dir
 
 BINS = 64
+WIDTH = BINS + 1
+UNIT = float(1 << 20)
+# Rows of a block, and trees between two checkpoints of the margins.
+BLOCK_ROWS = 20_000
+CHECKPOINT_TREES = 25
+NO_FOLD = -1
 
 
 @dataclass(frozen=True)
@@ -26,6 +48,14 @@ class BoostingSettings:
     least_weight: float = 5.0
 
 
+@dataclass(frozen=True)
+class Fit:
+    """One model to grow on all rows outside the fold ``held``."""
+
+    settings: BoostingSettings
+    held: int = NO_FOLD
+
+
 @dataclass
 class BoostedTrees:
     """Nodes as parallel arrays; ``feature`` is -1 at leaves."""
@@ -40,97 +70,342 @@ class BoostedTrees:
     right: np.ndarray
     missing_left: np.ndarray
     leaf: np.ndarray
+    margins: np.ndarray | None = None
+
+
+@dataclass(frozen=True)
+class Binning:
+    """Scaling of every input and the thresholds between its bins, for one left-out fold."""
+
+    means: np.ndarray
+    scales: np.ndarray
+    edges: list[np.ndarray]
+
+    def bins(self, values: np.ndarray) -> np.ndarray:
+        """Bin of each value, one row per input; the last bin holds missing values."""
+        out = np.zeros(values.shape[::-1], np.uint8)
+        for i, column in enumerate(((values - self.means) / self.scales).T):
+            out[i] = np.where(np.isnan(column), BINS, np.searchsorted(self.edges[i], column, side="right"))
+        return out
+
+
+@dataclass(frozen=True)
+class Block:
+    """Some rows: ``bins`` by left-out fold, and ``margins`` with one row per fit."""
+
+    bins: dict[int, np.ndarray]
+    labels: np.ndarray
+    folds: np.ndarray
+    marks: np.ndarray
     margins: np.ndarray
 
 
-def _bins(column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bin of each value and the thresholds between bins; the last bin holds missing values."""
-    known = column[~np.isnan(column)]
-    values = np.unique(known)
-    if len(values) > BINS:
-        values = np.unique(np.quantile(known, np.linspace(0, 1, BINS), method="nearest"))
-    edges = (values[1:] + values[:-1]) / 2
-    bins = np.searchsorted(edges, column, side="right")
-    bins[np.isnan(column)] = BINS
-    return bins, edges
+@dataclass
+class Tree:
+    """A tree over bins.  ``open`` are the nodes that may still be split."""
+
+    feature: np.ndarray = field(default_factory=lambda: np.array([-1]))
+    cut: np.ndarray = field(default_factory=lambda: np.array([0]))
+    missing_left: np.ndarray = field(default_factory=lambda: np.array([False]))
+    left: np.ndarray = field(default_factory=lambda: np.array([-1]))
+    right: np.ndarray = field(default_factory=lambda: np.array([-1]))
+    grad: np.ndarray = field(default_factory=lambda: np.zeros(1))
+    hess: np.ndarray = field(default_factory=lambda: np.zeros(1))
+    open: np.ndarray = field(default_factory=lambda: np.array([0]))
+
+    def leaves(self, settings: BoostingSettings) -> np.ndarray:
+        return settings.rate * self.grad / (self.hess + settings.leaf_penalty)
+
+    def place(self, bins: np.ndarray) -> np.ndarray:
+        """The node in which each row ends."""
+        at, rows = np.zeros(bins.shape[1], int), np.arange(bins.shape[1])
+        while len(rows := rows[self.feature[at[rows]] >= 0]):
+            node = at[rows]
+            value = bins[self.feature[node], rows]
+            goes_left = np.where(value == BINS, self.missing_left[node], value <= self.cut[node])
+            at[rows] = np.where(goes_left, self.left[node], self.right[node])
+        return at
+
+    def split(self, found: dict[int, tuple[np.ndarray, ...]]) -> None:
+        """Split the open nodes by the best of the splits ``found`` per input; the children are open then."""
+        if not found:
+            self.open = self.open[:0]
+            return
+        inputs = np.array(sorted(found))
+        gain, cut, missing_left, grad, hess = (np.stack(x) for x in zip(*(found[i] for i in inputs), strict=True))
+        best = gain.argmax(axis=0)
+        nodes = np.flatnonzero(gain.max(axis=0) > 1e-9)
+        best, parents = best[nodes], self.open[nodes]
+        left = len(self.feature) + 2 * np.arange(len(nodes))
+        self.feature[parents], self.cut[parents] = inputs[best], cut[best, nodes]
+        self.missing_left[parents], self.left[parents], self.right[parents] = missing_left[best, nodes], left, left + 1
+        for name, sums in (("grad", grad), ("hess", hess)):
+            own, part = getattr(self, name), sums[best, nodes]
+            setattr(self, name, np.append(own, np.stack([part, own[parents] - part], axis=1).ravel()))
+        more = 2 * len(nodes)
+        for name, value in (("feature", -1), ("cut", 0), ("missing_left", False), ("left", -1), ("right", -1)):
+            setattr(self, name, np.append(getattr(self, name), np.full(more, value)))
+        self.open = len(self.feature) - more + np.arange(more)
+
+
+Asked = dict[int, tuple[Tree, np.ndarray]]
 
 
-def _best_splits(grad: np.ndarray, hess: np.ndarray, allowed: np.ndarray, settings: BoostingSettings):
-    """Gain, input, bin and missing side of each node's best split, from (node, input, bin) sums."""
-    total_g, total_h = grad[:, :1].sum(axis=2), hess[:, :1].sum(axis=2)
-    score = lambda g, h: g * g / (h + settings.leaf_penalty)
+def _sampled(marks: np.ndarray, seed: int, number: int, share: float) -> np.ndarray:
+    """Whether tree ``number`` uses each row, by a mix of the row's hash."""
+    x = marks ^ np.random.default_rng((seed, number)).integers(0, 1 << 63, dtype=np.uint64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) < share * (1 << 53)
+
+
+def _level_sums(block: Block, fits: list[Fit], number: int, asked: Asked) -> Iterator[tuple]:
+    """``((fit, input), sums)``: gradients by order, open node and bin; input -1 has the totals."""
+    for i, (tree, columns) in asked.items():
+        settings, held = fits[i].settings, fits[i].held
+        slot = np.full(len(tree.feature), -1)
+        slot[tree.open] = np.arange(len(tree.open))
+        of = slot[tree.place(block.bins[held])]
+        use = np.flatnonzero((of >= 0) & ((block.folds != held) | (held == NO_FOLD))
+                             & _sampled(block.marks, settings.seed, number, settings.sampling))
+        of, p = of[use], 1 / (1 + np.exp(-block.margins[i, use]))
+        weights = [np.round(x * UNIT) / UNIT for x in (block.labels[use] - p, p * (1 - p))]
+        if len(tree.feature) == 1:
+            yield (i, -1), np.array([x.sum() for x in weights])
+        for column in columns:
+            cell = of * WIDTH + block.bins[held][column, use]
+            yield (i, int(column)), np.stack([np.bincount(cell, x, len(tree.open) * WIDTH).reshape(-1, WIDTH)
+                                              for x in weights])
+
+
+def _best_cuts(item: tuple, fits: list[Fit], edges: dict[int, list[int]]) -> tuple:
+    """Gain, bin, missing side and left sums of each node's best split by one input."""
+    (i, column), sums = item
+    if column < 0:
+        return item
+    settings, total = fits[i].settings, sums.sum(axis=2, keepdims=True)
     best = None
     for missing_left in (False, True):
-        g, h = np.cumsum(grad[:, :, :BINS - 1], axis=2), np.cumsum(hess[:, :, :BINS - 1], axis=2)
-        if missing_left:
-            g, h = g + grad[:, :, BINS:], h + hess[:, :, BINS:]
-        rest_g, rest_h = total_g[:, :, None] - g, total_h[:, :, None] - h
-        gain = score(g, h) + score(rest_g, rest_h) - score(total_g, total_h)[:, :, None]
-        gain[(h < settings.least_weight) | (rest_h < settings.least_weight) | ~allowed[None]] = -np.inf
-        flat = gain.reshape(len(gain), -1)
-        at = flat.argmax(axis=1)
-        found = flat[np.arange(len(at)), at], at // (BINS - 1), at % (BINS - 1), np.full(len(at), missing_left)
+        left = np.cumsum(sums[:, :, :BINS - 1], axis=2) + (sums[:, :, BINS:] if missing_left else 0)
+        rest = total - left
+        gain = sum(sign * x[0] ** 2 / (x[1] + settings.leaf_penalty) for sign, x in ((1, left), (1, rest), (-1, total)))
+        gain[(left[1] < settings.least_weight) | (rest[1] < settings.least_weight)] = -np.inf
+        gain[:, edges[fits[i].held][column]:] = -np.inf
+        at, nodes = gain.argmax(axis=1), np.arange(len(gain))
+        found = gain[nodes, at], at, np.full(len(at), missing_left), *left[:, nodes, at]
         best = found if best is None else tuple(
             np.where(found[0] > best[0], new, old) for new, old in zip(found, best, strict=True))
-    return best
+    return (i, column), best
+
+
+def _with_trees(block: Block, fits: list[Fit], trees: dict[int, Tree]) -> Block:
+    """Add the trees' leaves to the margins."""
+    margins = block.margins.copy()
+    for i, tree in trees.items():
+        margins[i] += tree.leaves(fits[i].settings)[tree.place(block.bins[fits[i].held])]
+    return replace(block, margins=margins)
+
+
+def _held_right(block: Block, fits: list[Fit]) -> np.ndarray:
+    """Rightly predicted rows and all rows of each fit's held fold."""
+    held = [block.folds == fit.held for fit in fits]
+    return np.array([[((m[h] > 0) == (block.labels[h] == 1)).sum(), h.sum()]
+                     for m, h in zip(block.margins, held, strict=True)])
+
+
+class LocalRows:
+    """Blocks in this process."""
+
+    def __init__(self, blocks: list[Block]):
+        self.blocks = blocks
+
+    def sums(self, step: Callable[[Block], Iterable[tuple]], last: Callable[[tuple], tuple]) -> dict:
+        out: dict = defaultdict(float)
+        for block in self.blocks:
+            for key, value in step(block):
+                out[key] = out[key] + value
+        return dict(map(last, out.items()))
+
+    def update(self, step: Callable[[Block], Block]) -> None:
+        self.blocks = [step(block) for block in self.blocks]
+
+
+class SparkRows:
+    """Blocks on the executors."""
+
+    def __init__(self, blocks: RDD):
+        self.blocks, self.before, self.updates = blocks.persist(StorageLevel.MEMORY_AND_DISK), None, 0
+
+    def sums(self, step: Callable[[Block], Iterable[tuple]], last: Callable[[tuple], tuple]) -> dict:
+        out = self.blocks.flatMap(step).reduceByKey(np.add).map(last).collectAsMap()
+        if self.before is not None:
+            self.before.unpersist()
+            self.before = None
+        return out
+
+    def update(self, step: Callable[[Block], Block]) -> None:
+        self.updates += 1
+        self.before, self.blocks = self.blocks, self.blocks.map(step).persist(StorageLevel.MEMORY_AND_DISK)
+        if self.updates % CHECKPOINT_TREES == 0:
+            self.blocks.checkpoint()
+
+
+def grow(rows: LocalRows | SparkRows, fits: list[Fit], binnings: dict[int, Binning],
+         report_at: Iterable[int] = ()) -> tuple[list[BoostedTrees], dict[int, np.ndarray]]:
+    """Grow all fits together.
+
+    Also returns, for each number of trees in ``report_at``, the share of the
+    held fold that each fit predicts rightly at that point (NaN for a fit that has fewer).
+    """
+    inputs = len(next(iter(binnings.values())).edges)
+    edges = {held: [len(e) for e in binning.edges] for held, binning in binnings.items()}
+    grown: list[list[Tree]] = [[] for _ in fits]
+    reports = {}
+    for number in range(max(fit.settings.trees for fit in fits)):
+        trees, columns = {}, {}
+        for i, fit in enumerate(fits):
+            if number < fit.settings.trees:
+                trees[i] = Tree()
+                random = np.random.default_rng((fit.settings.seed, number, 1))
+                columns[i] = random.permutation(inputs)[:max(1, round(fit.settings.sampling * inputs))]
+        for level in range(max(1, *(fits[i].settings.depth for i in trees))):
+            asked = {i: (tree, columns[i] if level < fits[i].settings.depth else columns[i][:0])
+                     for i, tree in trees.items() if len(tree.open)}
+            if not asked:
+                break
+            found: dict[int, dict] = {i: {} for i in asked}
+            for (i, column), value in rows.sums(partial(_level_sums, fits=fits, number=number, asked=asked),
+                                                partial(_best_cuts, fits=fits, edges=edges)).items():
+                if column < 0:
+                    trees[i].grad, trees[i].hess = value[:1], value[1:]
+                else:
+                    found[i][column] = value
+            for i in asked:
+                trees[i].split(found[i])
+        for i, tree in trees.items():
+            grown[i].append(tree)
+        rows.update(partial(_with_trees, fits=fits, trees=trees))
+        if number + 1 in report_at:
+            right = rows.sums(lambda block: [(0, _held_right(block, fits))], lambda item: item)[0]
+            reports[number + 1] = np.where([fit.settings.trees > number for fit in fits],
+                                           right[:, 0] / np.maximum(right[:, 1], 1), np.nan)
+    return [_model(g, fit.settings, binnings[fit.held]) for g, fit in zip(grown, fits, strict=True)], reports
+
+
+def _model(trees: list[Tree], settings: BoostingSettings, binning: Binning) -> BoostedTrees:
+    def joined(values: Callable[[Tree], np.ndarray]) -> np.ndarray:
+        return np.concatenate([values(t) for t in trees]) if trees else np.empty(0)
+
+    return BoostedTrees(
+        binning.means, binning.scales, np.repeat(np.arange(len(trees)), [len(t.feature) for t in trees]),
+        joined(lambda t: np.arange(len(t.feature))), joined(lambda t: t.feature),
+        joined(lambda t: np.array([binning.edges[f][c] if f >= 0 else np.nan for f, c in zip(t.feature, t.cut)])),
+        joined(lambda t: t.left), joined(lambda t: t.right), joined(lambda t: t.missing_left),
+        joined(lambda t: np.where(t.feature < 0, t.leaves(settings), 0.0)))
+
+
+def _edges(values: np.ndarray, mean: float, scale: float) -> np.ndarray:
+    """Thresholds halfway between neighbouring values."""
+    scaled = np.unique((np.asarray(values, float) - mean) / scale)
+    return (scaled[1:] + scaled[:-1]) / 2
 
 
 def fit(values: np.ndarray, labels: np.ndarray, settings: BoostingSettings) -> BoostedTrees:
-    """Fit to a float matrix (missing cells are NaN) and 0/1 labels."""
-    rows, inputs = values.shape
-    known = ~np.isnan(values)
-    count = np.maximum(known.sum(axis=0), 1)
-    means = np.where(known, values, 0).sum(axis=0) / count
-    scales = np.sqrt(np.where(known, (values - means) ** 2, 0).sum(axis=0) / count)
+    """Fit to a float matrix in memory (missing cells are NaN) and 0/1 labels."""
+    known = [column[~np.isnan(column)] for column in values.T]
+    means = np.array([c.mean() if len(c) else 0.0 for c in known])
+    scales = np.array([c.std() if len(c) else 0.0 for c in known])
     scales[scales == 0] = 1.0
-    binned = [_bins(column) for column in ((values - means) / scales).T]
-    bins = np.stack([b for b, _ in binned], axis=1) if inputs else np.zeros((rows, 0), int)
-    allowed = np.zeros((inputs, BINS - 1), bool)
-    for i, (_, edges) in enumerate(binned):
-        allowed[i, :len(edges)] = True
-    random, margins, out = np.random.default_rng(settings.seed), np.zeros(rows), []
-    width = BINS + 1
-    for tree in range(settings.trees):
-        p = 1 / (1 + np.exp(-margins))
-        grad, hess = labels - p, p * (1 - p)
-        sampled = random.random(rows) < settings.sampling
-        columns = np.zeros(inputs, bool)
-        columns[random.permutation(inputs)[:max(1, round(settings.sampling * inputs))]] = True
-        at, active, next_id = np.zeros(rows, int), np.array([0]), 1
-        for level in range(settings.depth + 1):
-            place = np.full(next_id, -1)
-            place[active] = np.arange(len(active))
-            mine = place[at] >= 0
-            use = np.flatnonzero(mine & sampled)
-            of = place[at[use]]
-            g, h = (np.bincount(of, x[use], len(active)) for x in (grad, hess))
-            leaf = settings.rate * g / (h + settings.leaf_penalty)
-            split = np.zeros(len(active), bool)
-            if level < settings.depth and inputs:
-                cell = (of[:, None] * inputs + np.arange(inputs)) * width + bins[use]
-                sums = [np.bincount(cell.ravel(), np.repeat(x[use], inputs), len(active) * inputs * width)
-                        .reshape(len(active), inputs, width) for x in (grad, hess)]
-                gain, feature, cut, missing_left = _best_splits(*sums, allowed & columns[:, None], settings)
-                split = gain > 1e-9
-            children = np.full((len(active), 2), -1)
-            children[split] = next_id + np.arange(2 * split.sum()).reshape(-1, 2)
-            for i, node in enumerate(active):
-                out.append((tree, node, feature[i], binned[feature[i]][1][cut[i]], *children[i], missing_left[i], 0.0)
-                           if split[i] else (tree, node, -1, np.nan, -1, -1, False, leaf[i]))
-            where = np.flatnonzero(mine)
-            of = place[at[where]]
-            done = ~split[of]
-            margins[where[done]] += leaf[of[done]]
-            where, of = where[~done], of[~done]
-            if len(where) == 0 and not split.any():
-                break
-            value = bins[where, feature[of]]
-            goes_left = np.where(value == BINS, missing_left[of], value <= cut[of])
-            at[where] = children[of, np.where(goes_left, 0, 1)]
-            next_id += 2 * int(split.sum())
-            active = children[split].ravel()
-    nodes = [np.array(c) for c in zip(*out, strict=True)] if out else [np.empty(0)] * 8
-    return BoostedTrees(means, scales, *nodes, margins)
+    picked = [u if len(u := np.unique(c)) <= BINS else np.quantile(c, np.linspace(0, 1, BINS), method="nearest")
+              for c in known]
+    binning = Binning(means, scales, [_edges(*x) for x in zip(picked, means, scales, strict=True)])
+    count = len(values)
+    rows = LocalRows([Block({NO_FOLD: binning.bins(values)}, labels, np.zeros(count, int),
+                            np.arange(count, dtype=np.uint64), np.zeros((1, count)))])
+    model = grow(rows, [Fit(settings)], {NO_FOLD: binning})[0][0]
+    return replace(model, margins=rows.blocks[0].margins[0])
+
+
+def _few_values(batches: Iterator[pd.DataFrame], inputs: list[str], helds: list[int]) -> Iterator[pd.DataFrame]:
+    """Up to ``BINS + 1`` distinct values of each input outside each fold."""
+    few: dict = {(held, i): np.empty(0) for held in helds for i in range(len(inputs))}
+    for batch in batches:
+        for held, i in few:
+            if len(few[held, i]) <= BINS:
+                column = batch[inputs[i]][(batch["fold"] != held) | (held == NO_FOLD)].dropna()
+                few[held, i] = np.union1d(few[held, i], column)[:BINS + 1]
+    yield pd.DataFrame([(held, i, x) for (held, i), values in few.items() for x in values],
+                       columns=["held", "input", "x"])
+
+
+def binnings_of(table: DataFrame, inputs: list[str], helds: list[int]) -> dict[int, Binning]:
+    """Scaling and bins of ``inputs`` on the rows outside each of the folds ``helds``.
+
+    Every value has a bin of its own if there are at most ``BINS``; otherwise
+    bins hold about equally many rows.
+    """
+    few = defaultdict(list)
+    for row in table.mapInPandas(partial(_few_values, inputs=inputs, helds=helds), "held int, input int, x double") \
+            .groupBy("held", "input").agg(F.collect_set("x").alias("x")).where(F.size("x") <= BINS).collect():
+        few[row.held, row.input] = row.x
+    shares = [float(x) for x in np.linspace(0, 1, BINS)]
+    out = {}
+    for held in helds:
+        mine = table if held == NO_FOLD else table.where(F.col("fold") != held)
+        found = mine.agg(F.count(F.lit(1)), *[F.struct(F.avg(c), F.stddev_pop(c), F.percentile_approx(c, shares, 10_000))
+                                              for c in inputs]).first()[1:]
+        means = np.array([x[0] or 0.0 for x in found])
+        scales = np.array([x[1] or 1.0 for x in found])
+        out[held] = Binning(means, scales, [_edges(few.get((held, i), x[2] or []), means[i], scales[i])
+                                            for i, x in enumerate(found)])
+    return out
+
+
+def _blocks(batches: Iterator[pd.DataFrame], inputs: list[str], binnings: dict[int, Binning], fits: int
+            ) -> Iterator[pd.DataFrame]:
+    """The partition's rows as pickled blocks of at least ``BLOCK_ROWS`` rows, but for the last."""
+    def block(tables: list[pd.DataFrame]) -> pd.DataFrame:
+        rows = pd.concat(tables)
+        values = rows[inputs].to_numpy(np.float64)
+        return pd.DataFrame({"block": [pickle.dumps(Block(
+            {held: binning.bins(values) for held, binning in binnings.items()}, rows["label"].to_numpy(np.int8),
+            rows["fold"].to_numpy(np.int16), rows["mark"].to_numpy(np.int64).view(np.uint64),
+            np.zeros((fits, len(rows)))))]})
+
+    waiting: list[pd.DataFrame] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= BLOCK_ROWS:
+            yield block(waiting)
+            waiting = []
+    if waiting:
+        yield block(waiting)
+
+
+def fit_rows(table: DataFrame, inputs: list[str], fits: list[Fit], report_at: Iterable[int] = ()
+             ) -> tuple[list[BoostedTrees], dict[int, np.ndarray]]:
+    """:func:`grow` on all rows of ``table``: double ``inputs``, ``label``, ``fold`` and the hash ``mark``."""
+    require_checkpoint_dir(table.sparkSession)
+    parts = 1 + table.count() // BLOCK_ROWS
+    table = table.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    binnings = binnings_of(table, inputs, sorted({fit.held for fit in fits}))
+    width = len(fits) if parts > 1 else 1
+    blocks = table.mapInPandas(partial(_blocks, inputs=inputs, binnings=binnings, fits=width), "block binary") \
+        .rdd.map(lambda row: pickle.loads(row.block))
+    if parts == 1:
+        few = table.sparkSession.sparkContext.broadcast(blocks.collect())
+        table.unpersist()
+        alone = table.sparkSession.sparkContext.parallelize(fits, len(fits)).map(
+            lambda fit: grow(LocalRows(few.value), [fit], binnings, report_at)).collect()
+        return [models[0] for models, _ in alone], {
+            n: np.array([reports[n][0] if n in reports else np.nan for _, reports in alone]) for n in report_at}
+    rows = SparkRows(blocks)
+    try:
+        return grow(rows, fits, binnings, report_at)
+    finally:
+        for kept in (rows.before, rows.blocks, table):
+            if kept is not None:
+                kept.unpersist()
 
 
 def margins_of(model: BoostedTrees, values: np.ndarray) -> np.ndarray:

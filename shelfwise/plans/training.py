@@ -5,10 +5,10 @@ Every fit standardises its inputs on its own training rows.  The forest is a
 doesn't accept missing cells: they become the scaled mean (0), and the exported
 tables route a missing input the way 0 is routed.
 
-Boosted trees are fitted by :mod:`operators.boosting` on at most ``FIT_ROWS``
-training rows, chosen by a hash of the row when there are more.  Folds are the
-stratified contiguous folds of :mod:`operators.folds`; a grid search runs every
-(candidate, fold) fit as its own task of one job.
+Boosted trees are fitted by :mod:`operators.boosting` on all training rows, which
+stay in Spark.  Folds are the stratified contiguous folds of
+:mod:`operators.folds`; a grid search grows the fits of all candidates and folds
+together.
 
 Every job takes ``fmt``, the format of the training tables: ``parquet`` or ``csv``.
 """
@@ -16,8 +16,6 @@ Every job takes ``fmt``, the format of the training tables: ``parquet`` or ``csv
 from __future__ import annotations
 
 import itertools
-import pickle
-from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -45,8 +43,6 @@ SEED = 42
 GRID = {"trees": [100, 200], "depth": [4, 6], "rate": [0.05, 0.1]}
 SAMPLING = 0.8
 BEST = {"trees": 200, "depth": 6, "rate": 0.1}
-# Most rows that one boosted fit holds in memory.
-FIT_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -73,35 +69,21 @@ def feature_names(rows: DataFrame) -> list[str]:
     return [c for c in TR.feature_columns(rows) if c != TR.LABEL]
 
 
-def fit_matrix(rows: DataFrame, features: list[str], fit_rows: int = FIT_ROWS
-               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Inputs, labels and folds (0 without any) of at most about ``fit_rows`` rows, in a fixed order."""
+def fit_table(rows: DataFrame, features: list[str]) -> tuple[DataFrame, list[str]]:
+    """Inputs, label, fold (0 without any) and row hash for :func:`boosting.fit_rows`, and the inputs' names."""
     fold = F.col("fold") if "fold" in rows.columns else F.lit(0)
     names = [f"x{i}" for i in range(len(features))]
-    picked = rows.select(*[F.col(f"`{c}`").cast("double").alias(n) for c, n in zip(features, names)],
-                         F.col(TR.LABEL).cast("int").alias("label"), fold.alias("fold"),
-                         F.xxhash64(*[F.col(f"`{c}`") for c in (TR.KEY, *features, TR.LABEL)]).alias("mark"))
-    share = fit_rows / max(rows.count(), 1)
-    if share < 1:
-        picked = picked.where(F.pmod("mark", F.lit(1 << 30)) < int(share * (1 << 30)))
-    table = picked.toPandas().sort_values(["mark", "fold"], kind="stable")
-    return table[names].to_numpy(np.float64), table["label"].to_numpy(), table["fold"].to_numpy()
-
-
-def fit_boosted(rows: DataFrame, trees: int, depth: int, rate: float, fit_rows: int = FIT_ROWS
-                ) -> tuple[B.BoostedTrees, list[str]]:
-    """Scaler and boosted trees on the labelled ``rows``, fitted in one task."""
-    spark, features = rows.sparkSession, feature_names(rows)
-    values, labels, _ = fit_matrix(rows, features, fit_rows)
-    data = spark.sparkContext.broadcast((values, labels))
-    settings = B.BoostingSettings(trees, depth, rate, SAMPLING, SEED)
+    values = [F.col(f"`{c}`").cast("double") for c in features]
+    return rows.select(*[F.when(~F.isnan(v), v).alias(n) for v, n in zip(values, names, strict=True)],
+                       F.col(TR.LABEL).cast("int").alias("label"), fold.cast("int").alias("fold"),
+                       F.xxhash64(*[F.col(f"`{c}`") for c in (TR.KEY, *features, TR.LABEL)]).alias("mark")), names
 
-    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _ in batches:
-            yield pd.DataFrame({"model": [pickle.dumps(B.fit(*data.value, settings))]})
 
-    fitted = spark.range(1, numPartitions=1).mapInPandas(fit, "model binary").first()["model"]
-    return pickle.loads(fitted), features
+def fit_boosted(rows: DataFrame, trees: int, depth: int, rate: float) -> tuple[B.BoostedTrees, list[str]]:
+    """Scaler and boosted trees on all labelled ``rows``."""
+    features = feature_names(rows)
+    settings = B.BoostingSettings(trees, depth, rate, SAMPLING, SEED)
+    return B.fit_rows(*fit_table(rows, features), [B.Fit(settings)])[0][0], features
 
 
 def forest_pipeline(features: list[str], trees: int = 100, depth: int = 8,
@@ -132,31 +114,25 @@ def test_rows(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame
     return TR.labelled_split(spark, base, "test", fmt).rows
 
 
-def cross_validate(rows: DataFrame, candidates: list[Candidate], k: int = 3,
-                   fit_rows: int = FIT_ROWS) -> DataFrame:
-    """Mean held-fold accuracy per candidate over ``k`` folds (k x candidates fits)."""
-    spark = rows.sparkSession
+def cross_validate(rows: DataFrame, candidates: list[Candidate], k: int = 3) -> DataFrame:
+    """Mean held-fold accuracy per candidate over ``k`` folds.
+
+    A fit with fewer trees is the start of one with more, so candidates that
+    differ only in their number of trees are read off the same fit.
+    """
     features = feature_names(rows)
     folded = assign_folds(rows, TR.LABEL, [TR.KEY] + features, k).drop("rank", "n")
-    data = spark.sparkContext.broadcast(fit_matrix(folded, features, fit_rows))
-    fits = spark.createDataFrame([(c.number, c.trees, c.depth, c.rate, fold) for c in candidates for fold in range(k)],
-                                 "candidate int, trees int, depth int, rate double, held int")
-
-    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        values, labels, folds = data.value
-        for batch in batches:
-            for task in batch.itertuples():
-                held = folds == task.held
-                settings = B.BoostingSettings(task.trees, task.depth, task.rate, SAMPLING, SEED)
-                model = B.fit(values[~held], labels[~held], settings)
-                right = (B.margins_of(model, values[held]) > 0) == (labels[held] == 1)
-                yield pd.DataFrame({"candidate": [task.candidate], "accuracy": [right.mean() if len(right) else 0.0]})
-
-    # One task per fit: the number of fits is known, and each is long.
-    scores = fits.repartitionByRange(len(candidates) * k, "candidate", "held") \
-        .mapInPandas(fit, "candidate int, accuracy double")
-    means = scores.groupBy("candidate").agg(F.avg("accuracy").alias("accuracy"))
-    return fits.select("candidate", "trees", "depth", "rate").distinct().join(means, "candidate")
+    most: dict[tuple[int, float], int] = {}
+    for c in candidates:
+        most[c.depth, c.rate] = max(c.trees, most.get((c.depth, c.rate), 0))
+    fits = [B.Fit(B.BoostingSettings(trees, depth, rate, SAMPLING, SEED), held)
+            for (depth, rate), trees in most.items() for held in range(k)]
+    _, reports = B.fit_rows(*fit_table(folded, features), fits, {c.trees for c in candidates})
+    starts = {setting: k * i for i, setting in enumerate(most)}
+    return rows.sparkSession.createDataFrame(
+        [(c.number, c.trees, c.depth, c.rate, float(reports[c.trees][at:at + k].mean()))
+         for c in candidates for at in [starts[c.depth, c.rate]]],
+        "candidate int, trees int, depth int, rate double, accuracy double")
 
 
 def mark_best(scores: DataFrame) -> DataFrame:

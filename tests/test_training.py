@@ -74,3 +74,23 @@ def test_scaler_statistics_come_from_training_rows_only(spark, tiny_dir):
     fitted, features = TRN.fit_boosted(train, 2, 2, 0.1)
     expected = train.agg(F.avg("age")).first()[0]
     assert np.isclose(fitted.means[features.index("age")], expected)
+
+
+def test_all_rows_count_in_a_fit_however_they_are_partitioned(spark):
+    rows = spark.range(250_000).select(
+        F.col("id").alias("idx"), (F.col("id") % 1009).cast("double").alias("age"),
+        F.when(F.col("id") % 7 > 0, F.col("id") % 5).cast("double").alias("visits"),
+        (F.col("id") % 1009 + 300 * (F.col("id") % 5) > 1100).cast("int").alias(TRN.TR.LABEL))
+    one, features = TRN.fit_boosted(rows, 3, 3, 0.3)
+    assert np.isclose(one.means[features.index("age")], rows.agg(F.avg("age")).first()[0], rtol=1e-12)
+    other, _ = TRN.fit_boosted(rows.repartition(7, "visits"), 3, 3, 0.3)
+    assert np.array_equal(one.leaf, other.leaf) and np.array_equal(one.feature, other.feature)
+
+
+def test_fits_in_tasks_of_their_own_equal_fits_grown_together(spark, tiny_dir, monkeypatch):
+    train, grid = TRN.training_rows(spark, tiny_dir), TRN.expand_grid({"trees": [1, 3], "depth": [2], "rate": [0.1]})
+    alone, scores = TRN.fit_boosted(train, 3, 3, 0.1)[0], TRN.cross_validate(train, grid).collect()
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 40)
+    together = TRN.fit_boosted(train, 3, 3, 0.1)[0]
+    assert np.array_equal(alone.leaf, together.leaf) and np.array_equal(alone.feature, together.feature)
+    assert TRN.cross_validate(train, grid).collect() == scores
