@@ -1,13 +1,15 @@
-"""Remove passages that repeat across documents, by content-defined chunks of lines.
-
-A text's lines are wrapped after each sentence and after every word of four or
-seven characters, so that even a short passage has many of them.  They are cut
-into chunks where a hash rolling over the last two lines' hashes is divisible by
-``CUT_EVERY``.  Wraps and cuts depend only on nearby words, so a passage is cut
-alike wherever it stands.  Chunks of several lines whose hash occurs more than
-once are compared byte by byte with the first occurrence.  Where they are equal,
-the shared passage is the chunk with the lines next to it that the two places
-also share.  It goes if it is long enough not to be a common phrase.
+"""Remove passages that repeat across documents.
+
+A text is cut into lines where a word of four or seven characters or a capital
+letter begins, and after line feeds.  These places depend only on the nearest
+words, so a passage is cut alike wherever it stands.  From each of them, the
+shortest run of lines with ``PASSAGE_CHARS`` characters is a window; so is the
+shortest such run that ends there.  Every window that occurred before goes.
+Overlapping windows together cover a repeated passage from its first line to its
+last, however short its lines are and whichever documents hold parts of it.
+
+Only documents that share a window's hash with another place are looked at
+closely.  Windows count as equal if two independent hashes, 96 bits, are.
 """
 
 from __future__ import annotations
@@ -17,93 +19,60 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.storage import column, stored, with_once
 
-CUT_EVERY = 2
-CHUNK_CHARS = 40
 PASSAGE_CHARS = 200
-REACH = 16
-# After a line feed, and after the blank behind a sentence's end or a word of four or seven characters.
-_LINE_END = r"(?<=\n)|(?<=[.!?] )|(?<=\s\S{4} )|(?<=\s\S{7} )"
+_LINE_START = r"(?:(?<=\n)|(?<=\s)(?=\S{4}\s|\S{7}\s|\p{Lu}))"
+# The same places in the reversed text.
+_LINE_START_REVERSED = r"(?:(?=\n)|(?=\s)(?<=\s\S{4}|\s\S{7}|\p{Lu}))"
 _BLANKS = " \t\r\n"
 
 
-def _bare(passage: Column) -> Column:
-    """Passages count as equal whatever blanks end them."""
-    return F.rtrim(passage, F.lit(_BLANKS))
-
+def _lines(text: Column) -> Column:
+    return F.filter(F.split(text, _LINE_START), lambda line: line != "")
 
-def _with_chunks(rows: DataFrame) -> DataFrame:
-    """Add the text's ``lines``, their hashes ``marks``, the ``cuts`` and the chunks' texts ``pieces``."""
-    rows = with_once(rows, lines=F.split("text", _LINE_END))
-    rows = with_once(rows, marks=F.transform("lines", lambda line: F.xxhash64(_bare(line))))
-    rolled = F.zip_with(F.concat(F.array(F.lit(0).cast("long")), F.slice("marks", 1, F.size("marks") - 1)),
-                        F.col("marks"), lambda a, b: F.pmod(F.xxhash64(a, b), F.lit(CUT_EVERY)) == 0)
-    inner = F.filter(F.transform(rolled, lambda cut, i: F.when(cut, i + 1)),
-                     lambda i: i.isNotNull() & (i < F.size("marks")))
-    rows = with_once(rows, cuts=F.concat(F.array(F.lit(0)), inner, F.array(F.size("marks"))))
-    return with_once(rows, pieces=F.zip_with(
-        F.slice("cuts", 1, F.size("cuts") - 1), F.slice("cuts", 2, F.size("cuts") - 1),
-        lambda a, b: F.struct(a.alias("start"), b.alias("stop"),
-                              F.array_join(F.slice("lines", a + 1, b - a), "").alias("body"))))
 
+def _windows(text: Column, start: str) -> Column:
+    """The window from each line start on, in order, as long as enough text follows."""
+    return F.regexp_extract_all(text, F.lit(rf"(?s)(?:\A|{start})(?=(.{{{PASSAGE_CHARS}}}.*?(?:{start}|\z)))"), F.lit(1))
 
-def _same_lines(a: Column, b: Column) -> Column:
-    """How many elements two arrays share from their start."""
-    equal = F.zip_with(a, b, lambda x, y: x.eqNullSafe(y))
-    first = F.array_position(equal, F.lit(False))
-    return F.when(first == 0, F.size(equal)).otherwise(first - 1).cast("int")
 
-
-def _chars(lines: str, n: str) -> Column:
-    """Length of the first ``n`` lines."""
-    return F.aggregate(F.slice(lines, F.lit(1), F.col(n)), F.lit(0), lambda total, line: total + line["chars"])
+def _bare(passage: Column) -> Column:
+    """Passages count as equal whatever blanks end them."""
+    return F.rtrim(passage, F.lit(_BLANKS))
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(key, gone)``: numbers of the wrapped lines to remove, for every document that has any.
+    """``(key, gone)``: numbers of the lines to remove, for every document that has any.
 
     The first occurrence, by key and place, always stays.  Rows with a null key
     or text have no part in it.
     """
     source = docs.select(column(key).alias("key"), column(text).cast("string").alias("text")) \
         .where("key is not null and length(text) > 0")
-    hashed = _with_chunks(source).select("key", F.inline(F.filter(
-        F.transform("pieces", lambda p, k: F.struct(
-            k.alias("place"), F.xxhash64(_bare(p["body"])).alias("mark"),
-            ((p["stop"] - p["start"] > 1) & (F.length(p["body"]) >= CHUNK_CHARS)).alias("fits"))),
-        lambda c: c["fits"])))
-    hashed = stored(hashed.select("key", "place", "mark"), "chunks")
-    firsts = stored(hashed.groupBy("mark").agg(
-        F.count("*").alias("n"), F.min(F.struct("key", "place")).alias("first")).where("n > 1")
-        .select("mark", "first"), "repeats")
-    suspects = stored(hashed.join(firsts, "mark").groupBy("key").agg(F.collect_set(F.struct(
-        "place", "mark", (F.struct("key", "place") == F.col("first")).alias("is_first"))).alias("found")),
-        "suspects")
-
-    def near(first: Column, n: Column | int) -> Column:
-        return F.zip_with(F.slice("marks", first, n), F.slice("lines", first, n),
-                          lambda mark, line: F.struct(mark.alias("mark"), F.length(line).alias("chars")))
-
-    def around(c: Column) -> Column:
-        piece = F.col("pieces")[c["place"]]
-        before = near(F.greatest(piece["start"] - REACH + 1, F.lit(1)), F.least(piece["start"], F.lit(REACH)))
-        return F.struct(c["mark"].alias("mark"), c["is_first"].alias("is_first"), piece["start"].alias("start"),
-                        piece["stop"].alias("stop"), piece["body"].alias("body"), F.reverse(before).alias("before"),
-                        near(piece["stop"] + 1, F.lit(REACH)).alias("after"))
-
-    named = suspects.withColumnRenamed("key", "k")
-    bodies = stored(_with_chunks(source.join(named, F.col("key") == F.col("k")).drop("k"))
-                    .select("key", F.inline(F.transform("found", around))), "bodies")
-    original = bodies.where("is_first").select(
-        "mark", F.col("body").alias("first_body"), F.col("before.mark").alias("first_before"),
-        F.col("after.mark").alias("first_after"))
-    pairs = with_once(
-        bodies.where("not is_first").join(original, "mark").where(_bare(F.col("body")) == _bare(F.col("first_body"))),
-        up=_same_lines(F.col("before.mark"), F.col("first_before")),
-        down=_same_lines(F.col("after.mark"), F.col("first_after")))
-    spans = pairs.where(F.length("body") + _chars("before", "up") + _chars("after", "down") >= PASSAGE_CHARS).select(
-        "key", (F.col("start") - F.col("up")).alias("start"), (F.col("stop") + F.col("down")).alias("stop"))
-    return spans.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_list(
-        F.sequence(F.col("start"), F.col("stop") - 1)))).alias("gone"))
+    marks = stored(source.select("key", F.explode(_windows(F.col("text"), _LINE_START)).alias("body"))
+                   .select("key", F.xxhash64(_bare(F.col("body"))).alias("mark")), "windows")
+    again = stored(marks.groupBy("mark").count().where("count > 1").select("mark"), "repeats")
+    suspects = stored(marks.join(again, "mark", "left_semi").select("key").distinct(), "suspects")
+    near = source.join(suspects, "key", "left_semi")
+    near = with_once(near, total=F.size(_lines(F.col("text"))))
+    ahead = near.select("key", F.posexplode(_windows(F.col("text"), _LINE_START)).alias("start", "body"))
+    ahead = with_once(ahead, n=F.size(_lines(F.col("body")))).select(
+        "key", "start", (F.col("start") + F.col("n")).alias("stop"), "body")
+    back = near.select("key", "total", F.posexplode(_windows(F.reverse("text"), _LINE_START_REVERSED))
+                       .alias("after", "reversed"))
+    back = with_once(back, body=F.reverse("reversed"))
+    back = with_once(back, n=F.size(_lines(F.col("body")))).select(
+        "key", (F.col("total") - F.col("after") - F.col("n")).alias("start"),
+        (F.col("total") - F.col("after")).alias("stop"), "body")
+    spans = stored(ahead.unionByName(back).select(
+        "key", "start", "stop", F.xxhash64(_bare(F.col("body"))).alias("mark"),
+        F.hash(_bare(F.col("body"))).alias("check")), "spans")
+    firsts = spans.groupBy("mark", "check").agg(
+        F.count("*").alias("n"), F.min(F.struct("key", "start", "stop")).alias("first")).where("n > 1").drop("n")
+    # A window that overlaps its own first occurrence is no second one.
+    later = spans.join(firsts, ["mark", "check"]).where(
+        (F.col("key") != F.col("first.key")) | (F.col("start") >= F.col("first.stop")))
+    return later.select("key", F.explode(F.sequence("start", F.col("stop") - 1)).alias("line")) \
+        .groupBy("key").agg(F.collect_set("line").alias("gone"))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -116,7 +85,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     gone = stored(repeated_lines(docs, key, text), "removals").select(
         F.col("key").alias("_repeat_key"), F.col("gone").alias("_repeat_gone"))
     joined = docs.join(gone, column(key) == F.col("_repeat_key"), "left")
-    lines = F.split(column(text), _LINE_END)
+    lines = _lines(column(text))
     kept = F.transform(
         F.array_except(F.sequence(F.lit(0), F.size("_repeat_lines") - 1), F.col("_repeat_gone")),
         lambda i: F.col("_repeat_lines")[i])

@@ -154,6 +154,29 @@ def test_short_passages_inside_other_text_are_found_and_clean_texts_stay(spark):
     assert all(got[k].text == t for k, t in rows if k % 3 != 1)
 
 
+def test_an_earlier_changed_copy_hides_no_later_repeat(spark):
+    rows = []
+    for i in range(20):
+        passage = prose(i, 60).split()
+        changed = [*passage[:30], "other", *passage[31:]]
+        rows += [(3 * i + j, f"{prose(100 * j + i + 1000, 40)}\n{' '.join(p)}\n{prose(100 * j + i + 2000, 40)}")
+                 for j, p in enumerate((changed, passage, passage))]
+    got = {r.doc_id: r.text for r in line_chunks.remove_repeats(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k, text in rows[2::3]:
+        before, _, after = text.split("\n")
+        assert got[k] == f"{before}\n{after}"
+
+
+def test_long_lists_of_short_lines_go_whole(spark):
+    pick = random.Random(5)
+    words = ["".join(pick.choices("abcdefghij", k=5)) for _ in range(300)]
+    rows = [(i, f"{prose(i, 30)}\n" + "\n".join(words) + f"\n{prose(i + 9, 30)}") for i in range(2)]
+    got = {r.doc_id: r.text for r in line_chunks.remove_repeats(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {0: rows[0][1], 1: f"{prose(1, 30)}\n{prose(10, 30)}"}
+
+
 def test_languages_and_toxicity_on_held_out_rows(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     unseen = F.col("doc_id") % 3 == 0
