@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from shelfwise.llm.storage import column, stored, with_once
 
 PASSAGE_CHARS = 200
-_LINE_START = r"(?:(?<=\n)|(?<=\s)(?=\S{4}\s|\S{7}\s|\p{Lu}))"
+_LINE_START = r"(?<=\s)(?:(?<=\n)|(?=\S{4}\s|\S{7}\s|\p{Lu}))"
 # The same places in the reversed text.
-_LINE_START_REVERSED = r"(?:(?=\n)|(?=\s)(?<=\s\S{4}|\s\S{7}|\p{Lu}))"
+_LINE_START_REVERSED = r"(?=\s)(?:(?=\n)|(?<=\s\S{4}|\s\S{7}|\p{Lu}))"
 _BLANKS = " \t\r\n"
 
 
@@ -30,6 +30,10 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(text, _LINE_START), lambda line: line != "")
 
 
+def _line_count(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(_LINE_START + r"(?!\z)")) + 1
+
+
 def _windows(text: Column, start: str) -> Column:
     """The window from each line start on, in order, as long as enough text follows."""
     return F.regexp_extract_all(text, F.lit(rf"(?s)(?:\A|{start})(?=(.{{{PASSAGE_CHARS}}}.*?(?:{start}|\z)))"), F.lit(1))
@@ -53,19 +57,23 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     again = stored(marks.groupBy("mark").count().where("count > 1").select("mark"), "repeats")
     suspects = stored(marks.join(again, "mark", "left_semi").select("key").distinct(), "suspects")
     near = source.join(suspects, "key", "left_semi")
-    near = with_once(near, total=F.size(_lines(F.col("text"))))
+    near = with_once(near, total=_line_count(F.col("text")))
     ahead = near.select("key", F.posexplode(_windows(F.col("text"), _LINE_START)).alias("start", "body"))
-    ahead = with_once(ahead, n=F.size(_lines(F.col("body")))).select(
+    ahead = with_once(ahead, n=_line_count(F.col("body"))).select(
         "key", "start", (F.col("start") + F.col("n")).alias("stop"), "body")
     back = near.select("key", "total", F.posexplode(_windows(F.reverse("text"), _LINE_START_REVERSED))
                        .alias("after", "reversed"))
     back = with_once(back, body=F.reverse("reversed"))
-    back = with_once(back, n=F.size(_lines(F.col("body")))).select(
+    back = with_once(back, n=_line_count(F.col("body"))).select(
         "key", (F.col("total") - F.col("after") - F.col("n")).alias("start"),
         (F.col("total") - F.col("after")).alias("stop"), "body")
-    spans = stored(ahead.unionByName(back).select(
-        "key", "start", "stop", F.xxhash64(_bare(F.col("body"))).alias("mark"),
-        F.hash(_bare(F.col("body"))).alias("check")), "spans")
+
+    def marked(windows: DataFrame) -> DataFrame:
+        return windows.select("key", "start", "stop", F.xxhash64(_bare(F.col("body"))).alias("mark"),
+                              F.hash(_bare(F.col("body"))).alias("check"))
+
+    ahead = marked(ahead).join(again, "mark", "left_semi")
+    spans = stored(ahead.unionByName(marked(back)), "spans")
     firsts = spans.groupBy("mark", "check").agg(
         F.count("*").alias("n"), F.min(F.struct("key", "start", "stop")).alias("first")).where("n > 1").drop("n")
     # A window that overlaps its own first occurrence is no second one.
