@@ -7,11 +7,13 @@ the checksum of their id and take no part in learning.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import (contamination, context_mixing, language, line_chunks, mixing, quality,
-                           simhash, toxicity, warc)
+from shelfwise.llm import (alignment, contamination, context_mixing, language, line_chunks, mixing, phrases, quality,
+                           simhash, token_ids, toxicity, warc)
 from shelfwise.sources.tables import read_table
 
 
@@ -86,3 +88,31 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     labelled = docs.where(~held_out).join(labels, "doc_id").select(F.col("doc_id").alias("key"), "text", "toxic")
     scored = toxicity.score(docs.select("doc_id", held_out.alias("held_out"), "text"), *toxicity.train(labelled))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def encoded_documents(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's token ids, and of the bytes they decode to.
+
+    ``tokenizers`` is the folder of the vocabulary, by default ``TOKENIZER_DIR``.
+    """
+    ranks = token_ids.read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    found = token_ids.decode_ids(token_ids.encode_texts(read_table(spark, base, "documents"), ranks), ranks)
+    return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document.
+
+    ``tokenizers`` is the folder of the vocabularies, by default ``TOKENIZER_DIR``.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    pair = alignment.Pair.read(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    found = alignment.align_tokens(read_table(spark, base, "documents"), pair)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def firm_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """Each language's 2,000 firmest phrases of two to four words."""
+    return phrases.collocations(read_table(spark, base, "documents"))
