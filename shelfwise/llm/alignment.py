@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from shelfwise.llm.storage import column, stored
 from shelfwise.llm.word_blocks import packed, squeezed, unpacked, unsqueezed, word_blocks
 
-BLOCK_CHARS = 1 << 24
+BLOCK_CHARS = 14_000_000
+PART_ROWS = 256
 BATCH_WORDS = 4096
 _SHIFT = np.int64(32)
 _FIELDS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
@@ -164,7 +165,7 @@ def _align(batches: Iterator[pa.RecordBatch], pair: Pair) -> Iterator[pa.RecordB
                 yield row.as_py(), " " + text if text else ""
 
     for number, block in enumerate(word_blocks(rows(), BLOCK_CHARS, pair.crosses_words), base):
-        words, counts, texts = block.finish()
+        words, counts, sizes, texts = block.finish()
         (a, a_sizes), (b, b_sizes) = map(_flat, pair.encode(words))
         links = Links(pair, a, b, a_sizes, b_sizes)
         weight = np.repeat(counts, links.per_word)
@@ -172,8 +173,8 @@ def _align(batches: Iterator[pa.RecordBatch], pair: Pair) -> Iterator[pa.RecordB
         others, at = np.unique(links.pairs[~links.regular], return_inverse=True)
         n = np.bincount(at, weights=weight[~links.regular], minlength=len(others)).astype(np.int64)
         row = {"block": ([number], pa.int64()), "keys": ([block.rows], pa.list_(kind)),
-               "sizes": ([_pack(np.array([len(t) for t in texts]))], pa.binary()),
-               "numbers": ([_pack(np.concatenate(texts))], pa.binary()),
+               "sizes": ([_pack(sizes)], pa.binary()),
+               "numbers": ([_pack(texts)], pa.binary()),
                "a": ([_pack(a)], pa.binary()), "b": ([_pack(b)], pa.binary()),
                "a_sizes": ([_pack(a_sizes)], pa.binary()), "b_sizes": ([_pack(b_sizes)], pa.binary()),
                "regular": ([regular], pa.list_(pa.int64())), "pairs": ([others], pa.list_(pa.int64())),
@@ -223,16 +224,17 @@ def _measure(blocks: pa.Table, counts: pa.Table, pair: Pair, regular: np.ndarray
 
     values = np.stack([a_sizes, b_sizes, links.groups_per_word, links.per_word, by_word(n == best[links.b]), by_word(n)], axis=1)
     groups, changed = _group_texts(links, a, b), a_sizes == 0
-    ends = np.cumsum(_numbers(row["sizes"]))
+    ends = np.cumsum(_numbers(row["sizes"])).tolist()
     words, sums, out = _numbers(row["numbers"]), np.zeros((len(ends), len(_FIELDS)), np.int64), []
-    for i, (start, end) in enumerate(zip([0, *ends[:-1]], ends, strict=True)):
-        some = words[start:end]
-        if len(some) and not changed[some].any():
-            sums[i] = values[some].sum(axis=0)
-            out.append(";".join([groups[w] for w in some.tolist()]))
-        else:
-            out.append("")
-    return pa.table([row["keys"].values, *sums.T, pa.array(out, pa.string())], names=["key", *_FIELDS, "groups"])
+    for i in range(0, len(ends), PART_ROWS):
+        part = [""] * len(ends[i:i + PART_ROWS])
+        for j in range(len(part)):
+            some = words[ends[i + j - 1] if i + j else 0:ends[i + j]]
+            if len(some) and not changed[some].any():
+                sums[i + j] = values[some].sum(axis=0)
+                part[j] = ";".join([groups[w] for w in some.tolist()])
+        out.append(pa.array(part, pa.string()))
+    return pa.table([row["keys"].values, *sums.T, pa.chunked_array(out)], names=["key", *_FIELDS, "groups"])
 
 
 def align_tokens(docs: DataFrame, pair: Pair, key: str = "doc_id", text: str = "text") -> DataFrame:

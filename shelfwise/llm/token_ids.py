@@ -31,7 +31,8 @@ from shelfwise.llm.word_blocks import gathered, packed, squeezed, unpacked, unsq
 #: What a token may cover: a contraction's end, letters, digits or other characters behind at most one blank, or blanks.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KNOWN_WORDS = 1 << 19
-PIECE_WORDS = 1 << 19
+PIECE_WORDS = 1 << 17
+PART_ROWS = 256
 _BREAK = b"\xff"  # occurs in no UTF-8 text
 
 
@@ -84,13 +85,13 @@ def _divide(batches: Iterator[pa.RecordBatch], routes: int) -> Iterator[pa.Recor
                 yield row.as_py(), text.as_py() or ""
 
     for number, block in enumerate(word_blocks(rows()), base):
-        words, _, texts = block.finish()
+        words, _, sizes, texts = block.finish(lambda word: crc32(word.encode()) % routes)
         coded = [word.encode() for word in words]
         route = np.fromiter((crc32(word) % routes for word in coded), np.int64, len(coded))
         order = np.argsort(route, kind="stable")
         used, starts = np.unique(route[order], return_index=True)
         parts = np.split(order, starts[1:]) if len(order) else []
-        out = [(number, None, block.rows, _pack(np.array([len(t) for t in texts])), _pack(np.concatenate(texts)), None)]
+        out = [(number, None, block.rows, _pack(sizes), _pack(texts), None)]
         out += [(number, int(r), None, None, _pack(np.diff(part, prepend=0)), squeezed(_BREAK.join(coded[i] for i in part)))
                 for r, part in zip(used, parts, strict=True)]
         kinds = [pa.int64(), pa.int32(), pa.list_(kind), pa.binary(), pa.binary(), pa.binary()]
@@ -105,7 +106,7 @@ def _encode(batches: Iterator[pa.RecordBatch], ranks: bytes, split: str) -> Iter
         ids, sizes = [], []
         for words in batch.column("words"):
             found = [known[word] for word in unsqueezed(words.as_py()).split(_BREAK)]
-            ids.append(squeezed(b"".join(found)))
+            ids.append(_pack(np.frombuffer(b"".join(found), "<u4")))
             sizes.append(_pack(np.array([len(i) // 4 for i in found])))
             if len(known) > KNOWN_WORDS:
                 known.clear()
@@ -121,21 +122,20 @@ def _assemble(texts: pa.Table, found: pa.Table) -> pa.Table:
     for places, sizes, ids in zip(numbers, found["sizes"], found["ids"], strict=True):
         lengths[places] = sizes = _numbers(sizes.as_py())
         starts[places] = at + np.cumsum(sizes) - sizes
-        parts.append(np.frombuffer(unsqueezed(ids.as_py()), "<u4"))
+        parts.append(_numbers(ids.as_py()).astype("<u4"))
         at += len(parts[-1])
     values = np.concatenate(parts)
     keys, counts, out = [], [], []
-    for row in texts.select(["keys", "sizes", "numbers"]).to_batches():
-        for some, sizes, words in zip(*row.columns, strict=True):
-            ends = np.cumsum(_numbers(sizes.as_py()))
-            words = _numbers(words.as_py())
-            for a, b in zip([0, *ends[:-1]], ends, strict=True):
-                pieces = [gathered(values, starts[w], lengths[w]) for i in range(a, b, PIECE_WORDS)
-                          for w in [words[i:min(i + PIECE_WORDS, b)]]]
-                out.append(b"".join(p.tobytes() for p in pieces))
-                counts.append(len(out[-1]) // 4)
-            keys.append(some.values)
-    return pa.table([pa.chunked_array(keys), pa.array(counts, pa.int64()), pa.array(out, pa.binary())],
+    for some, sizes, words in zip(texts["keys"], texts["sizes"], texts["numbers"], strict=True):
+        words, ends = _numbers(words.as_py()), np.cumsum(_numbers(sizes.as_py()))
+        spans = [*zip([0, *ends[:-1]], ends, strict=True)]
+        for i in range(0, len(spans), PART_ROWS):
+            part = [b"".join(gathered(values, starts[w], lengths[w]).tobytes() for j in range(a, b, PIECE_WORDS)
+                             for w in [words[j:min(j + PIECE_WORDS, b)]]) for a, b in spans[i:i + PART_ROWS]]
+            counts += [len(ids) // 4 for ids in part]
+            out.append(pa.array(part, pa.binary()))
+        keys.append(some.values)
+    return pa.table([pa.chunked_array(keys), pa.array(counts, pa.int64()), pa.chunked_array(out)],
                     names=["key", "n_tokens", "ids"])
 
 
@@ -168,7 +168,7 @@ def decode_ids(rows: DataFrame, ranks: bytes, ids: str = "ids", decoded_as: str
         numbers = _tokens(ranks)
         table = pa.array(sorted(numbers, key=numbers.get), pa.binary())
         order = np.sort(np.fromiter(numbers.values(), np.int64, len(numbers)))
-        for batch in batches:
+        for batch in (batch.slice(i, PART_ROWS) for batch in batches for i in range(0, len(batch), PART_ROWS)):
             out = []
             for row in batch.column(at):
                 data = np.frombuffer(row.as_py() or b"", "<u4")

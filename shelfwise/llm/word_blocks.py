@@ -11,15 +11,17 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 BLOCK_CHARS = 1 << 25
 PIECE_CHARS = 1 << 18
+CHUNK = 1 << 18
+LEVEL = 9
 _CUT = re.compile(r"(?<=\S)(?= \s*\S)")
-_SIZE = np.dtype("<u8").itemsize
+_SIZE = 8
 
 
 def words_of(text: str, piece_chars: int = PIECE_CHARS) -> Iterator[list[str]]:
@@ -34,24 +36,34 @@ def words_of(text: str, piece_chars: int = PIECE_CHARS) -> Iterator[list[str]]:
 
 def packed(numbers: np.ndarray) -> bytes:
     """Small numbers below 2**28 in few bytes: seven bits each, the highest bit set before more."""
-    numbers = numbers.astype(np.uint32)
-    out = np.stack([numbers >> np.uint32(7 * i) for i in range(4)], axis=1)
-    more = np.concatenate([out[:, 1:] > 0, np.zeros((len(out), 1), bool)], axis=1)
-    used = np.concatenate([np.ones((len(out), 1), bool), more[:, :-1]], axis=1)
-    return ((out & np.uint32(127)) | (more * np.uint32(128))).astype(np.uint8)[used].tobytes()
+    out = []
+    for start in range(0, len(numbers), CHUNK):
+        some = numbers[start:start + CHUNK].astype(np.uint32)
+        parts = np.stack([some >> np.uint32(7 * i) for i in range(4)], axis=1)
+        more = np.pad(parts[:, 1:] > 0, ((0, 0), (0, 1)))
+        used = np.pad(more[:, :-1], ((0, 0), (1, 0)), constant_values=True)
+        out.append(((parts & np.uint32(127)) | (more * np.uint32(128))).astype(np.uint8)[used].tobytes())
+    return b"".join(out)
 
 
 def unpacked(data: bytes) -> np.ndarray:
     """The numbers that :func:`packed` was given."""
-    codes = np.frombuffer(data, np.uint8).astype(np.int64)
-    starts = np.flatnonzero(np.concatenate([[True], codes[:-1] < 128])) if len(codes) else np.zeros(0, np.int64)
-    place = np.arange(len(codes)) - np.repeat(starts, np.diff([*starts, len(codes)]))
-    return np.add.reduceat((codes & 127) << (7 * place), starts) if len(codes) else codes
+    out, start = [np.zeros(0, np.int32)], 0
+    while start < len(data):
+        end = min(start + CHUNK, len(data))
+        while data[end - 1] > 127:
+            end += 1
+        codes = np.frombuffer(data, np.uint8, end - start, start).astype(np.int32)
+        starts = np.flatnonzero(np.append(True, codes[:-1] < 128))
+        place = np.arange(len(codes), dtype=np.int32) - np.repeat(starts, np.diff(starts, append=len(codes))).astype(np.int32)
+        out.append(np.add.reduceat((codes & 127) << (7 * place), starts).astype(np.int32))
+        start = end
+    return np.concatenate(out)
 
 
 def squeezed(data: bytes) -> bytes:
     """Compressed bytes behind their size."""
-    return len(data).to_bytes(_SIZE, "little") + pa.compress(data, codec="zstd", asbytes=True)
+    return len(data).to_bytes(_SIZE, "little") + pa.Codec("zstd", LEVEL).compress(data, asbytes=True)
 
 
 def unsqueezed(data: bytes) -> bytes:
@@ -83,15 +95,22 @@ class WordBlock:
         self.rows.append(row)
         self.chars += len(text)
 
-    def finish(self) -> tuple[list[str], np.ndarray, list[np.ndarray]]:
-        """Distinct words by falling frequency, how often each occurs, and every text as their numbers."""
+    def finish(self, route: Callable[[str], int] = len) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct words by falling frequency, how often each occurs, and all texts' sizes and words as numbers.
+
+        Among equally frequent words those of a ``route`` stand together in
+        alphabetical order, which makes them short when compressed.
+        """
+        sizes = np.array([len(text) for text in self._texts], np.int64)
         codes = np.concatenate(self._texts)
+        self._texts.clear()
         counts = np.bincount(codes, minlength=len(self._codes))
-        order = np.argsort(-counts, kind="stable")
-        rank = np.empty(len(order), np.uint32)
-        rank[order] = np.arange(len(order), dtype=np.uint32)
-        words = list(self._codes)
-        return [words[i] for i in order], counts[order], [rank[text] for text in self._texts]
+        words, code = map(list, zip(*sorted(self._codes.items()), strict=True)) if self._codes else ([], [])
+        counts = counts[np.array(code, np.int64)]
+        order = np.lexsort((np.fromiter(map(route, words), np.int64, len(words)), -counts))
+        rank = np.empty(len(order), np.int32)
+        rank[np.array(code, np.int64)[order]] = np.arange(len(order), dtype=np.int32)
+        return [words[i] for i in order], counts[order], sizes, rank[codes]
 
 
 def word_blocks(rows: Iterator[tuple[object, str]], block_chars: int = BLOCK_CHARS,
