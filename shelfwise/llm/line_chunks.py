@@ -1,103 +1,159 @@
-"""Remove passages that repeat across documents.
-
-A text is cut into lines where a word of four or seven characters or a capital
-letter begins, and after line feeds.  These places depend only on the nearest
-words, so a passage is cut alike wherever it stands.  From each of them, the
-shortest run of lines with ``PASSAGE_CHARS`` characters is a window; so is the
-shortest such run that ends there.  Every window that occurred before goes.
-Overlapping windows together cover a repeated passage from its first line to its
-last, however short its lines are and whichever documents hold parts of it.
-
-Only documents that share a window's hash with another place are looked at
-closely.  Windows count as equal if two independent hashes, 96 bits, are.
+"""Remove passages that repeat across documents, by content-defined chunks of lines.
+
+Texts are wrapped into lines after line feeds, sentences and words of four or seven
+characters.  A hash rolls over the hashes of neighbouring lines; a chunk begins where
+it is smallest among its neighbours.  Both rules see only nearby text, so a passage
+is cut alike wherever it stands, whatever was inserted before it.
+
+Every chunk that occurred before, in an earlier document or further up, is a repeat.
+Neighbouring repeats form a run, whichever documents they come from.  Their bytes are
+compared with those of the first occurrence, and the run grows on both sides word by
+word until the texts differ.  Runs of ``PASSAGE_CHARS`` characters or more go.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.storage import column, stored, with_once
 
 PASSAGE_CHARS = 200
-_LINE_START = r"(?<=\s)(?:(?<=\n)|(?=\S{4}\s|\S{7}\s|\p{Lu}))"
-# The same places in the reversed text.
-_LINE_START_REVERSED = r"(?=\s)(?:(?=\n)|(?<=\s\S{4}|\s\S{7}|\p{Lu}))"
+LEAST_CHARS = PASSAGE_CHARS // 4
+REACH = 8
+_LINE_END = r"(?<=\n)|(?<=[.!?] )|(?<=\s\S{4} )|(?<=\s\S{7} )"
+# Text without blanks is wrapped after some of its characters: the first 32 of every 256, and a few letters and digits.
+_SOME = "A-Da-d0-1" + "".join(rf"\x{{{b:x}00}}-\x{{{b:x}1f}}" for b in range(0x0E, 0x100) if not 0xD8 <= b < 0xE0)
+_UNSPACED_END = rf"{_LINE_END}|(?<=\S{{20}}[{_SOME}])"
+_WORD_END = r"(?<=\s)(?=\S)|(?<=[^\x{0}-\x{dff}])(?=\S)"
 _BLANKS = " \t\r\n"
 
 
 def _lines(text: Column) -> Column:
-    return F.filter(F.split(text, _LINE_START), lambda line: line != "")
-
-
-def _line_count(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(_LINE_START + r"(?!\z)")) + 1
-
-
-def _windows(text: Column, start: str) -> Column:
-    """The window from each line start on, in order, as long as enough text follows."""
-    return F.regexp_extract_all(text, F.lit(rf"(?s)(?:\A|{start})(?=(.{{{PASSAGE_CHARS}}}.*?(?:{start}|\z)))"), F.lit(1))
-
-
-def _bare(passage: Column) -> Column:
-    """Passages count as equal whatever blanks end them."""
-    return F.rtrim(passage, F.lit(_BLANKS))
-
-
-def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(key, gone)``: numbers of the lines to remove, for every document that has any.
-
-    The first occurrence, by key and place, always stays.  Rows with a null key
-    or text have no part in it.
+    pattern = F.when(text.rlike(r"\S{200}"), F.lit(_UNSPACED_END)).otherwise(F.lit(_LINE_END))
+    return F.filter(F.split(text, pattern), lambda line: line != "")
+
+
+def _with_chunks(rows: DataFrame) -> DataFrame:
+    """Add the chunks of ``text`` as ``pieces``."""
+    rows = with_once(rows, lines=_lines(F.col("text")))
+    rows = with_once(rows, marks=F.transform("lines", lambda line: F.xxhash64(F.rtrim(line, F.lit(_BLANKS)))))
+    rows = with_once(rows, rolled=F.zip_with("marks", F.slice("marks", F.lit(2), F.size("marks")), lambda a, b: F.xxhash64(a, b)))
+    hashes = F.col("rolled")
+    inner = F.filter(F.sequence(F.lit(2), F.greatest(F.size("rolled") - 3, F.lit(2))), lambda i: (
+        (i + 2 < F.size(hashes)) & (hashes[i] < F.get(hashes, i - 1)) & (hashes[i] < F.get(hashes, i - 2))
+        & (hashes[i] <= F.get(hashes, i + 1)) & (hashes[i] <= F.get(hashes, i + 2))))
+    rows = with_once(rows, cuts=F.concat(
+        F.array(F.lit(0)), F.when(F.size("rolled") > 4, inner).otherwise(F.array().cast("array<int>")), F.array(F.size("lines"))))
+    return with_once(rows, pieces=F.zip_with(
+        F.slice("cuts", F.lit(1), F.size("cuts") - 1), F.slice("cuts", F.lit(2), F.size("cuts") - 1),
+        lambda a, b: F.array_join(F.slice("lines", a + 1, b - a), ""))).drop("lines", "marks", "rolled", "cuts")
+
+
+def _with_runs(rows: DataFrame) -> DataFrame:
+    """Number the runs of adjoining spans in each document as ``run``."""
+    order = Window.partitionBy("key", "print").orderBy("start")
+    apart = F.coalesce((F.col("start") > F.lag("stop").over(order)).cast("int"), F.lit(0))
+    return rows.withColumn("apart", apart).withColumn("run", F.sum("apart").over(order)).drop("apart")
+
+
+def _repeated_spans(source: DataFrame) -> DataFrame:
+    """Chunks ``start`` to ``stop`` of a document that also stand ``shift`` chunks before, in another place."""
+    chunks = _with_chunks(source).select("key", "print", F.posexplode(F.transform(
+        "pieces", lambda p: F.struct(F.xxhash64(F.rtrim(p, F.lit(_BLANKS))).alias("mark"), F.length(p).alias("chars"))))
+        .alias("place", "chunk"))
+    chunks = stored(chunks.select("key", "print", "place", "chunk.*"), "chunks")
+    firsts = stored(chunks.groupBy("mark").agg(
+        F.count("*").alias("n"), F.min(F.struct("key", "print", "place")).alias("first")).where("n > 1").drop("n"), "firsts")
+    again = chunks.join(firsts, "mark").where(F.struct("key", "print", "place") != F.col("first")).select(
+        "key", "print", "place", "chars", F.col("first.key").alias("from_key"), F.col("first.print").alias("from_print"),
+        (F.col("place") - F.col("first.place")).alias("shift")).repartition("key", "print").dropDuplicates(["key", "print", "place"])
+    same = ["key", "print", "from_key", "from_print", "shift"]
+    order = Window.partitionBy(*same).orderBy("place")
+    spans = again.withColumn("group", F.col("place") - F.row_number().over(order)).groupBy(*same, "group").agg(
+        F.min("place").alias("start"), (F.max("place") + 1).alias("stop"), F.sum("chars").alias("chars")).drop("group")
+    run = Window.partitionBy("key", "print", "run")
+    return stored(_with_runs(spans).withColumn("total", F.sum("chars").over(run)).where(F.col("total") >= LEAST_CHARS)
+                  .drop("total", "chars", "run"), "spans")
+
+
+def _bodies(source: DataFrame, asked: DataFrame) -> DataFrame:
+    """The text of asked spans, with some chunks before and after.
+
+    A passage ends within the first chunk that two places don't share; the other
+    place may have divided that text into several.
     """
-    source = docs.select(column(key).alias("key"), column(text).cast("string").alias("text")) \
-        .where("key is not null and length(text) > 0")
-    marks = stored(source.select("key", F.explode(_windows(F.col("text"), _LINE_START)).alias("body"))
-                   .select("key", F.xxhash64(_bare(F.col("body"))).alias("mark")), "windows")
-    again = stored(marks.groupBy("mark").count().where("count > 1").select("mark"), "repeats")
-    suspects = stored(marks.join(again, "mark", "left_semi").select("key").distinct(), "suspects")
-    near = source.join(suspects, "key", "left_semi")
-    near = with_once(near, total=_line_count(F.col("text")))
-    ahead = near.select("key", F.posexplode(_windows(F.col("text"), _LINE_START)).alias("start", "body"))
-    ahead = with_once(ahead, n=_line_count(F.col("body"))).select(
-        "key", "start", (F.col("start") + F.col("n")).alias("stop"), "body")
-    back = near.select("key", "total", F.posexplode(_windows(F.reverse("text"), _LINE_START_REVERSED))
-                       .alias("after", "reversed"))
-    back = with_once(back, body=F.reverse("reversed"))
-    back = with_once(back, n=_line_count(F.col("body"))).select(
-        "key", (F.col("total") - F.col("after") - F.col("n")).alias("start"),
-        (F.col("total") - F.col("after")).alias("stop"), "body")
-
-    def marked(windows: DataFrame) -> DataFrame:
-        return windows.select("key", "start", "stop", F.xxhash64(_bare(F.col("body"))).alias("mark"),
-                              F.hash(_bare(F.col("body"))).alias("check"))
-
-    ahead = marked(ahead).join(again, "mark", "left_semi")
-    spans = stored(ahead.unionByName(marked(back)), "spans")
-    firsts = spans.groupBy("mark", "check").agg(
-        F.count("*").alias("n"), F.min(F.struct("key", "start", "stop")).alias("first")).where("n > 1").drop("n")
-    # A window that overlaps its own first occurrence is no second one.
-    later = spans.join(firsts, ["mark", "check"]).where(
-        (F.col("key") != F.col("first.key")) | (F.col("start") >= F.col("first.stop")))
-    return later.select("key", F.explode(F.sequence("start", F.col("stop") - 1)).alias("line")) \
-        .groupBy("key").agg(F.collect_set("line").alias("gone"))
-
-
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text``, and ``removed_lines`` added.
-
-    Documents without a repeat, null and empty texts pass unchanged; a document
-    that consists of repeats keeps an empty text.  Rows that repeat a key are
-    treated as one document.
+    asked = asked.groupBy("key", "print").agg(F.collect_list(F.struct(*[c for c in asked.columns if c not in ("key", "print")])).alias("asked"))
+    return _with_chunks(source.join(asked, ["key", "print"])).select("key", "print", "pieces", F.inline("asked")).select(
+        "*", F.array_join(F.slice("pieces", F.col("start") + 1, F.col("stop") - F.col("start")), "").alias("body"),
+        F.array_join(F.slice("pieces", F.greatest(F.col("start") - REACH, F.lit(0)) + 1, F.least("start", F.lit(REACH))), "").alias("before"),
+        F.array_join(F.slice("pieces", F.col("stop") + 1, F.lit(REACH)), "").alias("after")).drop("pieces")
+
+
+def _shared_chars(ours: Column, theirs: Column, backwards: bool) -> Column:
+    """Length of the words that two texts share from their start, or their end."""
+    a, b = (F.split(text, _WORD_END) for text in (ours, theirs))
+    a, b = (F.reverse(a), F.reverse(b)) if backwards else (a, b)
+    equal = F.zip_with(a, b, lambda x, y: F.rtrim(x, F.lit(_BLANKS)).eqNullSafe(F.rtrim(y, F.lit(_BLANKS))))
+    at = F.array_position(equal, F.lit(False)).cast("int")
+    return F.length(F.array_join(F.slice(a, F.lit(1), F.when(at == 0, F.size(a)).otherwise(at - 1)), ""))
+
+
+def _passages(source: DataFrame) -> DataFrame:
+    """``(key, print, gone)``: the passages to remove from each document that has any."""
+    spans = _repeated_spans(source)
+    theirs = spans.select(F.col("from_key").alias("key"), F.col("from_print").alias("print"), (F.col("start") - F.col("shift")).alias("start"),
+                          (F.col("stop") - F.col("shift")).alias("stop")).distinct()
+    theirs = _bodies(source, theirs).toDF("from_key", "from_print", "from_start", "from_stop", "from_body", "from_before", "from_after")
+    ours = _bodies(source, spans).withColumn("from_start", F.col("start") - F.col("shift")) \
+        .withColumn("from_stop", F.col("stop") - F.col("shift"))
+    pairs = ours.join(theirs, ["from_key", "from_print", "from_start", "from_stop"]).where(
+        F.rtrim("body", F.lit(_BLANKS)) == F.rtrim("from_body", F.lit(_BLANKS)))
+    elsewhere = F.struct("key", "print") != F.struct("from_key", "from_print")
+    grown = pairs.select(
+        "key", "print", "start", "stop", F.length("body").alias("chars"),
+        F.when(elsewhere, _shared_chars(F.col("before"), F.col("from_before"), True)).otherwise(0).alias("up"),
+        F.when(elsewhere, _shared_chars(F.col("after"), F.col("from_after"), False)).otherwise(0).alias("down"))
+    runs = _with_runs(grown).groupBy("key", "print", "run").agg(
+        F.min("start").alias("start"), F.max("stop").alias("stop"), F.min_by("up", "start").alias("up"),
+        F.max_by("down", "stop").alias("down"), F.sum("chars").alias("chars"))
+    return runs.where(F.col("chars") + F.col("up") + F.col("down") >= PASSAGE_CHARS).groupBy("key", "print").agg(
+        F.sort_array(F.collect_list(F.struct("start", "stop", "up", "down"))).alias("gone"))
+
+
+def _rest() -> Column:
+    """What lies between the passages in ``gone``, and before and after them."""
+    gone, n = F.col("gone"), F.size("gone")
+
+    def between(i: Column) -> Column:
+        start = F.when(i == 0, 0).otherwise(F.get(gone, i - 1)["stop"])
+        skip = F.when(i == 0, 0).otherwise(F.get(gone, i - 1)["down"])
+        stop = F.when(i == n, F.size("pieces")).otherwise(F.get(gone, i)["start"])
+        drop = F.when(i == n, 0).otherwise(F.get(gone, i)["up"])
+        text = F.array_join(F.slice("pieces", start + 1, stop - start), "")
+        return F.substring(text, skip + 1, F.greatest(F.length(text) - skip - drop, F.lit(0)))
+
+    return F.array_join(F.transform(F.sequence(F.lit(0), n), between), "")
+
+
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", removed_as: str = "removed_lines") -> DataFrame:
+    """``docs`` with repeated passages cut out of ``text``, and how many lines went from each.
+
+    The first occurrence, by key and place, always stays.  Documents without a
+    repeat, null and empty texts, and rows with a null key pass unchanged; a document
+    that consists of repeats keeps an empty text.  Rows that share a key keep their
+    own texts; those that share key and text are treated alike.  A column named
+    ``removed_as`` is replaced.
     """
-    gone = stored(repeated_lines(docs, key, text), "removals").select(
-        F.col("key").alias("_repeat_key"), F.col("gone").alias("_repeat_gone"))
-    joined = docs.join(gone, column(key) == F.col("_repeat_key"), "left")
-    lines = _lines(column(text))
-    kept = F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size("_repeat_lines") - 1), F.col("_repeat_gone")),
-        lambda i: F.col("_repeat_lines")[i])
-    joined = with_once(joined, _repeat_lines=F.when(F.col("_repeat_gone").isNotNull(), lines))
-    clean = F.when(F.col("_repeat_gone").isNull(), column(text)).otherwise(F.array_join(kept, ""))
-    return joined.select(*[clean.alias(c) if c == text else column(c) for c in docs.columns],
-                         F.coalesce(F.size("_repeat_gone"), F.lit(0)).alias("removed_lines"))
+    print_ = F.xxhash64(column(text))
+    source = docs.select(column(key).alias("key"), print_.alias("print"), column(text).cast("string").alias("text")) \
+        .where("key is not null and length(text) > 0")
+    gone = _passages(source).toDF("_key", "_print", "gone")
+    kept = [c for c in docs.columns if c != removed_as]
+    row = docs.select(F.struct(*map(column, kept)).alias("row"), column(key).alias("key"), print_.alias("print"), column(text).alias("text"))
+    joined = row.join(gone, (F.col("key") == F.col("_key")) & (F.col("print") == F.col("_print")), "left")
+    same = joined.where("gone is null").select("row.*", F.lit(0).alias(removed_as))
+    changed = with_once(_with_chunks(joined.where("gone is not null")), clean=_rest())
+    lines = F.size(_lines(F.col("text"))) - F.size(_lines(F.col("clean")))
+    return same.unionByName(changed.select(
+        *[F.col("clean").alias(c) if c == text else F.col("row")[c].alias(c) for c in kept], F.greatest(lines, F.lit(1)).alias(removed_as)))

@@ -177,6 +177,27 @@ def test_long_lists_of_short_lines_go_whole(spark):
     assert got == {0: rows[0][1], 1: f"{prose(1, 30)}\n{prose(10, 30)}"}
 
 
+def test_rows_that_share_an_id_keep_their_own_text(spark):
+    passage = prose(1, 60)
+    rows = [(1, f"{passage}\n{prose(2, 40)}", 7), (5, f"{passage}\n{prose(3, 60)}", 8), (5, prose(4, 120), 9), (5, prose(4, 120), 9),
+            (None, passage, 10)]
+    got = line_chunks.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string, removed_lines int")).collect()
+    want = [rows[0][1], prose(3, 60), rows[2][1], rows[3][1], passage]
+    assert sorted(r.text for r in got) == sorted(want)
+    assert sum(r.removed_lines > 0 for r in got) == 1
+
+
+def test_repeats_in_text_without_blanks_are_found(spark):
+    pick = random.Random(8)
+
+    def signs(n: int) -> str:
+        return "".join(chr(pick.randrange(0x4E00, 0x9FA0)) for _ in range(n))
+    passage = signs(600)
+    rows = [(i, signs(300) + passage + signs(300)) for i in range(2)]
+    got = {r.doc_id: r.text for r in line_chunks.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {0: rows[0][1], 1: rows[1][1].replace(passage, "")}
+
+
 def test_languages_and_toxicity_on_held_out_rows(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     unseen = F.col("doc_id") % 3 == 0
