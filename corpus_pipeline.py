@@ -17,6 +17,13 @@ from shelfwise.llm.storage import column, stored
 from shelfwise.sources.tables import read_table
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents in which no language can be told: those without a letter.
 
@@ -24,15 +31,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> Dat
     letters count.
     """
     profiles = language.learn_profiles(docs) or {language.UNKNOWN + "-any": language.bundle([])}
-    found = language.identify(docs, profiles, lang_as="_language", score_as="_similarity")
-    return found.where(F.col("_language") != language.UNKNOWN).select(*map(column, docs.columns))
+    lang, score = unused_name(docs, "language"), unused_name(docs, "similarity")
+    found = language.identify(docs, profiles, lang_as=lang, score_as=score)
+    return found.where(F.col(lang) != language.UNKNOWN).select(*map(column, docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Cut passages that stand in an earlier document; documents left without text go."""
-    clean = line_chunks.remove_repeats(docs)
-    left = (F.col("removed_lines") == 0) | F.col("text").rlike(r"\S")
-    size = F.when(F.col("removed_lines") == 0, F.col("n_chars")).otherwise(F.length("text"))
+    removed = unused_name(docs, "removed_lines")
+    clean = line_chunks.remove_repeats(docs, removed_as=removed)
+    left = (F.col(removed) == 0) | F.col("text").rlike(r"\S")
+    size = F.when(F.col(removed) == 0, F.col("n_chars")).otherwise(F.length("text"))
     return clean.where(left).select(*[size.cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else column(c)
                                       for c in docs.columns])
 
