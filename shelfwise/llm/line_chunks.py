@@ -21,33 +21,36 @@ from shelfwise.llm.storage import column, stored, with_once
 PASSAGE_CHARS = 200
 LEAST_CHARS = PASSAGE_CHARS // 4
 REACH = 8
-_LINE_END = r"(?<=\n)|(?<=[.!?] )|(?<=\s\S{4} )|(?<=\s\S{7} )"
+_LINE_END = r"(?<=\s)(?:(?<=\n)|(?<=[.!?] )|(?<=\s\S{4} )|(?<=\s\S{7} ))"
 # Text without blanks is wrapped after some of its characters: the first 32 of every 256, and a few letters and digits.
 _SOME = "A-Da-d0-1" + "".join(rf"\x{{{b:x}00}}-\x{{{b:x}1f}}" for b in range(0x0E, 0x100) if not 0xD8 <= b < 0xE0)
 _UNSPACED_END = rf"{_LINE_END}|(?<=\S{{20}}[{_SOME}])"
 _WORD_END = r"(?<=\s)(?=\S)|(?<=[^\x{0}-\x{dff}])(?=\S)"
 _BLANKS = " \t\r\n"
+_CUT = "\uffff\ufffe"
+UNSPACED_BYTES = 600
 
 
 def _lines(text: Column) -> Column:
-    pattern = F.when(text.rlike(r"\S{200}"), F.lit(_UNSPACED_END)).otherwise(F.lit(_LINE_END))
-    return F.filter(F.split(text, pattern), lambda line: line != "")
+    return F.filter(F.split(text, _LINE_END), lambda line: line != "")
 
 
 def _with_chunks(rows: DataFrame) -> DataFrame:
-    """Add the chunks of ``text`` as ``pieces``."""
+    """Add the chunks of ``text`` as ``pieces``.
+
+    A text that holds ``_CUT``, two signs that no writing uses, is one chunk.
+    """
     rows = with_once(rows, lines=_lines(F.col("text")))
-    rows = with_once(rows, marks=F.transform("lines", lambda line: F.xxhash64(F.rtrim(line, F.lit(_BLANKS)))))
+    unspaced = F.exists("lines", lambda line: F.octet_length(line) > UNSPACED_BYTES)
+    rows = with_once(rows, lines_=F.when(unspaced, F.split("text", _UNSPACED_END)).otherwise(F.col("lines"))).drop("lines")
+    rows = with_once(rows, marks=F.transform("lines_", lambda line: F.xxhash64(F.rtrim(line, F.lit(_BLANKS)))))
     rows = with_once(rows, rolled=F.zip_with("marks", F.slice("marks", F.lit(2), F.size("marks")), lambda a, b: F.xxhash64(a, b)))
     hashes = F.col("rolled")
-    inner = F.filter(F.sequence(F.lit(2), F.greatest(F.size("rolled") - 3, F.lit(2))), lambda i: (
-        (i + 2 < F.size(hashes)) & (hashes[i] < F.get(hashes, i - 1)) & (hashes[i] < F.get(hashes, i - 2))
-        & (hashes[i] <= F.get(hashes, i + 1)) & (hashes[i] <= F.get(hashes, i + 2))))
-    rows = with_once(rows, cuts=F.concat(
-        F.array(F.lit(0)), F.when(F.size("rolled") > 4, inner).otherwise(F.array().cast("array<int>")), F.array(F.size("lines"))))
-    return with_once(rows, pieces=F.zip_with(
-        F.slice("cuts", F.lit(1), F.size("cuts") - 1), F.slice("cuts", F.lit(2), F.size("cuts") - 1),
-        lambda a, b: F.array_join(F.slice("lines", a + 1, b - a), ""))).drop("lines", "marks", "rolled", "cuts")
+    least = F.transform(hashes, lambda h, i: (i > 1) & (h < F.get(hashes, i - 1)) & (h < F.get(hashes, i - 2))
+                        & (h <= F.get(hashes, i + 1)) & (h <= F.get(hashes, i + 2)))
+    marked = F.array_join(F.zip_with("lines_", least, lambda line, cut: F.when(cut, F.concat(F.lit(_CUT), line)).otherwise(line)), "")
+    pieces = F.when(F.contains("text", F.lit(_CUT)), F.array("text")).otherwise(F.split(marked, _CUT))
+    return with_once(rows, pieces=pieces).drop("lines_", "marks", "rolled")
 
 
 def _with_runs(rows: DataFrame) -> DataFrame:
