@@ -95,18 +95,22 @@ class Pair:
         found = {piece: number for number, piece in reversed([*enumerate(self.b_bytes)])}
         return np.array([found.get(token, -1) for token in self.a_bytes], np.int64)
 
-    def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of words that begin with a blank; both empty where either tokenizer changes the word's bytes."""
-        ids_a, ids_b = [], []
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """A's and B's ids of words that begin with a blank, and how many each word has.
+
+        A word has none where either tokenizer changes its bytes.
+        """
+        parts = []
         for i in range(0, len(words), BATCH_WORDS):
-            some = words[i:i + BATCH_WORDS]
+            some, ids_a, ids_b = words[i:i + BATCH_WORDS], [], []
             for word, a, b in zip(some, self._a.encode_batch_fast(some, add_special_tokens=False),
                                   self._b.encode([w[1:] for w in some], num_threads=1), strict=True):
-                a, data = a.ids, word.encode()
-                fits = data == b"".join([self.a_bytes[t] for t in a]) == b"".join([self.b_bytes[t] for t in b])
+                a = a.ids
+                fits = word.encode() == b"".join([self.a_bytes[t] for t in a]) == b"".join([self.b_bytes[t] for t in b])
                 ids_a.append(a if fits else [])
                 ids_b.append(b if fits else [])
-        return ids_a, ids_b
+            parts.append((*_flat(ids_a), *_flat(ids_b)))
+        return tuple(map(np.concatenate, zip(*parts, strict=True))) if parts else (np.zeros(0, np.int64),) * 4
 
 
 @lru_cache(maxsize=1)
@@ -166,7 +170,7 @@ def _align(batches: Iterator[pa.RecordBatch], pair: Pair) -> Iterator[pa.RecordB
 
     for number, block in enumerate(word_blocks(rows(), BLOCK_CHARS, pair.crosses_words), base):
         words, counts, sizes, texts = block.finish()
-        (a, a_sizes), (b, b_sizes) = map(_flat, pair.encode(words))
+        a, a_sizes, b, b_sizes = pair.encode(words)
         links = Links(pair, a, b, a_sizes, b_sizes)
         weight = np.repeat(counts, links.per_word)
         regular = np.bincount(links.a[links.regular], weights=weight[links.regular], minlength=len(pair.same)).astype(np.int64)
@@ -196,15 +200,20 @@ def _sum_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _group_texts(links: Links, a: np.ndarray, b: np.ndarray) -> list[str]:
     """Every word's groups as text, such as ``7,9|4;3|5``."""
-    sides = []
-    for ids, group in ((a, links.a_group), (b, links.b_group)):
-        out = [""] * len(links.common)
-        for number, at in zip(ids.tolist(), group.tolist(), strict=True):
-            out[at] = f"{out[at]},{number}" if out[at] else str(number)
-        sides.append(out)
-    groups = [f"{x}|{y}" for x, y in zip(*sides, strict=True)]
-    ends = np.cumsum(links.groups_per_word).tolist()
-    return [";".join(groups[i:j]) for i, j in zip([0, *ends[:-1]], ends, strict=True)]
+    out, word_ends = [], np.cumsum(links.groups_per_word)
+    for i in range(0, len(word_ends), BATCH_WORDS):
+        ends = word_ends[i:i + BATCH_WORDS].tolist()
+        first = int(word_ends[i - 1]) if i else 0
+        sides = []
+        for ids, group in ((a, links.a_group), (b, links.b_group)):
+            tokens = slice(*np.searchsorted(group, [first, ends[-1]]))
+            side = [""] * (ends[-1] - first)
+            for number, at in zip(ids[tokens].tolist(), (group[tokens] - first).tolist(), strict=True):
+                side[at] = f"{side[at]},{number}" if side[at] else str(number)
+            sides.append(side)
+        groups = [f"{x}|{y}" for x, y in zip(*sides, strict=True)]
+        out += [";".join(groups[j - first:k - first]) for j, k in zip([first, *ends[:-1]], ends, strict=True)]
+    return out
 
 
 def _measure(blocks: pa.Table, counts: pa.Table, pair: Pair, regular: np.ndarray, best: np.ndarray) -> pa.Table:
