@@ -52,6 +52,16 @@ def _encoding(ranks: bytes, split: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks=_tokens(ranks), special_tokens={})
 
 
+@lru_cache(maxsize=2)
+def _token_table(ranks: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all tokens, and by id where each begins and how many it has; none for unknown ids."""
+    numbers = _tokens(ranks)
+    lengths = np.zeros(max(numbers.values()) + 1, np.int32)
+    lengths[[*numbers.values()]] = [*map(len, numbers)]
+    table = np.frombuffer(b"".join(sorted(numbers, key=numbers.get)), np.uint8)
+    return table, (np.cumsum(lengths) - lengths).astype(np.int32), lengths
+
+
 class _WordIds(dict):
     """Ids of words, encoded when first asked for."""
 
@@ -165,18 +175,15 @@ def decode_ids(rows: DataFrame, ranks: bytes, ids: str = "ids", decoded_as: str
     at = rows.columns.index(ids)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = _tokens(ranks)
-        table = pa.array(sorted(numbers, key=numbers.get), pa.binary())
-        order = np.sort(np.fromiter(numbers.values(), np.int64, len(numbers)))
+        table, starts, lengths = _token_table(ranks)
         for batch in (batch.slice(i, PART_ROWS) for batch in batches for i in range(0, len(batch), PART_ROWS)):
             out = []
             for row in batch.column(at):
                 data = np.frombuffer(row.as_py() or b"", "<u4")
-                places = np.searchsorted(order, data)
-                if len(data) and (places.max() == len(order) or (order[places] != data).any()):
+                if len(data) and (data.max() >= len(lengths) or not lengths[data].all()):
                     raise ValueError("an id isn't in the vocabulary")
-                out.append(b"".join(b"".join(table.take(pa.array(places[i:i + PIECE_WORDS])).to_pylist())
-                                    for i in range(0, len(places), PIECE_WORDS)) if row.is_valid else None)
+                parts = [data[i:i + PIECE_WORDS] for i in range(0, len(data), PIECE_WORDS)]
+                out.append(b"".join(gathered(table, starts[p], lengths[p]).tobytes() for p in parts) if row.is_valid else None)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())],
                                              names=[*batch.schema.names, decoded_as])
 
