@@ -33,3 +33,14 @@ def input_entries(features: Column, inputs: Sequence[tuple[int, str]]) -> Column
         F.struct(F.lit(pos).cast("int").alias("position"), F.lit(name).alias("feature"),
                  lookup(features, name).alias("value"))
         for pos, name in inputs])
+
+
+def age_band(age: Column) -> Column:
+    """The decade of life that an age falls into, by its first year."""
+    return (F.floor(age / 10) * 10).cast("int")
+
+
+def gender(man: Column, woman: Column) -> Column:
+    """The gender flags as one word."""
+    return (F.when((man == 1) & (woman == 0), "man").when((man == 0) & (woman == 1), "woman")
+            .when((man == 1) & (woman == 1), "both").otherwise("none"))

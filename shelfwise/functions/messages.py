@@ -50,7 +50,7 @@ HISTORY_SCHEMA = T.StructType([
 _OBJECT_SHAPE = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
 
 
-def _one_object(value: Column) -> Column:
+def one_object(value: Column) -> Column:
     """Whether the text is one JSON object with nothing after it.
 
     ``from_json`` stops after the first object.  In an array of its own the text
@@ -84,7 +84,7 @@ def with_parsed(records: DataFrame, topic: str) -> DataFrame:
     value = F.col("value")
     return records.select("*", F.inline_outer(F.transform(
         F.array(F.from_json(value, schema, JSON_OPTIONS)), lambda p: F.struct(p.alias("_p"), F.coalesce(
-            p[CORRUPT].isNull() & ok(p) & _one_object(value), F.lit(False)).alias("valid")))))
+            p[CORRUPT].isNull() & ok(p) & one_object(value), F.lit(False)).alias("valid")))))
 
 
 def empty_counts() -> Column:

@@ -120,10 +120,10 @@ def spend_per_shopper(exposures: DataFrame, purchases: DataFrame) -> DataFrame:
         F.coalesce(F.col("_purchases"), F.lit(0)).cast("long").alias("purchases"))
 
 
-def arm_statistics(outcomes: DataFrame) -> DataFrame:
-    """Per token: shoppers, mean and sample variance of spend in each arm."""
+def arm_statistics(outcomes: DataFrame, *by: str) -> DataFrame:
+    """Shoppers, mean and sample variance of spend in each arm, per token or per columns ``by``."""
     spend = F.col("spend").cast("double")
-    stats = outcomes.groupBy("token").agg(*[
+    stats = outcomes.groupBy(*(by or ("token",))).agg(*[
         agg.alias(f"{name}_{arm}")
         for arm in ARMS
         for name, agg in (("n", F.count_if(F.col("arm") == arm)),

@@ -12,6 +12,7 @@ from shelfwise.operators import folds as FO
 from shelfwise.operators import model_check as MC
 from shelfwise.operators import scaler as SC
 from shelfwise.operators import scoring as S
+from shelfwise.operators.statistics import ranking_areas
 from shelfwise.plans import serving as SV
 from shelfwise.session import shared_dir
 from shelfwise.sources import training as TR
@@ -80,12 +81,9 @@ def score_feature_table(spark: SparkSession, base: str, model_id: int = 1, absen
     return S.score(rows, model, S.column_reader(rows, absent)).select("idx", "margin", "probability", "prediction")
 
 
-def coerce_decision_label(spark: SparkSession, base: str, model_id: int = 1) -> DataFrame:
-    """Predicted labels as text, as a model evaluator returns them, read back as 0/1."""
-    scored = score_feature_table(spark, base, model_id)
-    text = F.col("prediction").cast("string")
-    return scored.select("idx", text.alias("predicted_label"),
-                         M.coerce_label(text).alias("value"))
+def read_labels(predictions: DataFrame, text: str = "text") -> DataFrame:
+    """``predictions`` with ``value``: a scorer's label text read as an integer, and 0 where it isn't one."""
+    return predictions.withColumn("value", M.coerce_label(F.col(text)))
 
 
 def class_report(spark: SparkSession, base: str, model_id: int = 1) -> DataFrame:
@@ -129,20 +127,35 @@ def evaluate_and_report(spark: SparkSession, base: str, model_id: int = 1,
     return spark.read.parquet(out_path)
 
 
+def _scored_by_all(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out rows with the margin of every sound stored model, from one pass over the rows."""
+    models, inputs, nodes = _model_tables(spark, base)
+    sound = MC.sound_models(models, MC.check_model_tables(models, inputs, nodes))
+    ids = [r.model_id for r in sound.select("model_id").orderBy("model_id").collect()]
+    test = TR.labelled_split(spark, base, "test").rows
+    margins = [S.margin_column(S.load_model(models, inputs, nodes, i, validated=True), S.column_reader(test)) for i in ids]
+    found = F.array(*[F.struct(F.lit(i).alias("model_id"), m.alias("margin")) for i, m in zip(ids, margins)]) \
+        .cast("array<struct<model_id:int,margin:double>>")
+    return test.select("label", F.inline(found))
+
+
+def ranking_quality(spark: SparkSession, base: str) -> DataFrame:
+    """How well each sound stored model ranks held-out shoppers, whatever the cut-off.
+
+    Margins that agree to nine decimals are equal.
+    """
+    scored = _scored_by_all(spark, base).withColumn("score", F.round("margin", 9))
+    return ranking_areas(scored, "model_id")
+
+
 def compare_models(spark: SparkSession, base: str) -> DataFrame:
     """Held-out accuracy and f1 of every sound stored model, side by side.
 
     All models score a row in the same pass over the test set.
     """
-    models, inputs, nodes = _model_tables(spark, base)
-    sound = MC.sound_models(models, MC.check_model_tables(models, inputs, nodes))
-    ids = [r.model_id for r in sound.select("model_id").orderBy("model_id").collect()]
-    test = TR.labelled_split(spark, base, "test").rows
-    margins = [S.margin_column(S.load_model(models, inputs, nodes, i, validated=True), S.column_reader(test))
-               for i in ids]
-    found = F.array(*[F.struct(F.lit(i).alias("model_id"), (m > 0).cast("int").alias("prediction"))
-                      for i, m in zip(ids, margins)]).cast("array<struct<model_id:int,prediction:int>>")
-    scored = test.select("label", F.inline(found))
+    models = _model_tables(spark, base)[0]
+    scored = _scored_by_all(spark, base).select(
+        "label", "model_id", (F.col("margin") > 0).cast("int").alias("prediction"))
     metrics = E.summary_metrics(scored, ["model_id"])
     return metrics.join(models.select("model_id", "kind"), "model_id").select(
         "model_id", "kind", "rows", "accuracy", "macro_f1", "weighted_f1")

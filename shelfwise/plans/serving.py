@@ -226,12 +226,8 @@ def decision_rate_by_segment(spark: SparkSession, base: str, model_id: int = 1)
     """Share of decisions equal to 1 by age decade and gender flags of the profile."""
     model = load_stored_model(spark, base, model_id)
     decided = decide(with_features(paired_records(spark, base)), model, None)
-    gender = (F.when((F.col("man") == 1) & (F.col("woman") == 0), "man")
-              .when((F.col("man") == 0) & (F.col("woman") == 1), "woman")
-              .when((F.col("man") == 1) & (F.col("woman") == 1), "both")
-              .otherwise("none"))
     return decided.groupBy(
-        (F.floor(F.col("age") / 10) * 10).cast("int").alias("age_band"), gender.alias("gender")
+        FT.age_band(F.col("age")).alias("age_band"), FT.gender(F.col("man"), F.col("woman")).alias("gender")
     ).agg(F.count(F.lit(1)).alias("decisions"), F.sum("value").cast("long").alias("shown")) \
         .withColumn("rate", F.col("shown") / F.col("decisions"))
 

@@ -34,22 +34,24 @@ def read_archive(spark: SparkSession, base: str, topic: str) -> DataFrame:
     return read_table(spark, base, TOPICS[topic])
 
 
+def typed_records(parsed: DataFrame, topic: str) -> DataFrame:
+    """A topic's columns from parsed records: coordinates, ``broker_ts``, payload fields and ``valid``."""
+    def field(name: str):
+        return F.when(F.col("valid"), F.col("_p")[name])
+    payload = [field(name).alias(name) for name in M.PROFILE_FIELDS] if topic == "profile" else [
+        field("uuid").alias("uuid"),
+        F.when(F.col("valid"), F.coalesce(F.col("_p")["products"], M.empty_counts())).alias("products")]
+    return parsed.select(*COORDS, "broker_ts", *payload, "valid")
+
+
 def decode_profiles(records: DataFrame) -> DataFrame:
     """Decode demographic records: coordinates, broker_ts, uuid, age, man, woman, valid."""
-    return M.with_parsed(records, "profile").select(
-        *COORDS, "broker_ts",
-        *[F.when(F.col("valid"), F.col("_p")[name]).alias(name) for name in M.PROFILE_FIELDS],
-        "valid")
+    return typed_records(M.with_parsed(records, "profile"), "profile")
 
 
 def decode_histories(records: DataFrame) -> DataFrame:
     """Decode history records: coordinates, broker_ts, uuid, products, valid."""
-    return M.with_parsed(records, "history").select(
-        *COORDS, "broker_ts",
-        F.when(F.col("valid"), F.col("_p")["uuid"]).alias("uuid"),
-        F.when(F.col("valid"), F.coalesce(F.col("_p")["products"], M.empty_counts()))
-        .alias("products"),
-        "valid")
+    return typed_records(M.with_parsed(records, "history"), "history")
 
 
 def decoded_topic(records: DataFrame, topic: str) -> DataFrame:
