@@ -97,6 +97,7 @@ def _divide(batches: Iterator[pa.RecordBatch], routes: int) -> Iterator[pa.Recor
     for number, block in enumerate(word_blocks(rows()), base):
         words, _, sizes, texts = block.finish(lambda word: crc32(word.encode()) % routes)
         coded = [word.encode() for word in words]
+        del words
         route = np.fromiter((crc32(word) % routes for word in coded), np.int64, len(coded))
         order = np.argsort(route, kind="stable")
         used, starts = np.unique(route[order], return_index=True)

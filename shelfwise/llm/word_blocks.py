@@ -104,12 +104,13 @@ class WordBlock:
         sizes = np.array([len(text) for text in self._texts], np.int64)
         codes = np.concatenate(self._texts)
         self._texts.clear()
-        counts = np.bincount(codes, minlength=len(self._codes))
-        words, code = map(list, zip(*sorted(self._codes.items()), strict=True)) if self._codes else ([], [])
-        counts = counts[np.array(code, np.int64)]
+        words = sorted(self._codes)
+        code = np.fromiter(map(self._codes.__getitem__, words), np.int64, len(words))
+        self._codes.clear()
+        counts = np.bincount(codes, minlength=len(words))[code]
         order = np.lexsort((np.fromiter(map(route, words), np.int64, len(words)), -counts))
         rank = np.empty(len(order), np.int32)
-        rank[np.array(code, np.int64)[order]] = np.arange(len(order), dtype=np.int32)
+        rank[code[order]] = np.arange(len(order), dtype=np.int32)
         return [words[i] for i in order], counts[order], sizes, rank[codes]
 
 
