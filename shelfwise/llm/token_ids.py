@@ -105,9 +105,13 @@ def _divide(batches: Iterator[pa.RecordBatch], routes: int) -> Iterator[pa.Recor
         out = [(number, None, block.rows, _pack(sizes), _pack(texts), None)]
         out += [(number, int(r), None, None, _pack(np.diff(part, prepend=0)), squeezed(_BREAK.join(coded[i] for i in part)))
                 for r, part in zip(used, parts, strict=True)]
+        del coded, texts, order, route, parts
         kinds = [pa.int64(), pa.int32(), pa.list_(kind), pa.binary(), pa.binary(), pa.binary()]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)],
                                          names=["block", "route", "keys", "sizes", "numbers", "words"])
+        # The worker stays for later tasks; what it holds on to would count against them.
+        del out
+        pa.default_memory_pool().release_unused()
 
 
 def _encode(batches: Iterator[pa.RecordBatch], ranks: bytes, split: str) -> Iterator[pa.RecordBatch]:
