@@ -14,7 +14,7 @@ the JVM afterwards; the per-key function finds a batch's pairs with array operat
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -114,3 +114,17 @@ def with_products(pairs: DataFrame) -> DataFrame:
     """Re-parse the carried product counts into a map column."""
     counts = T.MapType(T.StringType(), T.IntegerType())
     return pairs.withColumn("products", F.from_json("products_json", counts)).drop("products_json")
+
+
+def waiting_records(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The records that a stopped pairing job still holds, read from its checkpoint.
+
+    One row per shopper with a record that waits for a partner: what the job would
+    go on with after a restart.
+    """
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    found = operators.where(F.lower("operatorName").contains("pandaswithstate")).select("operatorId").distinct().collect()
+    if len(found) != 1:
+        raise ValueError(f"{checkpoint} isn't the checkpoint of a pairing job")
+    state = spark.read.format("statestore").option("operatorId", found[0].operatorId).load(checkpoint)
+    return state.where("value.groupState is not null").select("key.uuid", "value.groupState.*")
