@@ -155,10 +155,11 @@ def make_walker(arrays: dict):
     left, right, miss_left, leaf = arrays["left"], arrays["right"], arrays["miss_left"], arrays["leaf"]
     depth, strict = arrays["depth"], arrays["strict"]
 
-    def walk(scaled):
+    def leaves(scaled, trees=slice(None)):
+        """The leaf that each row reaches in each of ``trees``."""
         import numpy as np
-        n = scaled.shape[0]
-        idx = np.broadcast_to(roots, (n, roots.shape[0])).copy()
+        n, starts = scaled.shape[0], roots[trees]
+        idx = np.broadcast_to(starts, (n, starts.shape[0])).copy()
         for _ in range(depth):
             f = feat[idx]
             split = f >= 0
@@ -171,17 +172,17 @@ def make_walker(arrays: dict):
             go_left = np.where(missing, miss_left[idx], cmp)
             nxt = np.where(go_left, left[idx], right[idx])
             idx = np.where(split, nxt, idx)
-        return leaf[idx].sum(axis=1)
+        return leaf[idx]
 
-    return walk
+    return leaves
 
 
 def walk_trees(model: TreeModel, scaled: np.ndarray) -> np.ndarray:
     """Sum of reached leaves per row for an ``(n, inputs)`` array (NaN = missing)."""
-    return make_walker(model_arrays(model))(scaled)
+    return make_walker(model_arrays(model))(scaled).sum(axis=1)
 
 
-def _scaled_columns(model: TreeModel, value_of: Callable[[str], Column]) -> list[Column]:
+def scaled_columns(model: TreeModel, value_of: Callable[[str], Column]) -> list[Column]:
     return [((value_of(f).cast("double") - F.lit(float(m))) / F.lit(float(s))).alias(f"_s{i}")
             for i, (f, m, s) in enumerate(zip(model.features, model.means, model.scales))]
 
@@ -206,7 +207,7 @@ def margin_udf(model: TreeModel):
         import numpy as np
         import pandas as pd
         arr = scaled.to_numpy(dtype=np.float64, na_value=np.nan)
-        return pd.Series(base + walk(arr))
+        return pd.Series(base + walk(arr).sum(axis=1))
 
     return F.pandas_udf(margin, T.DoubleType())
 
@@ -214,7 +215,7 @@ def margin_udf(model: TreeModel):
 def margin_column(model: TreeModel, value_of: Callable[[str], Column],
                   method: str = "vectorized") -> Column:
     """The model's margin for each row, reading input ``f`` as ``value_of(f)``."""
-    scaled = _scaled_columns(model, value_of)
+    scaled = scaled_columns(model, value_of)
     if method == "expression":
         total = F.lit(model.base_margin)
         for root in model.roots:

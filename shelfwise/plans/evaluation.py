@@ -12,6 +12,7 @@ from shelfwise.operators import folds as FO
 from shelfwise.operators import model_check as MC
 from shelfwise.operators import scaler as SC
 from shelfwise.operators import scoring as S
+from shelfwise.operators.importance import withheld_inputs
 from shelfwise.operators.statistics import ranking_areas
 from shelfwise.plans import serving as SV
 from shelfwise.session import shared_dir
@@ -127,14 +128,18 @@ def evaluate_and_report(spark: SparkSession, base: str, model_id: int = 1,
     return spark.read.parquet(out_path)
 
 
-def _scored_by_all(spark: SparkSession, base: str) -> DataFrame:
-    """Held-out rows with the margin of every sound stored model, from one pass over the rows."""
+def _sound_models(spark: SparkSession, base: str) -> list[S.TreeModel]:
     models, inputs, nodes = _model_tables(spark, base)
     sound = MC.sound_models(models, MC.check_model_tables(models, inputs, nodes))
     ids = [r.model_id for r in sound.select("model_id").orderBy("model_id").collect()]
+    return [S.load_model(models, inputs, nodes, i, validated=True) for i in ids]
+
+
+def _scored_by_all(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out rows with the margin of every sound stored model, from one pass over the rows."""
     test = TR.labelled_split(spark, base, "test").rows
-    margins = [S.margin_column(S.load_model(models, inputs, nodes, i, validated=True), S.column_reader(test)) for i in ids]
-    found = F.array(*[F.struct(F.lit(i).alias("model_id"), m.alias("margin")) for i, m in zip(ids, margins)]) \
+    found = F.array(*[F.struct(F.lit(m.model_id).alias("model_id"), S.margin_column(m, S.column_reader(test)).alias("margin"))
+                      for m in _sound_models(spark, base)]) \
         .cast("array<struct<model_id:int,margin:double>>")
     return test.select("label", F.inline(found))
 
@@ -148,6 +153,11 @@ def ranking_quality(spark: SparkSession, base: str) -> DataFrame:
     return ranking_areas(scored, "model_id")
 
 
+def input_importance(spark: SparkSession, base: str) -> DataFrame:
+    """The held-out accuracy that each sound stored model loses when one of its inputs is missing."""
+    return withheld_inputs(TR.labelled_split(spark, base, "test").rows, _sound_models(spark, base))
+
+
 def compare_models(spark: SparkSession, base: str) -> DataFrame:
     """Held-out accuracy and f1 of every sound stored model, side by side.
 

@@ -299,6 +299,33 @@ def cross_validated_search(spark: SparkSession, base: str, out_path: str | None
     return spark.read.parquet(out_path)
 
 
+def _fit_and_report(train: DataFrame, test: DataFrame, trees: int, depth: int, rate: float, out_dir: str,
+                    model_id: int) -> DataFrame:
+    """Fit boosted trees; write their settings, checked model tables and held-out report, which is returned."""
+    spark = train.sparkSession
+    params = {"n_estimators": str(trees), "max_depth": str(depth), "learning_rate": str(rate),
+              "subsample": str(SAMPLING), "colsample_bytree": str(SAMPLING)}
+    spark.createDataFrame([(k, v) for k, v in params.items()], "param string, value string") \
+        .write.mode("overwrite").parquet(f"{out_dir}/best_params")
+    fitted, features = fit_boosted(train, trees, depth, rate)
+    paths = write_tables(export_boosted(spark, fitted, features, model_id, params), f"{out_dir}/model")
+    model = verify_boosted(read_tables(spark, paths), model_id, fitted, test, features)
+    E.full_report(score_labelled(model, test)).write.mode("overwrite").parquet(f"{out_dir}/report")
+    return spark.read.parquet(f"{out_dir}/report")
+
+
+def train_from_csv(spark: SparkSession, folder: str, out_dir: str | None = None, model_id: int = 101,
+                   settings: dict | None = None) -> DataFrame:
+    """Train on the delivered CSV files in ``folder`` alone and return the held-out report.
+
+    Reads ``x_train.csv``, ``y_train.csv``, ``x_test.csv`` and ``y_test.csv``, each with
+    a header.  ``settings`` holds ``trees``, ``depth`` and ``rate`` where they differ
+    from ``BEST``.  Writes as :func:`train_and_export_boosted` does, without a search.
+    """
+    return _fit_and_report(training_rows(spark, folder, "csv"), test_rows(spark, folder, "csv"),
+                           **BEST | (settings or {}), out_dir=out_dir or shared_dir(spark, "boosted-csv"), model_id=model_id)
+
+
 def train_and_export_boosted(spark: SparkSession, base: str, out_dir: str | None = None,
                              model_id: int = 101, fmt: str = "parquet") -> DataFrame:
     """Grid search, refit of the best setting, held-out report and exported model tables.
@@ -312,17 +339,7 @@ def train_and_export_boosted(spark: SparkSession, base: str, out_dir: str | None
     scores = mark_best(cross_validate(train, expand_grid()))
     scores.write.mode("overwrite").parquet(f"{out_dir}/search")
     best = spark.read.parquet(f"{out_dir}/search").where("best").first()
-    params = {"n_estimators": str(best.trees), "max_depth": str(best.depth),
-              "learning_rate": str(best.rate), "subsample": str(SAMPLING),
-              "colsample_bytree": str(SAMPLING)}
-    spark.createDataFrame([(k, v) for k, v in params.items()], "param string, value string") \
-        .write.mode("overwrite").parquet(f"{out_dir}/best_params")
-    fitted, features = fit_boosted(train, best.trees, best.depth, best.rate)
-    test = test_rows(spark, base, fmt)
-    paths = write_tables(export_boosted(spark, fitted, features, model_id, params), f"{out_dir}/model")
-    model = verify_boosted(read_tables(spark, paths), model_id, fitted, test, features)
-    E.full_report(score_labelled(model, test)).write.mode("overwrite").parquet(f"{out_dir}/report")
-    return spark.read.parquet(f"{out_dir}/report")
+    return _fit_and_report(train, test_rows(spark, base, fmt), best.trees, best.depth, best.rate, out_dir, model_id)
 
 
 def train_random_forest_baseline(spark: SparkSession, base: str, out_dir: str | None = None,

@@ -95,6 +95,10 @@ def labelled_csv(spark: SparkSession, features_path: str, labels_path: str,
     ``idx BIGINT, label INT`` and any other label column is ignored.
     """
     features = read_csv_table(spark, features_path, feature_schema)
-    labels = read_csv_table(spark, labels_path).select(
+    labels = read_csv_table(spark, labels_path)
+    for path, found, wanted in ((features_path, features, {KEY}), (labels_path, labels, {KEY, LABEL})):
+        if missing := wanted - set(found.columns):
+            raise ValueError(f"{path} has no column {', '.join(sorted(missing))}")
+    labels = labels.select(
         F.col(KEY).cast("bigint").alias(KEY), F.col(LABEL).cast("int").alias(LABEL))
     return line_up(features.withColumn(KEY, F.col(KEY).cast("bigint")), labels)

@@ -104,9 +104,16 @@ def _pair_function():
     return pair_key
 
 
-def pair_stream(log: DataFrame) -> DataFrame:
-    """Streaming pairs with the batch pair columns plus payloads (``products_json``)."""
-    return keyed_records(log).groupBy("uuid").applyInPandasWithState(
+def pair_stream(log: DataFrame, carried: DataFrame | None = None) -> DataFrame:
+    """Streaming pairs with the batch pair columns plus payloads (``products_json``).
+
+    ``carried`` is a stream of another job's waiting records (:func:`carried_stream`),
+    which must arrive before or with the first records of ``log``.
+    """
+    records = keyed_records(log)
+    if carried is not None:
+        records = records.unionByName(carried)
+    return records.groupBy("uuid").applyInPandasWithState(
         _pair_function(), PAIR_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
@@ -128,3 +135,8 @@ def waiting_records(spark: SparkSession, checkpoint: str) -> DataFrame:
         raise ValueError(f"{checkpoint} isn't the checkpoint of a pairing job")
     state = spark.read.format("statestore").option("operatorId", found[0].operatorId).load(checkpoint)
     return state.where("value.groupState is not null").select("key.uuid", "value.groupState.*")
+
+
+def carried_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Waiting records that were written to ``path``, as a stream for :func:`pair_stream`."""
+    return spark.readStream.schema(T.StructType([T.StructField("uuid", T.LongType()), *RECORD_FIELDS])).parquet(path)

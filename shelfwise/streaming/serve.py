@@ -40,18 +40,18 @@ def deduplicated(records: DataFrame, replays: bool = True) -> DataFrame:
     return records.dropDuplicates(A.COORDS) if replays else records
 
 
-def pairs(profiles: DataFrame, histories: DataFrame, replays: bool = True) -> DataFrame:
+def pairs(profiles: DataFrame, histories: DataFrame, replays: bool = True, carried: DataFrame | None = None) -> DataFrame:
     """Streaming pairs of valid records (batch pair columns plus payload)."""
     p = A.decode_profiles(deduplicated(profiles, replays))
     h = A.decode_histories(deduplicated(histories, replays))
-    return SP.with_products(SP.pair_stream(SV.arrival_log_from(p, h)))
+    return SP.with_products(SP.pair_stream(SV.arrival_log_from(p, h), carried))
 
 
 def decisions(profiles: DataFrame, histories: DataFrame, model: S.TreeModel,
-              token: str | None, replays: bool = True, absent: str = "null") -> DataFrame:
-    """Streaming decisions: uuid, p_partition, p_offset, value, token, message."""
-    featured = SV.with_features(pairs(profiles, histories, replays))
-    return SV.decide(featured, model, token, absent=absent).select(*SV.DECISION_COLUMNS)
+              token: str | None, replays: bool = True, absent: str = "null", carried: DataFrame | None = None) -> DataFrame:
+    """Streaming decisions: uuid, coordinates of both records, value, token, message."""
+    featured = SV.with_features(pairs(profiles, histories, replays, carried))
+    return SV.decide(featured, model, token, absent=absent).select(*SV.DECISION_COLUMNS, "h_partition", "h_offset")
 
 
 def quarantine_stream(profiles: DataFrame, histories: DataFrame, replays: bool = True) -> DataFrame:
@@ -74,8 +74,17 @@ def record_flags(profiles: DataFrame, histories: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def start_query(df: DataFrame, sink: SinkSpec, available_now: bool, name: str | None = None
-           ) -> StreamingQuery:
+def start_query(df: DataFrame, sink: SinkSpec, available_now: bool, name: str | None = None,
+                state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query; ``state_partitions`` sets how a new checkpoint divides its state, for good."""
+    if state_partitions is not None:
+        conf, key = df.sparkSession.conf, "spark.sql.shuffle.partitions"
+        before = conf.get(key)
+        conf.set(key, str(state_partitions))
+        try:
+            return start_query(df, sink, available_now, name)
+        finally:
+            conf.set(key, before)
     writer = df.writeStream.format(sink.fmt).outputMode("append") \
         .option("checkpointLocation", sink.checkpoint).options(**dict(sink.options or {}))
     if name:
@@ -95,21 +104,43 @@ def kafka_message(df: DataFrame) -> DataFrame:
 def start_decisions(profiles: DataFrame, histories: DataFrame, model: S.TreeModel,
                     token: str | None, out: SinkSpec, quarantine_out: SinkSpec | None = None,
                     available_now: bool = False, replays: bool = True,
-                    absent: str = "null") -> list[StreamingQuery]:
+                    absent: str = "null", carried: DataFrame | None = None,
+                    state_partitions: int | None = None) -> list[StreamingQuery]:
     """Start the decision query (and the quarantine query when a sink is given).
 
-    The model must already be validated (see :func:`scoring.load_model`).
+    The model must already be validated (see :func:`scoring.load_model`).  A job
+    that takes over from another (:func:`hand_over`) passes its ``carried`` records
+    at every start.
     """
-    plan = decisions(profiles, histories, model, token, replays, absent)
+    plan = decisions(profiles, histories, model, token, replays, absent, carried)
     if out.fmt == "kafka":
         plan = kafka_message(plan)
-    queries = [start_query(plan, out, available_now)]
+    queries = [start_query(plan, out, available_now, state_partitions=state_partitions)]
     if quarantine_out is not None:
         queries.append(start_query(quarantine_stream(profiles, histories, replays), quarantine_out,
                                    available_now))
     return queries
 
 
+def hand_over(spark: SparkSession, checkpoint: str, path: str) -> DataFrame:
+    """Write the records that a stopped job still holds to ``path``, for a job with a new checkpoint.
+
+    A checkpoint fixes the number of its state partitions, so a job that has
+    outgrown them must move.  Returns the records; the new job reads them as
+    ``pairing.carried_stream(spark, path)``.
+    """
+    SP.waiting_records(spark, checkpoint).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def outcome_of_carried(carried: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Carried records with the decision of the pair each forms; null where it is overwritten or still waits."""
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(f"{p}_partition").alias("kafka_partition"),
+                               F.col(f"{p}_offset").alias("kafka_offset")) for side, p in (("D", "p"), ("H", "h"))])
+    used = decisions.select("uuid", "value", F.inline(sides))
+    return carried.join(used, ["uuid", "side", *A.COORDS], "left").select("uuid", "side", *A.COORDS, "broker_ts", "value")
+
+
 def start_pairs(profiles: DataFrame, histories: DataFrame, out: SinkSpec,
                 available_now: bool = False) -> StreamingQuery:
     plan = pairs(profiles, histories).select(
