@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from hashlib import sha256
 from itertools import islice
 from urllib.parse import quote
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ from shelfwise.llm.storage import column, stored
 from shelfwise.session import shared_dir
 
 VERSION = b"WARC/1.1\r\n"
-SEGMENT_BYTES = 1 << 20
+SEGMENT_BYTES = 1 << 13
 CHUNK_BYTES = 1 << 16
 BATCH_ROWS = 64
 LEAST_REVISIT_BYTES = 100
@@ -65,14 +66,19 @@ def _record(kind: str, fields: dict[str, object], block: bytes) -> bytes:
     return VERSION + "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r"
 
 
-def records(page: str, digest: str, size: int, refers_to: str | None, payload: bytes,
+def records(page: str | None, digest: str, size: int, refers_to: str | None, payload: bytes,
             segment_bytes: int = SEGMENT_BYTES) -> Iterator[bytes]:
-    """A page's records; each lacks the last line feed, which the text source adds."""
-    name = f"<urn:page:{page}>"
+    """A page's records; each lacks the last line feed, which the text source adds.
+
+    Every record has an id of its own.  Pages are named by their URI, which one without a key lacks.
+    """
+    name = f"<urn:uuid:{uuid4()}>"
     fields = {"WARC-Record-ID": name, "WARC-Payload-Digest": f"sha256:{digest}"}
+    if page is not None:
+        fields["WARC-Target-URI"] = f"page:{page}"
     if refers_to is not None:
         head = _HTTP + b"Content-Length: %d\r\n\r\n" % size
-        yield _record("revisit", fields | {"WARC-Refers-To": f"<urn:page:{refers_to}>"}, head)
+        yield _record("revisit", fields | {"WARC-Refers-To-Target-URI": f"page:{refers_to}"}, head)
         return
     block = _HTTP + b"Transfer-Encoding: chunked\r\n\r\n" + chunked(payload)
     parts = _segments(block, segment_bytes)
@@ -83,7 +89,7 @@ def records(page: str, digest: str, size: int, refers_to: str | None, payload: b
     for number, part in enumerate(parts[1:], 2):
         last = {"WARC-Segment-Total-Length": len(block)} if number == len(parts) else {}
         yield _record("continuation", {
-            "WARC-Record-ID": f"<urn:page:{page}:{number}>", "WARC-Segment-Origin-ID": name,
+            "WARC-Record-ID": f"<urn:uuid:{uuid4()}>", "WARC-Segment-Origin-ID": name,
             "WARC-Segment-Number": number} | last, part)
 
 
@@ -92,27 +98,23 @@ def _segments(block: bytes, size: int) -> list[bytes]:
 
 
 def plan_revisits(pages: DataFrame, key: str = "page_id", payload: str = "html") -> DataFrame:
-    """``(key, refers_to, digest, size, payload)``: of equal payloads the smallest key is the response.
+    """``(key, refers_to, digest, size, payload)`` of every row: of equal payloads the smallest key is the response.
 
     Payloads under ``LEAST_REVISIT_BYTES`` are never revisits.  A null payload is
-    empty.  Rows that repeat a key count once, with the smallest payload.
+    empty.  Rows that repeat the smallest key with the same payload are all
+    responses, and so are equal payloads that all lack a key; a row without a key
+    revisits a page that has one.
     """
     body = F.coalesce(column(payload).cast("string"), F.lit("")).cast("binary")
-    rows = pages.select(column(key).alias("key"), body.alias("payload")).where("key is not null")
-    marked = stored(rows.groupBy("key").agg(F.min(F.struct(
-        F.sha2("payload", 256).alias("digest"), F.octet_length("payload").cast("long").alias("size")))
-        .alias("d")).select("key", "d.*"), "digests")
+    rows = pages.select(column(key).alias("key"), body.alias("payload")).withColumn("digest", F.sha2("payload", 256))
+    marked = stored(rows.groupBy("key", "digest").agg(F.max(F.octet_length("payload")).cast("long").alias("size")), "digests")
     firsts = marked.where(F.col("size") >= LEAST_REVISIT_BYTES).groupBy("digest") \
         .agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1")
     planned = stored(marked.join(firsts, "digest", "left").select(
-        "key", "digest", "size", F.when(F.col("first") != F.col("key"), F.col("first")).alias("refers_to")),
-        "revisits")
-    named = planned.withColumnRenamed("key", "k")
-    # Digests are equally long, so a prefix is the whole.  An equality would join the join's key,
-    # and removing repeated keys would shuffle all payloads again.
-    same = F.sha2("payload", 256).startswith(F.col("digest"))
-    return rows.join(named.hint("merge"), (F.col("key") == F.col("k")) & same) \
-        .select("key", "refers_to", "digest", "size", "payload").dropDuplicates(["key"])
+        F.col("key").alias("k"), F.col("digest").alias("d"), "size",
+        F.when(~F.col("first").eqNullSafe(F.col("key")), F.col("first")).alias("refers_to")), "revisits")
+    return rows.join(planned.hint("merge"), F.col("key").eqNullSafe(F.col("k")) & (F.col("digest") == F.col("d"))) \
+        .select("key", "refers_to", "digest", "size", "payload")
 
 
 def write_archives(planned: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> None:
@@ -120,8 +122,7 @@ def write_archives(planned: DataFrame, path: str, segment_bytes: int = SEGMENT_B
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for key, refers_to, digest, size, payload in _rows(batches):
-                for record in records(_quoted(key), digest, size, None if refers_to is None else _quoted(refers_to),
-                                      payload, segment_bytes):
+                for record in records(_quoted(key), digest, size, _quoted(refers_to), payload, segment_bytes):
                     yield (record,)
         return _batches(rows(), pa.schema([("record", pa.binary())]))
 
@@ -142,8 +143,8 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
             [pa.array(c, t) for c, t in zip(zip(*some, strict=True), schema.types, strict=True)], schema=schema)
 
 
-def _quoted(key: object) -> str:
-    return quote(str(key), safe="")
+def _quoted(key: object) -> str | None:
+    return None if key is None else quote(str(key), safe="")
 
 
 def _fields(head: bytes) -> dict[str, str]:
@@ -168,16 +169,16 @@ def read_segments(spark, path: str) -> DataFrame:
                     raise ValueError(f"record {fields.get('warc-record-id')} isn't {size} bytes long")
                 yield (fields.get("warc-segment-origin-id", fields.get("warc-record-id")),
                        int(fields.get("warc-segment-number", 0)), fields["warc-type"],
-                       fields.get("warc-payload-digest"), fields.get("warc-refers-to"),
+                       fields.get("warc-target-uri"), fields.get("warc-payload-digest"), fields.get("warc-refers-to-target-uri"),
                        int(fields.get("warc-segment-total-length", 0)), block[:size])
         return _batches(rows(), _SEGMENT)
 
     text = spark.read.option("lineSep", VERSION.decode()).text(path)
     return text.select(F.col("value").cast("binary")).mapInArrow(
-        parse, "origin string, number int, kind string, digest string, refers_to string, total long, block binary")
+        parse, "origin string, number int, kind string, page string, digest string, refers_to string, total long, block binary")
 
 
-_SEGMENT = pa.schema([("origin", pa.string()), ("number", pa.int32()), ("kind", pa.string()),
+_SEGMENT = pa.schema([("origin", pa.string()), ("number", pa.int32()), ("kind", pa.string()), ("page", pa.string()),
                       ("digest", pa.string()), ("refers_to", pa.string()), ("total", pa.int64()),
                       ("block", pa.binary())])
 _PAGE = pa.schema([("page", pa.string()), ("kind", pa.string()), ("digest", pa.string()),
@@ -193,30 +194,30 @@ def read_archives(spark, path: str) -> DataFrame:
     """
     segments = read_segments(spark, path)
     whole = segments.where("number = 0").select(
-        "origin", F.struct("kind", "digest", "refers_to").alias("first"),
+        "origin", F.struct("kind", "page", "digest", "refers_to").alias("first"),
         F.array(F.struct(F.lit(1).alias("number"), "block")).alias("parts"),
         F.octet_length("block").cast("long").alias("length"))
     divided = segments.where("number > 0").groupBy("origin").agg(
-        F.min_by(F.struct("kind", "digest", "refers_to"), "number").alias("first"),
+        F.min_by(F.struct("kind", "page", "digest", "refers_to"), "number").alias("first"),
         F.sort_array(F.collect_list(F.struct("number", "block"))).alias("parts"), F.max("total").alias("length"))
     joined = whole.unionByName(divided).select(
         "origin", "first.*", F.col("parts.number").alias("numbers"), F.col("parts.block").alias("blocks"), "length")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
-            for origin, kind, digest, refers_to, numbers, blocks, length in _rows(batches):
+            for origin, kind, page, digest, refers_to, numbers, blocks, length in _rows(batches):
                 whole = b"".join(blocks)
                 if numbers != list(range(1, len(numbers) + 1)) or len(whole) != length:
                     raise ValueError(f"segments of {origin} are missing or too short")
                 head, _, body = whole.partition(b"\r\n\r\n")
                 fields = _fields(head)
                 if kind == "revisit":
-                    yield origin, kind, digest, refers_to, int(fields["content-length"]), None
+                    yield page, kind, digest, refers_to, int(fields["content-length"]), None
                     continue
                 payload = unchunked(body) if fields.get("transfer-encoding") == "chunked" else body
                 if digest != f"sha256:{sha256(payload).hexdigest()}":
                     raise ValueError(f"payload of {origin} doesn't have its digest")
-                yield origin, kind, digest, refers_to, len(payload), payload
+                yield page, kind, digest, refers_to, len(payload), payload
         return _batches(rows(), _PAGE)
 
     return joined.mapInArrow(decode, "page string, kind string, digest string, refers_to string, "
@@ -224,14 +225,14 @@ def read_archives(spark, path: str) -> DataFrame:
 
 
 def archive_and_read(pages: DataFrame, key: str = "page_id", payload: str = "html") -> DataFrame:
-    """Archive all pages, read the archives back and tell what each page became."""
+    """Archive all pages, read the archives back and tell what each page became: one row per row of ``pages``."""
     spark = pages.sparkSession
     path = shared_dir(spark, "archives")
     write_archives(plan_revisits(pages, key, payload), path)
     kind = pages.schema[key].dataType
 
     def number(name: str):
-        return F.url_decode(F.regexp_extract(name, r"<urn:page:(.*)>", 1)).cast(kind)
+        return F.url_decode(F.regexp_extract(name, "^page:(.*)$", 1)).cast(kind)
 
     read = read_archives(spark, path)
     return read.select(number("page").alias(key), F.col("size").alias("payload_bytes"),

@@ -46,14 +46,34 @@ def test_archives_read_back(spark, segment):
     path = shared_dir(spark, "archives")
     warc.write_archives(warc.plan_revisits(pages).where("size < 9000 or octet_length(payload) > 0"), path,
                         segment if segment > 64 else 4096)
-    got = {r.page: r for r in warc.read_archives(spark, path).collect()}
-    assert len(got) == len(PAGES)
+    rows = warc.read_archives(spark, path).collect()
+    got = {r.page: r for r in rows}
+    assert len(got) == len(PAGES) == len(rows) - 1
     for i, html in enumerate(PAGES):
-        row, body = got[f"<urn:page:{i}>"], (html or "").encode()
+        row, body = got[f"page:{i}"], (html or "").encode()
         assert row.digest == "sha256:" + hashlib.sha256(body).hexdigest() and row.size == len(body)
         assert (row.kind, row.payload) == (("revisit", None) if i == 3 else ("response", body))
 
 
+def test_every_row_is_archived(spark):
+    """Rows without an id, rows that share one, and pages longer than a segment, against a plain version."""
+    long = "".join(f"<p>{i}</p>" for i in range(4000))
+    rows = [(1, "a" * 120), (1, "b" * 120), (1, "b" * 120), (None, "a" * 120), (None, "c" * 120), (None, "c" * 120), (None, None),
+            (5, long), (3, long), (None, long), (7, "short"), (8, "short")]
+    pages = spark.createDataFrame([(i, h, "x") for i, h in rows], "page_id long, html string, digest string")
+    want = []
+    for i, html in rows:
+        body = (html or "").encode()
+        same = [k for k, h in rows if k is not None and h == html]
+        first = min(same) if same and len(body) >= 100 and min(same) != i else None
+        want.append((i, len(body), hashlib.sha256(body).hexdigest(), "response" if first is None else "revisit", first))
+    got = warc.archive_and_read(pages)
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, want))
+    path = shared_dir(spark, "archives")
+    warc.write_archives(warc.plan_revisits(pages), path)
+    assert warc.read_segments(spark, path).where("kind = 'continuation'").count() > 1
+
+
 @pytest.mark.parametrize("lost", [0, 1, 2])
 def test_lost_segments_raise(spark, lost):
     body = b"z" * 9000
@@ -61,7 +81,7 @@ def test_lost_segments_raise(spark, lost):
     assert len(parts) == 3
     path = shared_dir(spark, "archives")
     spark.createDataFrame([(p.decode(),) for i, p in enumerate(parts) if i != lost], "record string").write.text(path)
-    with pytest.raises(Exception, match="segments of <urn:page:7> are missing"):
+    with pytest.raises(Exception, match="segments of .* are missing"):
         warc.read_archives(spark, path).collect()
 
 
