@@ -562,15 +562,13 @@ WITH records AS (
   UNION ALL
   SELECT DISTINCT 'history', kafka_partition, kafka_offset, broker_ts, value FROM history_messages
 ),
-texts AS (SELECT * FROM records WHERE value IS NOT NULL AND length(value) > 0),
-firsts AS (
-  SELECT topic, value, min((kafka_partition, kafka_offset)) AS first_at FROM texts GROUP BY topic, value
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY topic, value ORDER BY broker_ts, kafka_partition, kafka_offset) AS nth FROM records
 )
-SELECT t.topic, CAST(t.broker_ts AS DATE) AS day, count(*) AS records,
-  count(*) FILTER (WHERE (t.kafka_partition, t.kafka_offset) <> f.first_at) AS retries,
-  count(*) FILTER (WHERE (t.kafka_partition, t.kafka_offset) <> f.first_at) / count(*) AS rate
-FROM texts t JOIN firsts f USING (topic, value)
-GROUP BY t.topic, CAST(t.broker_ts AS DATE)
+SELECT topic, CAST(broker_ts AS DATE) AS day, count(*) AS records,
+  count(*) FILTER (WHERE length(value) > 0 AND nth > 1) AS retries,
+  count(*) FILTER (WHERE length(value) > 0 AND nth > 1) / count(*) AS rate
+FROM numbered GROUP BY topic, CAST(broker_ts AS DATE)
 """
 
 FEATURE_DRIFT_TRAIN_VS_LIVE = "WITH " + FEATURE_MAPS + "," + LABELLED.format(

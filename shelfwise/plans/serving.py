@@ -8,7 +8,7 @@ the records: no join back to the decoded topics is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -347,22 +347,18 @@ def ingest_message_archives(spark: SparkSession, base: str, out_dir: str | None
 def retry_duplicate_rate(spark: SparkSession, base: str) -> DataFrame:
     """Share of topic records that repeat an earlier record's payload (producer retries).
 
-    Per topic and day of ``broker_ts``: distinct records, retries (records
-    whose non-empty value already occurred at an earlier coordinate of the
-    same topic) and their share.  Payloads are grouped by a 64-bit hash plus
-    the text itself; the per-payload aggregate is partial, and the join back
-    has one row per payload on its small side.
+    Per topic and day of ``broker_ts``: all distinct records, those whose value an
+    earlier record of the topic has already brought, and their share.  Records
+    without a value count, but repeat nothing.  Records are counted per value and
+    day first, so a value that is sent over and over becomes one row a day; the
+    earliest of its records lies on its first day.
     """
-    records = A.tagged_records(spark, base).where(
-        F.col("value").isNotNull() & (F.length("value") > 0))
-    keyed = records.withColumn("_h", F.xxhash64("value"))
-    first = keyed.groupBy("topic", "_h", "value").agg(
-        F.min(F.struct("kafka_partition", "kafka_offset")).alias("_first"))
-    marked = keyed.join(first, ["topic", "_h", "value"]).withColumn(
-        "_retry", F.struct("kafka_partition", "kafka_offset") != F.col("_first"))
-    return marked.groupBy("topic", utc_day(F.col("broker_ts")).alias("day")).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if("_retry").alias("retries")
+    counts = A.tagged_records(spark, base).groupBy("topic", "value", utc_day(F.col("broker_ts")).alias("day")) \
+        .agg(F.count("*").alias("n"))
+    first_day = F.min("day").over(Window.partitionBy("topic", "value"))
+    repeats = F.when(F.length("value") > 0, F.col("n") - (F.col("day") == first_day).cast("int")).otherwise(0)
+    return counts.withColumn("repeats", repeats).groupBy("topic", "day").agg(
+        F.sum("n").alias("records"), F.sum("repeats").cast("long").alias("retries")
     ).withColumn("rate", F.col("retries") / F.col("records"))
 
 
