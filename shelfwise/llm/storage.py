@@ -7,16 +7,23 @@ from pyspark.sql import functions as F
 
 from shelfwise.session import shared_dir
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once and read it back, so later steps don't compute it again.
 
     The table lies in the session's checkpoint folder; a lost executor costs
-    only its running tasks.
+    only its running tasks.  What was shuffled to compute it is deleted once it is written.
     """
     spark = df.sparkSession
     path = shared_dir(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.unset(_CLEANUP) if before is None else spark.conf.set(_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
