@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.storage import column, stored, with_once
+from shelfwise.llm.storage import column, scratch, stored, with_once
 
 PASSAGE_CHARS = 200
 LEAST_BYTES = PASSAGE_CHARS // 4
@@ -66,10 +66,10 @@ def _with_runs(rows: DataFrame) -> DataFrame:
 
 def _repeated_spans(source: DataFrame) -> DataFrame:
     """Lines ``start`` to ``stop`` of a document that also stand ``shift`` lines before, in another place."""
-    chunks = stored(_chunks(source), "chunks")
-    marks = stored(chunks.groupBy("mark").agg(F.count("*").alias("n"), F.min("key").alias("first_key"))
-                   .where("n > 1").drop("n"), "marks")
-    repeats = stored(chunks.join(marks, "mark"), "repeats")
+    with scratch(_chunks(source), "chunks") as chunks:
+        marks = stored(chunks.groupBy("mark").agg(F.count("*").alias("n"), F.min("key").alias("first_key"))
+                       .where("n > 1").drop("n"), "marks")
+        repeats = stored(chunks.join(marks, "mark"), "repeats")
     firsts = stored(repeats.where("key = first_key").groupBy("mark").agg(F.min(F.struct("print", "start")).alias("first")), "firsts")
     at = F.struct("first_key", "first.print", "first.start")
     again = repeats.join(firsts, "mark").where(F.struct(*_DOC, "start") != at).select(

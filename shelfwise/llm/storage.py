@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,23 +13,43 @@ from shelfwise.session import shared_dir
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def _write(df: DataFrame, path: str) -> None:
+    """Write ``df``; what was shuffled to compute it is deleted afterwards."""
+    conf = df.sparkSession.conf
+    before = conf.get(_CLEANUP, None)
+    conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.unset(_CLEANUP) if before is None else conf.set(_CLEANUP, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once and read it back, so later steps don't compute it again.
 
     The table lies in the session's checkpoint folder; a lost executor costs
-    only its running tasks.  What was shuffled to compute it is deleted once it is written.
+    only its running tasks.
     """
     spark = df.sparkSession
     path = shared_dir(spark, name)
-    before = spark.conf.get(_CLEANUP, None)
-    spark.conf.set(_CLEANUP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.unset(_CLEANUP) if before is None else spark.conf.set(_CLEANUP, before)
+    _write(df, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``stored``, but the table made here is deleted at the end of the block.
+
+    Whatever is computed from it must be stored by then.
+    """
+    spark = df.sparkSession
+    path = shared_dir(spark, name)
+    _write(df, path)
+    yield spark.read.schema(df.schema).parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def column(name: str) -> Column:
     """A column by its literal name, dots included."""
     return F.col("`" + name.replace("`", "``") + "`")
