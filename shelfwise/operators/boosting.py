@@ -1,8 +1,9 @@
 """Second-order boosted trees on rows that stay in Spark, many fits side by side.
 
 Rows are kept as blocks of binned values with every fit's margins.  Each tree
-level of all fits is one aggregation of gradients per (fit, node, input, bin);
-only the best split of each node and input reaches the driver.  A missing value
+level of all fits is one aggregation of gradients per (fit, node, input, bin),
+whose size doesn't depend on the number of rows.  Of two sibling nodes only the
+lighter one is summed; the other is the rest of their parent.  A missing value
 goes to whichever side gains more.  Inputs are standardised on the fit's own
 rows.
 
@@ -29,10 +30,11 @@ from pyspark.sql import functions as F
 from shelfwise.session import require_checkpoint_dir
 
 BINS = 64
+# A bin per value and one for missing values, which is the first.
 WIDTH = BINS + 1
 UNIT = float(1 << 20)
 # Rows of a block, and trees between two checkpoints of the margins.
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 100_000
 CHECKPOINT_TREES = 25
 NO_FOLD = -1
 
@@ -82,10 +84,10 @@ class Binning:
     edges: list[np.ndarray]
 
     def bins(self, values: np.ndarray) -> np.ndarray:
-        """Bin of each value, one row per input; the last bin holds missing values."""
+        """Bin of each value, one row per input; bin 0 holds missing values."""
         out = np.zeros(values.shape[::-1], np.uint8)
         for i, column in enumerate(((values - self.means) / self.scales).T):
-            out[i] = np.where(np.isnan(column), BINS, np.searchsorted(self.edges[i], column, side="right"))
+            out[i] = np.where(np.isnan(column), 0, 1 + np.searchsorted(self.edges[i], column, side="right"))
         return out
 
 
@@ -100,10 +102,38 @@ class Block:
     margins: np.ndarray
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Where the sums of the chosen ``columns`` lie in a node's row of sums, which ends with the node's total.
+
+    ``widths`` are the bins of each column, ``cuts`` the places of all bins after
+    which a column can be cut and ``missing`` that column's place of missing values.
+    """
+
+    columns: np.ndarray
+    widths: np.ndarray
+    cuts: np.ndarray
+    missing: np.ndarray
+    of: np.ndarray
+
+    @classmethod
+    def of_columns(cls, columns: np.ndarray, edges: np.ndarray) -> Layout:
+        counts = edges[columns]
+        widths = counts + 2
+        starts = np.repeat(np.cumsum(widths) - widths, counts)
+        within = np.arange(len(starts)) - np.repeat(np.cumsum(counts) - counts, counts)
+        return cls(columns, widths, starts + 1 + within, starts, np.repeat(columns, counts))
+
+
 @dataclass
 class Tree:
-    """A tree over bins.  ``open`` are the nodes that may still be split."""
+    """A tree over bins.
+
+    ``open`` are the nodes that may still be split: pairs of siblings, or the root.
+    ``sums`` are their gradients by order, node and bin, once known.
+    """
 
+    layout: Layout
     feature: np.ndarray = field(default_factory=lambda: np.array([-1]))
     cut: np.ndarray = field(default_factory=lambda: np.array([0]))
     missing_left: np.ndarray = field(default_factory=lambda: np.array([False]))
@@ -112,43 +142,82 @@ class Tree:
     grad: np.ndarray = field(default_factory=lambda: np.zeros(1))
     hess: np.ndarray = field(default_factory=lambda: np.zeros(1))
     open: np.ndarray = field(default_factory=lambda: np.array([0]))
+    sums: np.ndarray | None = None
 
     def leaves(self, settings: BoostingSettings) -> np.ndarray:
         return settings.rate * self.grad / (self.hess + settings.leaf_penalty)
 
-    def place(self, bins: np.ndarray) -> np.ndarray:
-        """The node in which each row ends."""
-        at, rows = np.zeros(bins.shape[1], int), np.arange(bins.shape[1])
-        while len(rows := rows[self.feature[at[rows]] >= 0]):
-            node = at[rows]
-            value = bins[self.feature[node], rows]
-            goes_left = np.where(value == BINS, self.missing_left[node], value <= self.cut[node])
-            at[rows] = np.where(goes_left, self.left[node], self.right[node])
-        return at
-
-    def split(self, found: dict[int, tuple[np.ndarray, ...]]) -> None:
-        """Split the open nodes by the best of the splits ``found`` per input; the children are open then."""
-        if not found:
-            self.open = self.open[:0]
+    def lighter(self) -> np.ndarray:
+        """The open nodes to sum: the root, or the lighter one of each pair."""
+        if len(self.open) == 1:
+            return self.open
+        pairs = self.open.reshape(-1, 2)
+        return pairs[np.arange(len(pairs)), self.hess[pairs].argmin(axis=1)]
+
+    def rows_of(self, nodes: np.ndarray, bins: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
+        """Those of ``rows`` that reach each of ``nodes``."""
+        needed = np.zeros(len(self.feature), bool)
+        needed[nodes] = True
+        for node in np.flatnonzero(self.feature >= 0)[::-1]:
+            needed[node] |= needed[self.left[node]] | needed[self.right[node]]
+        at = {0: rows}
+        for node in np.flatnonzero(needed & (self.feature >= 0)):
+            here = at[node]
+            # Without missing values on the left, bin 0 wraps round to the largest number.
+            first = np.uint8(0 if self.missing_left[node] else 1)
+            goes_left = bins[self.feature[node]].take(here) - first <= np.uint8(self.cut[node] + 1) - first
+            if needed[self.left[node]]:
+                at[self.left[node]] = here[goes_left]
+            if needed[self.right[node]]:
+                at[self.right[node]] = here[~goes_left]
+        return [at[node] for node in nodes]
+
+    def add_sums(self, summed: np.ndarray) -> None:
+        """Take the sums of the :meth:`lighter` nodes; their siblings' are what remains of the parents'."""
+        if self.sums is None:
+            self.sums, (self.grad, self.hess) = summed, summed[:, :, -1]
             return
-        inputs = np.array(sorted(found))
-        gain, cut, missing_left, grad, hess = (np.stack(x) for x in zip(*(found[i] for i in inputs), strict=True))
-        best = gain.argmax(axis=0)
-        nodes = np.flatnonzero(gain.max(axis=0) > 1e-9)
-        best, parents = best[nodes], self.open[nodes]
+        light = (self.open.reshape(-1, 2) == self.lighter()[:, None]).ravel()
+        both = np.empty((2, len(self.open), summed.shape[2]))
+        both[:, light], both[:, ~light] = summed, self.sums - summed
+        self.sums = both
+
+    def split(self, settings: BoostingSettings) -> None:
+        """Split the open nodes where that gains most; the children are open then."""
+        gain, at, missing_left, grad, hess = _best_cuts(self.sums, self.layout, settings)
+        nodes = np.flatnonzero(gain > 1e-9)
+        at, parents, layout = at[nodes], self.open[nodes], self.layout
         left = len(self.feature) + 2 * np.arange(len(nodes))
-        self.feature[parents], self.cut[parents] = inputs[best], cut[best, nodes]
-        self.missing_left[parents], self.left[parents], self.right[parents] = missing_left[best, nodes], left, left + 1
-        for name, sums in (("grad", grad), ("hess", hess)):
-            own, part = getattr(self, name), sums[best, nodes]
+        self.feature[parents], self.cut[parents] = layout.of[at], layout.cuts[at] - layout.missing[at] - 1
+        self.missing_left[parents], self.left[parents], self.right[parents] = missing_left[nodes], left, left + 1
+        for name, part in (("grad", grad[nodes]), ("hess", hess[nodes])):
+            own = getattr(self, name)
             setattr(self, name, np.append(own, np.stack([part, own[parents] - part], axis=1).ravel()))
         more = 2 * len(nodes)
         for name, value in (("feature", -1), ("cut", 0), ("missing_left", False), ("left", -1), ("right", -1)):
             setattr(self, name, np.append(getattr(self, name), np.full(more, value)))
-        self.open = len(self.feature) - more + np.arange(more)
+        self.open, self.sums = len(self.feature) - more + np.arange(more), self.sums[:, nodes]
 
 
-Asked = dict[int, tuple[Tree, np.ndarray]]
+def _best_cuts(sums: np.ndarray, layout: Layout, settings: BoostingSettings) -> tuple[np.ndarray, ...]:
+    """Gain, place in ``layout.cuts``, missing side and left sums of each node's best split."""
+    nodes = np.arange(sums.shape[1])
+    best = np.full(len(nodes), -np.inf), nodes * 0, nodes < 0, nodes * 0.0, nodes * 0.0
+    if not len(layout.cuts):
+        return best
+    total, running = sums[:, :, -1:], np.cumsum(sums, axis=2)
+    known = running[:, :, layout.cuts] - running[:, :, layout.missing]
+    for missing_left in (False, True):
+        left = known + sums[:, :, layout.missing] if missing_left else known
+        rest = total - left
+        gain = sum(sign * x[0] ** 2 / (x[1] + settings.leaf_penalty) for sign, x in ((1, left), (1, rest), (-1, total)))
+        gain[(left[1] < settings.least_weight) | (rest[1] < settings.least_weight)] = -np.inf
+        at = gain.argmax(axis=1)
+        found = gain[nodes, at], at, np.full(len(at), missing_left), *left[:, nodes, at]
+        # Among equal gains the first input counts, and missing values go right.
+        better = (found[0] > best[0]) | ((found[0] == best[0]) & (layout.of[at] < layout.of[best[1]]))
+        best = tuple(np.where(better, new, old) for new, old in zip(found, best, strict=True))
+    return best
 
 
 def _sampled(marks: np.ndarray, seed: int, number: int, share: float) -> np.ndarray:
@@ -159,50 +228,39 @@ def _sampled(marks: np.ndarray, seed: int, number: int, share: float) -> np.ndar
     return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) < share * (1 << 53)
 
 
-def _level_sums(block: Block, fits: list[Fit], number: int, asked: Asked) -> Iterator[tuple]:
-    """``((fit, input), sums)``: gradients by order, open node and bin; input -1 has the totals."""
-    for i, (tree, columns) in asked.items():
+def _level_sums(block: Block, fits: list[Fit], number: int, asked: dict[int, Tree]) -> Iterator[tuple]:
+    """``(fit, sums)``: gradients by order, node to sum and bin."""
+    used: dict[tuple, np.ndarray] = {}
+    for i, tree in asked.items():
         settings, held = fits[i].settings, fits[i].held
-        slot = np.full(len(tree.feature), -1)
-        slot[tree.open] = np.arange(len(tree.open))
-        of = slot[tree.place(block.bins[held])]
-        use = np.flatnonzero((of >= 0) & ((block.folds != held) | (held == NO_FOLD))
-                             & _sampled(block.marks, settings.seed, number, settings.sampling))
-        of, p = of[use], 1 / (1 + np.exp(-block.margins[i, use]))
-        weights = [np.round(x * UNIT) / UNIT for x in (block.labels[use] - p, p * (1 - p))]
-        if len(tree.feature) == 1:
-            yield (i, -1), np.array([x.sum() for x in weights])
-        for column in columns:
-            cell = of * WIDTH + block.bins[held][column, use]
-            yield (i, int(column)), np.stack([np.bincount(cell, x, len(tree.open) * WIDTH).reshape(-1, WIDTH)
-                                              for x in weights])
-
-
-def _best_cuts(item: tuple, fits: list[Fit], edges: dict[int, list[int]]) -> tuple:
-    """Gain, bin, missing side and left sums of each node's best split by one input."""
-    (i, column), sums = item
-    if column < 0:
-        return item
-    settings, total = fits[i].settings, sums.sum(axis=2, keepdims=True)
-    best = None
-    for missing_left in (False, True):
-        left = np.cumsum(sums[:, :, :BINS - 1], axis=2) + (sums[:, :, BINS:] if missing_left else 0)
-        rest = total - left
-        gain = sum(sign * x[0] ** 2 / (x[1] + settings.leaf_penalty) for sign, x in ((1, left), (1, rest), (-1, total)))
-        gain[(left[1] < settings.least_weight) | (rest[1] < settings.least_weight)] = -np.inf
-        gain[:, edges[fits[i].held][column]:] = -np.inf
-        at, nodes = gain.argmax(axis=1), np.arange(len(gain))
-        found = gain[nodes, at], at, np.full(len(at), missing_left), *left[:, nodes, at]
-        best = found if best is None else tuple(
-            np.where(found[0] > best[0], new, old) for new, old in zip(found, best, strict=True))
-    return (i, column), best
+        sample = held, settings.seed, settings.sampling
+        if sample not in used:
+            used[sample] = np.flatnonzero(((block.folds != held) | (held == NO_FOLD))
+                                          & _sampled(block.marks, settings.seed, number, settings.sampling))
+        bins, nodes = block.bins[held], tree.lighter()
+        parts = tree.rows_of(nodes, bins, used[sample])
+        rows, slot = np.concatenate(parts), np.repeat(WIDTH * np.arange(len(nodes)), [len(x) for x in parts])
+        p = 1 / (1 + np.exp(-block.margins[i].take(rows)))
+        weights = [np.round(x * UNIT) / UNIT for x in (block.labels.take(rows) - p, p * (1 - p))]
+        sums, at = np.empty((2, len(nodes), tree.layout.widths.sum() + 1)), 0
+        for column, width in zip(tree.layout.columns, tree.layout.widths, strict=True):
+            cell = slot + bins[column].take(rows)
+            for order, x in enumerate(weights):
+                sums[order, :, at:at + width] = np.bincount(cell, x, len(nodes) * WIDTH).reshape(-1, WIDTH)[:, :width]
+            at += width
+        for order, x in enumerate(weights):
+            sums[order, :, at] = np.bincount(slot, x, len(nodes) * WIDTH)[::WIDTH]
+        yield i, sums
 
 
 def _with_trees(block: Block, fits: list[Fit], trees: dict[int, Tree]) -> Block:
     """Add the trees' leaves to the margins."""
-    margins = block.margins.copy()
+    margins, every = block.margins.copy(), np.arange(len(block.labels))
     for i, tree in trees.items():
-        margins[i] += tree.leaves(fits[i].settings)[tree.place(block.bins[fits[i].held])]
+        ends = np.flatnonzero(tree.feature < 0)
+        for rows, leaf in zip(tree.rows_of(ends, block.bins[fits[i].held], every), tree.leaves(fits[i].settings)[ends],
+                              strict=True):
+            margins[i, rows] += leaf
     return replace(block, margins=margins)
 
 
@@ -219,12 +277,12 @@ class LocalRows:
     def __init__(self, blocks: list[Block]):
         self.blocks = blocks
 
-    def sums(self, step: Callable[[Block], Iterable[tuple]], last: Callable[[tuple], tuple]) -> dict:
+    def sums(self, step: Callable[[Block], Iterable[tuple]]) -> dict:
         out: dict = defaultdict(float)
         for block in self.blocks:
             for key, value in step(block):
                 out[key] = out[key] + value
-        return dict(map(last, out.items()))
+        return out
 
     def update(self, step: Callable[[Block], Block]) -> None:
         self.blocks = [step(block) for block in self.blocks]
@@ -233,11 +291,13 @@ class LocalRows:
 class SparkRows:
     """Blocks on the executors."""
 
-    def __init__(self, blocks: RDD):
+    def __init__(self, blocks: RDD, fits: int):
         self.blocks, self.before, self.updates = blocks.persist(StorageLevel.MEMORY_AND_DISK), None, 0
+        self.fits = fits
 
-    def sums(self, step: Callable[[Block], Iterable[tuple]], last: Callable[[tuple], tuple]) -> dict:
-        out = self.blocks.flatMap(step).reduceByKey(np.add).map(last).collectAsMap()
+    def sums(self, step: Callable[[Block], Iterable[tuple]]) -> dict:
+        # There is one key per fit.
+        out = self.blocks.flatMap(step).reduceByKey(np.add, self.fits).collectAsMap()
         if self.before is not None:
             self.before.unpersist()
             self.before = None
@@ -258,35 +318,33 @@ def grow(rows: LocalRows | SparkRows, fits: list[Fit], binnings: dict[int, Binni
     held fold that each fit predicts rightly at that point (NaN for a fit that has fewer).
     """
     inputs = len(next(iter(binnings.values())).edges)
-    edges = {held: [len(e) for e in binning.edges] for held, binning in binnings.items()}
+    edges = {held: np.array([len(e) for e in binning.edges], int) for held, binning in binnings.items()}
     grown: list[list[Tree]] = [[] for _ in fits]
     reports = {}
     for number in range(max(fit.settings.trees for fit in fits)):
-        trees, columns = {}, {}
+        trees = {}
         for i, fit in enumerate(fits):
             if number < fit.settings.trees:
-                trees[i] = Tree()
                 random = np.random.default_rng((fit.settings.seed, number, 1))
-                columns[i] = random.permutation(inputs)[:max(1, round(fit.settings.sampling * inputs))]
+                columns = random.permutation(inputs)[:max(1, round(fit.settings.sampling * inputs))]
+                trees[i] = Tree(Layout.of_columns(np.sort(columns), edges[fit.held]))
         for level in range(max(1, *(fits[i].settings.depth for i in trees))):
-            asked = {i: (tree, columns[i] if level < fits[i].settings.depth else columns[i][:0])
-                     for i, tree in trees.items() if len(tree.open)}
+            asked = {i: tree for i, tree in trees.items() if len(tree.open) and level < max(1, fits[i].settings.depth)}
             if not asked:
                 break
-            found: dict[int, dict] = {i: {} for i in asked}
-            for (i, column), value in rows.sums(partial(_level_sums, fits=fits, number=number, asked=asked),
-                                                partial(_best_cuts, fits=fits, edges=edges)).items():
-                if column < 0:
-                    trees[i].grad, trees[i].hess = value[:1], value[1:]
-                else:
-                    found[i][column] = value
-            for i in asked:
-                trees[i].split(found[i])
+            for i, sums in rows.sums(partial(_level_sums, fits=fits, number=number, asked={
+                    i: replace(tree, sums=None) for i, tree in asked.items()})).items():
+                trees[i].add_sums(sums)
+            for i, tree in asked.items():
+                if fits[i].settings.depth:
+                    tree.split(fits[i].settings)
+        for tree in trees.values():
+            tree.sums = None
         for i, tree in trees.items():
             grown[i].append(tree)
         rows.update(partial(_with_trees, fits=fits, trees=trees))
         if number + 1 in report_at:
-            right = rows.sums(lambda block: [(0, _held_right(block, fits))], lambda item: item)[0]
+            right = rows.sums(lambda block: [(0, _held_right(block, fits))])[0]
             reports[number + 1] = np.where([fit.settings.trees > number for fit in fits],
                                            right[:, 0] / np.maximum(right[:, 1], 1), np.nan)
     return [_model(g, fit.settings, binnings[fit.held]) for g, fit in zip(grown, fits, strict=True)], reports
@@ -326,16 +384,29 @@ def fit(values: np.ndarray, labels: np.ndarray, settings: BoostingSettings) -> B
     return replace(model, margins=rows.blocks[0].margins[0])
 
 
-def _few_values(batches: Iterator[pd.DataFrame], inputs: list[str], helds: list[int]) -> Iterator[pd.DataFrame]:
-    """Up to ``BINS + 1`` distinct values of each input outside each fold."""
-    few: dict = {(held, i): np.empty(0) for held in helds for i in range(len(inputs))}
+def _few_values(batches: Iterator[pd.DataFrame], inputs: list[str]) -> Iterator[pd.DataFrame]:
+    """Up to ``BINS + 1`` distinct values of each input in each fold."""
+    few: dict = defaultdict(lambda: np.empty(0))
     for batch in batches:
-        for held, i in few:
-            if len(few[held, i]) <= BINS:
-                column = batch[inputs[i]][(batch["fold"] != held) | (held == NO_FOLD)].dropna()
-                few[held, i] = np.union1d(few[held, i], column)[:BINS + 1]
-    yield pd.DataFrame([(held, i, x) for (held, i), values in few.items() for x in values],
-                       columns=["held", "input", "x"])
+        for fold, rows in batch.groupby("fold"):
+            for i, name in enumerate(inputs):
+                if len(few[fold, i]) <= BINS:
+                    few[fold, i] = np.union1d(few[fold, i], rows[name].dropna().unique())[:BINS + 1]
+    yield pd.DataFrame([(fold, i, x) for (fold, i), values in few.items() for x in values],
+                       columns=["fold", "input", "x"])
+
+
+def _value_counts(table: DataFrame, inputs: dict[int, str]) -> pd.DataFrame:
+    """Rows by fold, input and value; values equal in their first four digits count as the largest of them.
+
+    So there are at most some thousand values per power of ten, and unlike with
+    a quantile sketch the order of the rows doesn't matter.
+    """
+    cells = table.select("fold", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("input"), F.col(c).alias("x")) for i, c in inputs.items()]))).where("x is not null")
+    size = F.when(F.col("x") != 0, F.floor(F.log10(F.abs("x")))).otherwise(0)
+    return cells.groupBy("fold", "input", size.alias("size"), F.round(F.col("x") / F.pow(F.lit(10.0), size - 3)).alias("digits")) \
+        .agg(F.max("x").alias("x"), F.count(F.lit(1)).alias("n")).toPandas()
 
 
 def binnings_of(table: DataFrame, inputs: list[str], helds: list[int]) -> dict[int, Binning]:
@@ -344,20 +415,32 @@ def binnings_of(table: DataFrame, inputs: list[str], helds: list[int]) -> dict[i
     Every value has a bin of its own if there are at most ``BINS``; otherwise
     bins hold about equally many rows.
     """
-    few = defaultdict(list)
-    for row in table.mapInPandas(partial(_few_values, inputs=inputs, helds=helds), "held int, input int, x double") \
-            .groupBy("held", "input").agg(F.collect_set("x").alias("x")).where(F.size("x") <= BINS).collect():
-        few[row.held, row.input] = row.x
-    shares = [float(x) for x in np.linspace(0, 1, BINS)]
+    by_fold = table.mapInPandas(partial(_few_values, inputs=inputs), "fold int, input int, x double") \
+        .groupBy("fold", "input").agg(F.collect_set("x").alias("x")).collect()
+    values: dict[int, set] = defaultdict(set)
+    for row in by_fold:
+        values[row.input].update(row.x)
+    many = {i: c for i, c in enumerate(inputs) if len(values[i]) > BINS}
+    counts = _value_counts(table, many) if many else None
     out = {}
     for held in helds:
+        few: dict[int, set] = defaultdict(set)
+        for row in by_fold:
+            if held == NO_FOLD or row.fold != held:
+                few[row.input].update(row.x)
         mine = table if held == NO_FOLD else table.where(F.col("fold") != held)
-        found = mine.agg(F.count(F.lit(1)), *[F.struct(F.avg(c), F.stddev_pop(c), F.percentile_approx(c, shares, 10_000))
-                                              for c in inputs]).first()[1:]
+        found = mine.agg(F.count(F.lit(1)), *[F.struct(F.avg(c), F.stddev_pop(c)) for c in inputs]).first()[1:]
         means = np.array([x[0] or 0.0 for x in found])
         scales = np.array([x[1] or 1.0 for x in found])
-        out[held] = Binning(means, scales, [_edges(few.get((held, i), x[2] or []), means[i], scales[i])
-                                            for i, x in enumerate(found)])
+        edges = [_edges(list(few[i]), means[i], scales[i]) for i in range(len(inputs))]
+        for i in many:
+            if len(few[i]) > BINS:
+                own = counts[(counts["input"] == i) & ((counts["fold"] != held) | (held == NO_FOLD))].groupby("x")["n"].sum()
+                x, upto = own.index.to_numpy(), own.cumsum().to_numpy()
+                at = np.unique(np.searchsorted(upto, np.ceil(np.linspace(0, 1, BINS) * upto[-1])))[:-1]
+                # Between neighbouring values, so that no value lies on a threshold.
+                edges[i] = ((x[at] + x[at + 1]) / 2 - means[i]) / scales[i]
+        out[held] = Binning(means, scales, edges)
     return out
 
 
@@ -386,20 +469,21 @@ def fit_rows(table: DataFrame, inputs: list[str], fits: list[Fit], report_at: It
              ) -> tuple[list[BoostedTrees], dict[int, np.ndarray]]:
     """:func:`grow` on all rows of ``table``: double ``inputs``, ``label``, ``fold`` and the hash ``mark``."""
     require_checkpoint_dir(table.sparkSession)
-    parts = 1 + table.count() // BLOCK_ROWS
-    table = table.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    # Every level is a job over all blocks, so there are as many partitions as can run at once.
+    table = table.repartition(table.sparkSession.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
+    alone = table.count() < BLOCK_ROWS
     binnings = binnings_of(table, inputs, sorted({fit.held for fit in fits}))
-    width = len(fits) if parts > 1 else 1
-    blocks = table.mapInPandas(partial(_blocks, inputs=inputs, binnings=binnings, fits=width), "block binary") \
-        .rdd.map(lambda row: pickle.loads(row.block))
-    if parts == 1:
+    width = 1 if alone else len(fits)
+    blocks = (table.coalesce(1) if alone else table).mapInPandas(
+        partial(_blocks, inputs=inputs, binnings=binnings, fits=width), "block binary").rdd.map(lambda row: pickle.loads(row.block))
+    if alone:
         few = table.sparkSession.sparkContext.broadcast(blocks.collect())
         table.unpersist()
-        alone = table.sparkSession.sparkContext.parallelize(fits, len(fits)).map(
+        each = table.sparkSession.sparkContext.parallelize(fits, len(fits)).map(
             lambda fit: grow(LocalRows(few.value), [fit], binnings, report_at)).collect()
-        return [models[0] for models, _ in alone], {
-            n: np.array([reports[n][0] if n in reports else np.nan for _, reports in alone]) for n in report_at}
-    rows = SparkRows(blocks)
+        return [models[0] for models, _ in each], {
+            n: np.array([reports[n][0] if n in reports else np.nan for _, reports in each]) for n in report_at}
+    rows = SparkRows(blocks, len(fits))
     try:
         return grow(rows, fits, binnings, report_at)
     finally:

@@ -94,3 +94,11 @@ def test_fits_in_tasks_of_their_own_equal_fits_grown_together(spark, tiny_dir, m
     together = TRN.fit_boosted(train, 3, 3, 0.1)[0]
     assert np.array_equal(alone.leaf, together.leaf) and np.array_equal(alone.feature, together.feature)
     assert TRN.cross_validate(train, grid).collect() == scores
+
+
+def test_a_level_has_as_many_tasks_as_can_run_however_many_rows(spark, tiny_dir, monkeypatch):
+    grow, seen = boosting.grow, []
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 10)
+    monkeypatch.setattr(boosting, "grow", lambda rows, *rest: seen.append(rows.blocks.getNumPartitions()) or grow(rows, *rest))
+    TRN.fit_boosted(TRN.training_rows(spark, tiny_dir), 2, 2, 0.1)
+    assert seen == [spark.sparkContext.defaultParallelism]
