@@ -8,13 +8,16 @@ result does not depend on where micro-batches are cut as long as each
 shopper's records arrive in order.  There is no watermark and no timeout: a
 record may wait for the whole life of the stream, as the live job intends.
 
-State and output carry the product counts as JSON text and re-parse them in
-the JVM afterwards; the per-key function finds a batch's pairs with array operations.
+Most shoppers have few records in a micro-batch, so the cost per shopper counts:
+the per-key function gets, keeps and returns each record as one JSON text, which
+is written and parsed in the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -30,76 +33,57 @@ RECORD_FIELDS = [
     T.StructField("products_json", T.StringType()),
 ]
 
-STATE_SCHEMA = T.StructType(RECORD_FIELDS)
+PACKED_FIELDS = [T.StructField("broker_us", T.LongType()) if f.name == "broker_ts" else f for f in RECORD_FIELDS]
+
+STATE_SCHEMA = T.StructType([T.StructField("record", T.StringType())])
 
 PAIR_SCHEMA = T.StructType([
     T.StructField("uuid", T.LongType()),
-    T.StructField("p_partition", T.IntegerType()),
-    T.StructField("p_offset", T.LongType()),
-    T.StructField("h_partition", T.IntegerType()),
-    T.StructField("h_offset", T.LongType()),
-    T.StructField("paired_ts", T.TimestampType()),
-    T.StructField("first_ts", T.TimestampType()),
-    T.StructField("age", T.IntegerType()),
-    T.StructField("man", T.IntegerType()),
-    T.StructField("woman", T.IntegerType()),
-    T.StructField("products_json", T.StringType()),
+    T.StructField("first", T.StringType()),
+    T.StructField("second", T.StringType()),
 ])
 
-ORDER = ["broker_ts", "side", "kafka_partition", "kafka_offset"]
+ORDER = ["broker_us", "side", "kafka_partition", "kafka_offset"]
 
 
 def keyed_records(log: DataFrame) -> DataFrame:
-    """Arrival-log rows in the shape the state function expects."""
+    """Arrival-log rows with a column per record field."""
     return log.select("uuid", "side", "kafka_partition", "kafka_offset", "broker_ts",
                       "age", "man", "woman", F.to_json("products").alias("products_json"))
 
 
-def _pair_function():
-    """The per-key state function; self-contained so executors only need pandas.
+def packed(records: DataFrame) -> DataFrame:
+    """``uuid`` and the record fields as one text."""
+    fields = records.withColumn("broker_us", F.unix_micros("broker_ts"))
+    return fields.select("uuid", F.to_json(F.struct(*[f.name for f in PACKED_FIELDS])).alias("record"))
 
-    The waiting record goes in front of the batch's records.  Within a run of
-    alternating sides every second record then pairs with the one before it.
-    """
-    names = [f.name for f in RECORD_FIELDS]
-    order = list(ORDER)
-    whole = {"kafka_partition": "Int32", "kafka_offset": "Int64", "age": "Int32", "man": "Int32", "woman": "Int32"}
 
-    def plain(v):
-        import pandas as pd
-        if pd.isna(v):
-            return None
-        if hasattr(v, "to_pydatetime"):
-            return v.to_pydatetime()
-        return v.item() if hasattr(v, "item") else v
+def unpacked(record: Column) -> Column:
+    """The fields of a packed record, with ``broker_us`` for its time."""
+    return F.from_json(record, T.StructType(PACKED_FIELDS))
+
+
+def _pair_function():
+    """The per-key state function."""
+    order = list(ORDER)
 
     def pair_key(key, chunks, state):
-        import numpy as np
         import pandas as pd
-        # Nullable integers: a null age on a history row must not turn ages into floats.
-        log = pd.concat([c[names] for c in chunks], ignore_index=True).astype(whole) \
-            .sort_values(order, kind="stable")
-        if state.exists:
-            waiting = pd.DataFrame([tuple(state.get)], columns=names).astype(whole | {"broker_ts": log["broker_ts"].dtype})
-            log = pd.concat([waiting, log])
-        log = log.reset_index(drop=True)
-        is_profile, at = (log["side"] == "D").to_numpy(bool), np.arange(len(log))
-        repeats = np.r_[False, is_profile[1:] == is_profile[:-1]]
-        paired = (at - np.maximum.accumulate(np.where(repeats, at, 0))) % 2 == 1
-        done = at[paired]
-        profiles = log.take(np.where(is_profile[done], done, done - 1)).reset_index(drop=True)
-        histories = log.take(np.where(is_profile[done], done - 1, done)).reset_index(drop=True)
-        if not paired[-1]:
-            state.update(tuple(plain(log[n].iloc[-1]) for n in names))
-        elif state.exists:
+        arrived = [(*map(json.loads(text).get, order), text) for chunk in chunks for text in chunk["record"]]
+        before = state.get[0] if state.exists else None
+        waiting, side, pairs = before, before and json.loads(before)["side"], []
+        for _, new_side, _, _, text in sorted(arrived):
+            if waiting is not None and new_side != side:
+                pairs.append((key[0], waiting, text))
+                waiting = None
+            else:
+                waiting, side = text, new_side
+        if waiting is not None:
+            state.update((waiting,))
+        elif before is not None:
             state.remove()
-        yield pd.DataFrame({
-            "uuid": np.full(len(done), key[0], np.int64),
-            "p_partition": profiles["kafka_partition"], "p_offset": profiles["kafka_offset"],
-            "h_partition": histories["kafka_partition"], "h_offset": histories["kafka_offset"],
-            "paired_ts": log["broker_ts"].take(done).array, "first_ts": log["broker_ts"].take(done - 1).array,
-            "age": profiles["age"], "man": profiles["man"], "woman": profiles["woman"],
-            "products_json": histories["products_json"]})
+        if pairs:
+            yield pd.DataFrame(pairs, columns=["uuid", "first", "second"])
 
     return pair_key
 
@@ -113,8 +97,17 @@ def pair_stream(log: DataFrame, carried: DataFrame | None = None) -> DataFrame:
     records = keyed_records(log)
     if carried is not None:
         records = records.unionByName(carried)
-    return records.groupBy("uuid").applyInPandasWithState(
+    pairs = packed(records).groupBy("uuid").applyInPandasWithState(
         _pair_function(), PAIR_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    # A generator's result isn't parsed again for every column that uses it.
+    pairs = pairs.select("uuid", F.inline(F.array(F.struct(unpacked(F.col("first")).alias("a"), unpacked(F.col("second")).alias("b")))))
+    second_is_profile = F.col("b.side") == "D"
+    sides = pairs.select("uuid", F.when(second_is_profile, F.col("b")).otherwise(F.col("a")).alias("p"),
+                         F.when(second_is_profile, F.col("a")).otherwise(F.col("b")).alias("h"),
+                         F.timestamp_micros("b.broker_us").alias("paired_ts"), F.timestamp_micros("a.broker_us").alias("first_ts"))
+    return sides.select("uuid", F.col("p.kafka_partition").alias("p_partition"), F.col("p.kafka_offset").alias("p_offset"),
+                        F.col("h.kafka_partition").alias("h_partition"), F.col("h.kafka_offset").alias("h_offset"),
+                        "paired_ts", "first_ts", "p.age", "p.man", "p.woman", "h.products_json")
 
 
 def with_products(pairs: DataFrame) -> DataFrame:
@@ -134,7 +127,9 @@ def waiting_records(spark: SparkSession, checkpoint: str) -> DataFrame:
     if len(found) != 1:
         raise ValueError(f"{checkpoint} isn't the checkpoint of a pairing job")
     state = spark.read.format("statestore").option("operatorId", found[0].operatorId).load(checkpoint)
-    return state.where("value.groupState is not null").select("key.uuid", "value.groupState.*")
+    held = state.where("value.groupState is not null").select("key.uuid", unpacked(F.col("value.groupState.record")).alias("r"))
+    return held.select("uuid", *[F.timestamp_micros("r.broker_us").alias(f.name) if f.name == "broker_ts" else f"r.{f.name}"
+                                 for f in RECORD_FIELDS])
 
 
 def carried_stream(spark: SparkSession, path: str) -> DataFrame:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from types import SimpleNamespace
+
+import pandas as pd
 
 from shelfwise.operators import pairing as P
 from shelfwise.plans import serving
-from shelfwise.streaming import serve
+from shelfwise.streaming import pairing, serve
 from shelfwise.streaming.sources import topic_stream
 
 T0 = dt.datetime(2026, 3, 1)
@@ -128,3 +131,12 @@ def test_incremental_runs_equal_one_batch(spark, tmp_path):
     assert got == [(1, 1, 0), (1, 4, 1), (2, 3, 1)]
     pending = incremental.final_pending(spark, state, 2).collect()
     assert sorted((r.uuid, r.side, r.kafka_offset) for r in pending) == [(3, "D", 5)]
+
+
+def test_a_shopper_without_a_pair_keeps_one_text_and_returns_no_table():
+    # Made-up records of one shopper; the later one replaces the earlier.
+    older, newer = (f'{{"side":"D","kafka_partition":0,"kafka_offset":{i},"broker_us":{i}}}' for i in (1, 2))
+    kept = []
+    state = SimpleNamespace(exists=False, update=kept.append)
+    assert list(pairing._pair_function()((5,), [pd.DataFrame({"record": [newer, older]})], state)) == []
+    assert kept == [(newer,)]
