@@ -336,7 +336,10 @@ def grow(rows: LocalRows | SparkRows, fits: list[Fit], binnings: dict[int, Binni
                     i: replace(tree, sums=None) for i, tree in asked.items()})).items():
                 trees[i].add_sums(sums)
             for i, tree in asked.items():
-                if fits[i].settings.depth:
+                if tree.sums is None:
+                    # Without any rows a tree is a single leaf.
+                    tree.open = tree.open[:0]
+                elif fits[i].settings.depth:
                     tree.split(fits[i].settings)
         for tree in trees.values():
             tree.sums = None

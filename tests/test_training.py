@@ -102,3 +102,10 @@ def test_a_level_has_as_many_tasks_as_can_run_however_many_rows(spark, tiny_dir,
     monkeypatch.setattr(boosting, "grow", lambda rows, *rest: seen.append(rows.blocks.getNumPartitions()) or grow(rows, *rest))
     TRN.fit_boosted(TRN.training_rows(spark, tiny_dir), 2, 2, 0.1)
     assert seen == [spark.sparkContext.defaultParallelism]
+
+
+def test_trees_without_any_rows_are_single_leaves():
+    binning = boosting.Binning(np.zeros(2), np.ones(2), [np.array([0.5])] * 2)
+    fits = [boosting.Fit(boosting.BoostingSettings(3, 2))]
+    model = boosting.grow(boosting.LocalRows([]), fits, {boosting.NO_FOLD: binning})[0][0]
+    assert model.leaf.tolist() == [0, 0, 0] and model.feature.tolist() == [-1, -1, -1]
