@@ -3,7 +3,8 @@
 Rows are kept as blocks of binned values with every fit's margins.  Each tree
 level of all fits is one aggregation of gradients per (fit, node, input, bin),
 whose size doesn't depend on the number of rows.  Of two sibling nodes only the
-lighter one is summed; the other is the rest of their parent.  A missing value
+lighter one is summed; the other is the rest of their parent.  Inputs with few
+bins share a code, so that one count serves all of them.  A missing value
 goes to whichever side gains more.  Inputs are standardised on the fit's own
 rows.
 
@@ -30,12 +31,14 @@ from pyspark.sql import functions as F
 from shelfwise.session import require_checkpoint_dir
 
 BINS = 64
-# A bin per value and one for missing values, which is the first.
-WIDTH = BINS + 1
 UNIT = float(1 << 20)
+# Combinations of bins that a code shared by several inputs can have.
+CODES = 1024
 # Rows of a block, and trees between two checkpoints of the margins.
 BLOCK_ROWS = 100_000
 CHECKPOINT_TREES = 25
+# Numbers of a tree level that the driver adds up itself, which saves a shuffle.
+FEW_NUMBERS = 4_000_000
 NO_FOLD = -1
 
 
@@ -83,19 +86,71 @@ class Binning:
     scales: np.ndarray
     edges: list[np.ndarray]
 
-    def bins(self, values: np.ndarray) -> np.ndarray:
-        """Bin of each value, one row per input; bin 0 holds missing values."""
+    def bins(self, values: np.ndarray) -> PackedBins:
+        """Bin of each value; bin 0 holds missing values."""
         out = np.zeros(values.shape[::-1], np.uint8)
         for i, column in enumerate(((values - self.means) / self.scales).T):
             out[i] = np.where(np.isnan(column), 0, 1 + np.searchsorted(self.edges[i], column, side="right"))
-        return out
+        return PackedBins.of_bins(out, np.array([len(edges) + 2 for edges in self.edges], int))
+
+
+@dataclass(frozen=True)
+class PackedBins:
+    """Bins of all inputs, with one row of ``codes`` for each of the ``groups`` of inputs.
+
+    ``widths`` are the bins of each input, ``places`` its group and position there.
+    """
+
+    widths: np.ndarray
+    groups: list[list[int]]
+    places: dict[int, tuple[int, int]]
+    codes: np.ndarray
+
+    @classmethod
+    def of_bins(cls, bins: np.ndarray, widths: np.ndarray) -> PackedBins:
+        groups: list[list[int]] = []
+        for i in np.argsort(widths, kind="stable").tolist():
+            if not groups or widths[groups[-1]].prod() * widths[i] > CODES:
+                groups.append([])
+            groups[-1].append(i)
+        codes = [np.ravel_multi_index(tuple(bins[group]), widths[group]).astype(np.uint16) for group in groups]
+        return cls(widths, groups, {i: (g, at) for g, group in enumerate(groups) for at, i in enumerate(group)},
+                   np.array(codes).reshape(len(groups), bins.shape[1]))
+
+    def goes_left(self, column: int, cut: int, missing_left: bool, rows: np.ndarray) -> np.ndarray:
+        """Whether each of ``rows`` is left of a cut through one input."""
+        group, at = self.places[column]
+        left = np.arange(self.widths[column]) <= cut + 1
+        left[0] = missing_left
+        shape = self.widths[self.groups[group]]
+        by_code = np.broadcast_to(left.reshape([-1 if i == at else 1 for i in range(len(shape))]), shape).ravel()
+        return by_code.take(self.codes[group].take(rows))
+
+    def sums(self, layout: Layout, nodes: int, node: np.ndarray, rows: np.ndarray, weights: list[np.ndarray]) -> np.ndarray:
+        """Sums of each of ``weights`` by ``node`` and bin, laid out as ``layout``."""
+        sums = np.empty((len(weights), nodes, layout.widths.sum() + 1))
+        starts = dict(zip(layout.columns.tolist(), (np.cumsum(layout.widths) - layout.widths).tolist(), strict=True))
+        for group, codes in zip(self.groups, self.codes, strict=True):
+            asked = [(1 + at, starts[i], self.widths[i]) for at, i in enumerate(group) if i in starts]
+            if not asked:
+                continue
+            shape = self.widths[group]
+            cell = node * shape.prod() + codes.take(rows)
+            for order, x in enumerate(weights):
+                joint = np.bincount(cell, x, nodes * shape.prod()).reshape(nodes, *shape)
+                for axis, start, width in asked:
+                    others = tuple(a for a in range(1, joint.ndim) if a != axis)
+                    sums[order, :, start:start + width] = joint.sum(axis=others)
+        for order, x in enumerate(weights):
+            sums[order, :, -1] = np.bincount(node, x, nodes)
+        return sums
 
 
 @dataclass(frozen=True)
 class Block:
     """Some rows: ``bins`` by left-out fold, and ``margins`` with one row per fit."""
 
-    bins: dict[int, np.ndarray]
+    bins: dict[int, PackedBins]
     labels: np.ndarray
     folds: np.ndarray
     marks: np.ndarray
@@ -133,7 +188,7 @@ class Tree:
     ``sums`` are their gradients by order, node and bin, once known.
     """
 
-    layout: Layout
+    layout: Layout | None
     feature: np.ndarray = field(default_factory=lambda: np.array([-1]))
     cut: np.ndarray = field(default_factory=lambda: np.array([0]))
     missing_left: np.ndarray = field(default_factory=lambda: np.array([False]))
@@ -154,7 +209,7 @@ class Tree:
         pairs = self.open.reshape(-1, 2)
         return pairs[np.arange(len(pairs)), self.hess[pairs].argmin(axis=1)]
 
-    def rows_of(self, nodes: np.ndarray, bins: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
+    def rows_of(self, nodes: np.ndarray, bins: PackedBins, rows: np.ndarray) -> list[np.ndarray]:
         """Those of ``rows`` that reach each of ``nodes``."""
         needed = np.zeros(len(self.feature), bool)
         needed[nodes] = True
@@ -163,9 +218,7 @@ class Tree:
         at = {0: rows}
         for node in np.flatnonzero(needed & (self.feature >= 0)):
             here = at[node]
-            # Without missing values on the left, bin 0 wraps round to the largest number.
-            first = np.uint8(0 if self.missing_left[node] else 1)
-            goes_left = bins[self.feature[node]].take(here) - first <= np.uint8(self.cut[node] + 1) - first
+            goes_left = bins.goes_left(self.feature[node], self.cut[node], self.missing_left[node], here)
             if needed[self.left[node]]:
                 at[self.left[node]] = here[goes_left]
             if needed[self.right[node]]:
@@ -239,18 +292,10 @@ def _level_sums(block: Block, fits: list[Fit], number: int, asked: dict[int, Tre
                                           & _sampled(block.marks, settings.seed, number, settings.sampling))
         bins, nodes = block.bins[held], tree.lighter()
         parts = tree.rows_of(nodes, bins, used[sample])
-        rows, slot = np.concatenate(parts), np.repeat(WIDTH * np.arange(len(nodes)), [len(x) for x in parts])
+        rows, node = np.concatenate(parts), np.repeat(np.arange(len(nodes)), [len(x) for x in parts])
         p = 1 / (1 + np.exp(-block.margins[i].take(rows)))
         weights = [np.round(x * UNIT) / UNIT for x in (block.labels.take(rows) - p, p * (1 - p))]
-        sums, at = np.empty((2, len(nodes), tree.layout.widths.sum() + 1)), 0
-        for column, width in zip(tree.layout.columns, tree.layout.widths, strict=True):
-            cell = slot + bins[column].take(rows)
-            for order, x in enumerate(weights):
-                sums[order, :, at:at + width] = np.bincount(cell, x, len(nodes) * WIDTH).reshape(-1, WIDTH)[:, :width]
-            at += width
-        for order, x in enumerate(weights):
-            sums[order, :, at] = np.bincount(slot, x, len(nodes) * WIDTH)[::WIDTH]
-        yield i, sums
+        yield i, bins.sums(tree.layout, len(nodes), node, rows, weights)
 
 
 def _with_trees(block: Block, fits: list[Fit], trees: dict[int, Tree]) -> Block:
@@ -271,18 +316,22 @@ def _held_right(block: Block, fits: list[Fit]) -> np.ndarray:
                      for m, h in zip(block.margins, held, strict=True)])
 
 
+def _added(pairs: Iterable[tuple]) -> dict:
+    """Sum of the arrays of each key."""
+    out: dict = defaultdict(float)
+    for key, value in pairs:
+        out[key] = out[key] + value
+    return out
+
+
 class LocalRows:
     """Blocks in this process."""
 
     def __init__(self, blocks: list[Block]):
         self.blocks = blocks
 
-    def sums(self, step: Callable[[Block], Iterable[tuple]]) -> dict:
-        out: dict = defaultdict(float)
-        for block in self.blocks:
-            for key, value in step(block):
-                out[key] = out[key] + value
-        return out
+    def sums(self, step: Callable[[Block], Iterable[tuple]], numbers: int = 0) -> dict:
+        return _added(pair for block in self.blocks for pair in step(block))
 
     def update(self, step: Callable[[Block], Block]) -> None:
         self.blocks = [step(block) for block in self.blocks]
@@ -295,9 +344,14 @@ class SparkRows:
         self.blocks, self.before, self.updates = blocks.persist(StorageLevel.MEMORY_AND_DISK), None, 0
         self.fits = fits
 
-    def sums(self, step: Callable[[Block], Iterable[tuple]]) -> dict:
-        # There is one key per fit.
-        out = self.blocks.flatMap(step).reduceByKey(np.add, self.fits).collectAsMap()
+    def sums(self, step: Callable[[Block], Iterable[tuple]], numbers: int = 0) -> dict:
+        """Sums over all blocks; each partition has ``numbers`` numbers."""
+        parts = self.blocks.mapPartitions(lambda blocks: _added(pair for block in blocks for pair in step(block)).items())
+        if numbers * parts.getNumPartitions() <= FEW_NUMBERS:
+            out = _added(parts.collect())
+        else:
+            # There is one key per fit.
+            out = parts.reduceByKey(np.add, self.fits).collectAsMap()
         if self.before is not None:
             self.before.unpersist()
             self.before = None
@@ -332,8 +386,9 @@ def grow(rows: LocalRows | SparkRows, fits: list[Fit], binnings: dict[int, Binni
             asked = {i: tree for i, tree in trees.items() if len(tree.open) and level < max(1, fits[i].settings.depth)}
             if not asked:
                 break
+            numbers = sum(2 * len(tree.lighter()) * (int(tree.layout.widths.sum()) + 1) for tree in asked.values())
             for i, sums in rows.sums(partial(_level_sums, fits=fits, number=number, asked={
-                    i: replace(tree, sums=None) for i, tree in asked.items()})).items():
+                    i: replace(tree, sums=None) for i, tree in asked.items()}), numbers).items():
                 trees[i].add_sums(sums)
             for i, tree in asked.items():
                 if tree.sums is None:
@@ -342,7 +397,7 @@ def grow(rows: LocalRows | SparkRows, fits: list[Fit], binnings: dict[int, Binni
                 elif fits[i].settings.depth:
                     tree.split(fits[i].settings)
         for tree in trees.values():
-            tree.sums = None
+            tree.sums = tree.layout = None
         for i, tree in trees.items():
             grown[i].append(tree)
         rows.update(partial(_with_trees, fits=fits, trees=trees))

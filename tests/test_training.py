@@ -109,3 +109,28 @@ def test_trees_without_any_rows_are_single_leaves():
     fits = [boosting.Fit(boosting.BoostingSettings(3, 2))]
     model = boosting.grow(boosting.LocalRows([]), fits, {boosting.NO_FOLD: binning})[0][0]
     assert model.leaf.tolist() == [0, 0, 0] and model.feature.tolist() == [-1, -1, -1]
+
+
+def test_inputs_with_few_values_are_summed_by_one_shared_code():
+    random = np.random.default_rng(1)
+    widths = np.array([3, 65, 4, 3, 7, 5, 66, 3])
+    bins = np.array([random.integers(0, w, 500) for w in widths], np.uint8)
+    packed = boosting.PackedBins.of_bins(bins, widths)
+    assert len(packed.codes) < len(widths) / 2 + 1
+    layout = boosting.Layout.of_columns(np.array([0, 1, 3, 4, 6]), widths - 2)
+    rows, node = np.arange(0, 500, 2), random.integers(0, 3, 250)
+    sums = packed.sums(layout, 3, node, rows, [np.ones(250), rows * 1.0])
+    for order, weight in enumerate((np.ones(250), rows * 1.0)):
+        for n in range(3):
+            expected = [np.bincount(bins[c, rows][node == n], weight[node == n], widths[c]) for c in layout.columns]
+            assert np.array_equal(sums[order, n], np.concatenate([*expected, [weight[node == n].sum()]]))
+    assert np.array_equal(packed.goes_left(4, 2, True, rows), bins[4, rows] <= 3)
+    assert np.array_equal(packed.goes_left(4, 2, False, rows), (bins[4, rows] <= 3) & (bins[4, rows] > 0))
+
+
+def test_large_sums_are_added_up_by_the_executors_with_the_same_trees(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 10)
+    train = TRN.training_rows(spark, tiny_dir)
+    few = TRN.fit_boosted(train, 2, 2, 0.1)[0]
+    monkeypatch.setattr(boosting, "FEW_NUMBERS", 0)
+    assert np.array_equal(few.leaf, TRN.fit_boosted(train, 2, 2, 0.1)[0].leaf)
