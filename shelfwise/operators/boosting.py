@@ -37,6 +37,8 @@ CODES = 1024
 # Rows of a block, and trees between two checkpoints of the margins.
 BLOCK_ROWS = 100_000
 CHECKPOINT_TREES = 25
+# With fewer blocks than this, a fit in one task is faster than a job per tree level.
+SPREAD_BLOCKS = 2
 # Numbers of a tree level that the driver adds up itself, which saves a shuffle.
 FEW_NUMBERS = 4_000_000
 NO_FOLD = -1
@@ -529,7 +531,7 @@ def fit_rows(table: DataFrame, inputs: list[str], fits: list[Fit], report_at: It
     require_checkpoint_dir(table.sparkSession)
     # Every level is a job over all blocks, so there are as many partitions as can run at once.
     table = table.repartition(table.sparkSession.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
-    alone = table.count() < BLOCK_ROWS
+    alone = table.count() < SPREAD_BLOCKS * BLOCK_ROWS
     binnings = binnings_of(table, inputs, sorted({fit.held for fit in fits}))
     width = 1 if alone else len(fits)
     blocks = (table.coalesce(1) if alone else table).mapInPandas(

@@ -134,3 +134,11 @@ def test_large_sums_are_added_up_by_the_executors_with_the_same_trees(spark, tin
     few = TRN.fit_boosted(train, 2, 2, 0.1)[0]
     monkeypatch.setattr(boosting, "FEW_NUMBERS", 0)
     assert np.array_equal(few.leaf, TRN.fit_boosted(train, 2, 2, 0.1)[0].leaf)
+
+
+def test_somewhat_more_than_a_block_of_rows_is_fitted_in_tasks_of_their_own(spark, tiny_dir, monkeypatch):
+    train = TRN.training_rows(spark, tiny_dir)
+    spread = []
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", train.count() * 3 // 4)
+    monkeypatch.setattr(boosting, "SparkRows", lambda *blocks: spread.append(blocks))
+    assert len(TRN.fit_boosted(train, 2, 2, 0.1)[0].leaf) and not spread
