@@ -1,6 +1,6 @@
 """The pairing rule on Structured Streaming.
 
-Both topics are unioned into one keyed stream and grouped by ``uuid``; an
+Both topics are unioned into one keyed stream and grouped by a hash of ``uuid``; an
 ``applyInPandasWithState`` function holds, per shopper, the one record that
 can be waiting (the rule never leaves both slots full).  Within a micro-batch
 a shopper's records are sorted into arrival order before the walk, so the
@@ -8,9 +8,9 @@ result does not depend on where micro-batches are cut as long as each
 shopper's records arrive in order.  There is no watermark and no timeout: a
 record may wait for the whole life of the stream, as the live job intends.
 
-Most shoppers have few records in a micro-batch, so the cost per shopper counts:
-the per-key function gets, keeps and returns each record as one JSON text, which
-is written and parsed in the JVM.
+Most shoppers have few records in a micro-batch, and a call per shopper would cost
+more than the pairing, so each call handles a group of shoppers.  It gets, keeps and
+returns each record as one JSON text, which is written and parsed in the JVM.
 """
 
 from __future__ import annotations
@@ -33,8 +33,13 @@ RECORD_FIELDS = [
     T.StructField("products_json", T.StringType()),
 ]
 
-PACKED_FIELDS = [T.StructField("broker_us", T.LongType()) if f.name == "broker_ts" else f for f in RECORD_FIELDS]
+PACKED_FIELDS = [T.StructField("uuid", T.LongType()), *[
+    T.StructField("broker_us", T.LongType()) if f.name == "broker_ts" else f for f in RECORD_FIELDS]]
 
+# Groups of shoppers.  A checkpoint fixes their number.
+GROUPS = 1 << 12
+
+# The group's waiting records, one per line.
 STATE_SCHEMA = T.StructType([T.StructField("record", T.StringType())])
 
 PAIR_SCHEMA = T.StructType([
@@ -53,7 +58,7 @@ def keyed_records(log: DataFrame) -> DataFrame:
 
 
 def packed(records: DataFrame) -> DataFrame:
-    """``uuid`` and the record fields as one text."""
+    """``uuid``, and all fields as one text without line breaks."""
     fields = records.withColumn("broker_us", F.unix_micros("broker_ts"))
     return fields.select("uuid", F.to_json(F.struct(*[f.name for f in PACKED_FIELDS])).alias("record"))
 
@@ -64,28 +69,29 @@ def unpacked(record: Column) -> Column:
 
 
 def _pair_function():
-    """The per-key state function."""
-    order = list(ORDER)
+    """The state function of a group of shoppers."""
+    order = ["uuid", *ORDER]
 
-    def pair_key(key, chunks, state):
+    def pair_group(_key, chunks, state):
         import pandas as pd
         arrived = [(*map(json.loads(text).get, order), text) for chunk in chunks for text in chunk["record"]]
-        before = state.get[0] if state.exists else None
-        waiting, side, pairs = before, before and json.loads(before)["side"], []
-        for _, new_side, _, _, text in sorted(arrived):
-            if waiting is not None and new_side != side:
-                pairs.append((key[0], waiting, text))
-                waiting = None
+        waiting, pairs = {}, []
+        for text in state.get[0].split("\n") if state.exists else ():
+            record = json.loads(text)
+            waiting[record["uuid"]] = record["side"], text
+        for uuid, _, side, _, _, text in sorted(arrived):
+            if uuid in waiting and waiting[uuid][0] != side:
+                pairs.append((uuid, waiting.pop(uuid)[1], text))
             else:
-                waiting, side = text, new_side
-        if waiting is not None:
-            state.update((waiting,))
-        elif before is not None:
+                waiting[uuid] = side, text
+        if waiting:
+            state.update(("\n".join(text for _, text in waiting.values()),))
+        elif state.exists:
             state.remove()
         if pairs:
             yield pd.DataFrame(pairs, columns=["uuid", "first", "second"])
 
-    return pair_key
+    return pair_group
 
 
 def pair_stream(log: DataFrame, carried: DataFrame | None = None) -> DataFrame:
@@ -97,7 +103,8 @@ def pair_stream(log: DataFrame, carried: DataFrame | None = None) -> DataFrame:
     records = keyed_records(log)
     if carried is not None:
         records = records.unionByName(carried)
-    pairs = packed(records).groupBy("uuid").applyInPandasWithState(
+    group = F.pmod(F.xxhash64("uuid"), F.lit(GROUPS)).cast("int")
+    pairs = packed(records).withColumn("shoppers", group).groupBy("shoppers").applyInPandasWithState(
         _pair_function(), PAIR_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     # A generator's result isn't parsed again for every column that uses it.
     pairs = pairs.select("uuid", F.inline(F.array(F.struct(unpacked(F.col("first")).alias("a"), unpacked(F.col("second")).alias("b")))))
@@ -127,9 +134,10 @@ def waiting_records(spark: SparkSession, checkpoint: str) -> DataFrame:
     if len(found) != 1:
         raise ValueError(f"{checkpoint} isn't the checkpoint of a pairing job")
     state = spark.read.format("statestore").option("operatorId", found[0].operatorId).load(checkpoint)
-    held = state.where("value.groupState is not null").select("key.uuid", unpacked(F.col("value.groupState.record")).alias("r"))
-    return held.select("uuid", *[F.timestamp_micros("r.broker_us").alias(f.name) if f.name == "broker_ts" else f"r.{f.name}"
-                                 for f in RECORD_FIELDS])
+    texts = state.where("value.groupState is not null").select(F.explode(F.split("value.groupState.record", "\n")).alias("text"))
+    held = texts.select(unpacked(F.col("text")).alias("r"))
+    return held.select("r.uuid", *[F.timestamp_micros("r.broker_us").alias(f.name) if f.name == "broker_ts" else f"r.{f.name}"
+                                   for f in RECORD_FIELDS])
 
 
 def carried_stream(spark: SparkSession, path: str) -> DataFrame:

@@ -140,3 +140,15 @@ def test_a_shopper_without_a_pair_keeps_one_text_and_returns_no_table():
     state = SimpleNamespace(exists=False, update=kept.append)
     assert list(pairing._pair_function()((5,), [pd.DataFrame({"record": [newer, older]})], state)) == []
     assert kept == [(newer,)]
+
+
+def test_one_call_pairs_many_shoppers_and_keeps_who_waits():
+    # Made-up records: shopper 1 pairs with a kept record, 2 pairs within the call, 3 waits.
+    def record(uuid, side, at):
+        return f'{{"uuid":{uuid},"side":"{side}","kafka_partition":0,"kafka_offset":{at},"broker_us":{at}}}'
+    kept = []
+    state = SimpleNamespace(exists=True, get=("\n".join([record(1, "D", 1), record(4, "H", 1)]),), update=kept.append)
+    arrived = [record(2, "D", 6), record(3, "H", 4), record(1, "H", 3), record(2, "H", 5)]
+    [pairs] = pairing._pair_function()((0,), [pd.DataFrame({"record": arrived})], state)
+    assert pairs.values.tolist() == [[1, record(1, "D", 1), record(1, "H", 3)], [2, record(2, "H", 5), record(2, "D", 6)]]
+    assert kept == [("\n".join([record(4, "H", 1), record(3, "H", 4)]),)]
