@@ -11,6 +11,8 @@ offsets, deduplication state and waiting records intact.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,10 @@ from shelfwise.plans import serving as SV
 from shelfwise.sources import archives as A
 from shelfwise.streaming import pairing as SP
 
+# State partitions of a new checkpoint for each core.  Every micro-batch writes files for
+# each of them, which takes longer than the records when there are many.
+STATE_PARTITIONS_PER_CORE = 2
+
 
 @dataclass
 class SinkSpec:
@@ -74,26 +80,35 @@ def record_flags(profiles: DataFrame, histories: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+@contextmanager
+def divided_state(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+    """Queries that start in this block divide the state of a new checkpoint into ``partitions``, for good.
+
+    By default there are a few for each core, and no more than the session's shuffle partitions.
+    """
+    conf, key = spark.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(key)
+    few = STATE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    conf.set(key, str(min(int(before), few) if partitions is None else partitions))
+    try:
+        yield
+    finally:
+        conf.set(key, before)
+
+
 def start_query(df: DataFrame, sink: SinkSpec, available_now: bool, name: str | None = None,
                 state_partitions: int | None = None) -> StreamingQuery:
-    """Start a query; ``state_partitions`` sets how a new checkpoint divides its state, for good."""
-    if state_partitions is not None:
-        conf, key = df.sparkSession.conf, "spark.sql.shuffle.partitions"
-        before = conf.get(key)
-        conf.set(key, str(state_partitions))
-        try:
-            return start_query(df, sink, available_now, name)
-        finally:
-            conf.set(key, before)
+    """Start a query; see :func:`divided_state` for ``state_partitions``."""
     writer = df.writeStream.format(sink.fmt).outputMode("append") \
         .option("checkpointLocation", sink.checkpoint).options(**dict(sink.options or {}))
     if name:
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    if sink.fmt == "kafka":
-        return writer.option("topic", sink.path).start()
-    return writer.start(sink.path)
+    with divided_state(df.sparkSession, state_partitions):
+        if sink.fmt == "kafka":
+            return writer.option("topic", sink.path).start()
+        return writer.start(sink.path)
 
 
 def kafka_message(df: DataFrame) -> DataFrame:
@@ -194,7 +209,8 @@ def start_live_spend(purchases: DataFrame, exposures: DataFrame, out_path: str,
         .option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with divided_state(purchases.sparkSession):
+        return writer.start()
 
 
 def final_live_spend(spark: SparkSession, exposures: DataFrame, out_path: str) -> DataFrame:

@@ -152,3 +152,18 @@ def test_one_call_pairs_many_shoppers_and_keeps_who_waits():
     [pairs] = pairing._pair_function()((0,), [pd.DataFrame({"record": arrived})], state)
     assert pairs.values.tolist() == [[1, record(1, "D", 1), record(1, "H", 3)], [2, record(2, "H", 5), record(2, "D", 6)]]
     assert kept == [("\n".join([record(4, "H", 1), record(3, "H", 4)]),)]
+
+
+def test_a_new_checkpoint_divides_its_state_by_cores_not_by_shuffle_partitions(spark, tmp_path):
+    write_slices(spark, tmp_path, [])
+    out = serve.SinkSpec(f"{tmp_path}/pairs", f"{tmp_path}/checkpoint")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        serve.start_pairs(*[topic_stream(spark, f"{tmp_path}/{t}/slice-*") for t in "ph"], out, True).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [f for f in (tmp_path / "checkpoint/state/0").iterdir() if f.name.isdigit()]
+    assert len(parts) == serve.STATE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism < 40
+    assert spark.read.parquet(out.path).count() == 3
