@@ -145,34 +145,37 @@ def model_arrays(model: TreeModel) -> dict:
             "depth": model.depth, "strict": model.comparison == "<"}
 
 
-def make_walker(arrays: dict):
-    """A self-contained tree walker over ``arrays``.
+def make_walker(arrays: dict, rows_at_once: int = 256):
+    """A self-contained tree walker over ``arrays``; few ``rows_at_once`` stay in the processor's cache.
 
     It is built as a closure of plain NumPy data so Spark pickles it by value:
     executors need NumPy, not this package.
     """
-    roots, feat, thr = arrays["roots"], arrays["feat"], arrays["thr"]
-    left, right, miss_left, leaf = arrays["left"], arrays["right"], arrays["miss_left"], arrays["leaf"]
+    roots, leaf = arrays["roots"], arrays["leaf"]
     depth, strict = arrays["depth"], arrays["strict"]
+    # The way right and the way left of every node; a leaf leads to itself.
+    ways = np.stack([arrays["right"], arrays["left"]], axis=1).ravel()
+    feat, miss_left = np.maximum(arrays["feat"], 0), arrays["miss_left"]
+    # What is missing must also pass thresholds that no number is below.
+    thr = np.where(miss_left & ~(arrays["thr"] > -np.inf), np.finfo(float).min, arrays["thr"])
 
     def leaves(scaled, trees=slice(None)):
         """The leaf that each row reaches in each of ``trees``."""
         import numpy as np
-        n, starts = scaled.shape[0], roots[trees]
-        idx = np.broadcast_to(starts, (n, starts.shape[0])).copy()
-        for _ in range(depth):
-            f = feat[idx]
-            split = f >= 0
-            if not split.any():
-                break
-            x = np.take_along_axis(scaled, np.where(split, f, 0), axis=1)
-            missing = np.isnan(x)
-            with np.errstate(invalid="ignore"):
-                cmp = x < thr[idx] if strict else x <= thr[idx]
-            go_left = np.where(missing, miss_left[idx], cmp)
-            nxt = np.where(go_left, left[idx], right[idx])
-            idx = np.where(split, nxt, idx)
-        return leaf[idx]
+        starts, inputs = roots[trees], scaled.shape[1]
+        # NaN compares as false and goes right; a second copy of the inputs sends it left.
+        column = feat + inputs * miss_left
+        reached = np.empty((len(scaled), len(starts)))
+        for at in range(0, len(scaled), rows_at_once):
+            part = scaled[at:at + rows_at_once]
+            both = np.concatenate([part, np.where(np.isnan(part), -np.inf, part)], axis=1)
+            row = np.arange(len(part))[:, None] * (2 * inputs)
+            node = np.broadcast_to(starts, (len(part), len(starts)))
+            for _ in range(depth):
+                x, limit = both.take(column.take(node) + row), thr.take(node)
+                node = ways.take(2 * node + (x < limit if strict else x <= limit))
+            reached[at:at + rows_at_once] = leaf.take(node)
+        return reached
 
     return leaves
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from shelfwise.operators import model_check as MC
@@ -131,3 +132,11 @@ def test_absent_inputs_are_null_zero_or_an_error(spark):
         margin["error"].collect()
     with pytest.raises(ValueError):
         S.map_reader("features", "blank")("age")
+
+
+def test_scores_do_not_depend_on_how_many_rows_are_walked_at_once():
+    model = S.build_model(1, "boosted", "<", 0.0, [("age", 0.0, 1.0), ("cat17", 0.0, 1.0), ("cat42", 0.0, 1.0)],
+                          [node[1:] for node in TWO_TREES])
+    values = np.array([[np.nan if x is None else x for x in row[1:4]] for row in ROWS * 200], float)
+    few = S.make_walker(S.model_arrays(model), 7)(values)
+    assert few.sum(axis=1).tolist() == S.walk_trees(model, values).tolist() == [row[4] for row in ROWS * 200]
