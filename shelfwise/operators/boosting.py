@@ -343,7 +343,7 @@ class SparkRows:
     """Blocks on the executors."""
 
     def __init__(self, blocks: RDD, fits: int):
-        self.blocks, self.before, self.updates = blocks.persist(StorageLevel.MEMORY_AND_DISK), None, 0
+        self.blocks, self.before, self.updates = blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER), None, 0
         self.fits = fits
 
     def sums(self, step: Callable[[Block], Iterable[tuple]], numbers: int = 0) -> dict:
@@ -361,7 +361,7 @@ class SparkRows:
 
     def update(self, step: Callable[[Block], Block]) -> None:
         self.updates += 1
-        self.before, self.blocks = self.blocks, self.blocks.map(step).persist(StorageLevel.MEMORY_AND_DISK)
+        self.before, self.blocks = self.blocks, self.blocks.map(step).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         if self.updates % CHECKPOINT_TREES == 0:
             self.blocks.checkpoint()
 
@@ -444,16 +444,31 @@ def fit(values: np.ndarray, labels: np.ndarray, settings: BoostingSettings) -> B
     return replace(model, margins=rows.blocks[0].margins[0])
 
 
-def _few_values(batches: Iterator[pd.DataFrame], inputs: list[str]) -> Iterator[pd.DataFrame]:
-    """Up to ``BINS + 1`` distinct values of each input in each fold."""
+def _summaries(batches: Iterator[pd.DataFrame], inputs: list[str]) -> Iterator[pd.DataFrame]:
+    """Count, mean, squared deviations and up to ``BINS + 1`` distinct values of each input in each fold."""
     few: dict = defaultdict(lambda: np.empty(0))
+    moments: dict = defaultdict(lambda: np.zeros((3, len(inputs))))
     for batch in batches:
-        for fold, rows in batch.groupby("fold"):
-            for i, name in enumerate(inputs):
+        values, folds = batch[inputs].to_numpy(np.float64), batch["fold"].to_numpy()
+        for fold in np.unique(folds):
+            columns = np.ascontiguousarray(values[folds == fold].T)
+            known = ~np.isnan(columns)
+            n = known.sum(axis=1)
+            means = np.where(known, columns, 0).sum(axis=1) / np.maximum(n, 1)
+            squares = (np.where(known, columns - means[:, None], 0) ** 2).sum(axis=1)
+            moments[fold] = _joined_moments(np.stack([moments[fold], [n, means, squares]]))
+            for i, (column, there) in enumerate(zip(columns, known, strict=True)):
                 if len(few[fold, i]) <= BINS:
-                    few[fold, i] = np.union1d(few[fold, i], rows[name].dropna().unique())[:BINS + 1]
-    yield pd.DataFrame([(fold, i, x) for (fold, i), values in few.items() for x in values],
-                       columns=["fold", "input", "x"])
+                    few[fold, i] = np.union1d(few[fold, i], pd.unique(column[there]))[:BINS + 1]
+    yield pd.DataFrame([(fold, i, *moments[fold][:, i], x) for (fold, i), x in few.items()],
+                       columns=["fold", "input", "n", "mean", "squares", "x"])
+
+
+def _joined_moments(parts: np.ndarray) -> np.ndarray:
+    """Count, mean and squared deviations of all ``parts`` together, which hold these three of each input."""
+    n, means, squares = parts.swapaxes(0, 1)
+    mean = (n * means).sum(axis=0) / np.maximum(n.sum(axis=0), 1)
+    return np.array([n.sum(axis=0), mean, (squares + n * (means - mean) ** 2).sum(axis=0)])
 
 
 def _value_counts(table: DataFrame, inputs: dict[int, str]) -> pd.DataFrame:
@@ -475,8 +490,10 @@ def binnings_of(table: DataFrame, inputs: list[str], helds: list[int]) -> dict[i
     Every value has a bin of its own if there are at most ``BINS``; otherwise
     bins hold about equally many rows.
     """
-    by_fold = table.mapInPandas(partial(_few_values, inputs=inputs), "fold int, input int, x double") \
-        .groupBy("fold", "input").agg(F.collect_set("x").alias("x")).collect()
+    by_fold = table.mapInPandas(partial(_summaries, inputs=inputs),
+                                "fold int, input int, n double, mean double, squares double, x array<double>") \
+        .groupBy("fold", "input").agg(F.array_distinct(F.flatten(F.collect_list("x"))).alias("x"),
+                                      F.sort_array(F.collect_list(F.array("n", "mean", "squares"))).alias("moments")).collect()
     values: dict[int, set] = defaultdict(set)
     for row in by_fold:
         values[row.input].update(row.x)
@@ -485,13 +502,15 @@ def binnings_of(table: DataFrame, inputs: list[str], helds: list[int]) -> dict[i
     out = {}
     for held in helds:
         few: dict[int, set] = defaultdict(set)
+        moments: dict[int, list] = defaultdict(list)
         for row in by_fold:
             if held == NO_FOLD or row.fold != held:
                 few[row.input].update(row.x)
-        mine = table if held == NO_FOLD else table.where(F.col("fold") != held)
-        found = mine.agg(F.count(F.lit(1)), *[F.struct(F.avg(c), F.stddev_pop(c)) for c in inputs]).first()[1:]
-        means = np.array([x[0] or 0.0 for x in found])
-        scales = np.array([x[1] or 1.0 for x in found])
+                moments[row.input] += row.moments
+        n, means, squares = np.array([_joined_moments(np.array(moments[i] or [[0.0] * 3])[:, :, None])[:, 0]
+                                      for i in range(len(inputs))]).reshape(-1, 3).T
+        scales = np.sqrt(squares / np.maximum(n, 1))
+        scales[scales == 0] = 1.0
         edges = [_edges(list(few[i]), means[i], scales[i]) for i in range(len(inputs))]
         for i in many:
             if len(few[i]) > BINS:

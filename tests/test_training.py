@@ -142,3 +142,13 @@ def test_somewhat_more_than_a_block_of_rows_is_fitted_in_tasks_of_their_own(spar
     monkeypatch.setattr(boosting, "BLOCK_ROWS", train.count() * 3 // 4)
     monkeypatch.setattr(boosting, "SparkRows", lambda *blocks: spread.append(blocks))
     assert len(TRN.fit_boosted(train, 2, 2, 0.1)[0].leaf) and not spread
+
+
+def test_scaling_leaves_out_the_held_fold_and_missing_values(spark):
+    rows = [(fold, 1e9 + 3 * i if i % 4 else None, None if fold else float(i), 7.0) for i in range(90) for fold in (i % 3,)]
+    table = spark.createDataFrame(rows, "fold int, x0 double, x1 double, x2 double").repartition(5)
+    for held, binning in boosting.binnings_of(table, ["x0", "x1", "x2"], [boosting.NO_FOLD, 0, 1]).items():
+        for i in range(3):
+            known = np.array([row[1 + i] for row in rows if row[0] != held and row[1 + i] is not None])
+            assert np.isclose(binning.means[i], known.mean() if len(known) else 0, rtol=1e-12)
+            assert np.isclose(binning.scales[i], (known.std() if len(known) else 0) or 1, rtol=1e-9)
