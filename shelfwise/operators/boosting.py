@@ -19,12 +19,13 @@ from __future__ import annotations
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -548,27 +549,47 @@ def fit_rows(table: DataFrame, inputs: list[str], fits: list[Fit], report_at: It
              ) -> tuple[list[BoostedTrees], dict[int, np.ndarray]]:
     """:func:`grow` on all rows of ``table``: double ``inputs``, ``label``, ``fold`` and the hash ``mark``."""
     require_checkpoint_dir(table.sparkSession)
-    # Every level is a job over all blocks, so there are as many partitions as can run at once.
-    table = table.repartition(table.sparkSession.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
+    # Every level of a group of fits is a job over all blocks, so all groups together have as many partitions as can run at once.
+    helds = sorted({fit.held for fit in fits})
+    each_has = -(-table.sparkSession.sparkContext.defaultParallelism // len(helds))
+    table = table.repartition(each_has * len(helds)).persist(StorageLevel.MEMORY_AND_DISK)
     alone = table.count() < SPREAD_BLOCKS * BLOCK_ROWS
-    binnings = binnings_of(table, inputs, sorted({fit.held for fit in fits}))
-    width = 1 if alone else len(fits)
-    blocks = (table.coalesce(1) if alone else table).mapInPandas(
-        partial(_blocks, inputs=inputs, binnings=binnings, fits=width), "block binary").rdd.map(lambda row: pickle.loads(row.block))
+    binnings = binnings_of(table, inputs, helds)
+
+    def blocks(rows: DataFrame, helds: list[int], width: int) -> RDD:
+        return rows.mapInPandas(partial(_blocks, inputs=inputs, binnings={held: binnings[held] for held in helds}, fits=width),
+                                "block binary").rdd.map(lambda row: pickle.loads(row.block))
+
     if alone:
-        few = table.sparkSession.sparkContext.broadcast(blocks.collect())
+        few = table.sparkSession.sparkContext.broadcast(blocks(table.coalesce(1), helds, 1).collect())
         table.unpersist()
         each = table.sparkSession.sparkContext.parallelize(fits, len(fits)).map(
             lambda fit: grow(LocalRows(few.value), [fit], binnings, report_at)).collect()
         return [models[0] for models, _ in each], {
             n: np.array([reports[n][0] if n in reports else np.nan for _, reports in each]) for n in report_at}
-    rows = SparkRows(blocks, len(fits))
+
+    def grown(held: int) -> tuple[list[BoostedTrees], dict[int, np.ndarray]]:
+        mine = [fit for fit in fits if fit.held == held]
+        rows = SparkRows(blocks(table.coalesce(each_has), [held], len(mine)), len(mine))
+        try:
+            return grow(rows, mine, {held: binnings[held]}, report_at)
+        finally:
+            for kept in (rows.before, rows.blocks):
+                if kept is not None:
+                    kept.unpersist()
+
+    # Fits that leave out the same fold share their bins. The groups grow side by side, so that
+    # cores sum the gradients of one while another waits for its next level.
     try:
-        return grow(rows, fits, binnings, report_at)
+        with ThreadPoolExecutor(len(helds)) as pool:
+            groups = [pool.submit(inheritable_thread_target(table.sparkSession)(partial(grown, held))) for held in helds]
+            found = [group.result() for group in groups]
     finally:
-        for kept in (rows.before, rows.blocks, table):
-            if kept is not None:
-                kept.unpersist()
+        table.unpersist()
+    order = np.argsort([i for held in helds for i, fit in enumerate(fits) if fit.held == held])
+    models = [model for models, _ in found for model in models]
+    return [models[i] for i in order], {
+        n: np.concatenate([reports.get(n, np.full(len(models), np.nan)) for models, reports in found])[order] for n in report_at}
 
 
 def margins_of(model: BoostedTrees, values: np.ndarray) -> np.ndarray:

@@ -144,6 +144,16 @@ def test_somewhat_more_than_a_block_of_rows_is_fitted_in_tasks_of_their_own(spar
     assert len(TRN.fit_boosted(train, 2, 2, 0.1)[0].leaf) and not spread
 
 
+def test_fits_of_a_search_grow_by_fold_and_share_the_cores(spark, tiny_dir, monkeypatch):
+    grow, seen = boosting.grow, []
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 10)
+    monkeypatch.setattr(boosting, "grow", lambda rows, fits, *rest: seen.append(
+        ({fit.held for fit in fits}, rows.blocks.getNumPartitions())) or grow(rows, fits, *rest))
+    TRN.cross_validate(TRN.training_rows(spark, tiny_dir), TRN.expand_grid({"trees": [2], "depth": [1, 2], "rate": [0.1]}))
+    share = -(-spark.sparkContext.defaultParallelism // 3)
+    assert sorted(seen, key=str) == [({0}, share), ({1}, share), ({2}, share)]
+
+
 def test_scaling_leaves_out_the_held_fold_and_missing_values(spark):
     rows = [(fold, 1e9 + 3 * i if i % 4 else None, None if fold else float(i), 7.0) for i in range(90) for fold in (i % 3,)]
     table = spark.createDataFrame(rows, "fold int, x0 double, x1 double, x2 double").repartition(5)
