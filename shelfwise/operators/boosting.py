@@ -1,8 +1,8 @@
 """Second-order boosted trees on rows that stay in Spark, many fits side by side.
 
-Rows are kept as blocks of binned values with every fit's margins.  Each tree
-level of all fits is one aggregation of gradients per (fit, node, input, bin),
-whose size doesn't depend on the number of rows.  Of two sibling nodes only the
+Rows are kept as blocks of binned values with the margins of all fits that leave
+out the same fold.  Each tree level of these fits is one aggregation of gradients
+per (fit, node, input, bin), whose size doesn't depend on the number of rows.  Of two sibling nodes only the
 lighter one is summed; the other is the rest of their parent.  Inputs with few
 bins share a code, so that one count serves all of them.  A missing value
 goes to whichever side gains more.  Inputs are standardised on the fit's own
